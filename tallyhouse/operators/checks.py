@@ -111,6 +111,9 @@ Check = NotNull | AcceptedValues | Unique | UniqueCombination | Relationship
 
 
 def _value_text(check: Check) -> Column:
+    """The checked value of a suspect row as text, which is empty for a missing value."""
+    if isinstance(check, NotNull):
+        return F.lit("")
     if isinstance(check, UniqueCombination):
         exact = "yyyy-MM-dd HH:mm:ss.SSSSSS"
         formats = {"timestampFormat": f"{exact}XXX", "timestampNTZFormat": exact}
@@ -130,11 +133,11 @@ def _suspect_values(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
             local[number] = check
     if local:
         entries = [
-            F.when(check.suspect(), F.array(_value_text(check))).alias(str(number))
+            F.when(check.suspect(), _value_text(check)).alias(str(number))
             for number, check in local.items()
         ]
-        stacked = rows.unpivot([], entries, "check", "entry").where(F.isnotnull("entry"))
-        parts.append(stacked.select(F.col("check").cast("int"), F.col("entry")[0], F.lit(1)))
+        stacked = rows.unpivot([], entries, "check", "value").where(F.isnotnull("value"))
+        parts.append(stacked.select(F.col("check").cast("int"), "value", F.lit(1)))
     return union_all(part.toDF("check", "value", "row_count") for part in parts)
 
 
@@ -147,7 +150,8 @@ class Suite:
 
     def failing_values(self) -> DataFrame:
         """List each check's failing values as text, with the number of rows that hold them."""
-        return self._with_labels(self._failing(), "value", "row_count")
+        value = F.when(~self._is_of(NotNull), F.col("value"))
+        return self._with_labels(self._failing(), value.alias("value"), "row_count")
 
     def results(self) -> DataFrame:
         """Report the ``failures`` and ``status`` of every check.
@@ -238,3 +242,20 @@ class Threshold:
 def grade_thresholds(thresholds: Mapping[str, Threshold]) -> DataFrame:
     """Report ``(check_name, observed, status)`` for each named threshold."""
     return labelled("check_name", {name: limit.graded() for name, limit in thresholds.items()})
+
+
+def reconcile_counts(
+    detail: DataFrame, summary: DataFrame, keys: Sequence[str], count_column: str
+) -> DataFrame:
+    """List the groups whose number of detail rows differs from the count in a summary.
+
+    A group that only one side has counts as zero on the other, and null matches null.
+    """
+    sides = [detail.select(*keys, F.lit(1).alias("raw_count")), summary.select(*keys, count_column)]
+    both = (
+        union_all(sides)
+        .groupBy(*keys)
+        .agg(total("raw_count").alias("raw_count"), total(count_column).alias(count_column))
+        .withColumn("count_diff", F.col("raw_count") - F.col(count_column))
+    )
+    return both.where(F.col("count_diff") != 0)

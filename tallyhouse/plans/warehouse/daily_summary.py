@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cash_flow import credit_amount, debit_amount, net_amount
 from tallyhouse.functions.numbers import MONEY_TOTAL, exact_mean
+from tallyhouse.operators.checks import reconcile_counts
 
 DAILY_GRAIN = ("transaction_date", "business_line", "branch_city")
 
@@ -35,3 +36,8 @@ def without_working_columns(totals: DataFrame) -> DataFrame:
 def daily_transaction_summary(transactions: DataFrame) -> DataFrame:
     """Summarise staged transactions per date, business line and city. Null is a value of its own."""
     return without_working_columns(with_average(daily_totals(transactions)))
+
+
+def stale_groups(transactions: DataFrame, mart: DataFrame) -> DataFrame:
+    """List the groups for which a daily mart and the staged transactions give different counts."""
+    return reconcile_counts(transactions, mart, DAILY_GRAIN, "transaction_count")

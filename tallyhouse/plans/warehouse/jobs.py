@@ -11,21 +11,13 @@ from tallyhouse.functions.keys import fast_key
 from tallyhouse.functions.numbers import MONEY_TOTAL, total
 from tallyhouse.operators.frames import labelled
 from tallyhouse.operators.profiling import control_totals
-from tallyhouse.plans.warehouse import compliance, customer_risk, daily_summary, incremental, staging
+from tallyhouse.plans.warehouse import compliance, customer_risk, incremental, marts, staging
+from tallyhouse.plans.warehouse.daily_summary import without_working_columns
+from tallyhouse.plans.warehouse.marts import ALERT_MART, DAILY_MART, RISK_MART, stored_mart
 from tallyhouse.session import run_together
 from tallyhouse.sources.folders import resolve_target
 from tallyhouse.sources.readers import read_bank_sources, read_source, read_sources
-from tallyhouse.sources.tables import Layout, StoredTable, publish_view
-
-DAILY_MART = "mart_daily_transaction_summary"
-ALERT_MART = "mart_compliance_dashboard"
-RISK_MART = "mart_customer_risk_profile"
-
-MART_LAYOUTS = {
-    DAILY_MART: Layout(cluster_by=["transaction_date"]),
-    ALERT_MART: Layout(lookup_by=["alert_id", "customer_id"]),
-    RISK_MART: Layout(cluster_by=["risk_rating", "client_segment", "customer_id"]),
-}
+from tallyhouse.sources.tables import StoredTable, publish_view
 
 # The column of each model whose sum goes into the build manifest.
 CONTROL_COLUMNS = {
@@ -42,10 +34,6 @@ _THIS_MONTH = RUN_DATE.replace(day=1)
 CATCH_UP_CUTOFFS = ((_THIS_MONTH - timedelta(days=1)).replace(day=1), _THIS_MONTH)
 
 
-def _store_mart(rows: DataFrame, target: str | None, name: str) -> DataFrame:
-    return StoredTable(rows.sparkSession, target, name, MART_LAYOUTS[name]).replace(rows)
-
-
 def stg_customers(spark: SparkSession, source: str) -> DataFrame:
     """Publish the view of keyed and trimmed customer records."""
     raw = read_source(spark, source, "bank_customers")
@@ -95,30 +83,25 @@ def mart_daily_transaction_summary(
     spark: SparkSession, source: str, *, target: str | None = None
 ) -> DataFrame:
     """Rebuild the mart of daily volume and cash flow per business line and city."""
-    transactions = staging.stage_transactions(read_source(spark, source, "bank_transactions"))
-    return _store_mart(daily_summary.daily_transaction_summary(transactions), target, DAILY_MART)
+    rows = marts.daily_mart(read_source(spark, source, "bank_transactions"))
+    return stored_mart(spark, target, DAILY_MART).replace(rows)
 
 
 def mart_compliance_dashboard(
     spark: SparkSession, source: str, *, target: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Rebuild the mart of alerts with their age, escalation rate and rolling 30-day count."""
-    alerts, customers = read_sources(spark, source, "compliance_alerts", "bank_customers")
-    staged = staging.clean_alerts(alerts), staging.stage_customers(customers)
-    return _store_mart(compliance.compliance_dashboard(*staged, run_date), target, ALERT_MART)
+    customers, alerts = read_sources(spark, source, "bank_customers", "compliance_alerts")
+    rows = marts.alert_mart(customers, alerts, run_date)
+    return stored_mart(spark, target, ALERT_MART).replace(rows)
 
 
 def mart_customer_risk_profile(
     spark: SparkSession, source: str, *, target: str | None = None
 ) -> DataFrame:
     """Rebuild the mart of each customer's activity, alerts and risk category."""
-    customers, transactions, alerts = read_bank_sources(spark, source).values()
-    profile = customer_risk.customer_risk_profile(
-        staging.stage_customers(customers),
-        staging.stage_transactions(transactions),
-        staging.clean_alerts(alerts),
-    )
-    return _store_mart(profile, target, RISK_MART)
+    rows = marts.risk_mart(*read_bank_sources(spark, source).values())
+    return stored_mart(spark, target, RISK_MART).replace(rows)
 
 
 def warehouse_build(
@@ -179,7 +162,7 @@ def incremental_daily_summary(
     table = incremental.daily_summary_table(spark, target, "incremental_daily_summary")
     for run in incremental.pending_runs(table, raw, cutoffs):
         incremental.merge_daily_summary(table, run.new_rows(raw), run.number, run.progress)
-    return daily_summary.without_working_columns(table.read())
+    return without_working_columns(table.read())
 
 
 def alert_status_upsert(

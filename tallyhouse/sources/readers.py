@@ -5,9 +5,11 @@ as a folder of files, or ``catalog:<database>`` for tables in the session's cata
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.periods import Period
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.schemas import BANK_SOURCES, SCHEMAS, require_columns, schema_ddl
 
@@ -30,9 +32,16 @@ def read_sources(spark: SparkSession, source: str, *names: str) -> list[DataFram
     return [read_source(spark, source, name) for name in names]
 
 
-def read_bank_sources(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """Scan customers, transactions and alerts, keyed by table name."""
-    return dict(zip(BANK_SOURCES, read_sources(spark, source, *BANK_SOURCES)))
+def read_bank_sources(
+    spark: SparkSession, source: str, names: Sequence[str] = tuple(BANK_SOURCES)
+) -> dict[str, DataFrame]:
+    """Scan customers, transactions and alerts, or some of them, keyed by table name."""
+    return dict(zip(names, read_sources(spark, source, *names)))
+
+
+def read_period(spark: SparkSession, source: str, name: str, period: Period) -> DataFrame:
+    """Scan the rows of a usage log that start within a period."""
+    return period.select(read_source(spark, source, name))
 
 
 def stream_source(
