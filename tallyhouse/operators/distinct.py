@@ -55,14 +55,29 @@ class SetUnions:
     ``largest`` has ``(owner, largest, size)`` and ``rest`` has ``(owner, largest, *item)``.
     """
 
+    contents: DataFrame
     largest: Checkpoint
     rest: DataFrame
 
+    def parts(self) -> DataFrame:
+        """Give ``(owner, size)`` rows that add up to each owner's number of different items."""
+        extra = self.rest.select("owner", F.lit(1).alias("size"))
+        return self.largest.rows.select("owner", "size").unionByName(extra)
+
     def sizes(self) -> DataFrame:
         """Count each owner's different items, as ``(owner, size)``."""
-        extra = self.rest.select("owner", F.lit(1).alias("size"))
-        parts = self.largest.rows.select("owner", "size").unionByName(extra)
-        return parts.groupBy("owner").agg(F.sum("size").alias("size"))
+        return self.parts().groupBy("owner").agg(F.sum("size").alias("size"))
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose item is not in the union of their ``owner``."""
+        item = [name for name in self.contents.columns if name != "set"]
+        largest = self.largest.rows.select("owner", F.col("largest").alias("set"))
+        return (
+            lookup_join(rows, largest, ["owner"], lookup_size=self.largest.size)
+            .join(self.contents, ["set", *item], "left_anti")
+            .join(self.rest, ["owner", *item], "left_anti")
+            .select(*rows.columns)
+        )
 
 
 def union_sets(holdings: DataFrame, contents: Checkpoint) -> SetUnions:
@@ -85,4 +100,4 @@ def union_sets(holdings: DataFrame, contents: Checkpoint) -> SetUnions:
     covered = contents.rows.withColumnRenamed("set", "largest")
     added = offered.join(covered, ["largest", *item], "left_anti")
     rest = others.join(added, ["largest", "set"]).select("owner", "largest", *item).distinct()
-    return SetUnions(largest, rest)
+    return SetUnions(contents.rows, largest, rest)

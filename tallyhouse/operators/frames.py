@@ -12,6 +12,12 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def mapped(column: str, values: Mapping[str, object]) -> Column:
+    """Look a column's value up in a short, fixed table. An unknown value gives null."""
+    table = F.create_map(*(F.lit(part) for entry in values.items() for part in entry))
+    return F.try_element_at(table, F.col(column))
+
+
 def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
     """Make a frame of a single row from constant expressions."""
     return spark.range(0, 1, 1, numPartitions=1).select(*named(columns))

@@ -43,21 +43,27 @@ def merge_batch(
     batch: DataFrame,
     combine: Combine,
     progress: Mapping[str, object] | None = None,
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Merge a batch that has one row per key, reading and rewriting only the slices it touches.
 
     The first batch creates the table. Later ones fail, before anything is written, if the schema
-    differs. ``progress`` is published in the same step as the rows, so a caller that consults it
-    applies each batch exactly once.
+    differs. ``derive`` adds the stored columns that follow from the merged ones, such as a mean.
+    ``progress`` is published in the same step as the rows, so a caller that consults it applies
+    each batch exactly once.
     """
     if not table.exists:
-        table.replace(batch, progress)
+        table.replace(derive(batch), progress)
         return
-    table.require_same_schema(batch)
+    table.require_same_schema(derive(batch))
+
+    def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return derive(combine(stored.select(*batch.columns), new).select(*batch.columns))
+
     if table.layout.slice_by is None:
-        table.replace(combine(table.read(), batch), progress)
+        table.replace(merged(table.read(), batch), progress)
         return
-    saved = checkpoint(batch, slices=F.to_json(F.collect_set(table.layout.slice_by.cast("string"))))
+    slices = F.to_json(F.collect_set(table.layout.slice_by.cast("string")))
+    saved = checkpoint(batch, slices=slices)
     touched = json.loads(saved.measured["slices"])
-    merged = combine(table.read(touched), saved.rows).select(*batch.columns)
-    table.replace_slices(merged, touched, progress)
+    table.replace_slices(merged(table.read(touched), saved.rows), touched, progress)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from tallyhouse.functions.numbers import or_zero, overall, percent, ratio, total, total_if
-from tallyhouse.operators.frames import named, one_row, union_all
+from tallyhouse.operators.frames import mapped, named, one_row, union_all
 
 _DATE_TYPES = (DateType, TimestampType, TimestampNTZType)
 
@@ -100,12 +100,11 @@ def column_profile(rows: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
     nulls = {name: F.lit(None).cast(data_type) for name, data_type in blank.items()}
     even_if_empty = _row_per_column(one_row(rows.sparkSession), dict.fromkeys(rows.columns, nulls))
     null_count = total_if(F.col("is_null"), count)
-    types = F.create_map(*(F.lit(part) for pair in rows.dtypes for part in pair))
     return (
         union_all([even_if_empty, *parts])
         .groupBy("column_name")
         .agg(
-            types[F.col("column_name")].alias("data_type"),
+            mapped("column_name", dict(rows.dtypes)).alias("data_type"),
             null_count.alias("null_count"),
             percent(null_count, total(count)).alias("null_pct"),
             F.count_if(~F.col("is_null")).alias("distinct_count"),

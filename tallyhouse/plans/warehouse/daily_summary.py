@@ -8,6 +8,14 @@ from tallyhouse.functions.numbers import MONEY_TOTAL, exact_mean
 from tallyhouse.operators.checks import reconcile_counts
 
 DAILY_GRAIN = ("transaction_date", "business_line", "branch_city")
+DAILY_COLUMNS = (
+    *DAILY_GRAIN,
+    "transaction_count",
+    "total_credit_amount",
+    "total_debit_amount",
+    "net_flow",
+    "average_transaction_amount",
+)
 
 
 def daily_totals(transactions: DataFrame) -> DataFrame:
@@ -23,19 +31,14 @@ def daily_totals(transactions: DataFrame) -> DataFrame:
 
 
 def with_average(totals: DataFrame) -> DataFrame:
-    """Add or refresh the mean amount of ``daily_totals``."""
+    """Add the mean amount to ``daily_totals``."""
     mean = exact_mean("amount_sum", "amount_count", places=6).cast("decimal(22,6)")
     return totals.withColumn("average_transaction_amount", mean)
 
 
-def without_working_columns(totals: DataFrame) -> DataFrame:
-    """Drop the sum and count that exist only to keep the mean current."""
-    return totals.drop("amount_sum", "amount_count")
-
-
 def daily_transaction_summary(transactions: DataFrame) -> DataFrame:
     """Summarise staged transactions per date, business line and city. Null is a value of its own."""
-    return without_working_columns(with_average(daily_totals(transactions)))
+    return with_average(daily_totals(transactions)).select(*DAILY_COLUMNS)
 
 
 def stale_groups(transactions: DataFrame, mart: DataFrame) -> DataFrame:

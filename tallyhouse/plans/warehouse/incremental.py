@@ -97,10 +97,9 @@ def merge_daily_summary(
 
     The mart keeps the sum and count behind each mean, so no earlier transaction is read again.
     """
-    totals = with_average(daily_totals(stage_transactions(raw)))
+    batch = daily_totals(stage_transactions(raw)).withColumn("last_run", F.lit(run_number))
     add = accumulating(DAILY_GRAIN, last_run=F.max("last_run"))
-    batch = totals.withColumn("last_run", F.lit(run_number))
-    merge_batch(table, batch, lambda stored, new: with_average(add(stored, new)), progress)
+    merge_batch(table, batch, add, progress, derive=with_average)
 
 
 def alert_status_table(spark: SparkSession, target: str | None) -> StoredTable:

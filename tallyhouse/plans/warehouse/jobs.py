@@ -12,7 +12,7 @@ from tallyhouse.functions.numbers import MONEY_TOTAL, total
 from tallyhouse.operators.frames import labelled
 from tallyhouse.operators.profiling import control_totals
 from tallyhouse.plans.warehouse import compliance, customer_risk, incremental, marts, staging
-from tallyhouse.plans.warehouse.daily_summary import without_working_columns
+from tallyhouse.plans.warehouse.daily_summary import DAILY_COLUMNS
 from tallyhouse.plans.warehouse.marts import ALERT_MART, DAILY_MART, RISK_MART, stored_mart
 from tallyhouse.session import run_together
 from tallyhouse.sources.folders import resolve_target
@@ -162,7 +162,7 @@ def incremental_daily_summary(
     table = incremental.daily_summary_table(spark, target, "incremental_daily_summary")
     for run in incremental.pending_runs(table, raw, cutoffs):
         incremental.merge_daily_summary(table, run.new_rows(raw), run.number, run.progress)
-    return without_working_columns(table.read())
+    return table.read().select(*DAILY_COLUMNS, "last_run")
 
 
 def alert_status_upsert(

@@ -106,6 +106,9 @@ SCHEMAS = {
     },
 }
 
+USAGE_SOURCES = ("warehouse_metering", "service_metering", "query_history")
+ACCESS_SOURCES = ("account_roles", "account_objects", "grants_to_roles", "grants_to_users")
+
 
 @dataclass(frozen=True)
 class BankSource:

@@ -61,10 +61,15 @@ class StoredTable:
         self._versions = Folder(spark, f"{self.path}/_versions")
         self._current = self._latest_version()
 
+    @property
+    def version(self) -> int:
+        """How many times the table has been published."""
+        return self._current.number
+
     @property
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return self._current.number > 0
+        return self.version > 0
 
     @property
     def progress(self) -> Mapping[str, object]:
