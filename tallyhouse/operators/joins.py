@@ -19,7 +19,7 @@ HOT_KEY_ROWS = 50_000
 # exactly like the others, only without being spread.
 _MOST_FREQUENT = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_SALT = "_salt"
+_TASK = "_task"
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -42,7 +42,11 @@ def join_on(
     if not nulls_match:
         return left.join(right, list(keys), how)
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    # Spark reuses a partitioning only for a column that is compared with plain equality.
+    matches = [
+        F.col(key) == F.col(other) if key == _TASK else F.col(key).eqNullSafe(F.col(other))
+        for key, other in renamed.items()
+    ]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -54,19 +58,27 @@ def salted_join(
     how: str,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """A shuffle join that deals the rows of ``hot_keys`` out over all shuffle partitions.
+    """A shuffle join that deals the rows of ``hot_keys`` out evenly over all shuffle partitions.
 
     Only the lookup rows of those keys are copied. A row's salt is the partition it comes from, so
     even identical rows are separated, and a retried task sends them the same way again.
     """
     if not hot:
         return join_on(rows, lookup, keys, how, nulls_match)
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*keys).isin(*hot)
-    own_salt = F.when(is_hot, F.spark_partition_id() % ways).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
-    dealt, copied = rows.withColumn(_SALT, own_salt), lookup.withColumn(_SALT, every_salt)
-    return join_on(dealt, copied, [*keys, _SALT], how, nulls_match).drop(_SALT)
+    if how in ("left_semi", "left_anti"):
+        # Spark would move these joins below the repartitioning, and shuffle the rows twice.
+        marks = lookup.select(*keys).distinct().withColumn("_found", F.lit(True))
+        marked = salted_join(rows, marks, keys, hot, "left", nulls_match)
+        return marked.where(F.isnull("_found") == (how == "left_anti")).drop("_found")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Equal keys of different types hash differently, so both sides hash them as one type.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    is_hot, home = key_hash.isin(*hot), F.pmod(key_hash, tasks).cast("int")
+    one_task = F.when(is_hot, (home + F.spark_partition_id()) % tasks).otherwise(home)
+    all_tasks = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
+    dealt = rows.withColumn(_TASK, one_task).repartitionById(tasks, _TASK)
+    copied = lookup.withColumn(_TASK, F.explode(all_tasks)).repartitionById(tasks, _TASK)
+    return join_on(dealt, copied, [*keys, _TASK], how, nulls_match).drop(_TASK)
 
 
 def lookup_join(

@@ -16,6 +16,7 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -160,7 +161,8 @@ class StoredTable:
     def _slices_in(self, write: str) -> dict[str, str]:
         prefix = f"{_SLICE}="
         entries = Folder(self.spark, f"{self.path}/{write}").entries()
-        return {e.removeprefix(prefix): f"{write}/{e}" for e in entries if e.startswith(prefix)}
+        folders = (entry for entry in entries if entry.startswith(prefix))
+        return {unquote(folder.removeprefix(prefix)): f"{write}/{folder}" for folder in folders}
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:

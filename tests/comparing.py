@@ -2,6 +2,9 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -13,7 +16,8 @@ def open_database(source: str) -> duckdb.DuckDBPyConnection:
     """Open an in-process DuckDB with a view of each source table."""
     database = duckdb.connect()
     for name in SCHEMAS:
-        database.read_parquet(f"{source}/{name}.parquet").create_view(name)
+        path = Path(source, f"{name}.parquet")
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return database
 
 
@@ -45,3 +49,10 @@ def assert_matches_sql(result: DataFrame, sql: str, source: str) -> None:
         expected = database.sql(sql)
         assert result.columns == expected.columns
         assert_same_rows(result, expected.fetchall())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """Return the text that ``explain("formatted")`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
