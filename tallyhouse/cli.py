@@ -75,7 +75,7 @@ def _add_job(commands, name: str, job: Callable[..., DataFrame]) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """Describe the command line."""
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run an analytics job on Spark.")
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in available_jobs().items():
         _add_job(commands, name, job)

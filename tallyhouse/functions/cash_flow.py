@@ -15,24 +15,24 @@ def is_negative_amount(amount: str) -> Column:
     return F.coalesce(F.col(amount) < 0, F.lit(False))
 
 
-def positive_amount(amount: str) -> Column:
+def positive_amount(amount: Column) -> Column:
     """The amount if it is above zero, otherwise null."""
-    return F.when(F.col(amount) > 0, F.col(amount))
+    return F.when(amount > 0, amount)
 
 
-def credit_amount(kind: str = "transaction_type", amount: str = "transaction_amount") -> Column:
+def credit_amount(amount: Column, kind: str = "transaction_type") -> Column:
     """The amount of a credit type, and zero for any other."""
-    return F.when(F.col(kind).isin(*CREDIT_TYPES), F.col(amount)).otherwise(0)
+    return F.when(F.col(kind).isin(*CREDIT_TYPES), amount).otherwise(0)
 
 
-def debit_amount(kind: str = "transaction_type", amount: str = "transaction_amount") -> Column:
+def debit_amount(amount: Column, kind: str = "transaction_type") -> Column:
     """The amount of a debit type, and zero for any other."""
-    return F.when(F.col(kind).isin(*DEBIT_TYPES), F.col(amount)).otherwise(0)
+    return F.when(F.col(kind).isin(*DEBIT_TYPES), amount).otherwise(0)
 
 
-def net_amount(kind: str = "transaction_type", amount: str = "transaction_amount") -> Column:
+def net_amount(amount: Column, kind: str = "transaction_type") -> Column:
     """Credit minus debit."""
-    return credit_amount(kind, amount) - debit_amount(kind, amount)
+    return credit_amount(amount, kind) - debit_amount(amount, kind)
 
 
 def flow_class(kind: str = "transaction_type") -> Column:

@@ -9,6 +9,8 @@ MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
 CREDIT_TOTAL = "decimal(28,6)"
 
+_LOW_DIGITS = 10**7
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -44,13 +46,29 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate.alias("overall")).scalar()
 
 
+def in_cents(amount: str) -> Column:
+    """A money column as a whole number of cents, for ``money_sum``."""
+    return (F.col(amount) * 100).cast("bigint")
+
+
+def money_sum(cents: Column) -> Column:
+    """The exact aggregate sum of cents as money; null when there is nothing to add.
+
+    Integers add up twice as fast as wide decimals. Their high and low digits are summed apart,
+    which leaves room for 900 billion rows of the largest amount that a transaction can have.
+    """
+    high = F.sum(F.call_function("div", cents, F.lit(_LOW_DIGITS))).cast("decimal(19,0)")
+    all_cents = high * _LOW_DIGITS + F.sum(cents % _LOW_DIGITS)
+    return (all_cents * F.lit(Decimal("0.01"))).cast(MONEY_TOTAL)
+
+
 def exact_mean(amount: Column | str, count: Column | str, places: int) -> Column:
-    """A decimal sum divided by a count and rounded once, half away from zero.
+    """A sum divided by a count and rounded, half away from zero, to at most six places.
 
-    Decimal division already rounds, so rounding its result again can be off by one in the last
-    place. Integer division keeps one more digit without rounding it. Null for a count of zero.
+    Decimal division already rounds, and with Spark's usual types so coarsely that rounding again
+    can be off by one in the last place. These types keep twenty places, which rules that out.
     """
-    digits = places + 1
-    divisor = F.when(_column(count) != 0, _column(count))
-    truncated = F.call_function("div", _column(amount) * 10**digits, divisor)
-    return F.round(truncated * F.lit(Decimal(1).scaleb(-digits)), places)
+    quotient = F.try_divide(
+        _column(amount).cast("decimal(24,6)"), _column(count).cast("decimal(13,0)")
+    )
+    return F.round(quotient, places)

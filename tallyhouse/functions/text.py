@@ -1,14 +1,30 @@
 """Patterns for personal data and destructive commands. All run in time linear in the text."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+@dataclass(frozen=True)
+class Pattern:
+    """A regular expression, and a text that every match contains and that is quick to look for."""
+
+    regex: str
+    marker: str = ""
+
+    def count(self, text: str) -> Column:
+        """The number of matches that do not overlap; zero for a null text."""
+        matches = F.regexp_count(text, F.lit(self.regex))
+        return F.when(F.col(text).contains(self.marker), matches).otherwise(0)
+
+
 # Kinds of personal data. An address is counted by the last character before its "@": matching the
 # whole local part finds the same addresses, but takes quadratic time on long runs of letters.
 PII_PATTERNS = {
-    "ssn": r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])",
-    "email": r"[A-Za-z0-9._%+-]@[A-Za-z0-9.-]+\.[A-Za-z]{2,}",
-    "account": r"(?<![0-9])[0-9]{16}(?![0-9])",
+    "ssn": Pattern(r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])", marker="-"),
+    "email": Pattern(r"[A-Za-z0-9._%+-]@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", marker="@"),
+    "account": Pattern(r"(?<![0-9])[0-9]{16}(?![0-9])"),
 }
 
 # Commands that destroy data.

@@ -9,10 +9,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import or_zero
+from tallyhouse.functions.numbers import total_if
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import hot_keys, lookup_join, salted_join
-from tallyhouse.operators.sizing import Checkpoint, checkpoint
+from tallyhouse.operators.sizing import Checkpoint, checkpoint, row_size
 
 _HOPS_PER_PASS = 4
 
@@ -22,9 +22,10 @@ def reversed_links(links: DataFrame) -> DataFrame:
     return links.select(F.col("target").alias("source"), F.col("source").alias("target"))
 
 
-def _keep_shortest(paths: DataFrame, ends: Sequence[str]) -> Checkpoint:
+def _keep_shortest(paths: DataFrame, ends: Sequence[str], covered: int) -> Checkpoint:
+    """Save the shortest paths, and measure the ``frontier``: those as long as was searched for."""
     shortest = paths.groupBy(*ends).agg(F.min("depth").alias("depth"))
-    return checkpoint(shortest, deepest=or_zero(F.max("depth")))
+    return checkpoint(shortest, frontier=total_if(F.col("depth") == covered, row_size(shortest)))
 
 
 def transitive_closure(links: DataFrame) -> Checkpoint:
@@ -35,16 +36,16 @@ def transitive_closure(links: DataFrame) -> Checkpoint:
     extended (Ioannidis, "On the Computation of the Transitive Closure of Relational Operators").
     """
     ends, different = ["source", "target"], F.col("source") != F.col("target")
-    known = _keep_shortest(links.where(different).withColumn("depth", F.lit(1)), ends)
     covered = 1
-    while known.measured["deepest"] == covered:
+    known = _keep_shortest(links.where(different).withColumn("depth", F.lit(1)), ends, covered)
+    while frontier_size := known.measured["frontier"]:
         longest = known.rows.where(F.col("depth") == covered)
         heads = longest.select("source", F.col("target").alias("via"))
         tails = known.rows.withColumnRenamed("source", "via")
-        chains = lookup_join(tails, heads, ["via"], "inner", lookup_size=known.size)
+        chains = lookup_join(tails, heads, ["via"], "inner", lookup_size=frontier_size)
         longer = chains.where(different).select(*ends, (F.col("depth") + covered).alias("depth"))
-        known = _keep_shortest(known.rows.unionByName(longer), ends)
         covered *= 2
+        known = _keep_shortest(known.rows.unionByName(longer), ends, covered)
     return known
 
 
@@ -76,7 +77,7 @@ def reachable_from(seeds: DataFrame, links: DataFrame) -> Checkpoint:
                 *labels, F.col("target").alias("node"), F.lit(depth).alias("depth")
             )
             found.append(frontier)
-        saved = _keep_shortest(union_all(found), [*labels, "node"])
-        if saved.measured["deepest"] < depth:
+        saved = _keep_shortest(union_all(found), [*labels, "node"], depth)
+        if not saved.measured["frontier"]:
             return saved
         reached = saved.rows

@@ -122,16 +122,18 @@ def approximate_distinct_counts(rows: DataFrame) -> DataFrame:
 
     The sketches are merged in two steps, so that no task receives one from every partition.
     """
-    first_step, figures = [], {}
+    hashes, sketches, figures = {}, {}, {}
     for i, name in enumerate(rows.columns):
-        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-        first_step += named({f"n{i}": F.count(name), f"s{i}": F.hll_sketch_agg(hashed, _SKETCH_BITS)})
+        hashes[f"hash{i}"] = F.when(F.isnotnull(name), F.xxhash64(name))
+        sketches[f"rows{i}"] = F.count(f"hash{i}")
+        sketches[f"sketch{i}"] = F.hll_sketch_agg(f"hash{i}", _SKETCH_BITS)
         figures[name] = {
-            "non_null_count": total(f"n{i}"),
-            "approx_distinct": or_zero(F.hll_sketch_estimate(F.hll_union_agg(f"s{i}"))),
+            "non_null_count": total(f"rows{i}"),
+            "approx_distinct": or_zero(F.hll_sketch_estimate(F.hll_union_agg(f"sketch{i}"))),
         }
-    dealt = rows.withColumn("_merger", F.spark_partition_id() % _SKETCH_MERGERS)
-    return _row_per_column(dealt.groupBy("_merger").agg(*first_step), figures)
+    merger = (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger")
+    merged = rows.select(merger, *named(hashes)).groupBy("merger").agg(*named(sketches))
+    return _row_per_column(merged, figures)
 
 
 def duplicate_key_summary(rows: DataFrame, key: str) -> DataFrame:
@@ -230,7 +232,8 @@ def referential_integrity(child: DataFrame, parent: DataFrame, key: str) -> Data
             coverage_pct=unknown.cast("double"),
         )
 
-    sides = [child.select(key, F.lit(1).alias("child")), parent.select(key, F.lit(1).alias("parent"))]
+    one = F.lit(1)
+    sides = [child.select(key, one.alias("child")), parent.select(key, one.alias("parent"))]
     keys = (
         union_all(sides)
         .groupBy(key)

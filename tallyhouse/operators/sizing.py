@@ -28,6 +28,13 @@ def estimated_size(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def row_size(rows: DataFrame) -> Column:
+    """The number of bytes in a row without nested columns."""
+    texts = [name for name, data_type in rows.dtypes if data_type in ("string", "binary")]
+    fixed = F.lit(_BYTES_PER_FIELD * len(rows.columns))
+    return sum((or_zero(F.octet_length(name)) for name in texts), fixed)
+
+
 @dataclass(frozen=True)
 class Checkpoint:
     """Rows saved in the shared folder, with their size in bytes and other measurements."""
@@ -48,10 +55,8 @@ def checkpoint(rows: DataFrame, **aggregates: Column) -> Checkpoint:
     The size and any further aggregates are observed while the rows are written, at no extra pass.
     """
     shared_folder(rows.sparkSession)
-    texts = [name for name, data_type in rows.dtypes if data_type in ("string", "binary")]
-    fixed = F.lit(_BYTES_PER_FIELD * len(rows.columns))
-    row_size = sum((or_zero(F.octet_length(name)) for name in texts), fixed)
     observation = Observation()
-    saved = rows.observe(observation, *named({"_size": total(row_size), **aggregates})).checkpoint()
+    measurements = named({"_size": total(row_size(rows)), **aggregates})
+    saved = rows.observe(observation, *measurements).checkpoint()
     measured = observation.get
     return Checkpoint(saved, measured.pop("_size"), measured)

@@ -68,7 +68,9 @@ def numeric_stats(rows: DataFrame, column: str) -> DataFrame:
     before = F.lit(middle.before) + F.col("through") - count
     middles = ranked.where(_holds_middle(before, count, F.lit(middle.value_count)))
     median = overall(middles, (F.min(value) + F.max(value)) / 2).alias("median_value")
-    return summary.select("value_count", "min_value", "max_value", "mean_value", median, "stddev_value")
+    return summary.select(
+        "value_count", "min_value", "max_value", "mean_value", median, "stddev_value"
+    )
 
 
 def sigma_outliers(rows: DataFrame, column: str, sigmas: float = 3) -> DataFrame:

@@ -24,24 +24,23 @@ def role_edges(role_grants: DataFrame) -> DataFrame:
 
 
 def held_roles(user_grants: DataFrame) -> DataFrame:
-    """List each role that a user holds directly once, with the date since when."""
-    pair = F.col("grantee_name").alias("user_name"), F.col("role").alias("role_name")
-    return live(user_grants).groupBy(*pair).agg(F.min("created_on").alias("granted_since"))
+    """List the live grants of roles to users, repeats included."""
+    return live(user_grants).select("grantee_name", "role").toDF("user_name", "role_name")
 
 
 def _granted_to(role_grants: DataFrame, kind: str, grantee: str) -> DataFrame:
     grants = live(role_grants).where(F.col("granted_to") == kind)
     columns = grants.select("grantee_name", "privilege", "granted_on", "name")
-    return columns.toDF(grantee, *PRIVILEGE).distinct()
+    return columns.toDF(grantee, *PRIVILEGE)
 
 
 def role_privileges(role_grants: DataFrame) -> DataFrame:
-    """List each live privilege of a role once."""
+    """List the live privileges of roles, repeats included."""
     return _granted_to(role_grants, "ROLE", "role_name")
 
 
 def user_privileges(role_grants: DataFrame) -> DataFrame:
-    """List each live privilege that was given straight to a user once."""
+    """List the live privileges that were given straight to users, repeats included."""
     return _granted_to(role_grants, "USER", "user_name")
 
 
@@ -49,7 +48,7 @@ def inventory(roles: DataFrame, role_grants: DataFrame, user_grants: DataFrame)
     """Give each role its numbers of users, of roles that hold it and of roles that it holds."""
     edges = role_edges(role_grants)
     partners = {
-        "assigned_users": live(user_grants).select("role", "grantee_name"),
+        "assigned_users": held_roles(user_grants).select("role_name", "user_name"),
         "granted_to_roles": edges.select("granted_role", "grantee_role"),
         "granted_roles": edges,
     }
@@ -61,9 +60,11 @@ def inventory(roles: DataFrame, role_grants: DataFrame, user_grants: DataFrame)
 
 
 def assignments(user_grants: DataFrame, roles: DataFrame) -> DataFrame:
-    """Give the ``held_roles``, and say whether each role still exists."""
-    flagged = flag_orphans(held_roles(user_grants), roles, "role_name", "unknown")
-    return flagged.withColumn("role_exists", ~F.col("unknown")).drop("unknown")
+    """List each role that a user holds directly once, since when, and whether it still exists."""
+    held = live(user_grants).withColumnsRenamed({"grantee_name": "user_name", "role": "role_name"})
+    pairs = flag_orphans(held, roles, "role_name", "unknown").groupBy("user_name", "role_name")
+    exists = ~F.bool_or("unknown")
+    return pairs.agg(F.min("created_on").alias("granted_since"), exists.alias("role_exists"))
 
 
 def account_privileges(role_grants: DataFrame) -> DataFrame:
@@ -80,10 +81,9 @@ def account_privileges(role_grants: DataFrame) -> DataFrame:
 
 def sprawl(role_grants: DataFrame, count: int) -> DataFrame:
     """Describe the roles with the most grants."""
-    roles = (
-        role_privileges(role_grants)
-        .groupBy("role_name")
-        .agg(F.count_distinct("object_type").alias("object_types"), F.count("*").alias("total_grants"))
+    per_type = role_privileges(role_grants).distinct().groupBy("role_name", "object_type").count()
+    roles = per_type.groupBy("role_name").agg(
+        F.count("*").alias("object_types"), F.sum("count").alias("total_grants")
     )
     return top_rows(roles, largest_first("total_grants", "role_name"), count)
 
@@ -94,7 +94,7 @@ def _ownable(rows: DataFrame) -> DataFrame:
 
 def _owners(role_grants: DataFrame) -> DataFrame:
     ownerships = _ownable(role_privileges(role_grants)).where(F.col("privilege") == "OWNERSHIP")
-    return ownerships.select(*OBJECT, F.col("role_name").alias("owner_role"))
+    return ownerships.select(*OBJECT, F.col("role_name").alias("owner_role")).distinct()
 
 
 def owned_objects(objects: DataFrame, role_grants: DataFrame) -> DataFrame:

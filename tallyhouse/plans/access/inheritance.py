@@ -26,7 +26,7 @@ def inherited_roles(role_grants: DataFrame) -> Checkpoint:
 
 
 def hierarchy(role_grants: DataFrame) -> DataFrame:
-    """List every inherited role with its depth, and flag those held both directly and indirectly."""
+    """List every inherited role with its depth, and flag those held directly and indirectly."""
     closure = inherited_roles(role_grants)
     ends = ["source", "target"]
     direct = closure.rows.where(F.col("depth") == 1)
@@ -53,7 +53,7 @@ def heirs_of(role_grants: DataFrame, roles: Sequence[str]) -> Checkpoint:
 
 def privileged_users(user_grants: DataFrame, heirs: Checkpoint) -> DataFrame:
     """Find the users behind ``heirs_of`` some roles, each with the shortest way in."""
-    held = grants.live(user_grants).select("grantee_name", "role").toDF("user_name", "node")
+    held = grants.held_roles(user_grants).toDF("user_name", "node")
     ways = lookup_join(held, heirs.rows, ["node"], "inner", lookup_size=heirs.size)
     shortest = F.min(F.struct("depth", F.col("node").alias("via_role"))).alias("way")
     chosen = ways.groupBy("user_name", "admin_role").agg(shortest)
@@ -62,7 +62,7 @@ def privileged_users(user_grants: DataFrame, heirs: Checkpoint) -> DataFrame:
 
 def unused_roles(roles: DataFrame, role_grants: DataFrame, user_grants: DataFrame) -> DataFrame:
     """Keep the roles that no user holds or inherits."""
-    held = grants.live(user_grants).select(F.col("role").alias("node"))
+    held = grants.held_roles(user_grants).select(F.col("role_name").alias("node"))
     used = reachable_from(held, _links(role_grants)).rows.select(F.col("node").alias("role_name"))
     return roles.join(used, "role_name", "left_anti").select("role_name", "created_on", "is_system")
 
@@ -111,7 +111,7 @@ def effective_access(role_grants: DataFrame, user_grants: DataFrame) -> DataFram
     Listing them per user would be quadratic when many users share a wide role. So everything that
     comes with a user's widest role is counted once for that role, and only the rest per user.
     """
-    held = grants.held_roles(user_grants).select("user_name", "role_name").toDF("owner", "set")
+    held = grants.held_roles(user_grants).distinct().toDF("owner", "set")
     inherited = inherited_roles(role_grants).rows.select("source", "target").toDF("set", "role")
     themselves = held.select("set", F.col("set").alias("role")).distinct()
     reach = checkpoint(inherited.unionByName(themselves))
@@ -119,7 +119,8 @@ def effective_access(role_grants: DataFrame, user_grants: DataFrame) -> DataFram
 
     on_objects = F.col("object_type") != "ROLE"
     by_user = grants.user_privileges(role_grants).where(on_objects).toDF("owner", *PRIVILEGE)
-    by_role = checkpoint(grants.role_privileges(role_grants).where(on_objects).toDF("set", *PRIVILEGE))
+    of_roles = grants.role_privileges(role_grants).where(on_objects).toDF("set", *PRIVILEGE)
+    by_role = checkpoint(of_roles.distinct())
     widest = roles.largest.rows.select("owner", "largest").toDF("user_name", "owner")
     below_widest = lookup_join(
         reach.rows.toDF("owner", "set"),
@@ -140,4 +141,5 @@ def effective_access(role_grants: DataFrame, user_grants: DataFrame) -> DataFram
         further.select("user_name", one.alias("effective_privileges")),
     ]
     figures = ("direct_roles", "effective_roles", "effective_privileges")
-    return union_all(counts).groupBy("user_name").agg(*(total(name).alias(name) for name in figures))
+    per_user = union_all(counts).groupBy("user_name")
+    return per_user.agg(*(total(name).alias(name) for name in figures))

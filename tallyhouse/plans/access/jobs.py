@@ -1,10 +1,12 @@
 """Entry points for the analysis of roles and grants."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.domain import ADMIN_ROLES, TOP_ROLE
+from tallyhouse.domain import ADMIN_ROLES, RUN_DATE, TOP_ROLE
+from tallyhouse.functions.periods import Period
 from tallyhouse.plans.access import grants, inheritance, monitoring
 from tallyhouse.sources.readers import read_source, read_sources
 from tallyhouse.sources.schemas import ACCESS_SOURCES
@@ -28,7 +30,7 @@ def role_edges(spark: SparkSession, source: str) -> DataFrame:
 
 def privilege_grants(spark: SparkSession, source: str) -> DataFrame:
     """List the live privileges that each role holds directly, each once."""
-    return grants.role_privileges(read_source(spark, source, "grants_to_roles"))
+    return grants.role_privileges(read_source(spark, source, "grants_to_roles")).distinct()
 
 
 def account_privileges(spark: SparkSession, source: str) -> DataFrame:
@@ -92,3 +94,11 @@ def admin_role_usage(spark: SparkSession, source: str, *, role: str = TOP_ROLE)
     """Report who used the top role each day, and whether a direct grant covered that day."""
     statements, user_grants = read_sources(spark, source, "query_history", "grants_to_users")
     return monitoring.role_usage(statements, user_grants, role)
+
+
+def dormant_role_assignments(
+    spark: SparkSession, source: str, *, run_date: date = RUN_DATE, days: int = 30
+) -> DataFrame:
+    """Find the roles that users hold but have not used lately, as candidates for revoking."""
+    statements, user_grants = read_sources(spark, source, "query_history", "grants_to_users")
+    return monitoring.dormant_assignments(statements, user_grants, Period(run_date, days))

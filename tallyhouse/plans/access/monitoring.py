@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import SECURITY_ROLE, SYSTEM_ROLE, TOP_ROLE
-from tallyhouse.functions.periods import day_of
+from tallyhouse.functions.periods import Period, day_of
 from tallyhouse.operators.frames import labelled, union_all
 from tallyhouse.plans.access import grants, inheritance
 
@@ -62,6 +62,24 @@ def role_usage(statements: DataFrame, user_grants: DataFrame, role: str) -> Data
     )
 
 
+def dormant_assignments(statements: DataFrame, user_grants: DataFrame, period: Period) -> DataFrame:
+    """List the roles that users held throughout a period without running a statement under them.
+
+    ``last_used`` is the last earlier date in the log on which they did, if any.
+    """
+    pair = ["user_name", "role_name"]
+    held = grants.live(user_grants).select("grantee_name", "role", "created_on")
+    uses = statements.select(*pair, day_of("start_time").alias("used_on"))
+    so_far = uses.where(F.col("used_on") <= F.lit(period.last_day))
+    return (
+        union_all([held.toDF(*pair, "created_on"), so_far])
+        .groupBy(*pair)
+        .agg(F.min("created_on").alias("granted_since"), F.max("used_on").alias("last_used"))
+        .where(F.isnotnull("granted_since"))
+        .where(F.greatest("granted_since", "last_used") < F.lit(period.first_day))
+    )
+
+
 def _violations(rows: DataFrame, count: Column | None = None) -> DataFrame:
     return rows.agg((F.count("*") if count is None else count).alias("violations"))
 
@@ -76,9 +94,11 @@ def scorecard(
     admins = inheritance.privileged_users(user_grants, heirs).where(F.col("admin_role") == TOP_ROLE)
     blank = F.isnull("comment") | (F.trim("comment") == "")
     practices = {
-        "no_direct_user_grants": _violations(grants.user_privileges(role_grants)),
+        "no_direct_user_grants": _violations(grants.user_privileges(role_grants).distinct()),
         "sound_hierarchy": _violations(linked, len(below_top) - F.count("*")),
-        "separation_of_duties": _violations(grants.production_owned_by_top_role(objects, role_grants)),
+        "separation_of_duties": _violations(
+            grants.production_owned_by_top_role(objects, role_grants)
+        ),
         "least_privilege": _violations(admins),
         "documented_roles": _violations(roles.where(~F.col("is_system") & blank)),
     }

@@ -1,20 +1,20 @@
 """The dashboard's five datasets. They show the sources as delivered: untrimmed, with repeats."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cash_flow import positive_amount
-from tallyhouse.functions.numbers import MONEY_TOTAL, total
+from tallyhouse.functions.numbers import MONEY_TOTAL, in_cents, money_sum, or_zero, total
 from tallyhouse.functions.periods import month_of
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.ordering import ascending
 
 
-def transaction_volume(transactions: DataFrame, *by) -> DataFrame:
+def transaction_volume(transactions: DataFrame, *by: Column) -> DataFrame:
     """Count transactions and sum their positive amounts, overall or per group."""
     return transactions.groupBy(*by).agg(
         F.count("*").alias("transaction_count"),
-        total(positive_amount("amount"), MONEY_TOTAL).alias("total_amount"),
+        or_zero(money_sum(positive_amount(in_cents("amount")))).alias("total_amount"),
     )
 
 
@@ -28,7 +28,7 @@ def kpis(volume: DataFrame, customers: DataFrame, alerts: DataFrame) -> DataFram
         total("transaction_count").alias("total_transactions"),
         total("customers").alias("total_customers"),
         total("alerts").alias("total_alerts"),
-        F.sum(positive_amount("total_amount")).cast(MONEY_TOTAL).alias("total_volume"),
+        F.sum(positive_amount(F.col("total_amount"))).cast(MONEY_TOTAL).alias("total_volume"),
     )
 
 
@@ -57,7 +57,7 @@ def customer_counts(customers: DataFrame) -> DataFrame:
 
 
 def risk_distribution(customers: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Give ``customer_counts`` with their alerts. A repeated customer row counts its alerts again."""
+    """Give ``customer_counts`` with their alerts. A repeated customer's alerts count again."""
     copies = customers.groupBy("risk_rating", "client_segment", "customer_id").count()
     alerted = alerts.groupBy("customer_id").agg(F.count("*").alias("alerts"))
     return (

@@ -56,7 +56,7 @@ def customer_risk_distribution(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
-    """Store the five datasets that all panels read, and list each with a count and control total."""
+    """Store the five datasets that panels read, and list each with a count and control total."""
     target = resolve_target(spark, target)
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
@@ -66,12 +66,17 @@ def dashboard_refresh(spark: SparkSession, source: str, *, target: str | None =
         return publish(job.__name__, job(spark, source))
 
     customers, alerts = read_sources(spark, source, "bank_customers", "compliance_alerts")
-    jobs = (monthly_transaction_trend, alert_breakdown, customer_risk_distribution, monthly_alert_trend)
+    jobs = (
+        monthly_transaction_trend,
+        alert_breakdown,
+        customer_risk_distribution,
+        monthly_alert_trend,
+    )
     stored = run_together(spark, {job.__name__: partial(refresh, job) for job in jobs})
     # The stored trend stands in for the transactions, which are therefore read only once.
     kpis = datasets.kpis(stored["monthly_transaction_trend"], customers, alerts)
     stored["dashboard_kpis"] = publish("dashboard_kpis", kpis)
-    totals = {name: control_totals(stored[name], column) for name, column in CONTROL_COLUMNS.items()}
+    totals = {name: control_totals(stored[name], CONTROL_COLUMNS[name]) for name in CONTROL_COLUMNS}
     return labelled("dataset", totals)
 
 

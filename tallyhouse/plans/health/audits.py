@@ -119,7 +119,9 @@ def access_findings(
     by_top_role = grants.production_owned_by_top_role(objects, role_grants)
     return union_all(
         [
-            findings("admin_owns_production", by_top_role, F.concat_ws(":", *grants.OBJECT), F.lit(1)),
+            findings(
+                "admin_owns_production", by_top_role, F.concat_ws(":", *grants.OBJECT), F.lit(1)
+            ),
             findings("role_scope", mixed, "role_name", "owned"),
             findings("production_access", reaching, "role_name", "object_count"),
             findings("unused_role", resolved["unused"], "role_name", F.lit(1)),

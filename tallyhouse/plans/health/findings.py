@@ -55,7 +55,9 @@ FINDING_KINDS = {
     "admin_owns_production": FindingKind(
         "Critical", "Hand ownership to an operating role, so that upkeep needs no top role."
     ),
-    "role_scope": FindingKind("Medium", "Split this role into one for production and one for the rest."),
+    "role_scope": FindingKind(
+        "Medium", "Split this role into one for production and one for the rest."
+    ),
     "production_access": FindingKind(
         "Medium", "Confirm that this role needs production, and make it read-only where possible."
     ),
@@ -82,7 +84,7 @@ def findings(name: str, rows: DataFrame, subject: Column | str, metric: Column |
 
 
 def route(audited: DataFrame) -> DataFrame:
-    """Give findings, labelled by ``audit``, a destination, priority and channel. Nothing is sent."""
+    """Give findings, labelled by ``audit``, their destination, priority and channel."""
     destination = mapped("severity", DESTINATIONS)
     return audited.drop("action").select(
         "*",

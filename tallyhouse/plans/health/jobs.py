@@ -89,7 +89,9 @@ def routing_summary(
     route_only: bool = False,
 ) -> DataFrame:
     """Run the health check, and count its findings by destination, severity and channel."""
-    log = health_check_routing(spark, source, target=target, run_date=run_date, route_only=route_only)
+    log = health_check_routing(
+        spark, source, target=target, run_date=run_date, route_only=route_only
+    )
     return findings.summarise_routes(log)
 
 

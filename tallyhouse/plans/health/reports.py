@@ -68,7 +68,7 @@ def _finding_sections(found: DataFrame) -> list[Section]:
     worst_first = [gravest, "finding", *largest_first("metric", "subject")]
     return [
         Section("Recommendations", kinds, [gravest, "finding"]),
-        Section(f"Most serious findings (at most {ROWS_PER_TABLE})", found.drop("action"), worst_first),
+        Section(f"Findings (top {ROWS_PER_TABLE})", found.drop("action"), worst_first),
     ]
 
 
@@ -89,7 +89,8 @@ def report(title: str, found: DataFrame, evidence: Sequence[Section]) -> DataFra
     rendered = (_render(s).withColumn("position", F.lit(i)) for i, s in enumerate(sections))
     scored = score(found)
     figures = [F.max(name).alias(name) for name in scored.columns]
-    assembled = union_all([scored, *rendered]).agg(*figures, _in_order("text", "\n\n").alias("body"))
+    body = _in_order("text", "\n\n").alias("body")
+    assembled = union_all([scored, *rendered]).agg(*figures, body)
     tally = ", ".join(f"%d {severity.lower()}" for severity in SEVERITIES)
     layout = f"# %s\n\n**Score: %d of 100.** Findings: {tally}.\n\n%s"
     markdown = F.format_string(layout, F.lit(title), *scored.columns, "body")

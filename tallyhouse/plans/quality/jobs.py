@@ -163,7 +163,8 @@ def sigma_outliers(spark: SparkSession, source: str, *, sigmas: float = 3) -> Da
 
     def outliers(rows: DataFrame, table: BankSource) -> DataFrame:
         values = rows.select(
-            F.col(table.key).alias("record_id"), F.col(table.money_column).cast(MONEY).alias("value")
+            F.col(table.key).alias("record_id"),
+            F.col(table.money_column).cast(MONEY).alias("value"),
         )
         return statistics.sigma_outliers(values, "value", sigmas)
 

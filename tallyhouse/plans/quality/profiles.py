@@ -40,7 +40,8 @@ def relationship_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def activity_by_status(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Count the customer rows of each account status, and those of them with a transaction."""
-    rows = customers.groupBy(F.trim("account_status").alias("account_status"), "customer_id").count()
+    status = F.trim("account_status").alias("account_status")
+    rows = customers.groupBy(status, "customer_id").count()
     active = transactions.select("customer_id").distinct().withColumn("transacts", F.lit(True))
     return (
         rows.join(active, "customer_id", "left")

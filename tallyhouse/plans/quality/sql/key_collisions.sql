@@ -1,4 +1,5 @@
-SELECT *, CASE variant_count WHEN 1 THEN 'copies' WHEN row_count THEN 'reused' ELSE 'mixed' END AS kind
+SELECT *,
+       CASE variant_count WHEN 1 THEN 'copies' WHEN row_count THEN 'reused' ELSE 'mixed' END AS kind
 FROM (
     SELECT 'bank_customers', customer_id, count(*), count(DISTINCT c)
     FROM bank_customers c GROUP BY ALL

@@ -53,7 +53,7 @@ def staging_suite(staged: Mapping[str, DataFrame]) -> Suite:
             AcceptedValues("alert_severity", domain.SEVERITIES),
         ],
     }
-    checks = {model: [*_not_null(*staged[model].columns), *more] for model, more in specific.items()}
+    checks = {name: [*_not_null(*staged[name].columns), *more] for name, more in specific.items()}
     return Suite(staged, checks)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cash_flow import flow_class, net_amount, transaction_direction
-from tallyhouse.functions.numbers import MONEY_TOTAL, ratio, total
+from tallyhouse.functions.numbers import MONEY_TOTAL, in_cents, money_sum, or_zero, ratio
 from tallyhouse.operators.joins import join_nearby_dates
 
 
@@ -43,12 +43,10 @@ def backlog_ages(enriched: DataFrame) -> DataFrame:
 
 def flows_by_direction(transactions: DataFrame) -> DataFrame:
     """Total staged transactions by type and sign, beside the class that the type implies."""
-    return (
-        transactions.groupBy("transaction_type", transaction_direction().alias("transaction_direction"))
-        .agg(
-            flow_class().alias("flow_class"),
-            F.count("*").alias("transaction_count"),
-            total("transaction_amount", MONEY_TOTAL).alias("total_amount"),
-        )
-        .withColumn("net_flow", net_amount(amount="total_amount").cast(MONEY_TOTAL))
+    direction = transaction_direction().alias("transaction_direction")
+    totals = transactions.groupBy("transaction_type", direction).agg(
+        flow_class().alias("flow_class"),
+        F.count("*").alias("transaction_count"),
+        or_zero(money_sum(in_cents("transaction_amount"))).alias("total_amount"),
     )
+    return totals.withColumn("net_flow", net_amount(F.col("total_amount")).cast(MONEY_TOTAL))

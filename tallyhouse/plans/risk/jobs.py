@@ -29,7 +29,7 @@ def _alerts(spark: SparkSession, source: str) -> DataFrame:
 def risk_category_from_rules(
     spark: SparkSession, source: str, *, rule_set: str = "current"
 ) -> DataFrame:
-    """Categorise each customer by the rules in the risk team's table, and name the deciding rule."""
+    """Categorise each customer by the risk team's rule table, and name the deciding rule."""
     (rules,) = categories.load_rule_sets(read_source(spark, source, "risk_rules"), rule_set)
     return categories.categorise(_customers(spark, source), _alerts(spark, source), rules)
 
@@ -62,14 +62,14 @@ def alert_aging(spark: SparkSession, source: str, *, run_date: date = RUN_DATE)
 
 
 def cash_flow_direction(spark: SparkSession, source: str) -> DataFrame:
-    """Show where a transaction's type and its sign disagree on whether it is a credit or a debit."""
+    """Show where type and sign disagree on whether a transaction is a credit or a debit."""
     return investigation.flows_by_direction(_transactions(spark, source))
 
 
 def sar_likelihood_model(
     spark: SparkSession, source: str, *, test_from: date = TEST_FROM
 ) -> DataFrame:
-    """Estimate each alert's chance of ending in a suspicious activity report, to order the backlog."""
+    """Estimate each alert's chance of ending in a suspicious activity report, for triage."""
     staged = _alerts(spark, source), _customers(spark, source), _transactions(spark, source)
     return sar_model.score_alerts(sar_model.alert_examples(*staged, test_from))
 

@@ -57,20 +57,15 @@ def alert_examples(
     """Give each staged alert its ``label``, its ``split`` and the model's inputs.
 
     Closed alerts dated before ``test_from`` train the model and later ones test it; the rest are
-    only scored. Both sides are reduced to one row per customer and day before they meet.
+    only scored. Features are worked out once per customer and alert date, so a transaction is
+    counted for at most eight dates, however many alerts its customer has.
     """
-    counts, day = _activity_counts(), ["customer_id", "alert_date"]
-    daily = transactions.groupBy("customer_id", "transaction_date").agg(*named(counts))
-    recent = join_nearby_dates(
-        alerts.select(*day).distinct(), daily, *day, "transaction_date", LOOKBACK_DAYS
-    )
-    activity = recent.groupBy(*day).agg(*(F.sum(name).alias(name) for name in counts))
-    context = checkpoint(
-        alerts.select(*day)
-        .distinct()
-        .join(activity, day, "left")
-        .join(strictest_ratings(customers), "customer_id", "left")
-    )
+    day = ["customer_id", "alert_date"]
+    alerted = alerts.select(*day).distinct()
+    recent = join_nearby_dates(alerted, transactions, *day, "transaction_date", LOOKBACK_DAYS)
+    activity = recent.groupBy(*day).agg(*named(_activity_counts()))
+    ratings = strictest_ratings(customers)
+    context = checkpoint(alerted.join(activity, day, "left").join(ratings, "customer_id", "left"))
 
     status, raised = F.col("alert_status"), F.col("alert_date")
     label = F.when(status == SAR_FILED, 1).when(status == NO_ACTION, 0)
@@ -132,6 +127,7 @@ def evaluate_scores(scores: DataFrame) -> DataFrame:
     )
     outranked = F.sum(cleared).over(Window.partitionBy("split").orderBy(score)) - cleared / 2
     alerts = F.sum(filed + cleared)
+    squared_errors = filed * (1 - score) ** 2 + cleared * score**2
     return (
         per_score.withColumn("outranked", outranked)
         .groupBy("split")
@@ -142,6 +138,6 @@ def evaluate_scores(scores: DataFrame) -> DataFrame:
             ratio(
                 F.sum(filed * F.col("outranked")), F.sum(filed).cast("double") * F.sum(cleared)
             ).alias("roc_auc"),
-            ratio(F.sum(filed * (1 - score) ** 2 + cleared * score**2), alerts).alias("brier_score"),
+            ratio(F.sum(squared_errors), alerts).alias("brier_score"),
         )
     )

@@ -6,7 +6,8 @@ moments AS (
 )
 SELECT *,
        CASE WHEN sar_filed_count >= 1 OR critical_alert_count >= 3 THEN 'Critical'
-            WHEN customer_id IN (SELECT customer_id FROM {{stg_customers}} WHERE risk_rating = 'High')
+            WHEN customer_id IN (SELECT customer_id FROM {{stg_customers}}
+                                 WHERE risk_rating = 'High')
                  OR total_alerts >= 5 OR escalated_alert_count >= 2 THEN 'High'
             ELSE if(total_alerts >= 2, 'Medium', 'Low') END AS derived_risk_category
 FROM (

@@ -40,7 +40,7 @@ def activity(metering: DataFrame) -> DataFrame:
 def summary(
     services: DataFrame, warehouses: DataFrame, period: Period, savings: Sequence[float]
 ) -> DataFrame:
-    """Give the period's headline figures, and a month's cost before and after a range of savings."""
+    """Give the period's headline figures, and a month's cost before and after savings."""
     per_service = services.groupBy("service_type").agg(credits_used().alias("credits_used"))
     costliest_first = F.struct((-F.col("credits_used")).alias("negated"), "service_type")
     spend = per_service.agg(credits_used().alias("spent"), F.min(costliest_first).alias("top"))

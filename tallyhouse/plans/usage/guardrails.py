@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import (
     PII_PATTERNS,
+    Pattern,
     destructive_keywords,
     mentions_destructive_keyword,
 )
@@ -18,11 +18,11 @@ def find_personal_data(
     rows: DataFrame,
     keep: Sequence[str],
     texts: Sequence[str],
-    patterns: Mapping[str, str] = PII_PATTERNS,
+    patterns: Mapping[str, Pattern] = PII_PATTERNS,
 ) -> DataFrame:
     """Count each pattern in the text columns of the rows that have any. No match is returned."""
     counts = {
-        f"{kind}_count": sum(or_zero(F.regexp_count(text, F.lit(pattern))) for text in texts)
+        f"{kind}_count": sum(pattern.count(text) for text in texts)
         for kind, pattern in patterns.items()
     }
     return rows.select(*keep, *named(counts)).where(sum(map(F.col, counts)) > 0)
@@ -41,3 +41,14 @@ def find_destructive_commands(statements: DataFrame) -> DataFrame:
         "user_name",
         "start_time",
     )
+
+
+def guard_statements(statements: DataFrame) -> DataFrame:
+    """Apply both scans in one pass, and keep the statements that either of them objects to."""
+    commands = F.size(destructive_keywords("query_text"))
+    counts = {
+        "destructive_commands": F.when(mentions_destructive_keyword("query_text"), commands),
+        "personal_values": sum(pattern.count("query_text") for pattern in PII_PATTERNS.values()),
+    }
+    counted = statements.select("query_id", "start_time", "user_name", "role_name", *named(counts))
+    return counted.fillna(0, list(counts)).where(sum(map(F.col, counts)) > 0)

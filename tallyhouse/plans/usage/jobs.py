@@ -119,6 +119,13 @@ def warehouse_busy_periods(
     return workload.busy_periods(read_source(spark, source, "query_history"), suspend_seconds)
 
 
+def auto_suspend_savings(
+    spark: SparkSession, source: str, *, delays: Sequence[int] = (60, 300, 600)
+) -> DataFrame:
+    """Show the running time that each warehouse would save by suspending after fewer seconds."""
+    return workload.compare_suspend_delays(read_source(spark, source, "query_history"), delays)
+
+
 def result_cache_candidates(
     spark: SparkSession, source: str, *, cache_seconds: int = 600
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Who runs what, how fast, and at whose cost."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,20 +77,20 @@ def attribute_credits(metering: DataFrame, statements: DataFrame) -> DataFrame:
     One more row, with ``is_idle`` true, holds the credits of the hours in which nothing ran.
     """
     slot = ["warehouse_name", "hour"]
-    hourly = ["warehouse_name", hour_of("start_time").alias("hour")]
-    ran = statements.where((F.col("execution_ms") > 0) & F.isnotnull("warehouse_name"))
-    usage = ran.groupBy(*hourly, "user_name").agg(
-        F.count("*").alias("queries"), F.sum("execution_ms").alias("user_ms")
+    metering, statements = (
+        log.withColumn("hour", hour_of("start_time")) for log in (metering, statements)
     )
-    busy = ran.groupBy(*hourly).agg(F.sum("execution_ms").alias("slot_ms"))
-    metered = metering.groupBy(*hourly).agg(credits_used().alias("credits"))
+    ran = statements.where((F.col("execution_ms") > 0) & F.isnotnull("warehouse_name"))
+    busy = ran.groupBy(*slot).agg(F.sum("execution_ms").alias("slot_ms"))
+    metered = metering.groupBy(*slot).agg(credits_used().alias("credits"))
     slots = checkpoint(metered.join(busy, slot, "left"))
 
-    share = F.col("credits").cast("double") * ratio("user_ms", "slot_ms")
+    prices = slots.rows.select(*slot, ratio("credits", "slot_ms").alias("price")).dropna()
+    share = F.col("execution_ms") * F.col("price")
     charged = (
-        lookup_join(usage, slots.rows, slot, "inner", lookup_size=slots.size)
+        lookup_join(ran, prices, slot, "inner", lookup_size=slots.size)
         .groupBy(F.lit(False).alias("is_idle"), "user_name")
-        .agg(F.sum("queries").alias("query_count"), F.sum(share).alias("attributed_credits"))
+        .agg(F.count("*").alias("query_count"), F.sum(share).alias("attributed_credits"))
     )
     idle = slots.rows.where(F.isnull("slot_ms")).agg(
         F.lit(True).alias("is_idle"),
@@ -131,6 +133,29 @@ def busy_periods(statements: DataFrame, suspend_seconds: int) -> DataFrame:
     )
 
 
+def compare_suspend_delays(statements: DataFrame, delays: Sequence[int]) -> DataFrame:
+    """Work out how long each warehouse would run, and how often resume, under each suspend delay.
+
+    The busy periods are found once, for the shortest delay. A longer delay keeps the warehouse
+    running through each gap between them, up to its own length, and for that long after the last.
+    """
+    delay, gap = F.col("suspend_seconds"), F.col("idle_seconds_before")
+    busy = seconds_between(F.col("period_start"), F.col("period_end")).cast("double")
+    # The first period has no gap, so ``least`` gives the full delay that follows the last one.
+    running = F.sum(busy + F.least(gap, delay))
+    with_longest_delay = F.sum(busy + F.least(gap, F.lit(max(delays))))
+    return (
+        busy_periods(statements, min(delays))
+        .withColumn("suspend_seconds", F.explode(F.lit(sorted(set(delays)))))
+        .groupBy("warehouse_name", "suspend_seconds")
+        .agg(
+            F.count_if(gap.isNull() | (gap > delay)).alias("resume_count"),
+            (running / 3600).alias("running_hours"),
+            percent(with_longest_delay - running, with_longest_delay).alias("saving_pct"),
+        )
+    )
+
+
 def repeated_selects(statements: DataFrame, cache_seconds: int) -> DataFrame:
     """Count the runs of each SELECT text that follow its previous run within a cache's lifetime.
 

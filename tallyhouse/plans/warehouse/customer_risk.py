@@ -14,7 +14,7 @@ from tallyhouse.functions.alerts import (
 )
 from tallyhouse.functions.cash_flow import credit_amount, debit_amount
 from tallyhouse.functions.keys import surrogate_key
-from tallyhouse.functions.numbers import MONEY, exact_mean, total
+from tallyhouse.functions.numbers import MONEY, exact_mean, in_cents, money_sum, or_zero
 from tallyhouse.operators.distinct import Category, summarise_with_distinct
 from tallyhouse.operators.joins import lookup_join
 
@@ -44,16 +44,17 @@ ALERT_METRICS = (
 
 def summarise_transactions(transactions: DataFrame) -> DataFrame:
     """Reduce staged transactions to one row of ``TRANSACTION_METRICS`` per customer id."""
-    amount = "transaction_amount"
+    cents = in_cents("transaction_amount")
+    amount = money_sum(cents)
     figures = {
         "total_transactions": F.count("*"),
-        "total_transaction_amount": total(amount, MONEY),
-        "avg_transaction_amount": exact_mean(F.sum(amount), F.count(amount), 2).cast(MONEY),
+        "total_transaction_amount": or_zero(amount).cast(MONEY),
+        "avg_transaction_amount": exact_mean(amount, F.count(cents), places=2).cast(MONEY),
         "first_transaction_date": F.min("transaction_date"),
         "last_transaction_date": F.max("transaction_date"),
         "negative_amount_count": F.count_if("is_negative_amount"),
-        "total_credits": total(credit_amount(), MONEY),
-        "total_debits": total(debit_amount(), MONEY),
+        "total_credits": or_zero(money_sum(credit_amount(cents))).cast(MONEY),
+        "total_debits": or_zero(money_sum(debit_amount(cents))).cast(MONEY),
     }
     distinct = {
         "distinct_account_types": Category("account_type", ACCOUNT_TYPES),

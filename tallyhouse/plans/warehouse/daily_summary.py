@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cash_flow import credit_amount, debit_amount, net_amount
-from tallyhouse.functions.numbers import MONEY_TOTAL, exact_mean
+from tallyhouse.functions.numbers import exact_mean, in_cents, money_sum
 from tallyhouse.operators.checks import reconcile_counts
 
 DAILY_GRAIN = ("transaction_date", "business_line", "branch_city")
@@ -20,12 +20,13 @@ DAILY_COLUMNS = (
 
 def daily_totals(transactions: DataFrame) -> DataFrame:
     """Reduce staged transactions to sums and counts, which can be added up across batches."""
+    cents = in_cents("transaction_amount")
     return transactions.groupBy(*DAILY_GRAIN).agg(
         F.count("*").alias("transaction_count"),
-        F.sum(credit_amount()).cast(MONEY_TOTAL).alias("total_credit_amount"),
-        F.sum(debit_amount()).cast(MONEY_TOTAL).alias("total_debit_amount"),
-        F.sum(net_amount()).cast(MONEY_TOTAL).alias("net_flow"),
-        F.sum("transaction_amount").cast(MONEY_TOTAL).alias("amount_sum"),
+        money_sum(credit_amount(cents)).alias("total_credit_amount"),
+        money_sum(debit_amount(cents)).alias("total_debit_amount"),
+        money_sum(net_amount(cents)).alias("net_flow"),
+        money_sum(cents).alias("amount_sum"),
         F.count("transaction_amount").alias("amount_count"),
     )
 
@@ -37,7 +38,7 @@ def with_average(totals: DataFrame) -> DataFrame:
 
 
 def daily_transaction_summary(transactions: DataFrame) -> DataFrame:
-    """Summarise staged transactions per date, business line and city. Null is a value of its own."""
+    """Summarise staged transactions per date, business line and city. Null is a value too."""
     return with_average(daily_totals(transactions)).select(*DAILY_COLUMNS)
 
 

@@ -40,7 +40,9 @@ class Run:
     def new_rows(self, raw: DataFrame) -> DataFrame:
         """The visible rows that no earlier run saw."""
         visible = self.visible_rows(raw)
-        return visible.where(F.col("loaded_at") >= clock_time(self.since)) if self.since else visible
+        if self.since is None:
+            return visible
+        return visible.where(F.col("loaded_at") >= clock_time(self.since))
 
 
 def pending_runs(table: StoredTable, raw: DataFrame, cutoffs: Sequence[date]) -> list[Run]:
@@ -81,7 +83,8 @@ def rows_after_latest_date(
 def append_transactions(table: StoredTable, raw: DataFrame, run: Run) -> None:
     """Stage and append the transactions dated after the table's latest. Late rows are missed."""
     newer = rows_after_latest_date(run.visible_rows(raw), table, "transaction_date")
-    table.append(stage_transactions(newer).withColumn("run_number", F.lit(run.number)), run.progress)
+    staged = stage_transactions(newer).withColumn("run_number", F.lit(run.number))
+    table.append(staged, run.progress)
 
 
 def daily_summary_table(spark: SparkSession, target: str | None, name: str) -> StoredTable:
@@ -91,13 +94,13 @@ def daily_summary_table(spark: SparkSession, target: str | None, name: str) -> S
 
 
 def merge_daily_summary(
-    table: StoredTable, raw: DataFrame, run_number: int, progress: Mapping[str, object]
+    table: StoredTable, transactions: DataFrame, run_number: int, progress: Mapping[str, object]
 ) -> None:
-    """Add new raw transactions to the daily mart, however late they are.
+    """Add new staged transactions to the daily mart, however late they are.
 
     The mart keeps the sum and count behind each mean, so no earlier transaction is read again.
     """
-    batch = daily_totals(stage_transactions(raw)).withColumn("last_run", F.lit(run_number))
+    batch = daily_totals(transactions).withColumn("last_run", F.lit(run_number))
     add = accumulating(DAILY_GRAIN, last_run=F.max("last_run"))
     merge_batch(table, batch, add, progress, derive=with_average)
 
@@ -122,7 +125,9 @@ def current_versions(versions: DataFrame) -> DataFrame:
         "loaded_at",
     )
     best = versions.groupBy(*ALERT_IDENTITY).agg(F.min(preference).alias("best"))
-    return best.select(*ALERT_IDENTITY, "best.alert_status", "best.alert_severity", "best.loaded_at")
+    return best.select(
+        *ALERT_IDENTITY, "best.alert_status", "best.alert_severity", "best.loaded_at"
+    )
 
 
 def upsert_alerts(

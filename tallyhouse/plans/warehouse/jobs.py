@@ -17,7 +17,7 @@ from tallyhouse.plans.warehouse.marts import ALERT_MART, DAILY_MART, RISK_MART,
 from tallyhouse.session import run_together
 from tallyhouse.sources.folders import resolve_target
 from tallyhouse.sources.readers import read_bank_sources, read_source, read_sources
-from tallyhouse.sources.tables import StoredTable, publish_view
+from tallyhouse.sources.tables import Layout, StoredTable, publish_view
 
 # The column of each model whose sum goes into the build manifest.
 CONTROL_COLUMNS = {
@@ -88,12 +88,23 @@ def mart_daily_transaction_summary(
 
 
 def mart_compliance_dashboard(
-    spark: SparkSession, source: str, *, target: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    run_date: date = RUN_DATE,
+    cluster_by: Sequence[str] = (),
+    lookup_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Rebuild the mart of alerts with their age, escalation rate and rolling 30-day count."""
+    """Rebuild the mart of alerts with their age, escalation rate and rolling 30-day count.
+
+    If it is often filtered by date or searched by id, ``cluster_by`` and ``lookup_by`` make those
+    reads faster at the price of a slower build.
+    """
     customers, alerts = read_sources(spark, source, "bank_customers", "compliance_alerts")
     rows = marts.alert_mart(customers, alerts, run_date)
-    return stored_mart(spark, target, ALERT_MART).replace(rows)
+    layout = Layout(cluster_by=cluster_by, lookup_by=lookup_by)
+    return StoredTable(spark, target, ALERT_MART, layout).replace(rows)
 
 
 def mart_customer_risk_profile(
@@ -105,12 +116,18 @@ def mart_customer_risk_profile(
 
 
 def warehouse_build(
-    spark: SparkSession, source: str, *, target: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    run_date: date = RUN_DATE,
+    database: str | None = None,
 ) -> DataFrame:
     """Publish the staging views, rebuild the marts, and list each with a count and control total.
 
     All sources are checked before anything is written. Each mart is replaced in one step, so a
-    build that was stopped can simply be run again.
+    build that was stopped can simply be run again. With a ``database``, the marts are also entered
+    there in the catalog, so that other sessions can query them by name.
     """
     target = resolve_target(spark, target)
     staged = staging.stage_all(*read_bank_sources(spark, source).values())
@@ -126,6 +143,9 @@ def warehouse_build(
         for name, rows in models.items():
             totals = control_totals(publish_view(rows, name), CONTROL_COLUMNS[name])
             manifest[name] = totals.select(F.lit(kind).alias("materialized"), "*")
+    if database:
+        for name in builds:
+            stored_mart(spark, target, name).register(database)
     return labelled("model", manifest)
 
 
@@ -161,7 +181,8 @@ def incremental_daily_summary(
     raw = read_source(spark, source, "bank_transactions")
     table = incremental.daily_summary_table(spark, target, "incremental_daily_summary")
     for run in incremental.pending_runs(table, raw, cutoffs):
-        incremental.merge_daily_summary(table, run.new_rows(raw), run.number, run.progress)
+        new = staging.stage_transactions(run.new_rows(raw))
+        incremental.merge_daily_summary(table, new, run.number, run.progress)
     return table.read().select(*DAILY_COLUMNS, "last_run")
 
 

@@ -16,7 +16,7 @@ RISK_MART = "mart_customer_risk_profile"
 
 LAYOUTS = {
     DAILY_MART: Layout(cluster_by=["transaction_date"]),
-    ALERT_MART: Layout(lookup_by=["alert_id", "customer_id"]),
+    ALERT_MART: Layout(),
     RISK_MART: Layout(cluster_by=["risk_rating", "client_segment", "customer_id"]),
 }
 

@@ -12,7 +12,13 @@ from tallyhouse.functions.numbers import MONEY
 from tallyhouse.operators.joins import flag_orphans
 
 # Source ids are reused, so a row is identified by these columns, hashed in this order.
-TRANSACTION_KEY = ("transaction_id", "transaction_date", "customer_id", "transaction_type", "amount")
+TRANSACTION_KEY = (
+    "transaction_id",
+    "transaction_date",
+    "customer_id",
+    "transaction_type",
+    "amount",
+)
 ALERT_KEY = ("alert_id", "alert_date", "customer_id", "alert_type", "status", "severity")
 
 

@@ -25,6 +25,13 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def last_change(self) -> tuple[int, int] | None:
+        """Return the modification time and length of the folder or file, if it exists."""
+        if not self._files.exists(self._path):
+            return None
+        status = self._files.getFileStatus(self._path)
+        return status.getModificationTime(), status.getLen()
+
     def read_text(self, name: str) -> str:
         """Return the content of a UTF-8 file."""
         stream = self._files.open(self._child(name))

@@ -4,10 +4,11 @@ A source location is either a folder that holds ``<name>.parquet`` for each tabl
 as a folder of files, or ``catalog:<database>`` for tables in the session's catalog.
 """
 
-import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.periods import Period
 from tallyhouse.sources.folders import Folder
@@ -15,13 +16,26 @@ from tallyhouse.sources.schemas import BANK_SOURCES, SCHEMAS, require_columns, s
 
 CATALOG_PREFIX = "catalog:"
 
+_found_schemas: dict[str, tuple[tuple[int, int], StructType]] = {}
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Finding a schema takes a Spark job, so it is remembered while the path stays unchanged."""
+    last_change = Folder(spark, path).last_change()
+    seen_at, schema = _found_schemas.get(path, (None, None))
+    if last_change and last_change == seen_at:
+        return spark.read.schema(schema).parquet(path)
+    table = spark.read.parquet(path)
+    _found_schemas[path] = last_change, table.schema
+    return table
+
 
 def read_source(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Scan a source table, failing at once if it departs from its declared schema."""
     if source.startswith(CATALOG_PREFIX):
         table = spark.read.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
     else:
-        table = spark.read.parquet(f"{source}/{name}.parquet")
+        table = _read_parquet(spark, f"{source}/{name}.parquet")
     require_columns(table, SCHEMAS[name], name)
     lower_case = [column.lower() for column in table.columns]
     return table if lower_case == table.columns else table.toDF(*lower_case)
@@ -50,11 +64,14 @@ def stream_source(
     """Read a source's files as they arrive. Those already there are checked against the schema."""
     if source.startswith(CATALOG_PREFIX):
         raise ValueError("Streams read arriving files, so the source must be a folder.")
-    path = f"{source}/{name}.parquet"
-    if any(not entry.startswith(("_", ".")) for entry in Folder(spark, path).entries()):
+    try:
         read_source(spark, source, name)
+    except AnalysisException as error:
+        no_file_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not no_file_yet:
+            raise
     reader = spark.readStream.schema(schema_ddl(name))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a folder or a pattern, but no plain file. This pattern matches either.
-    return reader.parquet(re.sub(r"parquet$", "{parquet}", path))
+    return reader.parquet(f"{source}/{name}.{{parquet}}")

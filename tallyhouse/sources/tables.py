@@ -84,12 +84,9 @@ class StoredTable:
 
     def read(self, slices: Iterable[str] | None = None) -> DataFrame:
         """Scan the table, or only some of its slices."""
-        if not self.exists:
-            raise FileNotFoundError(f"No table has been published at {self.path}")
-        folders = self._current.folders
-        wanted = folders if slices is None else [name for name in slices if name in folders]
-        ddl = ", ".join(f"`{name}` {data_type}" for name, data_type in self._current.columns.items())
-        return self.spark.read.schema(ddl).parquet(*(f"{self.path}/{folders[n]}" for n in wanted))
+        columns = (f"`{name}` {data_type}" for name, data_type in self._current.columns.items())
+        paths = self._paths(slices)
+        return self.spark.read.schema(", ".join(columns)).parquet(*paths)
 
     def replace(self, rows: DataFrame, progress: Mapping[str, object] | None = None) -> DataFrame:
         """Replace the whole table, and return its stored rows."""
@@ -109,6 +106,13 @@ class StoredTable:
         """Add rows to a table without slices, leaving earlier files as they are."""
         self.replace_slices(rows, (), progress)
 
+    def register(self, database: str) -> None:
+        """Point a lasting view in the catalog at the current version, for SQL and BI tools."""
+        columns = ", ".join(f"`{name}`" for name in self._current.columns)
+        scans = (f"SELECT {columns} FROM parquet.`{path}`" for path in self._paths())
+        query = " UNION ALL ".join(scans)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{self.name}` AS {query}")
+
     def require_same_schema(self, rows: DataFrame) -> None:
         """Fail if the table exists with other columns or types than ``rows`` has."""
         if self.exists and dict(rows.dtypes) != self._current.columns:
@@ -123,6 +127,13 @@ class StoredTable:
         written = [path for write in writes for path in self._slices_in(write).values() or [write]]
         return [f"{self.path}/{path}" for path in written if path not in in_force]
 
+    def _paths(self, slices: Iterable[str] | None = None) -> list[str]:
+        if not self.exists:
+            raise FileNotFoundError(f"No table has been published at {self.path}")
+        folders = self._current.folders
+        wanted = folders if slices is None else [name for name in slices if name in folders]
+        return [f"{self.path}/{folders[name]}" for name in wanted]
+
     def _latest_version(self) -> _Version:
         published = [name for name in self._versions.entries() if name.endswith(".json")]
         if not published:

@@ -14,27 +14,29 @@ from pyspark.sql import functions as F
 from tallyhouse.domain import MONTHLY_BUDGET
 from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.functions.periods import calendar_slice
+from tallyhouse.plans.usage.guardrails import guard_statements
 from tallyhouse.plans.warehouse import incremental
-from tallyhouse.plans.warehouse.daily_summary import DAILY_COLUMNS
-from tallyhouse.plans.warehouse.staging import stage_customers
+from tallyhouse.plans.warehouse.daily_summary import DAILY_COLUMNS, DAILY_GRAIN
+from tallyhouse.plans.warehouse.staging import clean_alerts, stage_customers, stage_transactions
 from tallyhouse.sources.folders import resolve_target
 from tallyhouse.sources.readers import read_source, stream_source
 from tallyhouse.sources.tables import Layout, StoredTable
 from tallyhouse.streaming import totals
-from tallyhouse.streaming.runner import Pace, append_distinct, merge_stream
-
-_CUSTOMER_SLICES = 8
+from tallyhouse.streaming.runner import Pace, append_stream, merge_stream
 
 
 def stream_transaction_dedup(
     spark: SparkSession, source: str, *, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Ingest transactions, dropping repeated deliveries but keeping bookings that share an id."""
+    """Ingest transactions, dropping repeated deliveries but keeping bookings that share an id.
+
+    A repeat may come at any time, so the bookings seen cannot expire. They are kept on the
+    executors' disks, spread over the shuffle partitions, and a batch costs one lookup per row.
+    """
     arriving = stream_source(spark, source, "bank_transactions", pace.files_per_batch)
-    bookings = arriving.drop("loaded_at")
+    bookings = arriving.drop("loaded_at").dropDuplicates()
     keyed = bookings.withColumn("row_key", surrogate_key(*bookings.columns))
-    path = f"{resolve_target(spark, target)}/distinct_transactions"
-    return append_distinct(keyed, bookings.columns, path, pace)
+    return append_stream(keyed, target, "distinct_transactions", pace)
 
 
 def stream_daily_summary(
@@ -47,7 +49,10 @@ def stream_daily_summary(
         incremental.merge_daily_summary(table, rows, progress["batch"], progress)
 
     arriving = stream_source(spark, source, "bank_transactions", pace.files_per_batch)
-    return merge_stream(arriving, table, merge, pace).select(*DAILY_COLUMNS)
+    flows = stage_transactions(arriving).select(
+        *DAILY_GRAIN, "transaction_type", "transaction_amount"
+    )
+    return merge_stream(flows, table, merge, pace).select(*DAILY_COLUMNS)
 
 
 def stream_rolling_alerts(
@@ -63,20 +68,37 @@ def stream_rolling_alerts(
     layout = Layout(slice_by=calendar_slice("window_end", "year"))
     table = StoredTable(spark, target, f"rolling_{days}d_alerts", layout)
     arriving = stream_source(spark, source, "compliance_alerts", pace.files_per_batch)
+    alerts = clean_alerts(arriving).select("customer_id", "alert_date", "alert_status")
     merge = partial(totals.merge_rolling_alerts, table, customers, days)
-    return merge_stream(arriving, table, merge, pace)
+    return merge_stream(alerts, table, merge, pace)
 
 
 def stream_customer_risk(
-    spark: SparkSession, source: str, *, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    pace: Pace = Pace(),
+    slices: int = 8,
 ) -> DataFrame:
-    """Update each customer's alert counts and risk category as alerts arrive."""
+    """Update each customer's alert counts and risk category as alerts arrive.
+
+    Customers are hashed into ``slices``, and a batch rewrites those that it touches. More slices
+    make small batches cheaper. A table keeps the number that it was created with.
+    """
     customers = stage_customers(read_source(spark, source, "bank_customers"))
-    layout = Layout(slice_by=F.pmod(F.xxhash64("customer_id"), _CUSTOMER_SLICES))
-    table = StoredTable(spark, target, "live_customer_risk", layout)
+    table = StoredTable(spark, target, "live_customer_risk")
+    slices = table.progress.get("slices", slices)
+    table.layout = Layout(slice_by=F.pmod(F.xxhash64("customer_id"), slices))
+
+    def merge(rows: DataFrame, progress: Mapping[str, int]) -> None:
+        totals.merge_customer_risk(table, customers, rows, {**progress, "slices": slices})
+
     arriving = stream_source(spark, source, "compliance_alerts", pace.files_per_batch)
-    merge = partial(totals.merge_customer_risk, table, customers)
-    return merge_stream(arriving, table, merge, pace).drop("risk_rating", "last_batch")
+    alerts = clean_alerts(arriving).select(
+        "customer_id", "alert_date", "alert_status", "alert_severity"
+    )
+    return merge_stream(alerts, table, merge, pace).drop("risk_rating", "last_batch")
 
 
 def stream_budget_monitor(
@@ -108,11 +130,20 @@ def stream_cost_guard(
     layout = Layout(slice_by=calendar_slice("hour_start", "week"))
     hourly = StoredTable(spark, target, "hourly_user_costs", layout)
     violations = StoredTable(spark, target, "cost_violations", layout)
+    arriving = stream_source(spark, source, "query_history", pace.files_per_batch)
     merge_stream(
-        stream_source(spark, source, "query_history", pace.files_per_batch),
+        arriving.select("query_id", "start_time", "user_name", "cloud_credits"),
         hourly,
         partial(totals.merge_hourly_costs, hourly, threshold),
         pace,
         afterwards=partial(totals.refresh_violations, violations, hourly, threshold),
     )
     return violations.read()
+
+
+def stream_statement_guard(
+    spark: SparkSession, source: str, *, target: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep an audit trail of arriving statements that destroy data or hold personal data."""
+    arriving = stream_source(spark, source, "query_history", pace.files_per_batch)
+    return append_stream(guard_statements(arriving), target, "guarded_statements", pace)

@@ -1,15 +1,25 @@
 """Running a stream into a table so that every input row takes effect exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.sources.folders import resolve_target
 from tallyhouse.sources.tables import StoredTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+# State on disk, saved as a log of changes, and without the extra lookups that only feed metrics.
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -24,10 +34,26 @@ class Pace:
     interval: str | None = None
 
 
-def _run(writer: DataStreamWriter, path: str, pace: Pace) -> None:
-    # The checkpoint lies inside the table's folder, so that neither can outlive the other.
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the user left open. A stream copies them as it starts."""
+    left_open = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)
+
+
+def _start(writer: DataStreamWriter, path: str, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()
+    # The checkpoint lies inside the table's folder, so that neither can outlive the other.
+    return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()
+
+
+def _finish(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
@@ -46,7 +72,8 @@ def merge_stream(
     The table is the only state, so no row is ever too late and executors hold nothing between
     batches. ``merge`` must publish the progress it is given with its rows; a batch that is
     replayed after a stop is then recognised and skipped. ``afterwards`` runs for replayed batches
-    too, and must be safe to repeat.
+    too, and must be safe to repeat. Spark cannot see which columns ``merge`` uses, so the stream
+    should have only those.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
@@ -54,25 +81,17 @@ def merge_stream(
             merge(rows, {"batch": batch_id})
         afterwards()
 
-    _run(stream.writeStream.foreachBatch(on_batch), table.path, pace)
+    _finish(_start(stream.writeStream.foreachBatch(on_batch), table.path, pace))
     if not table.exists:
         on_batch(stream.sparkSession.createDataFrame([], stream.schema), -1)
     return table.read()
 
 
-def append_distinct(stream: DataFrame, keys: list[str], path: str, pace: Pace) -> DataFrame:
-    """Append the first row of each key to a Parquet table, and return it once the stream ends.
-
-    A repeat may come at any time, so the keys seen cannot expire. They are kept on disk in
-    RocksDB, spread over the shuffle partitions, and a batch costs one lookup per row.
-    """
+def append_stream(stream: DataFrame, target: str | None, name: str, pace: Pace) -> DataFrame:
+    """Append a stream to a table with Spark's file sink, and return it once the stream ends."""
     spark = stream.sparkSession
-    writer = stream.dropDuplicates(keys).writeStream.format("parquet").option("path", path)
-    configured = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, configured or _ON_DISK_STATE)
-    try:
-        _run(writer, path, pace)
-    finally:
-        if not configured:
-            spark.conf.unset(_STATE_STORE)
+    path = f"{resolve_target(spark, target)}/{name}"
+    with _state_defaults(spark):
+        query = _start(stream.writeStream.format("parquet").option("path", path), path, pace)
+    _finish(query)
     return spark.read.schema(stream.schema).parquet(path)

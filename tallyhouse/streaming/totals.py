@@ -1,4 +1,4 @@
-"""Running totals that streams maintain. Each function merges one batch of raw rows into a table."""
+"""Running totals that streams maintain. Each function merges one batch into a table."""
 
 from collections.abc import Mapping
 from decimal import Decimal
@@ -10,34 +10,42 @@ from tallyhouse.domain import BUDGET_WARNING_PCT
 from tallyhouse.functions.alerts import alert_counts, derived_risk_category, is_escalated
 from tallyhouse.functions.periods import hour_of, month_of
 from tallyhouse.operators.frames import named
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.merge import accumulating, merge_batch
+from tallyhouse.operators.sizing import Checkpoint, checkpoint
 from tallyhouse.plans.risk.categories import strictest_ratings
 from tallyhouse.plans.usage.credits import credits_used
 from tallyhouse.plans.usage.workload import cloud_credits
-from tallyhouse.plans.warehouse.staging import clean_alerts
 from tallyhouse.sources.tables import StoredTable
 
 Progress = Mapping[str, int]
 
 
+def _customers_in(batch: Checkpoint, customers: DataFrame) -> DataFrame:
+    """Narrow the customers to those of a small batch, so that the others are not shuffled."""
+    if not batch.is_small:
+        return customers
+    return lookup_join(customers, batch.rows, ["customer_id"], "left_semi", lookup_size=batch.size)
+
+
 def merge_rolling_alerts(
     table: StoredTable, customers: DataFrame, days: int, alerts: DataFrame, progress: Progress
 ) -> None:
-    """Add alerts to the count of every trailing window, per segment, that contains their date.
+    """Add cleaned alerts to each of their segment's trailing windows that contains their date.
 
     Alerts are counted per segment and day first, so only those counts are copied to the windows.
     """
-    per_customer = (
-        clean_alerts(alerts)
-        .where(F.isnotnull("alert_date"))
+    per_customer = checkpoint(
+        alerts.where(F.isnotnull("alert_date"))
         .groupBy("customer_id", "alert_date")
         .agg(F.count("*").alias("alert_count"), F.count_if(is_escalated()).alias("escalated_count"))
     )
-    segments = customers.groupBy("customer_id", "client_segment").agg(F.count("*").alias("copies"))
+    alerted = _customers_in(per_customer, customers)
+    segments = alerted.groupBy("customer_id", "client_segment").agg(F.count("*").alias("copies"))
     figures, copies = ("alert_count", "escalated_count"), F.coalesce("copies", F.lit(1))
     keys = ["client_segment", "window_end"]
     windows = (
-        per_customer.join(segments, "customer_id", "left")
+        per_customer.rows.join(segments, "customer_id", "left")
         .groupBy("client_segment", "alert_date")
         .agg(*(F.sum(F.col(name) * copies).alias(name) for name in figures))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
@@ -51,18 +59,18 @@ def merge_rolling_alerts(
 def merge_customer_risk(
     table: StoredTable, customers: DataFrame, alerts: DataFrame, progress: Progress
 ) -> None:
-    """Add alerts to their customers' counts, and recategorise those customers."""
+    """Add cleaned alerts to their customers' counts, and recategorise those customers."""
 
     def categorised(rows: DataFrame) -> DataFrame:
         return rows.withColumn("derived_risk_category", derived_risk_category())
 
-    counts = (
-        clean_alerts(alerts)
-        .groupBy("customer_id")
-        .agg(*named(alert_counts()), F.max("alert_date").alias("last_alert_date"))
-        .join(strictest_ratings(customers), "customer_id")
-        .withColumn("last_batch", F.lit(progress["batch"]).cast("bigint"))
-    )
+    figures = {
+        **alert_counts(),
+        "last_alert_date": F.max("alert_date"),
+        "last_batch": F.lit(progress["batch"]).cast("bigint"),
+    }
+    batch = checkpoint(alerts.groupBy("customer_id").agg(*named(figures)))
+    counts = batch.rows.join(strictest_ratings(_customers_in(batch, customers)), "customer_id")
     add = accumulating(
         ["customer_id"],
         last_alert_date=F.max("last_alert_date"),
@@ -98,7 +106,7 @@ def _costliest(query_id: str, credits: str) -> Column:
 def merge_hourly_costs(
     table: StoredTable, threshold: Decimal, statements: DataFrame, progress: Progress
 ) -> None:
-    """Add statements to their user's hour. Hours below the threshold are kept: they may yet pass."""
+    """Add statements to their user's hour. All hours are kept, as any may yet pass the limit."""
     hours = statements.groupBy("user_name", hour_of("start_time").alias("hour_start")).agg(
         cloud_credits().alias("cloud_credits"),
         F.count("*").alias("query_count"),

@@ -18,14 +18,14 @@ _USERS = ("U1", "U2", "u1", "U 3", "Ａ", "\U0001d400", "R1")
 _FRAGMENTS = (
     "SELECT 1", "drop table t", "Delete", "TRUNCATE", "dropped", "_", ";", ";", " ", "\n", "\t",
     "'", '"', "--", "/*", "*/", "000-12-3456", "1", "-", "0000111122223333", "a@example.org", "@",
-    ".io", " ", "٣",
+    ".io", "\xa0", "٣",
 )
 
 
 class _Dice(Random):
     def table(self, rows: int, copies: bool = True, **columns: Callable | Sequence) -> list[dict]:
         made = [
-            {name: pick() if callable(pick) else self.choice(pick) for name, pick in columns.items()}
+            {name: way() if callable(way) else self.choice(way) for name, way in columns.items()}
             for _ in range(rows)
         ]
         return made + self.choices(made, k=rows // 5 if copies else 0)
@@ -33,7 +33,7 @@ class _Dice(Random):
     def category(self, accepted: Sequence[str]) -> Callable:
         def pick():
             value = self.choice(accepted)
-            damaged = (f" {value}  ", f"{value}\t", f" {value}", value.upper(), *_ODD_TEXTS)
+            damaged = (f" {value}  ", f"{value}\t", f"\xa0{value}", value.upper(), *_ODD_TEXTS)
             return value if self.random() < 0.8 else self.choice(damaged)
 
         return pick
@@ -162,7 +162,9 @@ def _access(dice: _Dice) -> dict[str, list[dict]]:
         ],
         "grants_to_roles": [
             *ring,
-            *dice.table(40, **holders, privilege=privileges, granted_on=["ROLE"], name=roles, **dates),
+            *dice.table(
+                40, **holders, privilege=privileges, granted_on=["ROLE"], name=roles, **dates
+            ),
             *dice.table(
                 250,
                 **holders,

@@ -15,7 +15,9 @@ def test_a_role_held_directly_and_through_another_is_flagged(spark, source_of):
 
 def test_a_cycle_that_no_user_reaches_is_unused(spark, source_of):
     source = source_of(
-        account_roles=[{"role_name": r, "created_on": "2026-01-01", "is_system": False} for r in "ACXY"],
+        account_roles=[
+            {"role_name": name, "created_on": "2026-01-01", "is_system": False} for name in "ACXY"
+        ],
         grants_to_roles=[grant(*pair) for pair in ("AB", "BC", "XY", "YX")],
         grants_to_users=[grant("U1", "A"), grant("U1", "X", deleted_on="2026-02-01")],
     )
@@ -49,7 +51,8 @@ def test_a_wide_role_that_everyone_shares_is_never_expanded(spark, source_of):
     deliver(source, "account_objects", [table | {"environment": "production"} for table in tables])
     deliver(source, "grants_to_roles", [grant("BASE", f"T{n}", "TABLE") for n in range(count)])
     deliver(source, "grants_to_roles", [grant(f"TEAM{n}", "BASE") for n in range(count)])
-    deliver(source, "grants_to_roles", [grant(f"TEAM{n}", f"T{n}", "TABLE", "INSERT") for n in range(count)])
+    inserts = [grant(f"TEAM{n}", f"T{n}", "TABLE", "INSERT") for n in range(count)]
+    deliver(source, "grants_to_roles", inserts)
     deliver(source, "grants_to_users", [grant(f"U{n}", f"TEAM{n}") for n in range(count)])
     deliver(source, "grants_to_users", [grant(f"U{n}", "BASE") for n in range(count)])
 

@@ -26,12 +26,14 @@ def test_options_take_the_types_of_the_parameters():
     assert parsed("budget_breaches", "raw", "--levels", "50", "90").levels == [50, 90]
     assert parsed("incremental_daily_summary", "raw", "--cutoffs").cutoffs == []
     assert parsed("routing_summary", "raw", "--route-only").route_only
-    guard = parsed("stream_cost_guard", "raw", "--threshold", "0.5", "--pace", '{"interval": "1 hour"}')
+    hourly = '{"interval": "1 hour"}'
+    guard = parsed("stream_cost_guard", "raw", "--threshold", "0.5", "--pace", hourly)
     assert (guard.threshold, guard.pace) == (Decimal("0.5"), Pace(interval="1 hour"))
 
 
 def test_a_result_can_be_exported(spark, awkward_source, target):
-    assert main(["top_users", awkward_source, "--top", "3", "--output", target, "--format", "csv"]) == 0
+    export = ["--output", target, "--format", "csv"]
+    assert main(["top_users", awkward_source, "--top", "3", *export]) == 0
     assert spark.read.csv(target, header=True).select("user_name").count() == 3
 
 

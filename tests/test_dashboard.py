@@ -44,7 +44,11 @@ def test_an_empty_selection_gives_no_rows(spark, awkward_source, job, selection)
 def test_a_null_leaves_an_alert_out_of_one_panel_only(spark, source_of):
     source = source_of(compliance_alerts=[alert(None), alert("Open", None)])
     totals = jobs.alert_panel_rollups(spark, source, severities=None)
-    expected = [("alert_type", "Velocity", 2, 1), ("severity", "Low", 1, 1), ("status", "Open", 1, 1)]
+    expected = [
+        ("alert_type", "Velocity", 2, 1),
+        ("severity", "Low", 1, 1),
+        ("status", "Open", 1, 1),
+    ]
     assert_same_rows(totals, expected)
 
 

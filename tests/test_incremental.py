@@ -24,7 +24,7 @@ TABLES = {
 
 @pytest.mark.parametrize("published", [False, True])
 @pytest.mark.parametrize("job", TABLES)
-def test_a_stopped_job_resumes_without_loss_or_doubling(spark, awkward_source, target, job, published):
+def test_a_stopped_job_loses_and_doubles_nothing(spark, awkward_source, target, job, published):
     with stop_at_publication(2, published), pytest.raises(Stopped):
         job(spark, awkward_source, target=target)
     for _ in range(2):
@@ -95,5 +95,8 @@ def test_ties_between_versions_of_an_alert(spark, source_of):
     ]
     rows = [row | {"alert_id": i} for i, case in enumerate(cases) for row in reversed(case)]
     current = jobs.alert_status_upsert(spark, source_of(compliance_alerts=rows))
-    winners = [(i, w["status"] and w["status"].strip(), w["severity"]) for i, (w, *_) in enumerate(cases)]
+    winners = [
+        (number, first["status"] and first["status"].strip(), first["severity"])
+        for number, (first, *_) in enumerate(cases)
+    ]
     assert_same_rows(current.select("alert_id", "alert_status", "alert_severity"), winners)

@@ -81,7 +81,8 @@ def test_running_totals_continue_across_ranges(any_spark):
         rows += zip([group] * size, [*range(size - 1), None], weights, accumulate(weights))
     shuffled = [row[:3] for row in dice.sample(rows, len(rows))]
     frame = any_spark.createDataFrame(shuffled, "part string, step int, weight int")
-    assert_same_rows(running_total(frame, ascending("step"), F.col("weight"), "sum", ["part"]), rows)
+    totals = running_total(frame, ascending("step"), F.col("weight"), "sum", ["part"])
+    assert_same_rows(totals, rows)
 
 
 def distances(links, starts):
@@ -112,7 +113,11 @@ def test_graph_searches_equal_breadth_first_search(any_spark, links):
     searches = {"x": [0], "y": [3, 30, 99]}
     seeds = [(label, node) for label, nodes in searches.items() for node in nodes * 2]
     reached = reachable_from(any_spark.createDataFrame(seeds, "label string, node int"), frame)
-    expected = [(k, *pair) for k, nodes in searches.items() for pair in distances(links, nodes).items()]
+    expected = [
+        (label, node, depth)
+        for label, nodes in searches.items()
+        for node, depth in distances(links, nodes).items()
+    ]
     assert_same_rows(reached.rows, expected)
 
 
@@ -120,7 +125,9 @@ def test_set_unions_equal_python_sets(any_spark):
     dice = Random(6)
     contents = {0: set(range(60)), 1: set(range(58)), 2: set()}
     contents |= {name: set(dice.sample(range(90), 6)) for name in range(3, 15)}
-    holdings = [(owner, name) for owner in range(40) for name in dice.sample(range(15), owner % 4 + 1)]
+    holdings = [
+        (owner, name) for owner in range(40) for name in dice.sample(range(15), owner % 4 + 1)
+    ]
     expected = defaultdict(set)
     for owner, name in holdings:
         expected[owner] |= contents[name]
@@ -133,7 +140,8 @@ def test_set_unions_equal_python_sets(any_spark):
     assert_same_rows(unions.sizes(), [(owner, len(s)) for owner, s in expected.items() if s])
     probes = [(owner, item) for owner in range(42) for item in (0, 59, 70, 200)]
     outside = unions.outside(any_spark.createDataFrame(probes, "owner int, item int"))
-    assert_same_rows(outside, [(owner, item) for owner, item in probes if item not in expected[owner]])
+    missing = [(owner, item) for owner, item in probes if item not in expected[owner]]
+    assert_same_rows(outside, missing)
 
 
 COLUMNS = {

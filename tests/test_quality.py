@@ -19,8 +19,9 @@ from tests.tables import alert, customer, deliver, transaction
 
 @pytest.fixture
 def clean_source(source_of):
-    rows = {"bank_customers": customer(), "bank_transactions": transaction(), "compliance_alerts": alert()}
-    return source_of(**{name: [row] for name, row in rows.items()})
+    return source_of(
+        bank_customers=[customer()], bank_transactions=[transaction()], compliance_alerts=[alert()]
+    )
 
 
 @pytest.fixture(params=["sample_source", "awkward_source", "empty_source"])
@@ -51,7 +52,8 @@ def test_a_suite_counts_what_each_check_finds_alone(any_spark):
 
 
 @pytest.mark.parametrize(
-    ("check_time", "statuses"), [(time(0), ["pass", "warn", "error"]), (time(1), ["warn", "error", "error"])]
+    ("check_time", "statuses"),
+    [(time(0), ["pass", "warn", "error"]), (time(1), ["warn", "error", "error"])],
 )
 def test_freshness_limits_are_inclusive(spark, source_of, check_time, statuses):
     source = source_of(
@@ -76,7 +78,8 @@ def test_shares_exactly_at_their_bounds(spark, source_of):
 
 def test_a_deviation_of_exactly_the_tolerance_is_uniform(spark):
     table = spark.createDataFrame([("a",)] * 21 + [(" b",)] * 19 + [("other",)], "kind string")
-    assert_same_rows(profiling.uniformity(table, {"kind": ["a", "b", "c"]}), [("kind", 2, 0.05, True)])
+    spread = profiling.uniformity(table, {"kind": ["a", "b", "c"]})
+    assert_same_rows(spread, [("kind", 2, 0.05, True)])
 
 
 def test_clean_and_quarantined_rows_make_up_the_source(spark, awkward_source, target):
@@ -121,7 +124,8 @@ def test_estimated_distinct_counts_are_within_five_percent(spark, any_source):
 
 def test_estimated_quantiles_are_values_of_nearly_the_right_rank(spark, any_source):
     groups = defaultdict(list)
-    for row in read_source(spark, any_source, "bank_transactions").dropna(subset="amount").collect():
+    transactions = read_source(spark, any_source, "bank_transactions")
+    for row in transactions.dropna(subset="amount").collect():
         key = tuple(text and text.strip(" ") for text in (row.currency, row.transaction_type))
         groups[key].append(row.amount)
     estimates = jobs.amount_quantiles_approx(spark, any_source).orderBy("percentile").collect()

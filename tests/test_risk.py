@@ -16,7 +16,8 @@ from tests.tables import alert, customer, transaction
 def test_the_current_rule_table_reproduces_the_mart(spark, sample_source):
     columns = ["customer_id", "derived_risk_category"]
     from_rules = jobs.risk_category_from_rules(spark, sample_source).select(*columns)
-    assert_same_rows(from_rules, mart_customer_risk_profile(spark, sample_source)[columns].collect())
+    mart = mart_customer_risk_profile(spark, sample_source)
+    assert_same_rows(from_rules, mart.select(*columns).collect())
 
 
 def test_without_rules_everyone_is_minimal(spark, source_of):

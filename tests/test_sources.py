@@ -25,6 +25,15 @@ def test_every_missing_or_mistyped_column_is_named(spark, awkward_source, tmp_pa
         read(spark, str(tmp_path), "bank_customers")
 
 
+def test_a_source_is_checked_again_after_it_changes(spark, awkward_source, tmp_path):
+    customers = read_source(spark, awkward_source, "bank_customers")
+    customers.write.parquet(f"{tmp_path}/bank_customers.parquet")
+    read_source(spark, str(tmp_path), "bank_customers")
+    customers.drop("total_aum").write.parquet(f"{tmp_path}/bank_customers.parquet", "overwrite")
+    with pytest.raises(SchemaError):
+        read_source(spark, str(tmp_path), "bank_customers")
+
+
 def test_a_build_writes_nothing_if_any_source_is_wrong(spark, awkward_source, tmp_path, target):
     for name in ("bank_customers", "bank_transactions", "compliance_alerts"):
         rows = read_source(spark, awkward_source, name).drop("severity")

@@ -36,7 +36,7 @@ def two_of_three_files(source_of, name):
 
 @pytest.mark.parametrize("published", [False, True])
 @pytest.mark.parametrize("job", MERGING)
-def test_a_stopped_stream_resumes_without_loss_or_doubling(spark, source_of, target, job, published):
+def test_a_stopped_stream_loses_and_doubles_nothing(spark, source_of, target, job, published):
     source, later = two_of_three_files(source_of, MERGING[job])
     # The cost guard publishes two tables per batch, so its second batch starts with the third.
     second_batch = 3 if job is jobs.stream_cost_guard else 2

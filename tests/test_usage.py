@@ -27,7 +27,8 @@ def test_a_long_statement_bridges_gaps_and_exactly_a_minute_continues(spark, sou
         statement("2026-04-02 00:12:00.000001", execution_ms=500),
     ]
     periods = jobs.warehouse_busy_periods(spark, source_of(query_history=rows))
-    assert_same_rows(periods.select("query_count", "idle_seconds_before"), [(3, None), (1, 60.000001)])
+    expected = [(3, None), (1, 60.000001)]
+    assert_same_rows(periods.select("query_count", "idle_seconds_before"), expected)
 
 
 def test_a_repeat_is_measured_from_the_run_just_before(spark, source_of):
@@ -53,7 +54,8 @@ def test_credits_are_split_by_running_time_and_add_up(spark, source_of):
 
 
 def test_a_shorter_period_is_projected_to_a_month(spark, source_of):
-    rows = [metered("2026-03-31 23:00", "99"), metered("2026-04-01", "4"), metered("2026-04-10", "6")]
+    credits = {"2026-03-31 23:00": "99", "2026-04-01": "4", "2026-04-10": "6"}
+    rows = [metered(*pair) for pair in credits.items()]
     source = source_of(service_metering=rows, warehouse_metering=rows)
     summary = jobs.usage_summary(spark, source, run_date=date(2026, 4, 10), days=10).first()
     assert summary[:5] == (10, 2, 8, 1, "WH")
@@ -79,7 +81,7 @@ COMMANDS = {
     "select '; drop t": {},
     "/*/ ; drop t": {},
     "-- x\r; drop t": {},
-    " drop t": {},
+    "\xa0drop t": {},
 }
 
 
@@ -91,7 +93,8 @@ def test_destructive_commands_outside_comments_and_quotes(spark, source_of):
 
 def test_addresses_are_counted_as_by_the_full_pattern(spark, source_of):
     dice = Random(7)
-    texts = ["".join(dice.choices(["a", "ab", ".", "@", "-", "_", " ", ".io", "1"], k=14)) for _ in range(2000)]
+    pieces = ["a", "ab", ".", "@", "-", "_", " ", ".io", "1"]
+    texts = ["".join(dice.choices(pieces, k=14)) for _ in range(2000)]
     counts = [len(re.findall(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", t)) for t in texts]
     found = jobs.pii_scan(spark, source_of(query_history=logged(texts)))
     expected = [(number, count) for number, count in enumerate(counts) if count]
@@ -106,8 +109,9 @@ def test_numbers_must_stand_alone(spark, source_of):
 
 
 def test_very_long_texts_are_scanned_to_their_end_in_linear_time(spark, source_of):
-    fillers = ["a" * 10**6, "a@" + "b." * 10**5, f"/*{'*' * 10**6}/", "''" * 10**5, ";" + " " * 10**6]
-    source = source_of(query_history=logged(f"{filler} x; drop a@example.org" for filler in fillers))
+    long = 10**6
+    fillers = ["a" * long, "a@" + "b." * long, f"/*{'*' * long}/", "''" * long, ";" + " " * long]
+    source = source_of(query_history=logged(f"{text} x; drop a@example.org" for text in fillers))
     start = monotonic()
     assert jobs.pii_scan(spark, source).where("email_count = 1").count() == len(fillers)
     assert jobs.destructive_statements(spark, source).count() == len(fillers)

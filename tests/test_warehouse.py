@@ -6,11 +6,12 @@ from decimal import Decimal
 from itertools import pairwise
 from urllib.parse import urlparse
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import exact_mean
+from tallyhouse.functions.numbers import exact_mean, in_cents, money_sum
 from tallyhouse.plans.warehouse import jobs, marts
 from tests.comparing import assert_same_rows
 from tests.tables import alert, customer, deliver, transaction
@@ -26,10 +27,10 @@ def test_keys_hash_the_raw_values(spark, source_of):
 
 
 def test_only_plain_spaces_are_trimmed(spark, source_of):
-    ratings = ["  High ", "High\t", " High", "   ", None]
+    ratings = ["  High ", "High\t", "\xa0High", "   ", None]
     source = source_of(bank_customers=[customer(risk_rating=rating) for rating in ratings])
     staged = jobs.stg_customers(spark, source).select("risk_rating")
-    assert_same_rows(staged, [("High",), ("High\t",), (" High",), ("",), (None,)])
+    assert_same_rows(staged, [("High",), ("High\t",), ("\xa0High",), ("",), (None,)])
 
 
 def test_a_negative_fee_raises_the_net_flow(spark, source_of):
@@ -56,6 +57,12 @@ def test_means_are_rounded_only_once(spark, amount, count, places, expected):
     assert spark.range(1).select(mean).first()[0] == Decimal(expected)
 
 
+@pytest.mark.parametrize("amount", ["99999999999.99", "-99999999999.99", "-0.01"])
+def test_money_sums_go_beyond_what_one_integer_holds(spark, amount):
+    rows = spark.range(2_000_000).select(F.lit(Decimal(amount)).alias("amount"))
+    assert rows.agg(money_sum(in_cents("amount"))).first()[0] == 2_000_000 * Decimal(amount)
+
+
 def test_every_step_of_the_risk_scale(any_spark, source_of):
     cases = [
         ("Low", [alert("Closed - SAR Filed")], "Critical"),
@@ -92,13 +99,15 @@ def test_rolling_counts_include_the_whole_day_and_rates_skip_unknown_statuses(sp
 
 def test_a_second_build_replaces_the_marts(spark, source_of, target):
     source = source_of(bank_customers=[customer()], bank_transactions=[transaction()])
-    first = jobs.warehouse_build(spark, source, target=target).collect()
+    spark.sql("CREATE DATABASE marts")
+    first = jobs.warehouse_build(spark, source, target=target, database="marts").collect()
     assert_same_rows(jobs.warehouse_build(spark, source, target=target), first)
 
     deliver(source, "bank_transactions", [transaction()])
-    jobs.warehouse_build(spark, source, target=target)
+    jobs.warehouse_build(spark, source, target=target, database="marts")
     stored = marts.stored_mart(spark, target, marts.DAILY_MART).read()
     assert_same_rows(stored.select("transaction_count"), [(2,)])
+    assert_same_rows(spark.newSession().table(f"marts.{marts.DAILY_MART}"), stored.collect())
 
 
 @pytest.mark.parametrize(
@@ -121,6 +130,15 @@ def test_files_hold_sorted_ranges_that_do_not_overlap(large_spark, awkward_sourc
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(sorted(ranges)))
 
 
+def test_lookup_columns_get_bloom_filters(spark, sample_source):
+    mart = jobs.mart_compliance_dashboard(spark, sample_source, lookup_by=["surrogate_alert_key"])
+    filtered = duckdb.execute(
+        "SELECT DISTINCT path_in_schema FROM parquet_metadata(?) WHERE bloom_filter_offset > 0",
+        [[urlparse(file).path for file in mart.inputFiles()]],
+    )
+    assert filtered.fetchall() == [("surrogate_alert_key",)]
+
+
 def test_fast_keys_tell_nulls_blanks_zeros_and_swaps_apart(spark, source_of):
     variants = [
         transaction(kind, amount, transaction_id=first, customer_id=second)
