@@ -22,6 +22,11 @@ def reversed_links(links: DataFrame) -> DataFrame:
     return links.select(F.col("target").alias("source"), F.col("source").alias("target"))
 
 
+def chain(heads: DataFrame, tails: DataFrame, heads_size: int) -> DataFrame:
+    """Join the paths that end at a node ``via`` to those that start there. Both may have hubs."""
+    return lookup_join(tails, heads, ["via"], "inner", lookup_size=heads_size, lookup_repeats=True)
+
+
 def _keep_shortest(paths: DataFrame, ends: Sequence[str], covered: int) -> Checkpoint:
     """Save the shortest paths, and measure the ``frontier``: those as long as was searched for."""
     shortest = paths.groupBy(*ends).agg(F.min("depth").alias("depth"))
@@ -42,7 +47,7 @@ def transitive_closure(links: DataFrame) -> Checkpoint:
         longest = known.rows.where(F.col("depth") == covered)
         heads = longest.select("source", F.col("target").alias("via"))
         tails = known.rows.withColumnRenamed("source", "via")
-        chains = lookup_join(tails, heads, ["via"], "inner", lookup_size=frontier_size)
+        chains = chain(heads, tails, frontier_size)
         longer = chains.where(different).select(*ends, (F.col("depth") + covered).alias("depth"))
         covered *= 2
         known = _keep_shortest(known.rows.unionByName(longer), ends, covered)
@@ -55,7 +60,7 @@ def _link_follower(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
     if saved.is_small:
         return lambda frontier: frontier.join(F.broadcast(saved.rows), "source")
     hubs = hot_keys(saved.rows, ["source"])
-    return lambda frontier: salted_join(saved.rows, frontier, ["source"], hubs, "inner")
+    return lambda frontier: salted_join(saved.rows, frontier, ["source"], "inner", hubs)
 
 
 def reachable_from(seeds: DataFrame, links: DataFrame) -> Checkpoint:
@@ -66,7 +71,8 @@ def reachable_from(seeds: DataFrame, links: DataFrame) -> Checkpoint:
     """
     follow = _link_follower(links)
     labels = [name for name in seeds.columns if name != "node"]
-    reached, depth = seeds.withColumn("depth", F.lit(0)), 0
+    node = F.col("node").cast(links.schema["source"].dataType)
+    reached, depth = seeds.withColumns({"node": node, "depth": F.lit(0)}), 0
     while True:
         frontier = reached.where(F.col("depth") == depth)
         found = [reached]

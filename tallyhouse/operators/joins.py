@@ -6,8 +6,10 @@ case here, so these joins find the hot keys and spread them themselves.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sizing import estimated_size, is_small
@@ -20,6 +22,7 @@ HOT_KEY_ROWS = 50_000
 _MOST_FREQUENT = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _TASK = "_task"
+_FOUND = "_found"
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -50,35 +53,64 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _with_common_key_types(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]):
+    """Widen the keys as the join itself would, since equal values of two types hash apart."""
+    common = rows.select(*keys).union(lookup.select(*keys)).dtypes
+    casts = {key: F.col(key).cast(data_type) for key, data_type in common}
+    return rows.withColumns(casts), lookup.withColumns(casts)
+
+
+def _with_whole_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.where(reduce(and_, map(F.isnotnull, keys)))
+
+
+def _deal(rows: DataFrame, key_hash: Column, spread: Sequence[int], copied: Sequence[int]):
+    """Send each row to its key's task, to a task of its own choosing, or to every task.
+
+    A spread row's salt is the partition it comes from, so even identical rows are separated, and
+    a retried task sends them the same way again.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.when(key_hash.isin(*spread), F.spark_partition_id()).otherwise(0)
+    placed = rows.withColumn(_TASK, (F.pmod(key_hash, tasks).cast("int") + salt) % tasks)
+    if copied:
+        everywhere = F.when(key_hash.isin(*copied), F.sequence(F.lit(0), F.lit(tasks - 1)))
+        placed = placed.withColumn(_TASK, F.explode(everywhere.otherwise(F.array(_TASK))))
+    return placed.repartitionById(tasks, _TASK)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    hot: Sequence[int],
     how: str,
+    hot: Sequence[int],
+    hot_in_lookup: Sequence[int] = (),
     nulls_match: bool = False,
 ) -> DataFrame:
     """A shuffle join that deals the rows of ``hot_keys`` out evenly over all shuffle partitions.
 
-    Only the lookup rows of those keys are copied. A row's salt is the partition it comes from, so
-    even identical rows are separated, and a retried task sends them the same way again.
+    Only their partners on the other side are copied. A key that is hot on both sides is spread in
+    ``rows``. The keys must have the same types on both sides.
     """
-    if not hot:
+    if not hot and not hot_in_lookup:
         return join_on(rows, lookup, keys, how, nulls_match)
+    found = F.isnotnull(_FOUND)
+    key_hash = F.xxhash64(*keys)
+    crowded = sorted(set(hot_in_lookup) - set(hot))
     if how in ("left_semi", "left_anti"):
         # Spark would move these joins below the repartitioning, and shuffle the rows twice.
-        marks = lookup.select(*keys).distinct().withColumn("_found", F.lit(True))
-        marked = salted_join(rows, marks, keys, hot, "left", nulls_match)
-        return marked.where(F.isnull("_found") == (how == "left_anti")).drop("_found")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Equal keys of different types hash differently, so both sides hash them as one type.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    is_hot, home = key_hash.isin(*hot), F.pmod(key_hash, tasks).cast("int")
-    one_task = F.when(is_hot, (home + F.spark_partition_id()) % tasks).otherwise(home)
-    all_tasks = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
-    dealt = rows.withColumn(_TASK, one_task).repartitionById(tasks, _TASK)
-    copied = lookup.withColumn(_TASK, F.explode(all_tasks)).repartitionById(tasks, _TASK)
-    return join_on(dealt, copied, [*keys, _TASK], how, nulls_match).drop(_TASK)
+        lookup, crowded = lookup.select(*keys).distinct(), []
+    joined = join_on(
+        _deal(rows, key_hash, spread=hot, copied=crowded),
+        _deal(lookup, key_hash, spread=crowded, copied=hot).withColumn(_FOUND, F.lit(True)),
+        [*keys, _TASK],
+        "inner" if how == "inner" else "left",
+        nulls_match,
+    )
+    # A copied row has partners somewhere, so a task that holds none of them must not keep it.
+    kept = {"left": found | ~key_hash.isin(*crowded), "left_anti": ~found}.get(how, found)
+    return joined.where(kept).drop(_TASK, _FOUND)
 
 
 def lookup_join(
@@ -89,16 +121,23 @@ def lookup_join(
     *,
     nulls_match: bool = False,
     lookup_size: int | None = None,
+    lookup_repeats: bool = False,
 ) -> DataFrame:
-    """Join possibly skewed rows to a table that has few rows per key.
+    """Join possibly skewed rows to a table that is usually the smaller one.
 
     The lookup is broadcast if its size allows; otherwise the hot keys are salted. ``lookup_size``
     is a measured upper bound in bytes, and takes the place of Spark's estimate.
+    ``lookup_repeats`` says that the lookup can have hot keys of its own.
     """
     size = estimated_size(lookup) if lookup_size is None else lookup_size
     if is_small(rows.sparkSession, size):
         return join_on(rows, F.broadcast(lookup), keys, how, nulls_match)
-    return salted_join(rows, lookup, keys, hot_keys(rows, keys), how, nulls_match)
+    rows, lookup = _with_common_key_types(rows, lookup, keys)
+    if not nulls_match:
+        lookup = _with_whole_key(lookup, keys)
+        rows = _with_whole_key(rows, keys) if how in ("inner", "left_semi") else rows
+    hot_in_lookup = hot_keys(lookup, keys) if lookup_repeats else ()
+    return salted_join(rows, lookup, keys, how, hot_keys(rows, keys), hot_in_lookup, nulls_match)
 
 
 def flag_orphans(child: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
@@ -132,8 +171,6 @@ def join_nearby_dates(
         return F.floor(F.unix_date(day) / width)
 
     ranges = anchors.withColumn("_block", F.explode(F.sequence(block(first), block(last))))
-    dated = events.where(F.isnotnull(key) & F.isnotnull(event_date))
-    candidates = lookup_join(
-        dated.withColumn("_block", block(event_date)), ranges, [key, "_block"], "inner"
-    )
+    blocks = events.withColumn("_block", block(event_date))
+    candidates = lookup_join(blocks, ranges, [key, "_block"], "inner", lookup_repeats=True)
     return candidates.where(F.col(event_date).between(first, last)).drop("_block")

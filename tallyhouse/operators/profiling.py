@@ -3,13 +3,13 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from tallyhouse.functions.numbers import or_zero, overall, percent, ratio, total, total_if
 from tallyhouse.operators.frames import mapped, named, one_row, union_all
+from tallyhouse.sources.readers import file_property
 
 _DATE_TYPES = (DateType, TimestampType, TimestampNTZType)
 
@@ -25,13 +25,8 @@ def _row_per_column(aggregated: DataFrame, figures: Mapping[str, Mapping[str, Co
 
 
 def _stored_bytes(rows: DataFrame) -> Column:
-    try:
-        file = rows.metadataColumn("_metadata")
-        size = total_if(file["row_index"] == 0, file["file_size"])
-        rows.select(size)
-    except AnalysisException:
-        return F.lit(None).cast("bigint")
-    return size
+    position, size = file_property(rows, "row_index"), file_property(rows, "file_size")
+    return F.lit(None).cast("bigint") if position is None else total_if(position == 0, size)
 
 
 def future_dates(column: str, run_date: date) -> Column:

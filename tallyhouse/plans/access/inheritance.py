@@ -9,7 +9,7 @@ from tallyhouse.domain import READ_ONLY_PRIVILEGES
 from tallyhouse.functions.numbers import total, total_if
 from tallyhouse.operators.distinct import SetUnions, union_sets
 from tallyhouse.operators.frames import one_row, union_all
-from tallyhouse.operators.graph import reachable_from, reversed_links, transitive_closure
+from tallyhouse.operators.graph import chain, reachable_from, reversed_links, transitive_closure
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.sizing import Checkpoint, checkpoint
 from tallyhouse.plans.access import grants
@@ -32,7 +32,7 @@ def hierarchy(role_grants: DataFrame) -> DataFrame:
     direct = closure.rows.where(F.col("depth") == 1)
     first_links = direct.select("source", F.col("target").alias("via"))
     onward = closure.rows.select(F.col("source").alias("via"), "target")
-    detours = lookup_join(onward, first_links, ["via"], "inner", lookup_size=closure.size)
+    detours = chain(first_links, onward, closure.size)
     flagged = (
         union_all([direct, detours.select(*ends, F.lit(True).alias("detour"))])
         .groupBy(*ends)

@@ -28,7 +28,7 @@ FINDING_KINDS = {
         "High", "Settle with the source's owners whether these are reversals, debits or errors."
     ),
     "missing_column": FindingKind(
-        "Medium", "Deliver the missing reference column. Until then, link by customer and date."
+        "Medium", "Deliver the missing key column. Until then, link by customer and date."
     ),
     "no_key": FindingKind("Medium", "Declare a primary key, and test that it is unique."),
     "inactive_activity": FindingKind(

@@ -121,7 +121,7 @@ def evaluate_scores(scores: DataFrame) -> DataFrame:
     """
     score, filed, cleared = F.col("sar_probability"), F.col("filed"), F.col("cleared")
     per_score = (
-        scores.where(F.isnotnull("label"))
+        scores.where(F.col("split").isin("train", "test"))
         .groupBy("split", score)
         .agg(total("label").alias("filed"), total(1 - F.col("label")).alias("cleared"))
     )

@@ -17,7 +17,7 @@ def enrich_alerts(alerts: DataFrame, customers: DataFrame, run_date: date) -> Da
     An alert without a customer stays, with null attributes. A repeated customer repeats it.
     """
     attributes = customers.select("customer_id", "client_segment", "risk_rating", "account_status")
-    return lookup_join(alerts, attributes, ["customer_id"]).select(
+    return lookup_join(alerts, attributes, ["customer_id"], lookup_repeats=True).select(
         "surrogate_alert_key",
         "alert_id",
         "alert_date",

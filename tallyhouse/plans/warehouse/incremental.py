@@ -12,6 +12,7 @@ from tallyhouse.functions.periods import calendar_slice, clock_time
 from tallyhouse.operators.merge import accumulating, merge_batch
 from tallyhouse.plans.warehouse.daily_summary import DAILY_GRAIN, daily_totals, with_average
 from tallyhouse.plans.warehouse.staging import clean_alerts, stage_transactions
+from tallyhouse.sources.readers import file_property
 from tallyhouse.sources.tables import Layout, StoredTable
 
 ALERT_IDENTITY = ("alert_id", "alert_date", "customer_id", "alert_type")
@@ -22,45 +23,50 @@ STATUS_PRECEDENCE = (SAR_FILED, NO_ACTION, ESCALATED, "Under Review", "Open")
 
 @dataclass(frozen=True)
 class Run:
-    """A numbered run that is responsible for the rows loaded from ``since`` to before ``until``."""
+    """A numbered run with the raw rows that no earlier run saw, all loaded before ``until``."""
 
     number: int
-    since: datetime | None
     until: datetime
+    rows: DataFrame
 
     @property
     def progress(self) -> dict[str, object]:
         """What a table records once this run is part of it."""
         return {"run": self.number, "loaded_before": self.until.isoformat()}
 
-    def visible_rows(self, raw: DataFrame) -> DataFrame:
-        """Everything that had been loaded by the time of this run."""
-        return raw.where(F.col("loaded_at") < clock_time(self.until))
 
-    def new_rows(self, raw: DataFrame) -> DataFrame:
-        """The visible rows that no earlier run saw."""
-        visible = self.visible_rows(raw)
-        if self.since is None:
-            return visible
-        return visible.where(F.col("loaded_at") >= clock_time(self.since))
+def _loaded_since(raw: DataFrame, since: datetime | None) -> tuple[DataFrame, datetime | None]:
+    """Return the rows loaded from a moment on, and the time of the newest one.
+
+    Spark cannot skip Parquet data by a zoneless timestamp. So the pass over ``loaded_at`` also
+    finds the oldest file with such a row, and all other columns are read from no older file.
+    """
+    rows = raw.where(F.col("loaded_at") >= clock_time(since)) if since else raw
+    written = file_property(rows, "file_modification_time")
+    if written is None:
+        return rows, rows.agg(F.max("loaded_at")).first()[0]
+    newest, oldest_file = rows.agg(F.max("loaded_at"), F.unix_micros(F.min(written))).first()
+    return rows.where(written >= F.timestamp_micros(F.lit(oldest_file))), newest
 
 
 def pending_runs(table: StoredTable, raw: DataFrame, cutoffs: Sequence[date]) -> list[Run]:
     """Divide the loads that a table has not seen yet into runs that end at the cutoffs.
 
-    The last run ends just after the newest load. The table itself says how far it has got, so a
-    job that is repeated, or restarted after a stop, does only what is still missing.
+    The last run ends just after the newest load, so start it between loads. The table itself says
+    how far it has got: a job that is repeated, or restarted after a stop, does only what is left.
     """
-    newest = raw.agg(F.max("loaded_at")).first()[0]
-    end = newest + timedelta(microseconds=1) if newest else datetime.min
-    moments = (datetime.fromisoformat(cutoff.isoformat()) for cutoff in cutoffs)
     mark = table.progress.get("loaded_before")
     since = datetime.fromisoformat(mark) if mark else None
+    remaining, newest = _loaded_since(raw, since)
+    end = newest + timedelta(microseconds=1) if newest else datetime.min
+    moments = (datetime.fromisoformat(cutoff.isoformat()) for cutoff in cutoffs)
     runs = []
     for until in sorted({end, *(moment for moment in moments if moment < end)}):
         if since is None or since < until:
-            runs.append(Run(table.progress.get("run", 0) + len(runs) + 1, since, until))
-            since = until
+            in_run = F.col("loaded_at") < clock_time(until)
+            number = table.progress.get("run", 0) + len(runs) + 1
+            runs.append(Run(number, until, remaining.where(in_run)))
+            remaining = remaining.where(~in_run)
     return runs
 
 
@@ -80,9 +86,9 @@ def rows_after_latest_date(
     return rows.where(F.col(column) > F.date_sub(F.lit(latest).cast("date"), lookback_days))
 
 
-def append_transactions(table: StoredTable, raw: DataFrame, run: Run) -> None:
+def append_transactions(table: StoredTable, run: Run) -> None:
     """Stage and append the transactions dated after the table's latest. Late rows are missed."""
-    newer = rows_after_latest_date(run.visible_rows(raw), table, "transaction_date")
+    newer = rows_after_latest_date(run.rows, table, "transaction_date")
     staged = stage_transactions(newer).withColumn("run_number", F.lit(run.number))
     table.append(staged, run.progress)
 

@@ -164,7 +164,7 @@ def incremental_transaction_append(
     raw = read_source(spark, source, "bank_transactions")
     table = StoredTable(spark, target, "transactions_by_date")
     for run in incremental.pending_runs(table, raw, cutoffs):
-        incremental.append_transactions(table, raw, run)
+        incremental.append_transactions(table, run)
     added = table.read().groupBy("run_number", "transaction_date")
     amount = total("transaction_amount", MONEY_TOTAL)
     return added.agg(F.count("*").alias("row_count"), amount.alias("total_amount"))
@@ -181,7 +181,7 @@ def incremental_daily_summary(
     raw = read_source(spark, source, "bank_transactions")
     table = incremental.daily_summary_table(spark, target, "incremental_daily_summary")
     for run in incremental.pending_runs(table, raw, cutoffs):
-        new = staging.stage_transactions(run.new_rows(raw))
+        new = staging.stage_transactions(run.rows)
         incremental.merge_daily_summary(table, new, run.number, run.progress)
     return table.read().select(*DAILY_COLUMNS, "last_run")
 
@@ -197,5 +197,5 @@ def alert_status_upsert(
     raw = read_source(spark, source, "compliance_alerts")
     table = incremental.alert_status_table(spark, target)
     for run in incremental.pending_runs(table, raw, cutoffs):
-        incremental.upsert_alerts(table, run.new_rows(raw), run.progress)
+        incremental.upsert_alerts(table, run.rows, run.progress)
     return table.read()

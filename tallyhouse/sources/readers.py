@@ -7,7 +7,7 @@ as a folder of files, or ``catalog:<database>`` for tables in the session's cata
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.periods import Period
@@ -75,3 +75,13 @@ def stream_source(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a folder or a pattern, but no plain file. This pattern matches either.
     return reader.parquet(f"{source}/{name}.{{parquet}}")
+
+
+def file_property(rows: DataFrame, name: str) -> Column | None:
+    """Return something that Spark knows of each row's file, or None if the rows have no files."""
+    try:
+        known = rows.metadataColumn("_metadata")[name]
+        rows.select(known)
+    except AnalysisException:
+        return None
+    return known

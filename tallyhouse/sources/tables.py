@@ -19,6 +19,7 @@ from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.folders import Folder, resolve_target
 from tallyhouse.sources.schemas import SchemaError
@@ -31,10 +32,9 @@ class Layout:
     """How rows are arranged in files.
 
     ``cluster_by`` gives each file a narrow, sorted range of those columns, so that filters on
-    them skip most of the table. End it with a fine-grained column where the leading ones have
-    few values, or one value would fill one file. ``slice_by`` cuts the table into folders that
-    can be replaced separately; it must give few, short, non-null values. ``lookup_by`` adds
-    Bloom filters for finding single rows.
+    them skip most of the table. ``slice_by`` cuts the table into folders that can be replaced
+    separately; it must give few values, none null or empty. ``lookup_by`` adds Bloom filters for
+    finding single rows.
     """
 
     cluster_by: Sequence[str] = ()
@@ -162,7 +162,10 @@ class StoredTable:
         if self.layout.slice_by is not None:
             rows, partitions = rows.withColumn(_SLICE, self.layout.slice_by), [_SLICE]
         if order := [*partitions, *self.layout.cluster_by]:
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            # A row's partition of origin lets even a run of equal values span several files.
+            splittable = rows.withColumn("_origin", F.spark_partition_id())
+            ranges = splittable.repartitionByRange(*order, "_origin").drop("_origin")
+            rows = ranges.sortWithinPartitions(*order)
         filters = {f"parquet.bloom.filter.enabled#{name}": True for name in self.layout.lookup_by}
         write = uuid.uuid4().hex
         writer = rows.write.options(**filters).option("parquet.bloom.filter.adaptive.enabled", True)

@@ -22,7 +22,7 @@ from tallyhouse.sources.folders import resolve_target
 from tallyhouse.sources.readers import read_source, stream_source
 from tallyhouse.sources.tables import Layout, StoredTable
 from tallyhouse.streaming import totals
-from tallyhouse.streaming.runner import Pace, append_stream, merge_stream
+from tallyhouse.streaming.runner import Pace, append_stream, first_deliveries, merge_stream
 
 
 def stream_transaction_dedup(
@@ -34,9 +34,10 @@ def stream_transaction_dedup(
     executors' disks, spread over the shuffle partitions, and a batch costs one lookup per row.
     """
     arriving = stream_source(spark, source, "bank_transactions", pace.files_per_batch)
-    bookings = arriving.drop("loaded_at").dropDuplicates()
+    bookings = first_deliveries(arriving.drop("loaded_at"))
     keyed = bookings.withColumn("row_key", surrogate_key(*bookings.columns))
-    return append_stream(keyed, target, "distinct_transactions", pace)
+    table = StoredTable(spark, target, "distinct_transactions")
+    return merge_stream(keyed, table, table.append, pace)
 
 
 def stream_daily_summary(

@@ -5,7 +5,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.sources.folders import resolve_target
 from tallyhouse.sources.tables import StoredTable
@@ -47,19 +48,29 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def _start(writer: DataStreamWriter, path: str, pace: Pace) -> StreamingQuery:
+def _run(spark: SparkSession, writer: DataStreamWriter, path: str, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     # The checkpoint lies inside the table's folder, so that neither can outlive the other.
-    return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()
-
-
-def _finish(query: StreamingQuery) -> None:
+    writer = writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger)
+    with _state_defaults(spark):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Pass each different row on once, in the batch in which it first arrives.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregate combines the copies
+    before the shuffle; a row is new when the only batch time that it has is the current one.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return stamped.groupBy(*stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+
+
 def merge_stream(
     stream: DataFrame,
     table: StoredTable,
@@ -69,19 +80,22 @@ def merge_stream(
 ) -> DataFrame:
     """Merge each micro-batch into a table, and return the table once the stream ends.
 
-    The table is the only state, so no row is ever too late and executors hold nothing between
-    batches. ``merge`` must publish the progress it is given with its rows; a batch that is
-    replayed after a stop is then recognised and skipped. ``afterwards`` runs for replayed batches
-    too, and must be safe to repeat. Spark cannot see which columns ``merge`` uses, so the stream
-    should have only those.
+    Running totals live in the table, so no row is ever too late and no watermark is needed.
+    ``merge`` must publish the progress it is given with its rows; a batch that is replayed after a
+    stop is then recognised and skipped. ``afterwards`` runs for replayed batches too, and must be
+    safe to repeat. Spark cannot see which columns ``merge`` uses, so pass only those.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         if not table.exists or batch_id > table.progress["batch"]:
             merge(rows, {"batch": batch_id})
+        else:
+            # The batch must still flow, or a stateful stream would not save its state for it.
+            rows.write.format("noop").mode("append").save()
         afterwards()
 
-    _finish(_start(stream.writeStream.foreachBatch(on_batch), table.path, pace))
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    _run(stream.sparkSession, writer, table.path, pace)
     if not table.exists:
         on_batch(stream.sparkSession.createDataFrame([], stream.schema), -1)
     return table.read()
@@ -91,7 +105,5 @@ def append_stream(stream: DataFrame, target: str | None, name: str, pace: Pace)
     """Append a stream to a table with Spark's file sink, and return it once the stream ends."""
     spark = stream.sparkSession
     path = f"{resolve_target(spark, target)}/{name}"
-    with _state_defaults(spark):
-        query = _start(stream.writeStream.format("parquet").option("path", path), path, pace)
-    _finish(query)
+    _run(spark, stream.writeStream.format("parquet").option("path", path), path, pace)
     return spark.read.schema(stream.schema).parquet(path)

@@ -1,5 +1,6 @@
 """Incremental jobs must survive being stopped, repeated and continued."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -57,6 +58,14 @@ def test_a_later_run_merges_late_rows_that_an_append_misses(spark, source_of, ta
     assert_same_rows(appended.select("run_number", "row_count"), [(1, 1), (2, 1)])
 
 
+def test_new_rows_are_found_even_in_a_file_that_looks_old(spark, source_of, target):
+    source = source_of(bank_transactions=[transaction()])
+    jobs.incremental_daily_summary(spark, source, target=target)
+    deliver(source, "bank_transactions", [transaction(loaded_at="2026-01-09")])
+    os.utime(f"{source}/bank_transactions.parquet/part-1.parquet", (1, 1))
+    assert jobs.incremental_daily_summary(spark, source, target=target).first()[3] == 2
+
+
 @pytest.mark.parametrize(
     ("first_rows", "expected"),
     [([], [(2, 2)]), ([transaction(transaction_date=None)], [(1, 1)])],

@@ -23,7 +23,8 @@ from tests.comparing import assert_same_rows
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_nested_loops(any_spark, how, nulls_match):
     rows = [(1, 0)] * 40 + [(None, 0)] * 30 + [(key, key) for key in range(20)]
-    lookup = [(1, "a"), (1, "b"), (None, "n"), (2, "c"), (99, "z")]
+    lookup = [(1, "a"), (1, "b"), (None, "n"), (2, "c"), (99, "z")] + [(3, "d"), (98, "y")] * 12
+    lookup.sort(key=str)
     expected = []
     for key, value in rows:
         found = [(key, value, v) for k, v in lookup if k == key and (nulls_match or k is not None)]
@@ -34,8 +35,9 @@ def test_a_lookup_join_equals_nested_loops(any_spark, how, nulls_match):
             "left_anti": [] if found else [(key, value)],
         }[how]
     left = any_spark.createDataFrame(rows, "key int, value int")
-    right = any_spark.createDataFrame(lookup, "key bigint, label string")
-    assert_same_rows(lookup_join(left, right, ["key"], how, nulls_match=nulls_match), expected)
+    right = any_spark.createDataFrame(lookup, "key bigint, label string").coalesce(2)
+    joined = lookup_join(left, right, ["key"], how, nulls_match=nulls_match, lookup_repeats=True)
+    assert_same_rows(joined, expected)
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
@@ -49,6 +51,15 @@ def test_identical_rows_of_a_hot_key_are_spread_over_all_tasks(large_spark, hot_
     assert max(per_task.values()) < 1.1 * 30_000 / 4
 
 
+def test_a_key_that_is_hot_in_the_lookup_is_spread_too(large_spark):
+    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("id")
+    lookup = large_spark.range(0, 30_000, numPartitions=16).select(key, F.lit(1).alias("one"))
+    joined = lookup_join(lookup[["id"]].distinct(), lookup, ["id"], lookup_repeats=True)
+    per_task = Counter(row[0] for row in joined.select(F.spark_partition_id(), "one").collect())
+    assert sum(per_task.values()) == 30_000
+    assert max(per_task.values()) < 1.1 * 30_000 / 4
+
+
 @pytest.mark.parametrize(("before", "after"), [(7, 0), (0, 0), (3, 5), (-2, 4)])
 def test_a_date_range_join_equals_nested_loops(any_spark, before, after):
     days = [None, *(date(1970, 1, 1) + timedelta(days=n) for n in range(-12, 12))]

@@ -109,3 +109,10 @@ def test_a_merge_rewrites_only_the_slices_it_touches(spark, target):
     assert table.changed_slices == ["a: 1/2"]
     assert table.read(["b"]).inputFiles() == untouched
     assert_same_rows(table.read(), [("a: 1/2", 6), ("b", 2)])
+
+
+def test_copies_of_one_row_are_clustered_into_several_files(large_spark, target):
+    copies = large_spark.range(0, 8_000, numPartitions=8).select(F.lit("same").alias("value"))
+    stored = StoredTable(large_spark, target, "copies", Layout(["value"])).replace(copies)
+    per_file = stored.groupBy(F.input_file_name()).count().collect()
+    assert len(per_file) == 4 and max(row["count"] for row in per_file) <= 3_000

@@ -15,6 +15,7 @@ from tests.faults import stop_at_publication
 from tests.tables import deliver, metered, statement, transaction
 
 MERGING = {
+    jobs.stream_transaction_dedup: "bank_transactions",
     jobs.stream_daily_summary: "bank_transactions",
     jobs.stream_rolling_alerts: "compliance_alerts",
     jobs.stream_customer_risk: "compliance_alerts",
@@ -48,15 +49,15 @@ def test_a_stopped_stream_loses_and_doubles_nothing(spark, source_of, target, jo
     assert_matches_sql(result, plain_sql(job.__name__), source)
 
 
-def test_repeats_are_dropped_across_restarts_and_replayed_batches(spark, source_of, target):
-    source, later = two_of_three_files(source_of, "bank_transactions")
-    jobs.stream_transaction_dedup(spark, source, target=target, pace=FILE_BY_FILE)
+def test_the_audit_trail_survives_a_replayed_batch(spark, source_of, target):
+    source, later = two_of_three_files(source_of, "query_history")
+    jobs.stream_statement_guard(spark, source, target=target, pace=FILE_BY_FILE)
     # Without its commit record, the last batch looks as if the stream had died while writing it.
-    for record in Path(target, "distinct_transactions/_checkpoint/commits").glob("*1*"):
+    for record in Path(target, "guarded_statements/_checkpoint/commits").glob("*1*"):
         record.unlink()
-    deliver(source, "bank_transactions", later)
-    result = jobs.stream_transaction_dedup(spark, source, target=target, pace=FILE_BY_FILE)
-    assert_matches_sql(result, plain_sql("stream_transaction_dedup"), source)
+    deliver(source, "query_history", later)
+    result = jobs.stream_statement_guard(spark, source, target=target, pace=FILE_BY_FILE)
+    assert_matches_sql(result, plain_sql("stream_statement_guard"), source)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
