@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio, total, total_if
-from tallyhouse.operators.frames import labelled, union_all
+from tallyhouse.operators.frames import labelled, numbers, union_all
 from tallyhouse.operators.joins import lookup_join
 
 CHECK_KEY = ("model", "column_name", "check_name")
@@ -161,7 +161,7 @@ class Suite:
         failing = self._failing()
         failures = F.when(self._is_of(NotNull, Relationship), F.col("row_count")).otherwise(1)
         counted = failing.select("check", failures.alias("failures"))
-        declared = failing.sparkSession.range(0, len(self._checks), 1, 1).toDF("check")
+        declared = numbers(failing.sparkSession, len(self._checks), "check")
         totals = union_all([counted, declared]).groupBy("check").agg(total("failures").alias("n"))
         status = F.when(F.col("n") == 0, "pass").otherwise("fail")
         return self._with_labels(totals, F.col("n").alias("failures"), status.alias("status"))
@@ -181,7 +181,7 @@ class Suite:
     def _with_labels(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
         labels = zip(*((model, check.column, check.name) for model, check in self._checks))
         looked_up = [
-            F.get(F.lit(list(values)), F.col("check").cast("int")).alias(name)
+            F.get(F.lit(list(values)), "check").alias(name)
             for name, values in zip(CHECK_KEY, labels)
         ]
         return rows.select(*looked_up, *columns)

@@ -80,24 +80,29 @@ class SetUnions:
         )
 
 
-def union_sets(holdings: DataFrame, contents: Checkpoint) -> SetUnions:
+def union_sets(
+    holdings: DataFrame, contents: Checkpoint, item: Sequence[str], weight: str | None = None
+) -> SetUnions:
     """Unite the sets that each owner holds, without copying a large set for each of its owners.
 
     ``holdings`` has distinct ``(owner, set)`` rows and ``contents`` distinct ``(set, *item)``
     rows. Joining the two would be quadratic when many owners hold one large set. So an owner's
     largest set is only counted, and what another set adds to it is worked out once per such pair.
-    Owners without any item are left out.
+    Sets are compared by their number of items, or by the sum of a ``weight`` column of the
+    contents. Owners without any item are left out.
     """
-    item = [name for name in contents.rows.columns if name != "set"]
-    sizes = contents.rows.groupBy("set").agg(F.count("*").alias("size"))
+    items = contents.rows.select("set", *item)
+    sizes = contents.rows.groupBy("set").agg(
+        F.sum(weight or F.lit(1)).alias("weight"), F.count("*").alias("size")
+    )
     sized = lookup_join(holdings, sizes, ["set"], "inner", lookup_size=contents.size)
-    best = sized.groupBy("owner").agg(F.max(F.struct("size", "set")).alias("best"))
+    best = sized.groupBy("owner").agg(F.max(F.struct("weight", "size", "set")).alias("best"))
     largest = checkpoint(best.select("owner", F.col("best.set").alias("largest"), "best.size"))
 
     paired = lookup_join(holdings, largest.rows, ["owner"], "inner", lookup_size=largest.size)
     others = paired.where(F.col("set") != F.col("largest"))
-    offered = others.select("largest", "set").distinct().join(contents.rows, "set")
-    covered = contents.rows.withColumnRenamed("set", "largest")
+    offered = others.select("largest", "set").distinct().join(items, "set")
+    covered = items.withColumnRenamed("set", "largest")
     added = offered.join(covered, ["largest", *item], "left_anti")
     rest = others.join(added, ["largest", "set"]).select("owner", "largest", *item).distinct()
-    return SetUnions(contents.rows, largest, rest)
+    return SetUnions(items, largest, rest)

@@ -23,6 +23,11 @@ def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
     return spark.range(0, 1, 1, numPartitions=1).select(*named(columns))
 
 
+def numbers(spark: SparkSession, count: int, name: str) -> DataFrame:
+    """Make a frame of the first few whole numbers, from zero."""
+    return spark.range(0, count, 1, numPartitions=1).select(F.col("id").cast("int").alias(name))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

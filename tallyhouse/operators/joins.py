@@ -39,21 +39,22 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: Sequence[str] = ()
 ) -> DataFrame:
-    """An inner, left, semi or anti join by column names, in which null may match null."""
-    if not nulls_match:
+    """An inner, left, semi or anti join by names. In the ``null_safe`` keys, null matches null."""
+    if not null_safe:
         return left.join(right, list(keys), how)
     renamed = {key: f"_right_{key}" for key in keys}
-    # Spark reuses a partitioning only for a column that is compared with plain equality.
     matches = [
-        F.col(key) == F.col(other) if key == _TASK else F.col(key).eqNullSafe(F.col(other))
+        F.col(key).eqNullSafe(F.col(other)) if key in null_safe else F.col(key) == F.col(other)
         for key, other in renamed.items()
     ]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _with_common_key_types(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]):
+def _with_common_key_types(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     """Widen the keys as the join itself would, since equal values of two types hash apart."""
     common = rows.select(*keys).union(lookup.select(*keys)).dtypes
     casts = {key: F.col(key).cast(data_type) for key, data_type in common}
@@ -64,8 +65,10 @@ def _with_whole_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(reduce(and_, map(F.isnotnull, keys)))
 
 
-def _deal(rows: DataFrame, key_hash: Column, spread: Sequence[int], copied: Sequence[int]):
-    """Send each row to its key's task, to a task of its own choosing, or to every task.
+def _deal(
+    rows: DataFrame, key_hash: Column, spread: Sequence[int], copied: Sequence[int]
+) -> DataFrame:
+    """Send each row to its key's task, to a salted one if spread, or to all if copied.
 
     A spread row's salt is the partition it comes from, so even identical rows are separated, and
     a retried task sends them the same way again.
@@ -86,7 +89,7 @@ def salted_join(
     how: str,
     hot: Sequence[int],
     hot_in_lookup: Sequence[int] = (),
-    nulls_match: bool = False,
+    null_safe: Sequence[str] = (),
 ) -> DataFrame:
     """A shuffle join that deals the rows of ``hot_keys`` out evenly over all shuffle partitions.
 
@@ -94,7 +97,7 @@ def salted_join(
     ``rows``. The keys must have the same types on both sides.
     """
     if not hot and not hot_in_lookup:
-        return join_on(rows, lookup, keys, how, nulls_match)
+        return join_on(rows, lookup, keys, how, null_safe)
     found = F.isnotnull(_FOUND)
     key_hash = F.xxhash64(*keys)
     crowded = sorted(set(hot_in_lookup) - set(hot))
@@ -106,7 +109,7 @@ def salted_join(
         _deal(lookup, key_hash, spread=crowded, copied=hot).withColumn(_FOUND, F.lit(True)),
         [*keys, _TASK],
         "inner" if how == "inner" else "left",
-        nulls_match,
+        null_safe,
     )
     # A copied row has partners somewhere, so a task that holds none of them must not keep it.
     kept = {"left": found | ~key_hash.isin(*crowded), "left_anti": ~found}.get(how, found)
@@ -129,15 +132,16 @@ def lookup_join(
     is a measured upper bound in bytes, and takes the place of Spark's estimate.
     ``lookup_repeats`` says that the lookup can have hot keys of its own.
     """
+    null_safe = keys if nulls_match else ()
     size = estimated_size(lookup) if lookup_size is None else lookup_size
     if is_small(rows.sparkSession, size):
-        return join_on(rows, F.broadcast(lookup), keys, how, nulls_match)
+        return join_on(rows, F.broadcast(lookup), keys, how, null_safe)
     rows, lookup = _with_common_key_types(rows, lookup, keys)
     if not nulls_match:
         lookup = _with_whole_key(lookup, keys)
         rows = _with_whole_key(rows, keys) if how in ("inner", "left_semi") else rows
     hot_in_lookup = hot_keys(lookup, keys) if lookup_repeats else ()
-    return salted_join(rows, lookup, keys, how, hot_keys(rows, keys), hot_in_lookup, nulls_match)
+    return salted_join(rows, lookup, keys, how, hot_keys(rows, keys), hot_in_lookup, null_safe)
 
 
 def flag_orphans(child: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
@@ -159,18 +163,15 @@ def join_nearby_dates(
     """Pair each anchor with the events of its key that lie within a range of days around it.
 
     Joining on the key alone would compare every anchor of a busy key with every one of its
-    events. Here time is cut into blocks as long as the range, and an anchor meets only the events
-    of the one or two blocks that its range touches.
+    events. Here an anchor is repeated for each day of its range and joined on key and day, so
+    every pair that is formed belongs to the result.
     """
     width = days_before + days_after + 1
     if width < 1:
         raise ValueError("The range of days is empty.")
-    first, last = F.date_sub(anchor_date, days_before), F.date_add(anchor_date, days_after)
-
-    def block(day):
-        return F.floor(F.unix_date(day) / width)
-
-    ranges = anchors.withColumn("_block", F.explode(F.sequence(block(first), block(last))))
-    blocks = events.withColumn("_block", block(event_date))
-    candidates = lookup_join(blocks, ranges, [key, "_block"], "inner", lookup_repeats=True)
-    return candidates.where(F.col(event_date).between(first, last)).drop("_block")
+    offsets = F.explode(F.sequence(F.lit(-days_before), F.lit(days_after)))
+    days = anchors.withColumn("_offset", offsets)
+    wanted = days.withColumn(event_date, F.date_add(anchor_date, "_offset")).drop("_offset")
+    size = width * estimated_size(anchors)
+    keys = [key, event_date]
+    return lookup_join(events, wanted, keys, "inner", lookup_size=size, lookup_repeats=True)

@@ -18,7 +18,7 @@ def replacing(keys: Sequence[str]) -> Combine:
     """Let a batch row take the place of the stored row with its key. Null matches null."""
 
     def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        untouched = join_on(stored, batch.select(*keys), keys, "left_anti", nulls_match=True)
+        untouched = join_on(stored, batch.select(*keys), keys, "left_anti", null_safe=keys)
         return untouched.unionByName(batch)
 
     return combine

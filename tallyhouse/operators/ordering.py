@@ -41,7 +41,7 @@ def running_total(
     totals = ranges.groupBy(*by, "_range").agg(F.sum(weight).alias("_weight"))
     earlier = F.sum("_weight").over(_so_far(by, ["_range"])) - F.col("_weight")
     offsets = totals.select(*by, "_range", earlier.alias("_offset"))
-    shifted = join_on(ranges, offsets, [*by, "_range"], "inner", nulls_match=True)
+    shifted = join_on(ranges, offsets, [*by, "_range"], "inner", null_safe=by)
     within = F.sum(weight).over(_so_far([*by, "_range"], order))
     return shifted.select(*rows.columns, (F.col("_offset") + within).alias(name))
 

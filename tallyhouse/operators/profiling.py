@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from tallyhouse.functions.numbers import or_zero, overall, percent, ratio, total, total_if
-from tallyhouse.operators.frames import mapped, named, one_row, union_all
+from tallyhouse.operators.frames import named, numbers, one_row, union_all
 from tallyhouse.sources.readers import file_property
 
 _DATE_TYPES = (DateType, TimestampType, TimestampNTZType)
@@ -72,43 +74,55 @@ def unexpected_values(rows: DataFrame, accepted: Mapping[str, Sequence[str]]) ->
     return value_counts(rows, named(unlisted)).where(F.isnotnull("value"))
 
 
-def column_profile(rows: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
-    """Give each column's type, nulls, exact distinct count and range, and the measures' means.
+def _typed_value_counts(rows: DataFrame) -> tuple[DataFrame, dict[DataType, str]]:
+    """Count every value of every column, by the column's ``position``, in one pass.
 
-    Columns of one type are stacked and reduced to value counts together. Every figure follows
-    from those counts, and the shuffled rows hold one value each however wide the table is.
+    A value lies in the one result column of its type; their names are returned too. So the
+    shuffled rows stay narrow however wide the table is.
     """
-    value, count = F.col("value"), F.col("row_count")
-    parts = []
-    for data_type in dict.fromkeys(field.dataType for field in rows.schema):
-        counts = value_counts(rows, [f.name for f in rows.schema if f.dataType == data_type])
-        facets = {"is_null": F.isnull(value)}
-        if isinstance(data_type, NumericType):
-            facets["number"] = value.try_cast("decimal(22,2)")
-            weighted = F.when(F.col("column_name").isin(*measures), value.cast("double") * count)
-            facets["weighted"] = weighted
-        elif isinstance(data_type, _DATE_TYPES):
-            facets["day"] = value.cast("date")
-        parts.append(counts.select("column_name", count, *named(facets)))
-
-    blank = {"number": "decimal(22,2)", "weighted": "double", "day": "date"}
-    nulls = {name: F.lit(None).cast(data_type) for name, data_type in blank.items()}
-    even_if_empty = _row_per_column(one_row(rows.sparkSession), dict.fromkeys(rows.columns, nulls))
-    null_count = total_if(F.col("is_null"), count)
+    candidates: dict[DataType, list[Column]] = {}
+    for position, field in enumerate(rows.schema):
+        chosen = F.when(F.col("_position") == position, F.col(field.name))
+        candidates.setdefault(field.dataType, []).append(chosen)
+    slots = {data_type: f"value{number}" for number, data_type in enumerate(candidates)}
+    values = [F.coalesce(*candidates[data_type]).alias(slot) for data_type, slot in slots.items()]
+    positions = F.explode(F.sequence(F.lit(0), F.lit(len(rows.columns) - 1)))
+    stacked = rows.withColumn("_position", positions)
+    return stacked.groupBy(F.col("_position").alias("position"), *values).count(), slots
+
+
+def column_profile(rows: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+    """Give each column's type, nulls, exact distinct count and range, and the measures' means."""
+    counts, slots = _typed_value_counts(rows)
+
+    def value_as(target_type: str, *kinds: type) -> Column:
+        matching = [slot for data_type, slot in slots.items() if isinstance(data_type, kinds)]
+        values = [F.lit(None), *map(F.col, matching)]
+        return F.coalesce(*(value.try_cast(target_type) for value in values))
+
+    present = reduce(or_, map(F.isnotnull, slots.values()))
+    number, day = value_as("decimal(22,2)", NumericType), value_as("date", *_DATE_TYPES)
+    name, data_type = (F.get(F.lit(list(texts)), "position") for texts in zip(*rows.dtypes))
+    weighted = value_as("double", NumericType) * F.col("count")
+    mean = ratio(F.sum(weighted), total_if(present, "count"))
+    nulls = total_if(~present, "count")
+    even_if_empty = numbers(rows.sparkSession, len(rows.columns), "position")
     return (
-        union_all([even_if_empty, *parts])
-        .groupBy("column_name")
+        union_all([counts, even_if_empty])
+        .groupBy("position")
         .agg(
-            mapped("column_name", dict(rows.dtypes)).alias("data_type"),
-            null_count.alias("null_count"),
-            percent(null_count, total(count)).alias("null_pct"),
-            F.count_if(~F.col("is_null")).alias("distinct_count"),
-            F.min("number").alias("min_number"),
-            F.max("number").alias("max_number"),
-            F.min("day").alias("min_date"),
-            F.max("day").alias("max_date"),
-            ratio(F.sum("weighted"), total(count) - null_count).alias("mean_value"),
+            name.alias("column_name"),
+            data_type.alias("data_type"),
+            nulls.alias("null_count"),
+            percent(nulls, total("count")).alias("null_pct"),
+            F.count_if(present).alias("distinct_count"),
+            F.min(number).alias("min_number"),
+            F.max(number).alias("max_number"),
+            F.min(day).alias("min_date"),
+            F.max(day).alias("max_date"),
+            F.when(name.isin(*measures), mean).alias("mean_value"),
         )
+        .drop("position")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import READ_ONLY_PRIVILEGES
-from tallyhouse.functions.numbers import total, total_if
+from tallyhouse.functions.numbers import or_zero, total, total_if
 from tallyhouse.operators.distinct import SetUnions, union_sets
 from tallyhouse.operators.frames import one_row, union_all
 from tallyhouse.operators.graph import chain, reachable_from, reversed_links, transitive_closure
@@ -79,8 +79,7 @@ def production_access(role_grants: DataFrame, objects: DataFrame) -> DataFrame:
 
     inherited = inherited_roles(role_grants).rows.select("source", "target").toDF("owner", "set")
     holdings = inherited.unionByName(holders.select(F.col("set").alias("owner"), "set"))
-    contents = Checkpoint(own.rows.drop("is_read_only"), own.size, {})
-    reached = union_sets(holdings, contents).parts()
+    reached = union_sets(holdings, own, OBJECT).parts()
     described = lookup_join(holdings, holders, ["set"], "inner", lookup_size=own.size)
     return (
         union_all([reached, described])
@@ -93,16 +92,37 @@ def production_access(role_grants: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def _further_privileges(
-    roles: SetUnions, of_widest: SetUnions, by_role: DataFrame, by_user: DataFrame
+def _weighted_reach(role_grants: DataFrame, held: DataFrame, by_role: Checkpoint) -> Checkpoint:
+    """Pair each role, as ``set``, with each ``role`` that it brings, weighted by its privileges."""
+    inherited = inherited_roles(role_grants).rows.select("source", "target").toDF("set", "role")
+    themselves = held.select("set", F.col("set").alias("role")).distinct()
+    counts = by_role.rows.groupBy(F.col("set").alias("role")).count()
+    pairs = inherited.unionByName(themselves)
+    counted = lookup_join(pairs, counts, ["role"], lookup_size=by_role.size)
+    return checkpoint(counted.select("set", "role", (or_zero("count") + 1).alias("weight")))
+
+
+def _privilege_counts(
+    roles: SetUnions, reach: Checkpoint, by_role: Checkpoint, by_user: DataFrame
 ) -> DataFrame:
-    """List the privileges that users have beyond those of their widest role."""
-    widest = roles.largest
-    inherited = roles.rest.join(by_role.withColumnRenamed("set", "role"), "role")
-    personal = lookup_join(by_user, widest.rows, ["owner"], "inner", lookup_size=widest.size)
-    columns = [F.col("owner").alias("user_name"), F.col("largest").alias("owner"), *PRIVILEGE]
-    offered = inherited.select(*columns).unionByName(personal.select(*columns)).distinct()
-    return of_widest.outside(offered)
+    """Give ``(user_name, size)`` rows that add up to each user's number of privileges.
+
+    Those of a user's widest role, called ``owner`` here, are counted per role. Only what other
+    roles and personal grants add to them is listed per user.
+    """
+    widest = roles.largest.rows.select("owner", "largest").toDF("user_name", "owner")
+    size = roles.largest.size
+    brought = reach.rows.select("set", "role").toDF("owner", "set")
+    in_use = widest.select("owner").distinct()
+    below_widest = lookup_join(brought, in_use, ["owner"], "left_semi", lookup_size=size)
+    of_widest = union_sets(below_widest, by_role, PRIVILEGE)
+    shared = lookup_join(widest, of_widest.sizes(), ["owner"], lookup_size=of_widest.largest.size)
+
+    other_roles = roles.rest.toDF("user_name", "owner", "set")
+    inherited = other_roles.join(by_role.rows, "set").drop("set")
+    personal = lookup_join(by_user, widest, ["user_name"], "inner", lookup_size=size)
+    added = of_widest.outside(inherited.unionByName(personal).distinct())
+    return union_all([shared, added.withColumn("size", F.lit(1))]).select("user_name", "size")
 
 
 def effective_access(role_grants: DataFrame, user_grants: DataFrame) -> DataFrame:
@@ -111,35 +131,18 @@ def effective_access(role_grants: DataFrame, user_grants: DataFrame) -> DataFram
     Listing them per user would be quadratic when many users share a wide role. So everything that
     comes with a user's widest role is counted once for that role, and only the rest per user.
     """
-    held = grants.held_roles(user_grants).distinct().toDF("owner", "set")
-    inherited = inherited_roles(role_grants).rows.select("source", "target").toDF("set", "role")
-    themselves = held.select("set", F.col("set").alias("role")).distinct()
-    reach = checkpoint(inherited.unionByName(themselves))
-    roles = union_sets(held, reach)
-
     on_objects = F.col("object_type") != "ROLE"
-    by_user = grants.user_privileges(role_grants).where(on_objects).toDF("owner", *PRIVILEGE)
+    by_user = grants.user_privileges(role_grants).where(on_objects)
     of_roles = grants.role_privileges(role_grants).where(on_objects).toDF("set", *PRIVILEGE)
     by_role = checkpoint(of_roles.distinct())
-    widest = roles.largest.rows.select("owner", "largest").toDF("user_name", "owner")
-    below_widest = lookup_join(
-        reach.rows.toDF("owner", "set"),
-        widest.select("owner").distinct(),
-        ["owner"],
-        "left_semi",
-        lookup_size=roles.largest.size,
-    )
-    of_widest = union_sets(below_widest, by_role)
-    shared = lookup_join(widest, of_widest.sizes(), ["owner"], lookup_size=of_widest.largest.size)
-    further = _further_privileges(roles, of_widest, by_role.rows, by_user)
-
-    user, one = F.col("owner").alias("user_name"), F.lit(1)
-    counts = [
-        held.select(user, one.alias("direct_roles")),
-        roles.parts().select(user, F.col("size").alias("effective_roles")),
-        shared.select("user_name", F.col("size").alias("effective_privileges")),
-        further.select("user_name", one.alias("effective_privileges")),
-    ]
-    figures = ("direct_roles", "effective_roles", "effective_privileges")
-    per_user = union_all(counts).groupBy("user_name")
-    return per_user.agg(*(total(name).alias(name) for name in figures))
+    held = grants.held_roles(user_grants).distinct().toDF("owner", "set")
+    reach = _weighted_reach(role_grants, held, by_role)
+    roles = union_sets(held, reach, ["role"], weight="weight")
+
+    figures = {
+        "direct_roles": held.select("owner", F.lit(1)),
+        "effective_roles": roles.parts(),
+        "effective_privileges": _privilege_counts(roles, reach, by_role, by_user),
+    }
+    parts = union_all(rows.toDF("user_name", name) for name, rows in figures.items())
+    return parts.groupBy("user_name").agg(*(total(name).alias(name) for name in figures))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import INACTIVE_ACCOUNT_STATUSES
-from tallyhouse.functions.numbers import overall, ratio, total
+from tallyhouse.functions.numbers import CREDIT_TOTAL, overall, ratio, total
 from tallyhouse.functions.periods import Period
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.profiling import duplicate_key_summary, uniformity
@@ -57,7 +57,8 @@ class CostLimits:
 
 def _ratio_exceeds(part: str, whole: str, limit: float) -> Column:
     """Compare in decimals, so that a ratio exactly at the limit never passes it by rounding."""
-    return (F.col(whole) > 0) & (F.col(part) > F.col(whole) * F.lit(Decimal(str(limit))))
+    allowed = F.col(whole).cast(CREDIT_TOTAL) * F.lit(Decimal(str(limit)))
+    return (F.col(whole) > 0) & (F.col(part) > allowed)
 
 
 def cost_findings(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.domain import ACCOUNT_TYPES, ALERT_TYPES, CURRENCIES
+from tallyhouse.domain import ACCOUNT_TYPES, CURRENCIES
 from tallyhouse.functions.alerts import (
     STANDARD_RULES,
     RiskRule,
@@ -16,6 +16,7 @@ from tallyhouse.functions.cash_flow import credit_amount, debit_amount
 from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.functions.numbers import MONEY, exact_mean, in_cents, money_sum, or_zero
 from tallyhouse.operators.distinct import Category, summarise_with_distinct
+from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import lookup_join
 
 TRANSACTION_METRICS = (
@@ -69,11 +70,11 @@ def summarise_alerts(alerts: DataFrame) -> DataFrame:
     figures = {
         **alert_counts(),
         "high_alert_count": F.count_if(F.col("alert_severity") == "High"),
+        "distinct_alert_types": F.count_distinct("alert_type"),
         "first_alert_date": F.min("alert_date"),
         "last_alert_date": F.max("alert_date"),
     }
-    distinct = {"distinct_alert_types": Category("alert_type", ALERT_TYPES)}
-    summary = summarise_with_distinct(alerts, "customer_id", figures, distinct)
+    summary = alerts.where(F.isnotnull("customer_id")).groupBy("customer_id").agg(*named(figures))
     return summary.select("customer_id", *ALERT_METRICS)
 
 

@@ -6,13 +6,13 @@ WITH after_first AS (
     UNION ALL
     SELECT 2, transaction_date, amount FROM bank_transactions
     WHERE loaded_at < '2026-04-01'
-      AND (NOT EXISTS (FROM after_first)
+      AND ((SELECT count(*) FROM after_first) = 0
            OR transaction_date > (SELECT max(transaction_date) FROM after_first))
 ), after_third AS (
     FROM after_second
     UNION ALL
     SELECT 3, transaction_date, amount FROM bank_transactions
-    WHERE NOT EXISTS (FROM after_second)
+    WHERE (SELECT count(*) FROM after_second) = 0
        OR transaction_date > (SELECT max(transaction_date) FROM after_second)
 )
 SELECT run_number, transaction_date, count(*) AS row_count,

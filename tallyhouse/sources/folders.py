@@ -25,6 +25,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def is_file(self) -> bool:
+        """Whether the path is a single file after all."""
+        return self._files.isFile(self._path)
+
     def last_change(self) -> tuple[int, int] | None:
         """Return the modification time and length of the folder or file, if it exists."""
         if not self._files.exists(self._path):

@@ -37,8 +37,8 @@ def read_source(spark: SparkSession, source: str, name: str) -> DataFrame:
     else:
         table = _read_parquet(spark, f"{source}/{name}.parquet")
     require_columns(table, SCHEMAS[name], name)
-    lower_case = [column.lower() for column in table.columns]
-    return table if lower_case == table.columns else table.toDF(*lower_case)
+    in_order = list(dict.fromkeys([*SCHEMAS[name], *map(str.lower, table.columns)]))
+    return table if in_order == table.columns else table.select(*in_order)
 
 
 def read_sources(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
@@ -73,8 +73,11 @@ def stream_source(
     reader = spark.readStream.schema(schema_ddl(name))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream takes a folder or a pattern, but no plain file. This pattern matches either.
-    return reader.parquet(f"{source}/{name}.{{parquet}}")
+    path = f"{source}/{name}.parquet"
+    if Folder(spark, path).is_file():
+        # A stream takes no plain file, but it does take a pattern that matches just that file.
+        path = f"{source}/{name}.{{parquet}}"
+    return reader.parquet(path).select(*SCHEMAS[name])
 
 
 def file_property(rows: DataFrame, name: str) -> Column | None:

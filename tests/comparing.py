@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -53,6 +51,5 @@ def assert_matches_sql(result: DataFrame, sql: str, source: str) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     """Return the text that ``explain("formatted")`` prints."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")

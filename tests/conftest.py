@@ -6,16 +6,9 @@ import pytest
 
 from tallyhouse.session import local_session
 from tests.awkward import awkward_tables
+from tests.sessions import LARGE_TABLE_SETTINGS, session_with
 from tests.tables import write_source
 
-# These make small tables take the paths meant for huge ones, in a zone with daylight saving.
-LARGE_TABLE_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.tallyhouse.hotKeyRows": "10",
-    "spark.sql.session.timeZone": "Europe/Zurich",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -31,10 +24,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def large_spark(spark):
-    session = spark.newSession()
-    for name, value in LARGE_TABLE_SETTINGS.items():
-        session.conf.set(name, value)
-    return session
+    return session_with(spark, LARGE_TABLE_SETTINGS)
 
 
 @pytest.fixture(params=["spark", "large_spark"])

@@ -61,3 +61,13 @@ def test_a_wide_role_that_everyone_shares_is_never_expanded(spark, source_of):
     roles = jobs.production_access(spark, source)
     expected = [(count, 1, False, count), (count, count, True, 1)]
     assert_same_rows(roles.groupBy(roles.columns[1:]).count(), expected)
+
+
+def test_a_role_is_wide_by_its_privileges_even_if_it_inherits_nothing(spark, source_of):
+    count, source = 20_000, source_of()
+    deliver(source, "grants_to_roles", [grant("BASE", f"T{n}", "TABLE") for n in range(count)])
+    deliver(source, "grants_to_roles", [grant(f"TEAM{n}", f"DESK{n}") for n in range(count)])
+    deliver(source, "grants_to_users", [grant(f"U{n}", f"TEAM{n}") for n in range(count)])
+    deliver(source, "grants_to_users", [grant(f"U{n}", "BASE") for n in range(count)])
+    users = jobs.user_effective_access(spark, source)
+    assert_same_rows(users.groupBy(users.columns[1:]).count(), [(2, 3, count, count)])

@@ -34,6 +34,12 @@ def test_cost_limits_are_strict_and_can_be_changed(spark, source_of):
     assert all(row.action for row in found.collect())
 
 
+def test_a_share_just_above_half_is_not_rounded_away(spark, source_of):
+    rows = [metered("2026-04-25", "5.000001"), metered("2026-04-25", "5", name="OTHER")]
+    found = jobs.cost_audit(spark, source_of(service_metering=rows))
+    assert_same_rows(found.where("finding = 'dominant_service'").select("subject"), [("WH",)])
+
+
 def test_nothing_is_routed_unless_every_audit_finished(spark, empty_source, target):
     with stop_at_publication(2, published=False), pytest.raises(Stopped):
         jobs.health_check_routing(spark, empty_source, target=target)

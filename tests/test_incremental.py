@@ -73,9 +73,10 @@ def test_new_rows_are_found_even_in_a_file_that_looks_old(spark, source_of, targ
 )
 def test_appending_without_a_latest_date(spark, source_of, first_rows, expected):
     march = [transaction(loaded_at="2026-03-05", transaction_date=d) for d in ("2026-03-05", None)]
-    source = source_of(bank_transactions=first_rows + march)
+    source = source_of(bank_transactions=first_rows + march + [transaction(loaded_at="2026-04-05")])
     added = jobs.incremental_transaction_append(spark, source)
     assert_same_rows(added.groupBy("run_number").sum("row_count"), expected)
+    assert_matches_sql(added, plain_sql("incremental_transaction_append"), source)
 
 
 def test_a_look_back_reaches_into_stored_dates(spark, target):

@@ -85,6 +85,16 @@ def test_a_date_range_join_equals_nested_loops(any_spark, before, after):
     assert_same_rows(pairs.select("key", "anchor", "event"), expected)
 
 
+def test_copies_just_outside_the_range_are_never_compared(any_spark):
+    def copies(name, day):
+        rows = any_spark.range(300_000, numPartitions=4)
+        key = F.least("id", F.lit(0)).cast("int")
+        return rows.select(key.alias("key"), F.date_add(F.lit(day), key).alias(name))
+
+    anchors, events = copies("anchor", date(1970, 1, 2)), copies("event", date(1970, 1, 3))
+    assert join_nearby_dates(anchors, events, "key", "anchor", "event", 7).count() == 0
+
+
 def test_running_totals_continue_across_ranges(any_spark):
     dice, rows = Random(4), []
     for group, size in (("a", 300), (None, 50), ("b", 1)):
@@ -147,6 +157,7 @@ def test_set_unions_equal_python_sets(any_spark):
     unions = union_sets(
         any_spark.createDataFrame(holdings, "owner int, set int"),
         checkpoint(any_spark.createDataFrame(items, "set int, item int")),
+        ["item"],
     )
     assert_same_rows(unions.sizes(), [(owner, len(s)) for owner, s in expected.items() if s])
     probes = [(owner, item) for owner in range(42) for item in (0, 59, 70, 200)]

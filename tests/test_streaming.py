@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.plain_sql import plain_sql
+from tallyhouse.sources.readers import read_source
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.runner import Pace
 from tests.awkward import awkward_tables
@@ -88,3 +89,11 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path, target, job):
     assert job(spark, str(tmp_path), target=target).count() == 0
     deliver(tmp_path, "bank_transactions", [transaction()])
     assert job(spark, str(tmp_path), target=target).count() == 1
+
+
+def test_a_source_may_be_partitioned_by_one_of_its_columns(spark, awkward_source, tmp_path):
+    rows = read_source(spark, awkward_source, "bank_transactions")
+    rows.write.partitionBy("transaction_date").parquet(f"{tmp_path}/bank_transactions.parquet")
+    assert read_source(spark, str(tmp_path), "bank_transactions").columns == rows.columns
+    result = jobs.stream_transaction_dedup(spark, str(tmp_path))
+    assert_matches_sql(result, plain_sql("stream_transaction_dedup"), awkward_source)
