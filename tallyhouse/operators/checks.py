@@ -167,8 +167,8 @@ class Suite:
         return self._with_labels(totals, F.col("n").alias("failures"), status.alias("status"))
 
     def _is_of(self, *kinds: type) -> Column:
-        numbers = [i for i, (_, check) in enumerate(self._checks) if isinstance(check, kinds)]
-        return F.col("check").isin(*numbers)
+        matching = [i for i, (_, check) in enumerate(self._checks) if isinstance(check, kinds)]
+        return F.col("check").isin(*matching)
 
     def _failing(self) -> DataFrame:
         per_model: dict[str, dict[int, Check]] = {}

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.operators.frames import named
+from tallyhouse.operators.frames import named, without_nulls
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.sizing import Checkpoint, checkpoint
 
@@ -52,7 +52,7 @@ def summarise_with_distinct(
 class SetUnions:
     """The union of each owner's sets, held as its largest set and the items outside that one.
 
-    ``largest`` has ``(owner, largest, size)`` and ``rest`` has ``(owner, largest, *item)``.
+    ``largest`` has ``(owner, largest, size)`` and ``rest`` has ``(owner, *item)``.
     """
 
     contents: DataFrame
@@ -91,7 +91,8 @@ def union_sets(
     Sets are compared by their number of items, or by the sum of a ``weight`` column of the
     contents. Owners without any item are left out.
     """
-    items = contents.rows.select("set", *item)
+    # With nulls ruled out here, every use of the result has one plan and shares its shuffles.
+    items = without_nulls(contents.rows.select("set", *item), ["set", *item])
     sizes = contents.rows.groupBy("set").agg(
         F.sum(weight or F.lit(1)).alias("weight"), F.count("*").alias("size")
     )
@@ -104,5 +105,5 @@ def union_sets(
     offered = others.select("largest", "set").distinct().join(items, "set")
     covered = items.withColumnRenamed("set", "largest")
     added = offered.join(covered, ["largest", *item], "left_anti")
-    rest = others.join(added, ["largest", "set"]).select("owner", "largest", *item).distinct()
+    rest = others.join(added, ["largest", "set"]).select("owner", *item).distinct()
     return SetUnions(items, largest, rest)

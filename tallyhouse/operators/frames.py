@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def numbers(spark: SparkSession, count: int, name: str) -> DataFrame:
     return spark.range(0, count, 1, numPartitions=1).select(F.col("id").cast("int").alias(name))
 
 
+def without_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Keep the rows with a value in all these columns. Unlike ``dropna``, this reaches scans."""
+    return rows.where(reduce(and_, map(F.isnotnull, columns)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

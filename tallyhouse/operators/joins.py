@@ -6,12 +6,11 @@ case here, so these joins find the hot keys and spread them themselves.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import without_nulls
 from tallyhouse.operators.sizing import estimated_size, is_small
 
 HOT_KEY_SETTING = "spark.tallyhouse.hotKeyRows"
@@ -61,10 +60,6 @@ def _with_common_key_types(
     return rows.withColumns(casts), lookup.withColumns(casts)
 
 
-def _with_whole_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.where(reduce(and_, map(F.isnotnull, keys)))
-
-
 def _deal(
     rows: DataFrame, key_hash: Column, spread: Sequence[int], copied: Sequence[int]
 ) -> DataFrame:
@@ -138,8 +133,8 @@ def lookup_join(
         return join_on(rows, F.broadcast(lookup), keys, how, null_safe)
     rows, lookup = _with_common_key_types(rows, lookup, keys)
     if not nulls_match:
-        lookup = _with_whole_key(lookup, keys)
-        rows = _with_whole_key(rows, keys) if how in ("inner", "left_semi") else rows
+        lookup = without_nulls(lookup, keys)
+        rows = without_nulls(rows, keys) if how in ("inner", "left_semi") else rows
     hot_in_lookup = hot_keys(lookup, keys) if lookup_repeats else ()
     return salted_join(rows, lookup, keys, how, hot_keys(rows, keys), hot_in_lookup, null_safe)
 

@@ -20,10 +20,10 @@ _SKETCH_BITS = 14
 _SKETCH_MERGERS = 256
 
 
-def _row_per_column(aggregated: DataFrame, figures: Mapping[str, Mapping[str, Column]]):
-    """Turn one wide row into a row for each profiled column."""
+def _row_per_column(rows: DataFrame, figures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+    """Compute the aggregates of all columns together, and give each column a row of its own."""
     structs = [F.struct(F.lit(name).alias("column_name"), *named(f)) for name, f in figures.items()]
-    return aggregated.select(F.array(*structs).alias("columns")).select(F.inline("columns"))
+    return rows.agg(F.array(*structs).alias("columns")).select(F.inline("columns"))
 
 
 def _stored_bytes(rows: DataFrame) -> Column:

@@ -118,10 +118,10 @@ def _privilege_counts(
     of_widest = union_sets(below_widest, by_role, PRIVILEGE)
     shared = lookup_join(widest, of_widest.sizes(), ["owner"], lookup_size=of_widest.largest.size)
 
-    other_roles = roles.rest.toDF("user_name", "owner", "set")
-    inherited = other_roles.join(by_role.rows, "set").drop("set")
-    personal = lookup_join(by_user, widest, ["user_name"], "inner", lookup_size=size)
-    added = of_widest.outside(inherited.unionByName(personal).distinct())
+    inherited = roles.rest.toDF("user_name", "set").join(by_role.rows, "set").drop("set")
+    offered = inherited.unionByName(by_user).distinct()
+    with_widest = lookup_join(offered, widest, ["user_name"], "inner", lookup_size=size)
+    added = of_widest.outside(with_widest)
     return union_all([shared, added.withColumn("size", F.lit(1))]).select("user_name", "size")
 
 
@@ -135,7 +135,7 @@ def effective_access(role_grants: DataFrame, user_grants: DataFrame) -> DataFram
     by_user = grants.user_privileges(role_grants).where(on_objects)
     of_roles = grants.role_privileges(role_grants).where(on_objects).toDF("set", *PRIVILEGE)
     by_role = checkpoint(of_roles.distinct())
-    held = grants.held_roles(user_grants).distinct().toDF("owner", "set")
+    held = checkpoint(grants.held_roles(user_grants).distinct().toDF("owner", "set")).rows
     reach = _weighted_reach(role_grants, held, by_role)
     roles = union_sets(held, reach, ["role"], weight="weight")
 

@@ -1,8 +1,9 @@
 """The tables that each audit's report shows in support of its findings."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import largest_first
@@ -27,7 +28,7 @@ def quality_sections(spark: SparkSession, source: str, run_date: date) -> list[S
 def cost_sections(spark: SparkSession, source: str, run_date: date) -> list[Section]:
     """The last 30 days' spend, and what drives it."""
 
-    def top_ten(heading: str, job, measure: str, name: str) -> Section:
+    def top_ten(heading: str, job: Callable[..., DataFrame], measure: str, name: str) -> Section:
         rows = job(spark, source, run_date=run_date).drop("position")
         return Section(f"{heading} (top 10)", rows, largest_first(measure, name), limit=10)
 

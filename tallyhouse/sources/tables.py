@@ -54,7 +54,9 @@ class _Version:
 class StoredTable:
     """A table under a target folder, as published when this handle was made or last wrote."""
 
-    def __init__(self, spark: SparkSession, target: str | None, name: str, layout=Layout()):
+    def __init__(
+        self, spark: SparkSession, target: str | None, name: str, layout: Layout = Layout()
+    ):
         self.spark = spark
         self.name = name
         self.layout = layout

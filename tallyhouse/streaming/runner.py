@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ _STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ONE_START_AT_A_TIME = Lock()
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ def _run(spark: SparkSession, writer: DataStreamWriter, path: str, pace: Pace) -
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     # The checkpoint lies inside the table's folder, so that neither can outlive the other.
     writer = writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger)
-    with _state_defaults(spark):
+    with _ONE_START_AT_A_TIME, _state_defaults(spark):
         query = writer.start()
     try:
         query.awaitTermination()

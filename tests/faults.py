@@ -1,4 +1,4 @@
-"""Stopping a job at its most delicate moment."""
+"""Failures at a job's most delicate moments."""
 
 import itertools
 from unittest import mock
@@ -22,3 +22,9 @@ def stop_at_publication(number: int, published: bool):
             raise Stopped
 
     return mock.patch.object(Folder, "add_text", publish_or_stop)
+
+
+def lose_shuffle_output(spark) -> None:
+    """Forget every shuffle result, as happens when the executor that holds them is lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import accumulate
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -17,6 +18,7 @@ from tallyhouse.operators.ordering import ascending, running_total
 from tallyhouse.operators.sizing import checkpoint
 from tallyhouse.operators.statistics import numeric_stats, sigma_outliers
 from tests.comparing import assert_same_rows
+from tests.faults import lose_shuffle_output
 
 
 @pytest.mark.parametrize("nulls_match", [False, True])
@@ -60,6 +62,26 @@ def test_a_key_that_is_hot_in_the_lookup_is_spread_too(large_spark):
     assert max(per_task.values()) < 1.1 * 30_000 / 4
 
 
+def test_recomputed_rows_go_to_the_same_tasks_again(large_spark):
+    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("key")
+    rows = large_spark.range(3_000).select("id", key).repartition(4, "id")
+    joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
+    placed = joined.withColumn("task", F.spark_partition_id())
+    before = placed.collect()
+    lose_shuffle_output(large_spark)
+    assert_same_rows(placed, before)
+
+
+def test_a_checkpoint_is_read_back_and_never_recomputed(spark):
+    differs_each_time = F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID")).alias("value")
+    saved = checkpoint(spark.range(100).select(differs_each_time).distinct())
+    before = saved.rows.collect()
+    lose_shuffle_output(spark)
+    assert_same_rows(saved.rows, before)
+    assert saved.size == 100 * (8 + 36)
+    assert list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*/part-*"))
+
+
 @pytest.mark.parametrize(("before", "after"), [(7, 0), (0, 0), (3, 5), (-2, 4)])
 def test_a_date_range_join_equals_nested_loops(any_spark, before, after):
     days = [None, *(date(1970, 1, 1) + timedelta(days=n) for n in range(-12, 12))]

@@ -6,10 +6,11 @@ from statistics import fmean
 
 import pytest
 
+from tallyhouse.plain_sql import plain_sql
 from tallyhouse.plans.risk import jobs
 from tallyhouse.plans.warehouse.jobs import mart_customer_risk_profile
 from tests.awkward import awkward_tables
-from tests.comparing import assert_same_rows, open_database
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.tables import alert, customer, transaction
 
 
@@ -42,17 +43,9 @@ def test_report_likelihood_ranks_and_is_calibrated_on_later_alerts(spark, sample
 @pytest.mark.parametrize("source_name", ["awkward_source", "empty_source"])
 def test_every_alert_is_labelled_and_scored(large_spark, request, source_name):
     source = request.getfixturevalue(source_name)
-    scores = jobs.sar_likelihood_model(large_spark, source).collect()
-    expected = """
-        SELECT alert_id, alert_date, customer_id,
-               CASE WHEN label IS NULL OR alert_date IS NULL THEN 'score'
-                    WHEN alert_date < '2026-02-01' THEN 'train' ELSE 'test' END, label
-        FROM (SELECT *, CASE trim(status, ' ') WHEN 'Closed - SAR Filed' THEN 1
-                             WHEN 'Closed - No Action' THEN 0 END AS label FROM compliance_alerts)
-    """
-    with open_database(source) as database:
-        assert_same_rows([row[:-1] for row in scores], database.sql(expected).fetchall())
-    assert all(0 <= row.sar_probability <= 1 for row in scores)
+    scores = jobs.sar_likelihood_model(large_spark, source)
+    assert_matches_sql(scores.drop("sar_probability"), plain_sql("alert_labels"), source)
+    assert all(0 <= row.sar_probability <= 1 for row in scores.collect())
 
 
 def test_nothing_from_after_an_alert_leaks_into_its_score(spark, source_of):
