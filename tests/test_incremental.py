@@ -58,6 +58,26 @@ def test_a_later_run_merges_late_rows_that_an_append_misses(spark, source_of, ta
     assert_same_rows(appended.select("run_number", "row_count"), [(1, 1), (2, 1)])
 
 
+def test_a_run_skips_the_files_that_are_older_than_its_rows(spark, source_of, target):
+    source = source_of(bank_transactions=[transaction()])
+    os.utime(f"{source}/bank_transactions.parquet/part-0.parquet", (1, 1))
+    jobs.incremental_daily_summary(spark, source, target=target)
+    deliver(source, "bank_transactions", [transaction(loaded_at="2026-01-09")])
+    table = StoredTable(spark, target, "incremental_daily_summary")
+    (run,) = incremental.pending_runs(table, read_source(spark, source, "bank_transactions"), ())
+    # The old file is corrupted on purpose: reading it again would fail.
+    Path(source, "bank_transactions.parquet/part-0.parquet").write_bytes(b"not parquet")
+    assert (run.number, len(run.rows.collect())) == (2, 1)
+
+
+def test_the_source_may_be_a_view_without_files_of_its_own(spark, awkward_source):
+    spark.sql("CREATE DATABASE landing")
+    files = f"parquet.`{awkward_source}/bank_transactions.parquet`"
+    spark.sql(f"CREATE VIEW landing.bank_transactions AS SELECT * FROM {files}")
+    result = jobs.incremental_daily_summary(spark, "catalog:landing")
+    assert_matches_sql(result, plain_sql("incremental_daily_summary"), awkward_source)
+
+
 def test_new_rows_are_found_even_in_a_file_that_looks_old(spark, source_of, target):
     source = source_of(bank_transactions=[transaction()])
     jobs.incremental_daily_summary(spark, source, target=target)

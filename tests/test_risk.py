@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.plans.risk import jobs
+from tallyhouse.plans.risk.categories import MAX_RULES
 from tallyhouse.plans.warehouse.jobs import mart_customer_risk_profile
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -27,6 +28,20 @@ def test_without_rules_everyone_is_minimal(spark, source_of):
     assert_same_rows(jobs.risk_category_from_rules(spark, source), expected)
 
 
+def test_an_oversized_rule_table_is_refused_and_never_cut_short(spark, source_of):
+    rule = {"rule_set": "current", "priority": 1, "output_category": "Low"}
+    rules = [rule | {"rule_name": f"rule {number}"} for number in range(MAX_RULES + 1)]
+    with pytest.raises(ValueError, match="more than"):
+        jobs.risk_category_from_rules(spark, source_of(risk_rules=rules))
+
+
+def test_rules_of_equal_priority_are_ordered_by_name_and_not_by_row(spark, source_of):
+    rule = {"rule_set": "current", "priority": 1, "output_category": "Low"}
+    rules = [rule | {"rule_name": name} for name in ("b", "B", "a")]
+    source = source_of(bank_customers=[customer()], risk_rules=rules)
+    assert jobs.risk_category_from_rules(spark, source).first().rule_name == "B"
+
+
 def test_report_likelihood_ranks_and_is_calibrated_on_later_alerts(spark, sample_source):
     held_out = jobs.sar_likelihood_model(spark, sample_source).where("split = 'test'").collect()
     cleared, filed = ([r.sar_probability for r in held_out if r.label == label] for label in (0, 1))
