@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total_if
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import hot_keys, lookup_join, salted_join
+from tallyhouse.operators.joins import common_key, hot_keys, lookup_join, salted_join
 from tallyhouse.operators.sizing import Checkpoint, checkpoint, row_size
 
 _HOPS_PER_PASS = 4
@@ -59,8 +59,9 @@ def _link_follower(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
     saved = checkpoint(links.select("source", "target"))
     if saved.is_small:
         return lambda frontier: frontier.join(F.broadcast(saved.rows), "source")
-    hubs = hot_keys(saved.rows, ["source"])
-    return lambda frontier: salted_join(saved.rows, frontier, ["source"], "inner", hubs)
+    key = common_key(saved.rows, saved.rows, ["source"])
+    hubs = hot_keys(saved.rows, key)
+    return lambda frontier: salted_join(saved.rows, frontier, key, "inner", hubs)
 
 
 def reachable_from(seeds: DataFrame, links: DataFrame) -> Checkpoint:

@@ -1,17 +1,19 @@
 """Joins that stay balanced when a single key holds a large share of the rows.
 
 Spark's adaptive execution splits a skewed partition only if both sides of the join come straight
-from a shuffle. It cannot help when one side is an aggregate by the join key, which is the usual
-case here, so these joins find the hot keys and spread them themselves.
+from a shuffle, which is not so when one side is an aggregate by the join key. ``balanced_join``
+arranges for that shuffle. ``lookup_join`` finds the hot keys and spreads them itself, which also
+serves keys that are hot on both sides. Rows and types never depend on the path that is taken.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.operators.frames import without_nulls
-from tallyhouse.operators.sizing import estimated_size, is_small
+from tallyhouse.operators.sizing import checkpoint, estimated_size, is_small
 
 HOT_KEY_SETTING = "spark.tallyhouse.hotKeyRows"
 HOT_KEY_ROWS = 50_000
@@ -20,94 +22,123 @@ HOT_KEY_ROWS = 50_000
 # exactly like the others, only without being spread.
 _MOST_FREQUENT = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 _TASK = "_task"
 _FOUND = "_found"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Return the hashes of the keys with more rows than ``spark.tallyhouse.hotKeyRows``.
+def common_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> StructType:
+    """The key columns in the types in which a join would compare them."""
+    widened = rows.select(*keys).union(lookup.select(*keys)).schema
+    return StructType([StructField(field.name, field.dataType) for field in widened])
+
+
+def _value(key: StructType, prefix: str = "") -> Column:
+    """A row's whole key. It is widened, since equal values of two types hash apart."""
+    return F.struct(*(prefix + name for name in key.names)).cast(key)
+
+
+def hot_keys(rows: DataFrame, key: StructType) -> list[str]:
+    """Return, as JSON, the keys with more rows than ``spark.tallyhouse.hotKeyRows``.
 
     They are estimated from a sample. A wrong guess costs time but never changes a result.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    sample = rows.select(*keys).sample(fraction=fraction, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    counts = rows.select(*key.names).sample(fraction=fraction, seed=0).groupBy(*key.names).count()
     frequent = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    return [row.key_hash for row in frequent.take(_MOST_FREQUENT)]
+    listed = frequent.select(F.to_json(_value(key), _EXACT_JSON))
+    return [text for (text,) in listed.take(_MOST_FREQUENT)]
+
+
+def _is_one_of(key: StructType, listed: Sequence[str]) -> Column:
+    return _value(key).isin([F.from_json(F.lit(text), key, _EXACT_JSON) for text in listed])
 
 
 def join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    null_safe: Sequence[str] = (),
+    also: Sequence[Column] = (),
 ) -> DataFrame:
-    """An inner, left, semi or anti join by names. In the ``null_safe`` keys, null matches null."""
-    if not null_safe:
-        return left.join(right, list(keys), how)
+    """An inner, left, semi or anti join by names. In the ``null_safe`` keys, null matches null.
+
+    The left columns come first, in their order. Conditions in ``also`` know the right side's keys
+    as ``_right_<name>``.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [
         F.col(key).eqNullSafe(F.col(other)) if key in null_safe else F.col(key) == F.col(other)
         for key, other in renamed.items()
     ]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), [*matches, *also], how)
+    return joined.drop(*renamed.values())
 
 
-def _with_common_key_types(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Widen the keys as the join itself would, since equal values of two types hash apart."""
-    common = rows.select(*keys).union(lookup.select(*keys)).dtypes
-    casts = {key: F.col(key).cast(data_type) for key, data_type in common}
-    return rows.withColumns(casts), lookup.withColumns(casts)
+def balanced_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join so that adaptive execution may split any partition of ``rows`` that turns out large.
+
+    The key's hash is compared beside the key. No aggregate below or above the join shares that
+    partitioning, so none depends on a key staying in one task. Nothing runs before the result is
+    used, and filters on the result still reach the scan.
+    """
+    key = common_key(rows, lookup, keys)
+    same_hash = F.xxhash64(_value(key)) == F.xxhash64(_value(key, "_right_"))
+    return join_on(rows, lookup, keys, how, also=[same_hash])
 
 
 def _deal(
-    rows: DataFrame, key_hash: Column, spread: Sequence[int], copied: Sequence[int]
+    rows: DataFrame, key: StructType, spread: Column, copied: Column, fans_out: bool
 ) -> DataFrame:
     """Send each row to its key's task, to a salted one if spread, or to all if copied.
 
     A spread row's salt is the partition it comes from, so even identical rows are separated, and
-    a retried task sends them the same way again.
+    a retried task sends them the same way again. Where a row can have many partners, one
+    partition's worth is too much for a task, and the row's values are added to the salt.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.when(key_hash.isin(*spread), F.spark_partition_id()).otherwise(0)
-    placed = rows.withColumn(_TASK, (F.pmod(key_hash, tasks).cast("int") + salt) % tasks)
-    if copied:
-        everywhere = F.when(key_hash.isin(*copied), F.sequence(F.lit(0), F.lit(tasks - 1)))
-        placed = placed.withColumn(_TASK, F.explode(everywhere.otherwise(F.array(_TASK))))
-    return placed.repartitionById(tasks, _TASK)
+    salt = F.spark_partition_id() + (F.pmod(F.hash(*rows.columns), tasks) if fans_out else 0)
+    task = (F.pmod(F.hash(_value(key)), tasks) + F.when(spread, salt).otherwise(0)) % tasks
+    chosen = F.when(copied, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(task))
+    return rows.withColumn(_TASK, F.explode(chosen)).repartitionById(tasks, _TASK)
 
 
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
-    keys: Sequence[str],
+    key: StructType,
     how: str,
-    hot: Sequence[int],
-    hot_in_lookup: Sequence[int] = (),
+    hot: Sequence[str],
+    hot_in_lookup: Sequence[str] = (),
     null_safe: Sequence[str] = (),
+    fans_out: bool = True,
 ) -> DataFrame:
     """A shuffle join that deals the rows of ``hot_keys`` out evenly over all shuffle partitions.
 
     Only their partners on the other side are copied. A key that is hot on both sides is spread in
-    ``rows``. The keys must have the same types on both sides.
+    ``rows``.
     """
     if not hot and not hot_in_lookup:
-        return join_on(rows, lookup, keys, how, null_safe)
-    found = F.isnotnull(_FOUND)
-    key_hash = F.xxhash64(*keys)
-    crowded = sorted(set(hot_in_lookup) - set(hot))
+        return join_on(rows, lookup, key.names, how, null_safe)
     if how in ("left_semi", "left_anti"):
         # Spark would move these joins below the repartitioning, and shuffle the rows twice.
-        lookup, crowded = lookup.select(*keys).distinct(), []
+        lookup, hot_in_lookup = lookup.select(*key.names).distinct(), ()
+    found, busy = F.isnotnull(_FOUND), _is_one_of(key, hot)
+    crowded = _is_one_of(key, hot_in_lookup) & ~busy
     joined = join_on(
-        _deal(rows, key_hash, spread=hot, copied=crowded),
-        _deal(lookup, key_hash, spread=crowded, copied=hot).withColumn(_FOUND, F.lit(True)),
-        [*keys, _TASK],
+        _deal(rows, key, busy, crowded, fans_out),
+        _deal(lookup, key, crowded, busy, fans_out).withColumn(_FOUND, F.lit(True)),
+        [*key.names, _TASK],
         "inner" if how == "inner" else "left",
         null_safe,
     )
     # A copied row has partners somewhere, so a task that holds none of them must not keep it.
-    kept = {"left": found | ~key_hash.isin(*crowded), "left_anti": ~found}.get(how, found)
+    kept = {"left": found | ~crowded, "left_anti": ~found}.get(how, found)
     return joined.where(kept).drop(_TASK, _FOUND)
 
 
@@ -125,24 +156,30 @@ def lookup_join(
 
     The lookup is broadcast if its size allows; otherwise the hot keys are salted. ``lookup_size``
     is a measured upper bound in bytes, and takes the place of Spark's estimate.
-    ``lookup_repeats`` says that the lookup can have hot keys of its own.
+    ``lookup_repeats`` says that the lookup can have hot keys of its own. Repeats compress so well
+    that file sizes say nothing of them, so such a lookup is always measured.
     """
     null_safe = keys if nulls_match else ()
+    if lookup_size is None and lookup_repeats:
+        saved = checkpoint(lookup)
+        lookup, lookup_size = saved.rows, saved.size
     size = estimated_size(lookup) if lookup_size is None else lookup_size
     if is_small(rows.sparkSession, size):
         return join_on(rows, F.broadcast(lookup), keys, how, null_safe)
-    rows, lookup = _with_common_key_types(rows, lookup, keys)
     if not nulls_match:
         lookup = without_nulls(lookup, keys)
         rows = without_nulls(rows, keys) if how in ("inner", "left_semi") else rows
-    hot_in_lookup = hot_keys(lookup, keys) if lookup_repeats else ()
-    return salted_join(rows, lookup, keys, how, hot_keys(rows, keys), hot_in_lookup, null_safe)
+    key = common_key(rows, lookup, keys)
+    hot, hot_in_lookup = hot_keys(rows, key), hot_keys(lookup, key) if lookup_repeats else ()
+    # Without the hint, Spark would still broadcast the lookup on its own estimate.
+    shuffled = lookup.hint("merge")
+    return salted_join(rows, shuffled, key, how, hot, hot_in_lookup, null_safe, lookup_repeats)
 
 
 def flag_orphans(child: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """Mark the rows whose key is null or in no parent row. Repeated parents multiply nothing."""
     known = parent.select(key).distinct().withColumn(flag, F.lit(False))
-    joined = lookup_join(child, known, [key])
+    joined = balanced_join(child, known, [key], "left")
     return joined.select(*child.columns, F.coalesce(flag, F.lit(True)).alias(flag))
 
 
@@ -165,8 +202,9 @@ def join_nearby_dates(
     if width < 1:
         raise ValueError("The range of days is empty.")
     offsets = F.explode(F.sequence(F.lit(-days_before), F.lit(days_after)))
-    days = anchors.withColumn("_offset", offsets)
+    saved = checkpoint(anchors)
+    days = saved.rows.withColumn("_offset", offsets)
     wanted = days.withColumn(event_date, F.date_add(anchor_date, "_offset")).drop("_offset")
-    size = width * estimated_size(anchors)
+    size = 2 * width * saved.size
     keys = [key, event_date]
     return lookup_join(events, wanted, keys, "inner", lookup_size=size, lookup_repeats=True)
