@@ -6,7 +6,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import date, time
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -22,17 +22,24 @@ from tallyhouse.plans.warehouse import jobs as warehouse
 from tallyhouse.session import build_session
 from tallyhouse.streaming import jobs as streaming
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Return every entry point by name."""
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """Return the public functions of some modules by name."""
     return {
         name: job
-        for module in (warehouse, dashboard, quality, risk, usage, access, health, streaming)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
+def available_jobs() -> Jobs:
+    """Return every entry point by name."""
+    return jobs_in(warehouse, dashboard, quality, risk, usage, access, health, streaming)
+
+
 def _day(text: str) -> date:
     return date.today() if text == "today" else date.fromisoformat(text)
 
@@ -73,18 +80,18 @@ def _add_job(commands, name: str, job: Callable[..., DataFrame]) -> None:
     result.add_argument("--fail-if", metavar="CONDITION", help="exit with 1 if any row meets it")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """Describe the command line."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in available_jobs().items():
+    for name, job in (jobs or available_jobs()).items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> int:
     """Run one job, and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output, file_format, shown, fail_if = (
         options.pop(name) for name in ("job", "output", "format", "show", "fail_if")
     )

@@ -1,6 +1,6 @@
 """Small conveniences for putting DataFrames together."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -24,6 +24,12 @@ def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
     return spark.range(0, 1, 1, numPartitions=1).select(*named(columns))
 
 
+def literal_table(spark: SparkSession, names: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
+    """Make a frame of a few fixed rows. Unlike ``createDataFrame``, this starts no Python task."""
+    structs = (F.struct(*named(dict(zip(names, map(F.lit, row))))) for row in rows)
+    return one_row(spark).select(F.inline(F.array(*structs)))
+
+
 def numbers(spark: SparkSession, count: int, name: str) -> DataFrame:
     """Make a frame of the first few whole numbers, from zero."""
     return spark.range(0, count, 1, numPartitions=1).select(F.col("id").cast("int").alias(name))

@@ -19,6 +19,10 @@ class Folder:
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")
 
+    def uri(self) -> str:
+        """Return the full address, which names the file system too."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def entries(self) -> list[str]:
         """List the names in the folder in ascending order. A missing folder has none."""
         if not self._files.exists(self._path):

@@ -30,12 +30,16 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return table
 
 
+def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Scan any table of a source as it is."""
+    if source.startswith(CATALOG_PREFIX):
+        return spark.read.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
+    return _read_parquet(spark, f"{source}/{name}.parquet")
+
+
 def read_source(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Scan a source table, failing at once if it departs from its declared schema."""
-    if source.startswith(CATALOG_PREFIX):
-        table = spark.read.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
-    else:
-        table = _read_parquet(spark, f"{source}/{name}.parquet")
+    table = read_table(spark, source, name)
     require_columns(table, SCHEMAS[name], name)
     in_order = list(dict.fromkeys([*SCHEMAS[name], *map(str.lower, table.columns)]))
     return table if in_order == table.columns else table.select(*in_order)
