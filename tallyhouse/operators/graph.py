@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import total_if
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import common_key, hot_keys, lookup_join, salted_join
-from tallyhouse.operators.sizing import Checkpoint, checkpoint, row_size
+from tallyhouse.operators.sizing import Checkpoint, checkpoint, row_size, stacked
 
 _HOPS_PER_PASS = 4
 
@@ -27,10 +27,13 @@ def chain(heads: DataFrame, tails: DataFrame, heads_size: int) -> DataFrame:
     return lookup_join(tails, heads, ["via"], "inner", lookup_size=heads_size, lookup_repeats=True)
 
 
-def _keep_shortest(paths: DataFrame, ends: Sequence[str], covered: int) -> Checkpoint:
-    """Save the shortest paths, and measure the ``frontier``: those as long as was searched for."""
-    shortest = paths.groupBy(*ends).agg(F.min("depth").alias("depth"))
-    return checkpoint(shortest, frontier=total_if(F.col("depth") == covered, row_size(shortest)))
+def _shortest(paths: DataFrame, ends: Sequence[str]) -> DataFrame:
+    return paths.groupBy(*ends).agg(F.min("depth").alias("depth"))
+
+
+def _save(paths: DataFrame, covered: int) -> Checkpoint:
+    """Save paths, and measure the ``frontier``: those as long as was searched for."""
+    return checkpoint(paths, frontier=total_if(F.col("depth") == covered, row_size(paths)))
 
 
 def transitive_closure(links: DataFrame) -> Checkpoint:
@@ -39,19 +42,20 @@ def transitive_closure(links: DataFrame) -> Checkpoint:
     Each pass doubles the length covered, so twenty levels take five passes. A shortest chain
     longer than ``d`` starts with a shortest chain of exactly ``d`` links, so only those are
     extended (Ioannidis, "On the Computation of the Transitive Closure of Relational Operators").
+    A pass saves only the pairs that it adds.
     """
     ends, different = ["source", "target"], F.col("source") != F.col("target")
     covered = 1
-    known = _keep_shortest(links.where(different).withColumn("depth", F.lit(1)), ends, covered)
-    while frontier_size := known.measured["frontier"]:
-        longest = known.rows.where(F.col("depth") == covered)
+    passes = [_save(_shortest(links.where(different).withColumn("depth", F.lit(1)), ends), covered)]
+    while frontier_size := passes[-1].measured["frontier"]:
+        known, longest = stacked(passes), passes[-1].rows.where(F.col("depth") == covered)
         heads = longest.select("source", F.col("target").alias("via"))
-        tails = known.rows.withColumnRenamed("source", "via")
-        chains = chain(heads, tails, frontier_size)
+        chains = chain(heads, known.rows.withColumnRenamed("source", "via"), frontier_size)
         longer = chains.where(different).select(*ends, (F.col("depth") + covered).alias("depth"))
+        new = _shortest(known.rows.unionByName(longer), ends).where(F.col("depth") > covered)
         covered *= 2
-        known = _keep_shortest(known.rows.unionByName(longer), ends, covered)
-    return known
+        passes.append(_save(new, covered))
+    return stacked(passes)
 
 
 def _link_follower(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -73,10 +77,10 @@ def reachable_from(seeds: DataFrame, links: DataFrame) -> Checkpoint:
     follow = _link_follower(links)
     labels = [name for name in seeds.columns if name != "node"]
     node = F.col("node").cast(links.schema["source"].dataType)
-    reached, depth = seeds.withColumns({"node": node, "depth": F.lit(0)}), 0
-    while True:
-        frontier = reached.where(F.col("depth") == depth)
-        found = [reached]
+    frontier, depth = seeds.withColumns({"node": node, "depth": F.lit(0)}), 0
+    passes: list[Checkpoint] = []
+    while not passes or passes[-1].measured["frontier"]:
+        found, saved_to = ([stacked(passes).rows], depth) if passes else ([frontier], -1)
         for _ in range(_HOPS_PER_PASS):
             depth += 1
             starts = frontier.select(*labels, F.col("node").alias("source")).distinct()
@@ -84,7 +88,7 @@ def reachable_from(seeds: DataFrame, links: DataFrame) -> Checkpoint:
                 *labels, F.col("target").alias("node"), F.lit(depth).alias("depth")
             )
             found.append(frontier)
-        saved = _keep_shortest(union_all(found), [*labels, "node"], depth)
-        if not saved.measured["frontier"]:
-            return saved
-        reached = saved.rows
+        new = _shortest(union_all(found), [*labels, "node"]).where(F.col("depth") > saved_to)
+        passes.append(_save(new, depth))
+        frontier = passes[-1].rows.where(F.col("depth") == depth)
+    return stacked(passes)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.operators.frames import without_nulls
-from tallyhouse.operators.sizing import checkpoint, estimated_size, is_small
+from tallyhouse.operators.sizing import Checkpoint, estimated_size, is_small, measured_size
 
 HOT_KEY_SETTING = "spark.tallyhouse.hotKeyRows"
 HOT_KEY_ROWS = 50_000
@@ -92,6 +92,15 @@ def balanced_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     return join_on(rows, lookup, keys, how, also=[same_hash])
 
 
+def attach(
+    rows: DataFrame, lookup: Checkpoint, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a saved table with one row per key: broadcast if measured small, else splittable."""
+    if lookup.is_small:
+        return join_on(rows, F.broadcast(lookup.rows), keys, how)
+    return balanced_join(rows, lookup.rows.hint("merge"), keys, how)
+
+
 def _deal(
     rows: DataFrame, key: StructType, spread: Column, copied: Column, fans_out: bool
 ) -> DataFrame:
@@ -160,11 +169,9 @@ def lookup_join(
     that file sizes say nothing of them, so such a lookup is always measured.
     """
     null_safe = keys if nulls_match else ()
-    if lookup_size is None and lookup_repeats:
-        saved = checkpoint(lookup)
-        lookup, lookup_size = saved.rows, saved.size
-    size = estimated_size(lookup) if lookup_size is None else lookup_size
-    if is_small(rows.sparkSession, size):
+    if lookup_size is None:
+        lookup_size = measured_size(lookup) if lookup_repeats else estimated_size(lookup)
+    if is_small(rows.sparkSession, lookup_size):
         return join_on(rows, F.broadcast(lookup), keys, how, null_safe)
     if not nulls_match:
         lookup = without_nulls(lookup, keys)
@@ -202,9 +209,8 @@ def join_nearby_dates(
     if width < 1:
         raise ValueError("The range of days is empty.")
     offsets = F.explode(F.sequence(F.lit(-days_before), F.lit(days_after)))
-    saved = checkpoint(anchors)
-    days = saved.rows.withColumn("_offset", offsets)
+    days = anchors.withColumn("_offset", offsets)
     wanted = days.withColumn(event_date, F.date_add(anchor_date, "_offset")).drop("_offset")
-    size = 2 * width * saved.size
+    size = 2 * width * measured_size(anchors)
     keys = [key, event_date]
     return lookup_join(events, wanted, keys, "inner", lookup_size=size, lookup_repeats=True)

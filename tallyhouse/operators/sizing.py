@@ -4,15 +4,16 @@ One limit decides everywhere whether a table may be held by a single executor: t
 ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tallyhouse.functions.numbers import or_zero, total
-from tallyhouse.operators.frames import named
+from tallyhouse.operators.frames import column, named, union_all
 from tallyhouse.sources.folders import shared_folder
 
 _BYTES_PER_FIELD = 8
@@ -28,11 +29,33 @@ def estimated_size(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _extra_bytes(value: Column, data_type: DataType) -> list[Column]:
+    """The terms that a value adds to the fixed size of its field. They may be null."""
+    if isinstance(data_type, (StringType, BinaryType)):
+        return [F.octet_length(value)]
+    if isinstance(data_type, StructType):
+        return [_fields_size([(value[field.name], field.dataType) for field in data_type])]
+    if isinstance(data_type, ArrayType):
+        if not _extra_bytes(value, data_type.elementType):
+            return [_BYTES_PER_FIELD * F.array_size(value).cast("bigint")]
+        sizes = F.transform(value, lambda item: _fields_size([(item, data_type.elementType)]))
+        return [F.aggregate(sizes, F.lit(0).cast("bigint"), lambda so_far, size: so_far + size)]
+    return []
+
+
+def _fields_size(fields: Sequence[tuple[Column, DataType]]) -> Column:
+    extras = (or_zero(term) for field in fields for term in _extra_bytes(*field))
+    return sum(extras, F.lit(_BYTES_PER_FIELD * len(fields)).cast("bigint"))
+
+
 def row_size(rows: DataFrame) -> Column:
-    """The number of bytes in a row without nested columns."""
-    texts = [name for name, data_type in rows.dtypes if data_type in ("string", "binary")]
-    fixed = F.lit(_BYTES_PER_FIELD * len(rows.columns))
-    return sum((or_zero(F.octet_length(name)) for name in texts), fixed)
+    """The number of bytes in a row without maps."""
+    return _fields_size([(column(field.name), field.dataType) for field in rows.schema])
+
+
+def measured_size(rows: DataFrame) -> int:
+    """The number of bytes in some rows, found by reading them once."""
+    return rows.agg(total(row_size(rows))).first()[0]
 
 
 @dataclass(frozen=True)
@@ -50,7 +73,7 @@ class Checkpoint:
 
 
 def checkpoint(rows: DataFrame, **aggregates: Column) -> Checkpoint:
-    """Compute flat rows once, save them where executor loss cannot hurt, and measure them.
+    """Compute rows once, save them where executor loss cannot hurt, and measure them.
 
     The size and any further aggregates are observed while the rows are written, at no extra pass.
     """
@@ -60,3 +83,8 @@ def checkpoint(rows: DataFrame, **aggregates: Column) -> Checkpoint:
     saved = rows.observe(observation, *measurements).checkpoint()
     measured = observation.get
     return Checkpoint(saved, measured.pop("_size"), measured)
+
+
+def stacked(parts: Collection[Checkpoint]) -> Checkpoint:
+    """Read several checkpoints as one, without writing anything again."""
+    return Checkpoint(union_all(part.rows for part in parts), sum(part.size for part in parts), {})
