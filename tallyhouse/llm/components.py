@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import attach, save
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.llm.frames import save
+from tallyhouse.operators.joins import attach, balanced_join
 from tallyhouse.operators.sizing import Checkpoint
 
 

@@ -1,12 +1,12 @@
 """DataFrame steps that the text operators share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import balanced_join, join_on
+from tallyhouse.operators.frames import column
 from tallyhouse.operators.sizing import Checkpoint, checkpoint
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -29,20 +29,6 @@ def save(rows: DataFrame, **aggregates: Column) -> Checkpoint:
         return checkpoint(rows, **aggregates)
 
 
-def attach(
-    rows: DataFrame, lookup: Checkpoint, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join to a flat table with one row per key: broadcast if measured small, else splittable."""
-    if lookup.is_small:
-        return join_on(rows, F.broadcast(lookup.rows), keys, how)
-    return balanced_join(rows, lookup.rows.hint("merge"), keys, how)
-
-
-def column(name: str) -> Column:
-    """Refer to a column whose name may hold dots or backticks."""
-    return F.col("`{}`".format(name.replace("`", "``")))
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Append the fields of a struct, which is computed once. They replace columns so named."""
     fields = F.inline(F.array(struct))

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import MEGABYTE, map_texts, utf8_of
-from tallyhouse.llm.frames import attach, bounded_sample, save
+from tallyhouse.llm.frames import bounded_sample, save
 from tallyhouse.llm.url_rules import host_of, path_of
+from tallyhouse.operators.joins import attach
 
 MAX_LABELLED = 50_000
 

@@ -16,8 +16,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import attach, save
-from tallyhouse.operators.joins import balanced_join, lookup_join
+from tallyhouse.llm.frames import save
+from tallyhouse.operators.joins import attach, balanced_join, lookup_join
 from tallyhouse.operators.sizing import Checkpoint
 
 _RESULTS = ("host", "path", "rule", "verdict", "pattern")
