@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import MEGABYTE, as_lists, map_texts, prefix_sums, ranges, whole_text
 from tallyhouse.llm.components import connected_components, with_labels
-from tallyhouse.llm.frames import attach, save
+from tallyhouse.llm.frames import save
 from tallyhouse.llm.probminhash import band_keys, similarity, weighted_shingles
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import attach, balanced_join
 from tallyhouse.operators.sizing import Checkpoint
 
 _ROUNDING = 1e-9
@@ -183,7 +183,8 @@ def _joining_links(tile: pa.Table, likeness: Likeness) -> Iterator[tuple[int, in
     distinct, codes = np.unique(shingles.hashes, return_inverse=True)
     bounds, own_shares = shingles.bounds, np.zeros(len(distinct))
     for row in left:
-        partners = right[(labels[right] != labels[row]) & ((right > row) | (left[0] != right[0]))]
+        untried = (right > row) | (blocks[right] != blocks[row])
+        partners = right[untried & (labels[right] != labels[row])]
         partners = partners[(bands[partners] == bands[row]).any(axis=1)]
         if not len(partners):
             continue
