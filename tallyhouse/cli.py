@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from datetime import date, time
+from datetime import date, datetime, time
 from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
@@ -54,7 +54,8 @@ def _option(annotation) -> dict[str, object]:
         return {"type": lambda text: annotation(**json.loads(text)), "metavar": "JSON"}
     if annotation is bool:
         return {"action": "store_true"}
-    return {"type": {date: _day, time: time.fromisoformat}.get(annotation, annotation)}
+    parsers = {date: _day, time: time.fromisoformat, datetime: datetime.fromisoformat}
+    return {"type": parsers.get(annotation, annotation)}
 
 
 def _add_job(commands, name: str, job: Callable[..., DataFrame]) -> None:

@@ -35,7 +35,13 @@ class Period:
         return self.last_day - timedelta(days=self.days - 1)
 
     def select(self, log: DataFrame) -> DataFrame:
-        """Keep the rows of a usage log whose ``start_time`` lies in the period."""
+        """Keep the rows of a usage log whose ``start_time`` lies in the period.
+
+        Spark skips no Parquet data by a zoneless timestamp. It does by ``start_date``, the date of
+        ``start_time``, where a log has that column or is partitioned by it.
+        """
+        if ("start_date", "date") in log.dtypes:
+            log = log.where(F.col("start_date").between(self.first_day, self.last_day))
         start, end = clock_time(self.first_day), clock_time(self.last_day + timedelta(days=1))
         return log.where((F.col("start_time") >= start) & (F.col("start_time") < end))
 

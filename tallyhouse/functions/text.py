@@ -31,13 +31,13 @@ PII_PATTERNS = {
 DESTRUCTIVE_KEYWORDS = ("DROP", "TRUNCATE", "DELETE")
 
 _KEYWORD = "|".join(DESTRUCTIVE_KEYWORDS)
-_COMMENT_OR_QUOTE = r"""(?s)--[^\n]*|/\*.*?(?:\*/|\z)|(')[^']*'?|(")[^"]*"?"""
+COMMENT_OR_QUOTE = r"""(?s)--[^\n]*|/\*.*?(?:\*/|\z)|(')[^']*'?|(")[^"]*"?"""
 _DESTRUCTIVE_COMMAND = rf"(?i)(?:\A|;)\s*+({_KEYWORD})(?![A-Za-z0-9_])"
 
 
 def without_comments_and_quotes(text: str) -> Column:
     """The statement with each comment turned into a space and each quotation into its mark."""
-    return F.regexp_replace(text, _COMMENT_OR_QUOTE, "$1$2 ")
+    return F.regexp_replace(text, COMMENT_OR_QUOTE, "$1$2 ")
 
 
 def mentions_destructive_keyword(text: str) -> Column:

@@ -21,8 +21,9 @@ def split_transactions(raw: DataFrame, customers: DataFrame) -> tuple[DataFrame,
     marked = lookup_join(raw, marks, ["customer_id"], lookup_size=unknown.size)
 
     accepted = BANK_SOURCES["bank_transactions"].accepted
+    declared = [name for name in SCHEMAS["bank_transactions"] if name in raw.columns]
     failures = {
-        **{f"null:{name}": F.isnull(name) for name in SCHEMAS["bank_transactions"]},
+        **{f"null:{name}": F.isnull(name) for name in declared},
         **{f"value:{name}": ~F.trim(name).isin(*values) for name, values in accepted.items()},
         "orphan:customer_id": F.col("_unknown"),
     }

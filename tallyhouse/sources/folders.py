@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -64,7 +66,8 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the folder for intermediate data that must outlive any one executor.
 
     A cluster names it in ``spark.checkpoint.dir``. Only a single-machine session may leave that
-    unset, and gets a temporary folder. Spark's own checkpoints are pointed at the same place.
+    unset, and gets a temporary folder that ends with the process. Spark's own checkpoints are
+    pointed at the same place.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -72,6 +75,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tallyhouse-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

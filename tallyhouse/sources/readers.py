@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.periods import Period
@@ -15,6 +16,7 @@ from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.schemas import BANK_SOURCES, SCHEMAS, require_columns, schema_ddl
 
 CATALOG_PREFIX = "catalog:"
+LOAD_TIME = "loaded_at"
 
 _found_schemas: dict[str, tuple[tuple[int, int], StructType]] = {}
 
@@ -37,14 +39,40 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return _read_parquet(spark, f"{source}/{name}.parquet")
 
 
-def read_source(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Scan a source table, failing at once if it departs from its declared schema."""
-    table = read_table(spark, source, name)
-    require_columns(table, SCHEMAS[name], name)
-    in_order = list(dict.fromkeys([*SCHEMAS[name], *map(str.lower, table.columns)]))
+def _checked(table: DataFrame, name: str, load_time: bool) -> DataFrame:
+    needed = {key: kind for key, kind in SCHEMAS[name].items() if load_time or key != LOAD_TIME}
+    require_columns(table, needed, name)
+    present = [column.lower() for column in table.columns]
+    in_order = [column for column in dict.fromkeys([*SCHEMAS[name], *present]) if column in present]
     return table if in_order == table.columns else table.select(*in_order)
 
 
+def read_source(spark: SparkSession, source: str, name: str, load_time: bool = False) -> DataFrame:
+    """Scan a source table, failing at once if it departs from its declared schema.
+
+    Not every feed stamps its rows, so ``loaded_at`` is demanded only with ``load_time``.
+    """
+    return _checked(read_table(spark, source, name), name, load_time)
+
+
+def source_files(spark: SparkSession, source: str, name: str) -> DataFrame | None:
+    """List each file of a source folder: its ``path``, and the microsecond it was ``written``.
+
+    No file is opened. A catalog table or a single file gives None.
+    """
+    folder = f"{source}/{name}.parquet"
+    if source.startswith(CATALOG_PREFIX) or Folder(spark, folder).is_file():
+        return None
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return files.select("path", F.unix_micros("modificationTime").alias("written"))
+
+
+def read_files(spark: SparkSession, source: str, name: str, paths: Sequence[str]) -> DataFrame:
+    """Scan some of the ``source_files``, which must have a load time, and open no others."""
+    table = spark.read.option("basePath", f"{source}/{name}.parquet").parquet(*paths)
+    return _checked(table, name, load_time=True)
+
+
 def read_sources(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
     """Scan several source tables, in the order given."""
     return [read_source(spark, source, name) for name in names]

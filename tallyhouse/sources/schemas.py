@@ -106,6 +106,7 @@ SCHEMAS = {
     },
 }
 
+STAMPED_SOURCES = ("bank_transactions", "compliance_alerts")
 USAGE_SOURCES = ("warehouse_metering", "service_metering", "query_history")
 ACCESS_SOURCES = ("account_roles", "account_objects", "grants_to_roles", "grants_to_users")
 

@@ -14,7 +14,7 @@ have one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
@@ -25,6 +25,7 @@ from tallyhouse.sources.folders import Folder, resolve_target
 from tallyhouse.sources.schemas import SchemaError
 
 _SLICE = "slice"
+_FOLDERS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,7 @@ class StoredTable:
         self.layout = layout
         self.path = f"{resolve_target(spark, target)}/{name}"
         self._versions = Folder(spark, f"{self.path}/_versions")
+        self._views = Folder(spark, f"{self.path}/_views")
         self._current = self._latest_version()
 
     @property
@@ -84,10 +86,18 @@ class StoredTable:
         """The slices that the last write replaced or added."""
         return self._current.changed
 
+    def paths(self, slices: Iterable[str] | None = None) -> list[str]:
+        """List the folders of plain Parquet that make up the table now, for any other reader."""
+        if not self.exists:
+            raise FileNotFoundError(f"No table has been published at {self.path}")
+        folders = self._current.folders
+        wanted = folders if slices is None else [name for name in slices if name in folders]
+        return [f"{self.path}/{folders[name]}" for name in wanted]
+
     def read(self, slices: Iterable[str] | None = None) -> DataFrame:
         """Scan the table, or only some of its slices."""
         columns = (f"`{name}` {data_type}" for name, data_type in self._current.columns.items())
-        paths = self._paths(slices)
+        paths = self.paths(slices)
         return self.spark.read.schema(", ".join(columns)).parquet(*paths)
 
     def replace(self, rows: DataFrame, progress: Mapping[str, object] | None = None) -> DataFrame:
@@ -108,12 +118,29 @@ class StoredTable:
         """Add rows to a table without slices, leaving earlier files as they are."""
         self.replace_slices(rows, (), progress)
 
+    def append_compacting(
+        self,
+        rows: DataFrame,
+        progress: Mapping[str, object] | None = None,
+        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Append, but write every 8th batch together with the 7 before, every 64th with 63, ...
+
+        The number of folders, and how often a row is rewritten, grow only with the logarithm of
+        the batches. ``compact`` may combine the rows that are written together.
+        """
+        batches, merged = self.version + 1, 0
+        while batches % _FOLDERS_PER_MERGE == 0:
+            batches, merged = batches // _FOLDERS_PER_MERGE, merged + _FOLDERS_PER_MERGE - 1
+        latest = list(reversed(self._current.folders))[:merged]
+        together = compact(self.read(latest).unionByName(rows)) if latest else rows
+        self.replace_slices(together, latest, progress)
+
     def register(self, database: str) -> None:
-        """Point a lasting view in the catalog at the current version, for SQL and BI tools."""
-        columns = ", ".join(f"`{name}`" for name in self._current.columns)
-        scans = (f"SELECT {columns} FROM parquet.`{path}`" for path in self._paths())
-        query = " UNION ALL ".join(scans)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{self.name}` AS {query}")
+        """Enter the table in the catalog as a view, which every later publication updates."""
+        self._refresh_view(database)
+        if database not in self._views.entries():
+            self._views.add_text(database, "")
 
     def require_same_schema(self, rows: DataFrame) -> None:
         """Fail if the table exists with other columns or types than ``rows`` has."""
@@ -129,13 +156,6 @@ class StoredTable:
         written = [path for write in writes for path in self._slices_in(write).values() or [write]]
         return [f"{self.path}/{path}" for path in written if path not in in_force]
 
-    def _paths(self, slices: Iterable[str] | None = None) -> list[str]:
-        if not self.exists:
-            raise FileNotFoundError(f"No table has been published at {self.path}")
-        folders = self._current.folders
-        wanted = folders if slices is None else [name for name in slices if name in folders]
-        return [f"{self.path}/{folders[name]}" for name in wanted]
-
     def _latest_version(self) -> _Version:
         published = [name for name in self._versions.entries() if name.endswith(".json")]
         if not published:
@@ -157,6 +177,16 @@ class StoredTable:
         )
         self._versions.add_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
         self._current = version
+        for database in self._views.entries():
+            if database[0] != "." and self.spark.catalog.databaseExists(database):
+                self._refresh_view(database)
+
+    def _refresh_view(self, database: str) -> None:
+        columns = ", ".join(f"`{name}`" for name in self._current.columns)
+        scans = (f"SELECT {columns} FROM parquet.`{path}`" for path in self.paths())
+        nulls = (f"CAST(NULL AS {kind}) `{name}`" for name, kind in self._current.columns.items())
+        query = " UNION ALL ".join(scans) or f"SELECT {', '.join(nulls)} LIMIT 0"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{self.name}` AS {query}")
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write to a new folder, and return each new slice's path within the table."""

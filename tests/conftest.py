@@ -34,6 +34,8 @@ def any_spark(request):
 
 @pytest.fixture(scope="session")
 def sample_source():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables.", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -8,12 +8,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.merge import accumulating, merge_batch, replacing
-from tallyhouse.plans.warehouse.jobs import warehouse_build
+from tallyhouse.plain_sql import plain_sql
+from tallyhouse.plans.warehouse.jobs import incremental_daily_summary, warehouse_build
+from tallyhouse.sources import tables
 from tallyhouse.sources.folders import resolve_target, shared_folder
 from tallyhouse.sources.readers import read_source, stream_source
 from tallyhouse.sources.schemas import SCHEMAS, SchemaError
 from tallyhouse.sources.tables import Layout, StoredTable
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 @pytest.mark.parametrize("read", [read_source, stream_source])
@@ -116,3 +118,32 @@ def test_copies_of_one_row_are_clustered_into_several_files(large_spark, target)
     stored = StoredTable(large_spark, target, "copies", Layout(["value"])).replace(copies)
     per_file = stored.groupBy(F.input_file_name()).count().collect()
     assert len(per_file) == 4 and max(row["count"] for row in per_file) <= 3_000
+
+
+def test_only_the_jobs_that_use_a_load_time_demand_one(spark, awkward_source, tmp_path):
+    for name in ("bank_customers", "bank_transactions", "compliance_alerts"):
+        rows = read_source(spark, awkward_source, name).drop("loaded_at")
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    manifest = warehouse_build(spark, str(tmp_path))
+    assert_matches_sql(manifest, plain_sql("warehouse_build"), awkward_source)
+    with pytest.raises(SchemaError, match="loaded_at is missing"):
+        incremental_daily_summary(spark, str(tmp_path))
+
+
+def test_appended_folders_grow_with_the_logarithm_of_the_batches(spark, target, monkeypatch):
+    monkeypatch.setattr(tables, "_FOLDERS_PER_MERGE", 2)
+    for batch in range(1, 10):
+        table = StoredTable(spark, target, "numbers")
+        table.append_compacting(spark.range(batch, batch + 1, numPartitions=1))
+        assert len(table.paths()) == batch.bit_count()
+    assert_same_rows(spark.read.parquet(*table.paths()), [(n,) for n in range(1, 10)])
+
+
+def test_a_catalog_view_follows_every_publication(spark, target):
+    table = StoredTable(spark, target, "followed")
+    table.replace(spark.range(2))
+    table.register("default")
+    StoredTable(spark, target, "followed").replace(spark.range(5))
+    assert spark.table("default.followed").count() == 5
+    StoredTable(spark, target, "followed", Layout(slice_by=F.col("id"))).replace(spark.range(0))
+    assert spark.table("default.followed").count() == 0
