@@ -1,18 +1,18 @@
 """Keeping tables current by processing only what has been loaded since the last run."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import ESCALATED, NO_ACTION, SAR_FILED
 from tallyhouse.functions.periods import calendar_slice, clock_time
-from tallyhouse.operators.merge import accumulating, merge_batch
+from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.merge import accumulating, merge_batch, replacing
 from tallyhouse.plans.warehouse.daily_summary import DAILY_GRAIN, daily_totals, with_average
 from tallyhouse.plans.warehouse.staging import clean_alerts, stage_transactions
-from tallyhouse.sources.readers import file_property
+from tallyhouse.sources.loads import Run
 from tallyhouse.sources.tables import Layout, StoredTable
 
 ALERT_IDENTITY = ("alert_id", "alert_date", "customer_id", "alert_type")
@@ -21,53 +21,15 @@ ALERT_IDENTITY = ("alert_id", "alert_date", "customer_id", "alert_type")
 STATUS_PRECEDENCE = (SAR_FILED, NO_ACTION, ESCALATED, "Under Review", "Open")
 
 
-@dataclass(frozen=True)
-class Run:
-    """A numbered run with the raw rows that no earlier run saw, all loaded before ``until``."""
+def _extent(rows: DataFrame, column: str) -> list:
+    return list(rows.agg(F.count("*"), F.max(column).cast("string")).first())
 
-    number: int
-    until: datetime
-    rows: DataFrame
 
-    @property
-    def progress(self) -> dict[str, object]:
-        """What a table records once this run is part of it."""
-        return {"run": self.number, "loaded_before": self.until.isoformat()}
-
-
-def _loaded_since(raw: DataFrame, since: datetime | None) -> tuple[DataFrame, datetime | None]:
-    """Return the rows loaded from a moment on, and the time of the newest one.
-
-    Spark cannot skip Parquet data by a zoneless timestamp. So the pass over ``loaded_at`` also
-    finds the oldest file with such a row, and all other columns are read from no older file.
-    """
-    rows = raw.where(F.col("loaded_at") >= clock_time(since)) if since else raw
-    written = file_property(rows, "file_modification_time")
-    if written is None:
-        return rows, rows.agg(F.max("loaded_at")).first()[0]
-    newest, oldest_file = rows.agg(F.max("loaded_at"), F.unix_micros(F.min(written))).first()
-    return rows.where(written >= F.timestamp_micros(F.lit(oldest_file))), newest
-
-
-def pending_runs(table: StoredTable, raw: DataFrame, cutoffs: Sequence[date]) -> list[Run]:
-    """Divide the loads that a table has not seen yet into runs that end at the cutoffs.
-
-    The last run ends just after the newest load, so start it between loads. The table itself says
-    how far it has got: a job that is repeated, or restarted after a stop, does only what is left.
-    """
-    mark = table.progress.get("loaded_before")
-    since = datetime.fromisoformat(mark) if mark else None
-    remaining, newest = _loaded_since(raw, since)
-    end = newest + timedelta(microseconds=1) if newest else datetime.min
-    moments = (datetime.fromisoformat(cutoff.isoformat()) for cutoff in cutoffs)
-    runs = []
-    for until in sorted({end, *(moment for moment in moments if moment < end)}):
-        if since is None or since < until:
-            in_run = F.col("loaded_at") < clock_time(until)
-            number = table.progress.get("run", 0) + len(runs) + 1
-            runs.append(Run(number, until, remaining.where(in_run)))
-            remaining = remaining.where(~in_run)
-    return runs
+def _stored_extent(table: StoredTable, column: str) -> list:
+    """A table's number of rows and latest date. It is scanned only if its writer noted neither."""
+    if not table.exists:
+        return [0, None]
+    return table.progress.get("extent") or _extent(table.read(), column)
 
 
 def rows_after_latest_date(
@@ -75,22 +37,27 @@ def rows_after_latest_date(
 ) -> DataFrame:
     """Keep the rows dated after a table's latest date, or all rows if it is missing or empty.
 
-    A look-back reaches into dates that the table has already, to catch late rows. Merge such a
-    selection by key; appending it would double the rest.
+    A look-back reaches into dates that the table has already, to catch late rows.
     """
-    if not table.exists:
-        return rows
-    stored_rows, latest = table.read().agg(F.count("*"), F.max(column)).first()
+    stored_rows, latest = _stored_extent(table, column)
     if stored_rows == 0:
         return rows
     return rows.where(F.col(column) > F.date_sub(F.lit(latest).cast("date"), lookback_days))
 
 
-def append_transactions(table: StoredTable, run: Run) -> None:
-    """Stage and append the transactions dated after the table's latest. Late rows are missed."""
-    newer = rows_after_latest_date(run.rows, table, "transaction_date")
-    staged = stage_transactions(newer).withColumn("run_number", F.lit(run.number))
-    table.append(staged, run.progress)
+def append_transactions(table: StoredTable, run: Run, lookback_days: int = 0) -> None:
+    """Stage and append the transactions dated after the table's latest, less a look-back."""
+
+    def recent(rows: DataFrame) -> DataFrame:
+        return rows_after_latest_date(rows, table, "transaction_date", lookback_days)
+
+    new = recent(stage_transactions(run.rows))
+    if lookback_days and run.everything is not None:
+        stored = recent(table.read()).drop("run_number")
+        new = recent(stage_transactions(run.everything)).exceptAll(stored)
+    counts, dates = zip(_stored_extent(table, "transaction_date"), _extent(new, "transaction_date"))
+    progress = {**run.progress, "extent": [sum(counts), max(filter(None, dates), default=None)]}
+    table.append(new.withColumn("run_number", F.lit(run.number)), progress)
 
 
 def daily_summary_table(spark: SparkSession, target: str | None, name: str) -> StoredTable:
@@ -111,6 +78,22 @@ def merge_daily_summary(
     merge_batch(table, batch, add, progress, derive=with_average)
 
 
+def update_daily_summary(table: StoredTable, run: Run) -> None:
+    """Bring the daily mart up to date with a run.
+
+    Rows that may have been counted before cannot be added. The groups are then worked out from
+    the source again, and those that differ take the place of the stored ones.
+    """
+    if run.everything is None:
+        merge_daily_summary(table, stage_transactions(run.rows), run.number, run.progress)
+        return
+    totals = daily_totals(stage_transactions(run.everything))
+    figures, batch = totals.columns, totals.withColumn("last_run", F.lit(run.number))
+    table.require_same_schema(with_average(batch))
+    changed = join_on(batch, table.read().select(*figures), figures, "left_anti", null_safe=figures)
+    merge_batch(table, changed, replacing(DAILY_GRAIN), run.progress, derive=with_average)
+
+
 def alert_status_table(spark: SparkSession, target: str | None) -> StoredTable:
     """Open the table of each alert's current state."""
     clustering = ["alert_date", "alert_severity", "alert_id"]

@@ -14,8 +14,8 @@ from tallyhouse.operators.profiling import control_totals
 from tallyhouse.plans.warehouse import compliance, customer_risk, incremental, marts, staging
 from tallyhouse.plans.warehouse.daily_summary import DAILY_COLUMNS
 from tallyhouse.plans.warehouse.marts import ALERT_MART, DAILY_MART, RISK_MART, stored_mart
-from tallyhouse.session import run_together
 from tallyhouse.sources.folders import resolve_target
+from tallyhouse.sources.loads import pending_runs
 from tallyhouse.sources.readers import read_bank_sources, read_source, read_sources
 from tallyhouse.sources.tables import Layout, StoredTable, publish_view
 
@@ -130,16 +130,10 @@ def warehouse_build(
     there in the catalog, so that other sessions can query them by name.
     """
     target = resolve_target(spark, target)
-    staged = staging.stage_all(*read_bank_sources(spark, source).values())
-    builds = {
-        DAILY_MART: lambda: mart_daily_transaction_summary(spark, source, target=target),
-        ALERT_MART: lambda: mart_compliance_dashboard(
-            spark, source, target=target, run_date=run_date
-        ),
-        RISK_MART: lambda: mart_customer_risk_profile(spark, source, target=target),
-    }
+    tables = read_bank_sources(spark, source).values()
+    staged, builds = staging.stage_all(*tables), marts.build_marts(*tables, run_date, target)
     manifest = {}
-    for kind, models in (("view", staged), ("table", run_together(spark, builds))):
+    for kind, models in (("view", staged), ("table", builds)):
         for name, rows in models.items():
             totals = control_totals(publish_view(rows, name), CONTROL_COLUMNS[name])
             manifest[name] = totals.select(F.lit(kind).alias("materialized"), "*")
@@ -155,16 +149,16 @@ def incremental_transaction_append(
     *,
     target: str | None = None,
     cutoffs: Sequence[date] = CATCH_UP_CUTOFFS,
+    lookback_days: int = 0,
 ) -> DataFrame:
     """Append the transactions dated after those already stored, and total what each run added.
 
-    This is the cheapest way to load, but it never picks up late rows for earlier dates.
-    ``load_lateness_profile`` shows how many that would be.
+    This is the cheapest way to load, but of the late rows for earlier dates it picks up only those
+    within ``lookback_days``. ``load_lateness_profile`` shows how many that leaves out.
     """
-    raw = read_source(spark, source, "bank_transactions")
     table = StoredTable(spark, target, "transactions_by_date")
-    for run in incremental.pending_runs(table, raw, cutoffs):
-        incremental.append_transactions(table, run)
+    for run in pending_runs(table, source, "bank_transactions", cutoffs):
+        incremental.append_transactions(table, run, lookback_days)
     added = table.read().groupBy("run_number", "transaction_date")
     amount = total("transaction_amount", MONEY_TOTAL)
     return added.agg(F.count("*").alias("row_count"), amount.alias("total_amount"))
@@ -178,11 +172,9 @@ def incremental_daily_summary(
     cutoffs: Sequence[date] = CATCH_UP_CUTOFFS,
 ) -> DataFrame:
     """Merge newly loaded transactions into the daily mart, which then equals a full rebuild."""
-    raw = read_source(spark, source, "bank_transactions")
     table = incremental.daily_summary_table(spark, target, "incremental_daily_summary")
-    for run in incremental.pending_runs(table, raw, cutoffs):
-        new = staging.stage_transactions(run.rows)
-        incremental.merge_daily_summary(table, new, run.number, run.progress)
+    for run in pending_runs(table, source, "bank_transactions", cutoffs):
+        incremental.update_daily_summary(table, run)
     return table.read().select(*DAILY_COLUMNS, "last_run")
 
 
@@ -194,8 +186,7 @@ def alert_status_upsert(
     cutoffs: Sequence[date] = CATCH_UP_CUTOFFS,
 ) -> DataFrame:
     """Merge newly loaded alerts and status changes into a table with one current row per alert."""
-    raw = read_source(spark, source, "compliance_alerts")
     table = incremental.alert_status_table(spark, target)
-    for run in incremental.pending_runs(table, raw, cutoffs):
+    for run in pending_runs(table, source, "compliance_alerts", cutoffs):
         incremental.upsert_alerts(table, run.rows, run.progress)
     return table.read()

@@ -1,6 +1,8 @@
 """The three marts by name: how each is computed from the raw sources, and how it is stored."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +10,7 @@ from tallyhouse.plans.warehouse.compliance import compliance_dashboard
 from tallyhouse.plans.warehouse.customer_risk import customer_risk_profile
 from tallyhouse.plans.warehouse.daily_summary import daily_transaction_summary
 from tallyhouse.plans.warehouse.staging import clean_alerts, stage_customers, stage_transactions
+from tallyhouse.session import run_together
 from tallyhouse.sources.tables import Layout, StoredTable
 
 DAILY_MART = "mart_daily_transaction_summary"
@@ -43,12 +46,30 @@ def risk_mart(customers: DataFrame, transactions: DataFrame, alerts: DataFrame)
     )
 
 
+def _recipes(
+    customers: DataFrame, transactions: DataFrame, alerts: DataFrame, run_date: date
+) -> dict[str, Callable[[], DataFrame]]:
+    return {
+        DAILY_MART: partial(daily_mart, transactions),
+        ALERT_MART: partial(alert_mart, customers, alerts, run_date),
+        RISK_MART: partial(risk_mart, customers, transactions, alerts),
+    }
+
+
 def compute_marts(
     customers: DataFrame, transactions: DataFrame, alerts: DataFrame, run_date: date
 ) -> dict[str, DataFrame]:
     """Compute all marts from the raw sources without storing them."""
-    return {
-        DAILY_MART: daily_mart(transactions),
-        ALERT_MART: alert_mart(customers, alerts, run_date),
-        RISK_MART: risk_mart(customers, transactions, alerts),
-    }
+    return run_together(customers.sparkSession, _recipes(customers, transactions, alerts, run_date))
+
+
+def build_marts(
+    customers: DataFrame, transactions: DataFrame, alerts: DataFrame, run_date: date, target: str
+) -> dict[str, DataFrame]:
+    """Replace all marts under a target, side by side, and return their stored rows."""
+    spark, recipes = customers.sparkSession, _recipes(customers, transactions, alerts, run_date)
+
+    def build(name: str) -> DataFrame:
+        return stored_mart(spark, target, name).replace(recipes[name]())
+
+    return run_together(spark, {name: partial(build, name) for name in recipes})

@@ -58,16 +58,65 @@ def test_a_later_run_merges_late_rows_that_an_append_misses(spark, source_of, ta
     assert_same_rows(appended.select("run_number", "row_count"), [(1, 1), (2, 1)])
 
 
-def test_a_run_skips_the_files_that_are_older_than_its_rows(spark, source_of, target):
-    source = source_of(bank_transactions=[transaction()])
-    os.utime(f"{source}/bank_transactions.parquet/part-0.parquet", (1, 1))
-    jobs.incremental_daily_summary(spark, source, target=target)
-    deliver(source, "bank_transactions", [transaction(loaded_at="2026-01-09")])
-    table = StoredTable(spark, target, "incremental_daily_summary")
-    (run,) = incremental.pending_runs(table, read_source(spark, source, "bank_transactions"), ())
-    # The old file is corrupted on purpose: reading it again would fail.
-    Path(source, "bank_transactions.parquet/part-0.parquet").write_bytes(b"not parquet")
-    assert (run.number, len(run.rows.collect())) == (2, 1)
+@pytest.mark.parametrize("job", TABLES)
+def test_a_later_run_opens_no_consumed_file(spark, source_of, target, job):
+    source = source_of(bank_transactions=[transaction()], compliance_alerts=[alert()])
+    job(spark, source, target=target)
+    # The consumed files are corrupted on purpose, and keep their times: reading one would fail.
+    for file in Path(source).glob("*/part-0.parquet"):
+        written = file.stat().st_mtime_ns
+        file.write_bytes(b"not parquet")
+        os.utime(file, ns=(written, written))
+    assert job(spark, source, target=target).count() == 1
+    deliver(source, "bank_transactions", [transaction(transaction_date="2026-01-09")])
+    deliver(source, "compliance_alerts", [alert(alert_id=2)])
+    assert job(spark, source, target=target).count() == 2
+
+
+@pytest.fixture(params=["new files", "a rewritten file", "a catalog view"])
+def growing_source(request, spark, source_of):
+    """A function that adds rows to a table, and returns the source that then holds all of them."""
+    folder, delivered = source_of(), []
+
+    def grow(name, rows):
+        delivered.extend(rows)
+        if request.param == "a rewritten file":
+            content = Path(source_of(**{name: delivered}), f"{name}.parquet", "part-0.parquet")
+            Path(folder, f"{name}.parquet", "part-0.parquet").write_bytes(content.read_bytes())
+        else:
+            deliver(folder, name, rows)
+        if request.param != "a catalog view":
+            return folder
+        spark.read.parquet(f"{folder}/{name}.parquet").createOrReplaceGlobalTempView(name)
+        return "catalog:global_temp"
+
+    return grow
+
+
+def test_a_run_between_two_files_of_one_load_loses_nothing(spark, growing_source, target):
+    next_day = transaction(transaction_date="2026-01-06")
+    untouched = transaction(transaction_date="2026-01-04")
+    later = [transaction(), transaction(loaded_at="2026-01-05 11:00"), next_day]
+    for rows in ([transaction(), untouched], later, []):
+        source = growing_source("bank_transactions", rows)
+        merged = jobs.incremental_daily_summary(spark, source, target=target)
+        appended = jobs.incremental_transaction_append(spark, source, target=target)
+    assert_same_rows(merged.select("transaction_count", "last_run"), [(1, 1), (3, 2), (1, 2)])
+    assert_same_rows(appended.select("run_number", "row_count"), [(1, 1), (1, 1), (2, 1)])
+
+
+def test_a_load_may_arrive_after_a_later_one(spark, growing_source, target):
+    for number, loaded_at in enumerate(["2026-04-05", "2026-03-05"]):
+        source = growing_source("compliance_alerts", [alert(alert_id=number, loaded_at=loaded_at)])
+        assert jobs.alert_status_upsert(spark, source, target=target).count() == number + 1
+
+
+def test_an_append_with_a_look_back_takes_each_late_row_once(spark, growing_source, target):
+    for dates in (["2026-01-05", "2026-01-04"], ["2026-01-04", "2026-01-03"]):
+        source = growing_source("bank_transactions", [transaction(transaction_date=d) for d in dates])
+        added = jobs.incremental_transaction_append(spark, source, target=target, lookback_days=2)
+    counts = added.select("run_number", F.day("transaction_date"), "row_count")
+    assert_same_rows(counts, [(1, 5, 1), (1, 4, 1), (2, 4, 1)])
 
 
 def test_the_source_may_be_a_view_without_files_of_its_own(spark, awkward_source):
