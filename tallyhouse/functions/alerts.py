@@ -64,16 +64,7 @@ STANDARD_RULES = (
 )
 
 
-def _first_match(rules: Sequence[RiskRule], labels: Sequence[str], default: str | None) -> Column:
-    outcomes = [F.when(rule.matches(), label) for rule, label in zip(rules, labels)]
-    return F.coalesce(*outcomes, F.lit(default).cast("string"))
-
-
 def derived_risk_category(rules: Sequence[RiskRule] = STANDARD_RULES) -> Column:
     """The category of the first rule that matches, or ``Minimal``."""
-    return _first_match(rules, [rule.category for rule in rules], UNMATCHED_CATEGORY)
-
-
-def deciding_rule(rules: Sequence[RiskRule] = STANDARD_RULES) -> Column:
-    """The name of the first rule that matches, or null."""
-    return _first_match(rules, [rule.name for rule in rules], None)
+    outcomes = [F.when(rule.matches(), rule.category) for rule in rules]
+    return F.coalesce(*outcomes, F.lit(UNMATCHED_CATEGORY))

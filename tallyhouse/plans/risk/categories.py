@@ -1,23 +1,18 @@
 """Risk categories under changing rules and over time."""
 
-from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import RISK_RATINGS
-from tallyhouse.functions.alerts import (
-    RiskRule,
-    alert_counts,
-    deciding_rule,
-    derived_risk_category,
-)
-from tallyhouse.functions.numbers import MONEY_TOTAL, percent, total
+from tallyhouse.functions.alerts import UNMATCHED_CATEGORY, alert_counts, derived_risk_category
+from tallyhouse.functions.numbers import MONEY_TOTAL, or_zero, percent, total
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import lookup_join
-
-# Rules are configuration that people maintain. More than this means the wrong table was given.
-MAX_RULES = 2_000
+from tallyhouse.operators.sizing import checkpoint
+from tallyhouse.sources.schemas import SCHEMAS
 
 # Each bound in the rule table, and the alert count that it applies to.
 RULE_BOUNDS = {
@@ -28,19 +23,6 @@ RULE_BOUNDS = {
 }
 
 
-def load_rule_sets(table: DataFrame, *names: str) -> list[list[RiskRule]]:
-    """Read rule sets in order of precedence. They become an expression, so they need no join."""
-    rows = table.where(F.col("rule_set").isin(*names)).take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"The rule sets {names} hold more than {MAX_RULES} rules.")
-    sets = {name: [] for name in names}
-    for row in sorted(rows, key=lambda row: (row.priority, row.rule_name)):
-        minimums = {count: row[bound] for bound, count in RULE_BOUNDS.items() if row[bound]}
-        rule = RiskRule(row.rule_name, row.output_category, minimums, row.risk_rating)
-        sets[row.rule_set].append(rule)
-    return [sets[name] for name in names]
-
-
 def with_alert_counts(customers: DataFrame, alerts: DataFrame) -> DataFrame:
     """Give each staged customer row the counts that rules look at; zero without alerts."""
     counts = alert_counts()
@@ -48,30 +30,53 @@ def with_alert_counts(customers: DataFrame, alerts: DataFrame) -> DataFrame:
     return lookup_join(customers, per_customer, ["customer_id"]).fillna(0, list(counts))
 
 
-def categorise(customers: DataFrame, alerts: DataFrame, rules: Sequence[RiskRule]) -> DataFrame:
+def apply_rules(counted: DataFrame, rules: DataFrame, **rule_sets: str) -> DataFrame:
+    """Add ``<label>_rule`` and ``<label>_category`` to ``with_alert_counts`` for each rule set.
+
+    Rules see only a rating and four counts, of which few combinations occur. Those are joined to
+    the rules of their rating and to the rules for any rating, so a rule table may be of any size.
+    """
+    rows, profile = checkpoint(counted).rows, ["risk_rating", *RULE_BOUNDS.values()]
+    own_or_any = F.explode(F.array_distinct(F.array("risk_rating", F.lit(None))))
+    profiles = rows.select(*profile).distinct().withColumn("required", own_or_any)
+    in_use = rules.where(F.col("rule_set").isin(*rule_sets.values())).select(*SCHEMAS["risk_rules"])
+    by_rating = in_use.withColumnRenamed("risk_rating", "required")
+    tried = lookup_join(
+        profiles, by_rating, ["required"], "inner", nulls_match=True, lookup_repeats=True
+    )
+    reached = [F.col(count) >= or_zero(bound) for bound, count in RULE_BOUNDS.items()]
+    outcomes = {}
+    for label, name in rule_sets.items():
+        rule = F.struct("priority", "rule_name", "output_category")
+        first = F.min(F.when(F.col("rule_set") == name, rule))
+        outcomes |= {f"{label}_rule": first.rule_name, f"{label}_category": first.output_category}
+    decided = checkpoint(tried.where(reduce(and_, reached)).groupBy(*profile).agg(*named(outcomes)))
+    joined = lookup_join(rows, decided.rows, profile, nulls_match=True, lookup_size=decided.size)
+    return joined.fillna(UNMATCHED_CATEGORY, [f"{label}_category" for label in rule_sets])
+
+
+def categorise(
+    customers: DataFrame, alerts: DataFrame, rules: DataFrame, rule_set: str
+) -> DataFrame:
     """Categorise each customer row, and name the rule that decided."""
-    return with_alert_counts(customers, alerts).select(
+    counted = with_alert_counts(customers.select("customer_id", "risk_rating"), alerts)
+    return apply_rules(counted, rules, deciding=rule_set).select(
         "customer_id",
         "risk_rating",
         *RULE_BOUNDS.values(),
-        deciding_rule(rules).alias("rule_name"),
-        derived_risk_category(rules).alias("derived_risk_category"),
+        F.col("deciding_rule").alias("rule_name"),
+        F.col("deciding_category").alias("derived_risk_category"),
     )
 
 
 def compare_rule_sets(
-    customers: DataFrame,
-    alerts: DataFrame,
-    current: Sequence[RiskRule],
-    candidate: Sequence[RiskRule],
+    customers: DataFrame, alerts: DataFrame, rules: DataFrame, current: str, candidate: str
 ) -> DataFrame:
     """Count the customers and assets that would move between each pair of categories."""
+    assets = customers.select("customer_id", "risk_rating", "total_assets_under_management")
     moves = (
-        with_alert_counts(customers, alerts)
-        .groupBy(
-            derived_risk_category(current).alias("current_category"),
-            derived_risk_category(candidate).alias("candidate_category"),
-        )
+        apply_rules(with_alert_counts(assets, alerts), rules, current=current, candidate=candidate)
+        .groupBy("current_category", "candidate_category")
         .agg(
             F.count("*").alias("customer_count"),
             total("total_assets_under_management", MONEY_TOTAL).alias("total_assets"),

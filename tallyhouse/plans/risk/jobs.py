@@ -30,16 +30,17 @@ def risk_category_from_rules(
     spark: SparkSession, source: str, *, rule_set: str = "current"
 ) -> DataFrame:
     """Categorise each customer by the risk team's rule table, and name the deciding rule."""
-    (rules,) = categories.load_rule_sets(read_source(spark, source, "risk_rules"), rule_set)
-    return categories.categorise(_customers(spark, source), _alerts(spark, source), rules)
+    rules = read_source(spark, source, "risk_rules")
+    return categories.categorise(_customers(spark, source), _alerts(spark, source), rules, rule_set)
 
 
 def risk_rule_comparison(
     spark: SparkSession, source: str, *, current: str = "current", candidate: str = "candidate"
 ) -> DataFrame:
     """Show how many customers, and which assets, a candidate rule set would recategorise."""
-    rules = categories.load_rule_sets(read_source(spark, source, "risk_rules"), current, candidate)
-    return categories.compare_rule_sets(_customers(spark, source), _alerts(spark, source), *rules)
+    staged = _customers(spark, source), _alerts(spark, source)
+    rules = read_source(spark, source, "risk_rules")
+    return categories.compare_rule_sets(*staged, rules, current, candidate)
 
 
 def risk_category_history(spark: SparkSession, source: str) -> DataFrame:

@@ -8,7 +8,6 @@ import pytest
 
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.plans.risk import jobs
-from tallyhouse.plans.risk.categories import MAX_RULES
 from tallyhouse.plans.warehouse.jobs import mart_customer_risk_profile
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -28,11 +27,19 @@ def test_without_rules_everyone_is_minimal(spark, source_of):
     assert_same_rows(jobs.risk_category_from_rules(spark, source), expected)
 
 
-def test_an_oversized_rule_table_is_refused_and_never_cut_short(spark, source_of):
-    rule = {"rule_set": "current", "priority": 1, "output_category": "Low"}
-    rules = [rule | {"rule_name": f"rule {number}"} for number in range(MAX_RULES + 1)]
-    with pytest.raises(ValueError, match="more than"):
-        jobs.risk_category_from_rules(spark, source_of(risk_rules=rules))
+def test_thousands_of_rules_are_all_applied(any_spark, source_of):
+    rule = {"rule_set": "current", "output_category": "Low"}
+    rules = [
+        rule | {"rule_name": f"from {least}", "priority": -least, "min_total_alerts": least}
+        for least in range(1, 2_500)
+    ]
+    source = source_of(
+        risk_rules=rules,
+        bank_customers=[customer(1), customer(2, risk_rating=None), customer(3)],
+        compliance_alerts=[alert(), *[alert(customer_id=2)] * 7],
+    )
+    found = jobs.risk_category_from_rules(any_spark, source).select("customer_id", "rule_name")
+    assert_same_rows(found, [(1, "from 1"), (2, "from 7"), (3, None)])
 
 
 def test_rules_of_equal_priority_are_ordered_by_name_and_not_by_row(spark, source_of):
