@@ -1,15 +1,18 @@
 """Exact distinct counts that never gather a group's values in one place."""
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import or_zero
-from tallyhouse.operators.frames import named, without_nulls
-from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.sizing import Checkpoint, checkpoint
+from tallyhouse.operators.frames import named, union_all
+from tallyhouse.operators.joins import attach, lookup_join
+from tallyhouse.operators.sizing import Checkpoint, checkpoint, stacked
+
+# Sets whose widths are within this factor of each other belong to one tier.
+_TIER_FACTOR = 32
 
 
 @dataclass(frozen=True)
@@ -31,79 +34,100 @@ def summarise_with_distinct(
     """Aggregate per non-null key, adding the exact number of values of some category columns.
 
     ``count_distinct`` would copy every row once per column and shuffle the copies. Here the listed
-    values travel as a bit mask in the main aggregate, and only the rare others are shuffled.
+    values travel as a bit mask in the key's main group. Only the rare rows with another value are
+    copied, into a group for that value, and the rows are read once.
     """
-    keyed = rows.where(F.isnotnull(key))
+    unlisted = [F.when(~F.col(c.column).isin(*c.usual), F.col(c.column)) for c in distinct.values()]
+    every_copy = F.lit(list(range(len(unlisted) + 1)))
+    copies = F.when(F.isnull(F.coalesce(*unlisted)), F.lit([0])).otherwise(every_copy)
+    copy = F.col("_copy")
+    value = F.coalesce(*(F.when(copy == number, text) for number, text in enumerate(unlisted, 1)))
     usual = {name: category.count_usual() for name, category in distinct.items()}
-    summary = keyed.groupBy(key).agg(*named(figures), *named(usual))
+    groups = (
+        rows.where(F.isnotnull(key))
+        .withColumn("_copy", F.explode(copies))
+        .groupBy(key, copy, value.alias("_value"))
+        .agg(*named(figures), *named(usual))
+    )
+    rolled_up = {name: F.max(F.when(copy == 0, F.col(name))) for name in (*figures, *distinct)}
+    for number, name in enumerate(distinct, 1):
+        rolled_up[name] += F.count_if((copy == number) & F.isnotnull("_value"))
+    return groups.groupBy(key).agg(*named(rolled_up))
 
-    unlisted = {
-        name: F.when(~F.col(category.column).isin(*category.usual), F.col(category.column))
-        for name, category in distinct.items()
-    }
-    strays = keyed.unpivot(key, named(unlisted), "figure", "value").where(F.isnotnull("value"))
-    extra = {f"_more_{name}": F.count_if(F.col("figure") == name) for name in distinct}
-    joined = summary.join(strays.distinct().groupBy(key).agg(*named(extra)), key, "left")
-    counts = {name: F.col(name) + or_zero(f"_more_{name}") for name in distinct}
-    return joined.select(key, *figures, *named(counts))
+
+def _in_no_part(rows: DataFrame, parts: Mapping[str, Checkpoint]) -> DataFrame:
+    """Keep the rows whose item is in none of the parts that their columns name."""
+    for tier, part in parts.items():
+        listed = replace(part, rows=part.rows.withColumnRenamed("set", tier))
+        rows = attach(rows, listed, listed.rows.columns, "left_anti")
+    return rows
 
 
 @dataclass(frozen=True)
 class SetUnions:
-    """The union of each owner's sets, held as its largest set and the items outside that one.
+    """The union of each owner's sets, as a few parts that have no item in common.
 
-    ``largest`` has ``(owner, largest, size)`` and ``rest`` has ``(owner, *item)``.
+    ``owners`` has a column per tier that names the owner's part, which others may share. Under the
+    same name, ``parts`` has the tier's rows of ``(set, *item)``, where ``set`` is a part.
     """
 
-    contents: DataFrame
-    largest: Checkpoint
-    rest: DataFrame
+    owners: Checkpoint
+    parts: Mapping[str, Checkpoint]
+
+    def holdings(self) -> DataFrame:
+        """Pair each ``owner`` with each of its parts, as ``set``."""
+        return self.owners.rows.select("owner", F.explode(F.array(*self.parts)).alias("set"))
 
-    def parts(self) -> DataFrame:
-        """Give ``(owner, size)`` rows that add up to each owner's number of different items."""
-        extra = self.rest.select("owner", F.lit(1).alias("size"))
-        return self.largest.rows.select("owner", "size").unionByName(extra)
+    def contents(self) -> Checkpoint:
+        """List the items of all parts."""
+        return stacked(self.parts.values())
 
     def sizes(self) -> DataFrame:
         """Count each owner's different items, as ``(owner, size)``."""
-        return self.parts().groupBy("owner").agg(F.sum("size").alias("size"))
+        contents = self.contents()
+        counts = contents.rows.groupBy("set").count()
+        sized = lookup_join(self.holdings(), counts, ["set"], "inner", lookup_size=contents.size)
+        return sized.groupBy("owner").agg(F.sum("count").alias("size"))
 
     def outside(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose item is not in the union of their ``owner``."""
-        item = [name for name in self.contents.columns if name != "set"]
-        largest = self.largest.rows.select("owner", F.col("largest").alias("set"))
-        return (
-            lookup_join(rows, largest, ["owner"], lookup_size=self.largest.size)
-            .join(self.contents, ["set", *item], "left_anti")
-            .join(self.rest, ["owner", *item], "left_anti")
-            .select(*rows.columns)
-        )
+        placed = attach(rows, self.owners, ["owner"], "left")
+        return _in_no_part(placed, self.parts).select(*rows.columns)
+
 
+def _part_name(tier: int) -> Column:
+    """An aggregate that digests an owner's sets of this and all wider tiers into 128 bits."""
+    hashes = (F.when(F.col("tier") >= tier, F.xxhash64(F.lit(half), "set")) for half in (0, 1))
+    return F.concat_ws(":", F.lit(tier), *(F.hex(F.bit_xor(half)) for half in hashes))
 
-def union_sets(
-    holdings: DataFrame, contents: Checkpoint, item: Sequence[str], weight: str | None = None
-) -> SetUnions:
-    """Unite the sets that each owner holds, without copying a large set for each of its owners.
+
+def union_sets(holdings: DataFrame, contents: Checkpoint, item: Sequence[str]) -> SetUnions:
+    """Unite the sets that each owner holds, without copying a wide set for each of its owners.
 
     ``holdings`` has distinct ``(owner, set)`` rows and ``contents`` distinct ``(set, *item)``
-    rows. Joining the two would be quadratic when many owners hold one large set. So an owner's
-    largest set is only counted, and what another set adds to it is worked out once per such pair.
-    Sets are compared by their number of items, or by the sum of a ``weight`` column of the
-    contents. Owners without any item are left out.
+    rows. Joining the two is quadratic for a wide set, one with many owners and many items. So sets
+    are ranked in tiers by the lesser of those numbers. Owners with the same sets in the widest
+    tier share one list of their items; those who also agree in the next tier share the list of
+    what that adds, and so on. Owners without any item are left out.
     """
-    # With nulls ruled out here, every use of the result has one plan and shares its shuffles.
-    items = without_nulls(contents.rows.select("set", *item), ["set", *item])
-    sizes = contents.rows.groupBy("set").agg(
-        F.sum(weight or F.lit(1)).alias("weight"), F.count("*").alias("size")
+    sides = {"owners": holdings, "items": contents.rows}
+    uses = union_all(rows.select("set", F.lit(1).alias(name)) for name, rows in sides.items())
+    widths = uses.groupBy("set").agg(F.least(*map(F.count, sides)).alias("width"))
+    tier = F.log(float(_TIER_FACTOR), "width").cast("int").alias("tier")
+    tiers = checkpoint(
+        widths.where(F.col("width") > 0).select("set", tier),
+        used=F.to_json(F.collect_set("tier")),
     )
-    sized = lookup_join(holdings, sizes, ["set"], "inner", lookup_size=contents.size)
-    best = sized.groupBy("owner").agg(F.max(F.struct("weight", "size", "set")).alias("best"))
-    largest = checkpoint(best.select("owner", F.col("best.set").alias("largest"), "best.size"))
-
-    paired = lookup_join(holdings, largest.rows, ["owner"], "inner", lookup_size=largest.size)
-    others = paired.where(F.col("set") != F.col("largest"))
-    offered = others.select("largest", "set").distinct().join(items, "set")
-    covered = items.withColumnRenamed("set", "largest")
-    added = offered.join(covered, ["largest", *item], "left_anti")
-    rest = others.join(added, ["largest", "set"]).select("owner", *item).distinct()
-    return SetUnions(items, largest, rest)
+    names = {n: f"part{n}" for n in sorted(json.loads(tiers.measured["used"]) or [0], reverse=True)}
+    ranked = attach(holdings, tiers, ["set"])
+    owners = checkpoint(ranked.groupBy("owner").agg(*(_part_name(n).alias(names[n]) for n in names)))
+
+    placed, parts = attach(ranked, owners, ["owner"]), {}
+    for number, name in names.items():
+        sets = placed.where(F.col("tier") == number).select(*parts, name, "set").distinct()
+        offered = lookup_join(
+            sets, contents.rows, ["set"], "inner", lookup_size=contents.size, lookup_repeats=True
+        )
+        added = _in_no_part(offered.select(*parts, name, *item), parts)
+        parts[name] = checkpoint(added.select(F.col(name).alias("set"), *item).distinct())
+    return SetUnions(owners, parts)

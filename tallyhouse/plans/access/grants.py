@@ -1,5 +1,7 @@
 """What has been granted directly, without following inheritance."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,12 @@ def live(grants: DataFrame) -> DataFrame:
     return grants.where(F.isnull("deleted_on"))
 
 
+def as_of(grants: DataFrame, day: date) -> DataFrame:
+    """Show a grant history as it stood at the end of a day, before later grants and revocations."""
+    revoked = F.when(F.col("deleted_on") <= day, F.col("deleted_on"))
+    return grants.where(F.col("created_on") <= day).withColumn("deleted_on", revoked)
+
+
 def role_edges(role_grants: DataFrame) -> DataFrame:
     """List the live grants of roles, repeats included. The grantee inherits the granted role."""
     of_roles = live(role_grants).where(F.col("granted_on") == "ROLE")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import READ_ONLY_PRIVILEGES
-from tallyhouse.functions.numbers import or_zero, total, total_if
-from tallyhouse.operators.distinct import SetUnions, union_sets
+from tallyhouse.functions.numbers import total, total_if
+from tallyhouse.operators.distinct import union_sets
 from tallyhouse.operators.frames import one_row, union_all
 from tallyhouse.operators.graph import chain, reachable_from, reversed_links, transitive_closure
-from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.sizing import Checkpoint, checkpoint
+from tallyhouse.operators.joins import attach, lookup_join
+from tallyhouse.operators.sizing import Checkpoint, checkpoint, stacked
 from tallyhouse.plans.access import grants
 from tallyhouse.plans.access.grants import OBJECT, PRIVILEGE
 
@@ -20,14 +20,15 @@ def _links(role_grants: DataFrame) -> DataFrame:
     return grants.role_edges(role_grants).toDF("source", "target")
 
 
-def inherited_roles(role_grants: DataFrame) -> Checkpoint:
-    """Pair each role, as ``source``, with every other role that it inherits, as ``target``."""
-    return transitive_closure(_links(role_grants))
+def roles_brought(roles: DataFrame, role_grants: DataFrame) -> Checkpoint:
+    """Pair each role in a column ``set`` with itself and all it inherits, as ``node``."""
+    seeds = roles.select("set", F.col("set").alias("node"))
+    return reachable_from(seeds, _links(role_grants))
 
 
 def hierarchy(role_grants: DataFrame) -> DataFrame:
     """List every inherited role with its depth, and flag those held directly and indirectly."""
-    closure = inherited_roles(role_grants)
+    closure = transitive_closure(_links(role_grants))
     ends = ["source", "target"]
     direct = closure.rows.where(F.col("depth") == 1)
     first_links = direct.select("source", F.col("target").alias("via"))
@@ -77,9 +78,10 @@ def production_access(role_grants: DataFrame, objects: DataFrame) -> DataFrame:
         F.count("*").alias("objects"), F.bool_and("is_read_only").alias("is_read_only")
     )
 
-    inherited = inherited_roles(role_grants).rows.select("source", "target").toDF("owner", "set")
-    holdings = inherited.unionByName(holders.select(F.col("set").alias("owner"), "set"))
-    reached = union_sets(holdings, own, OBJECT).parts()
+    seeds = own.rows.select("set", F.col("set").alias("node"))
+    heirs = reachable_from(seeds, reversed_links(_links(role_grants)))
+    holdings = heirs.rows.select(F.col("node").alias("owner"), "set")
+    reached = union_sets(holdings, own, OBJECT).sizes()
     described = lookup_join(holdings, holders, ["set"], "inner", lookup_size=own.size)
     return (
         union_all([reached, described])
@@ -92,57 +94,34 @@ def production_access(role_grants: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_reach(role_grants: DataFrame, held: DataFrame, by_role: Checkpoint) -> Checkpoint:
-    """Pair each role, as ``set``, with each ``role`` that it brings, weighted by its privileges."""
-    inherited = inherited_roles(role_grants).rows.select("source", "target").toDF("set", "role")
-    themselves = held.select("set", F.col("set").alias("role")).distinct()
-    counts = by_role.rows.groupBy(F.col("set").alias("role")).count()
-    pairs = inherited.unionByName(themselves)
-    counted = lookup_join(pairs, counts, ["role"], lookup_size=by_role.size)
-    return checkpoint(counted.select("set", "role", (or_zero("count") + 1).alias("weight")))
-
-
-def _privilege_counts(
-    roles: SetUnions, reach: Checkpoint, by_role: Checkpoint, by_user: DataFrame
-) -> DataFrame:
-    """Give ``(user_name, size)`` rows that add up to each user's number of privileges.
-
-    Those of a user's widest role, called ``owner`` here, are counted per role. Only what other
-    roles and personal grants add to them is listed per user.
-    """
-    widest = roles.largest.rows.select("owner", "largest").toDF("user_name", "owner")
-    size = roles.largest.size
-    brought = reach.rows.select("set", "role").toDF("owner", "set")
-    in_use = widest.select("owner").distinct()
-    below_widest = lookup_join(brought, in_use, ["owner"], "left_semi", lookup_size=size)
-    of_widest = union_sets(below_widest, by_role, PRIVILEGE)
-    shared = lookup_join(widest, of_widest.sizes(), ["owner"], lookup_size=of_widest.largest.size)
-
-    inherited = roles.rest.toDF("user_name", "set").join(by_role.rows, "set").drop("set")
-    offered = inherited.unionByName(by_user).distinct()
-    with_widest = lookup_join(offered, widest, ["user_name"], "inner", lookup_size=size)
-    added = of_widest.outside(with_widest)
-    return union_all([shared, added.withColumn("size", F.lit(1))]).select("user_name", "size")
-
-
 def effective_access(role_grants: DataFrame, user_grants: DataFrame) -> DataFrame:
     """Count the roles and privileges that each user has after inheritance.
 
-    Listing them per user would be quadratic when many users share a wide role. So everything that
-    comes with a user's widest role is counted once for that role, and only the rest per user.
+    Listing them per user would be quadratic when many users share wide roles. So a user's roles
+    are reduced to a few shared groups, each group's privileges to a few shared bundles, and only
+    then are a user's bundles and personal grants united.
     """
     on_objects = F.col("object_type") != "ROLE"
-    by_user = grants.user_privileges(role_grants).where(on_objects)
-    of_roles = grants.role_privileges(role_grants).where(on_objects).toDF("set", *PRIVILEGE)
-    by_role = checkpoint(of_roles.distinct())
+    by_role, by_user = (
+        listed(role_grants).where(on_objects).toDF("set", *PRIVILEGE).distinct()
+        for listed in (grants.role_privileges, grants.user_privileges)
+    )
     held = checkpoint(grants.held_roles(user_grants).distinct().toDF("owner", "set")).rows
-    reach = _weighted_reach(role_grants, held, by_role)
-    roles = union_sets(held, reach, ["role"], weight="weight")
+    roles = union_sets(held, roles_brought(held, role_grants), ["node"])
+    bundles = union_sets(roles.contents().rows.toDF("owner", "set"), checkpoint(by_role), PRIVILEGE)
+
+    own_set = F.concat(F.lit("user:"), "set").alias("set")
+    personal = checkpoint(by_user.select(own_set, *PRIVILEGE))
+    themselves = held.select("owner", F.col("owner").alias("set")).distinct()
+    groups = attach(roles.holdings().toDF("user", "owner"), bundles.owners, ["owner"])
+    inherited = groups.select("user", F.explode(F.array(*bundles.parts)))
+    holdings = checkpoint(themselves.select("owner", own_set).union(inherited.distinct())).rows
+    privileges = union_sets(holdings, stacked([bundles.contents(), personal]), PRIVILEGE)
 
     figures = {
         "direct_roles": held.select("owner", F.lit(1)),
-        "effective_roles": roles.parts(),
-        "effective_privileges": _privilege_counts(roles, reach, by_role, by_user),
+        "effective_roles": roles.sizes(),
+        "effective_privileges": privileges.sizes(),
     }
     parts = union_all(rows.toDF("user_name", name) for name, rows in figures.items())
     return parts.groupBy("user_name").agg(*(total(name).alias(name) for name in figures))

@@ -1,13 +1,13 @@
 """Entry points for the analysis of roles and grants."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.domain import ADMIN_ROLES, RUN_DATE, TOP_ROLE
 from tallyhouse.functions.periods import Period
-from tallyhouse.plans.access import grants, inheritance, monitoring
+from tallyhouse.plans.access import grants, inheritance, monitoring, review
 from tallyhouse.sources.readers import read_source, read_sources
 from tallyhouse.sources.schemas import ACCESS_SOURCES
 
@@ -102,3 +102,20 @@ def dormant_role_assignments(
     """Find the roles that users hold but have not used lately, as candidates for revoking."""
     statements, user_grants = read_sources(spark, source, "query_history", "grants_to_users")
     return monitoring.dormant_assignments(statements, user_grants, Period(run_date, days))
+
+
+def access_drift(
+    spark: SparkSession, source: str, *, run_date: date = RUN_DATE, last_review: date | None = None
+) -> DataFrame:
+    """List the roles that each user gained or lost since the last review, inherited ones too.
+
+    The last review is taken to be 90 days before the run date unless it is given.
+    """
+    tables = read_sources(spark, source, "grants_to_roles", "grants_to_users")
+    return review.drift(*tables, last_review or run_date - timedelta(days=90), run_date)
+
+
+def production_usage_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Show which production tables each role really uses, and flag use beyond its privileges."""
+    tables = read_sources(spark, source, "query_history", "account_objects", "grants_to_roles")
+    return review.production_usage(*tables)

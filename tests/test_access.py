@@ -1,5 +1,9 @@
 """Role inheritance on graphs small enough to follow by eye, and on one too wide to expand."""
 
+from datetime import date
+
+import pytest
+
 from tallyhouse.plans.access import jobs
 from tests.comparing import assert_same_rows
 from tests.tables import deliver, grant, statement
@@ -44,22 +48,26 @@ def test_a_grant_covers_the_days_it_was_given_and_revoked(spark, source_of):
     assert {day.query_count for day in days} == {1}
 
 
-def test_a_wide_role_that_everyone_shares_is_never_expanded(spark, source_of):
-    """Listing every user's or team's privileges here would take 400 million rows."""
+@pytest.mark.parametrize("wide", [1, 3])
+def test_wide_roles_that_everyone_shares_are_never_expanded(spark, source_of, wide):
+    """Listing every user's or team's privileges here would take 400 million rows a wide role."""
     count, source = 20_000, source_of()
-    tables = [{"object_type": "TABLE", "object_name": f"T{n}"} for n in range(count)]
-    deliver(source, "account_objects", [table | {"environment": "production"} for table in tables])
-    deliver(source, "grants_to_roles", [grant("BASE", f"T{n}", "TABLE") for n in range(count)])
-    deliver(source, "grants_to_roles", [grant(f"TEAM{n}", "BASE") for n in range(count)])
-    inserts = [grant(f"TEAM{n}", f"T{n}", "TABLE", "INSERT") for n in range(count)]
+    for base in "ABC"[:wide]:
+        names = [f"{base}{n}" for n in range(count)]
+        tables = [{"object_type": "TABLE", "object_name": name} for name in names]
+        deliver(source, "account_objects", [row | {"environment": "production"} for row in tables])
+        deliver(source, "grants_to_roles", [grant(base, name, "TABLE") for name in names])
+        deliver(source, "grants_to_roles", [grant(f"TEAM{n}", base) for n in range(count)])
+        deliver(source, "grants_to_users", [grant(f"U{n}", base) for n in range(count)])
+    inserts = [grant(f"TEAM{n}", f"A{n}", "TABLE", "INSERT") for n in range(count)]
     deliver(source, "grants_to_roles", inserts)
     deliver(source, "grants_to_users", [grant(f"U{n}", f"TEAM{n}") for n in range(count)])
-    deliver(source, "grants_to_users", [grant(f"U{n}", "BASE") for n in range(count)])
 
     users = jobs.user_effective_access(spark, source)
-    assert_same_rows(users.groupBy(users.columns[1:]).count(), [(2, 2, count + 1, count)])
+    expected = [(wide + 1, wide + 1, wide * count + 1, count)]
+    assert_same_rows(users.groupBy(users.columns[1:]).count(), expected)
     roles = jobs.production_access(spark, source)
-    expected = [(count, 1, False, count), (count, count, True, 1)]
+    expected = [(wide * count, 1, False, count), (count, count, True, wide)]
     assert_same_rows(roles.groupBy(roles.columns[1:]).count(), expected)
 
 
@@ -71,3 +79,37 @@ def test_a_role_is_wide_by_its_privileges_even_if_it_inherits_nothing(spark, sou
     deliver(source, "grants_to_users", [grant(f"U{n}", "BASE") for n in range(count)])
     users = jobs.user_effective_access(spark, source)
     assert_same_rows(users.groupBy(users.columns[1:]).count(), [(2, 3, count, count)])
+
+
+def test_drift_ignores_a_role_that_is_only_reached_another_way(spark, source_of):
+    ends, begins = {"deleted_on": "2026-03-01"}, {"created_on": "2026-03-01"}
+    source = source_of(
+        grants_to_roles=[grant("A", "C"), grant("B", "C"), grant("C", "D", **begins), grant("D", "B")],
+        grants_to_users=[grant("U1", "A", **ends), grant("U1", "B", **begins), grant("U2", "C")],
+    )
+    found = jobs.access_drift(spark, source, run_date=date(2026, 3, 1), last_review=date(2026, 2, 28))
+    expected = [("U1", "A", "lost", 0, "A"), ("U1", "B", "gained", 0, "B")]
+    expected += [("U1", "D", "gained", 2, "B"), ("U2", "D", "gained", 1, "C")]
+    assert_same_rows(found, [*expected, ("U2", "B", "gained", 2, "C")])
+
+
+def test_use_of_production_is_held_against_inherited_privileges(any_spark, source_of):
+    texts = {
+        "READER": ["SELECT * FROM P.T JOIN P.T", "truncate /* now */ TABLE P.T", "'P.T' p.t P.T2"],
+        "WRITER": ["insert into P.T select * from P.T"],
+        "VIEWER": ["DELETE P.T -- UPDATE P.T"],
+        None: ["P.T", None],
+    }
+    source = source_of(
+        query_history=[statement(role_name=r, query_text=text) for r in texts for text in texts[r]],
+        account_objects=[{"object_type": "TABLE", "object_name": "P.T", "environment": "production"}],
+        grants_to_roles=[
+            *(grant(role, "VIEWER") for role in ("READER", "WRITER")),
+            grant("VIEWER", "P.T", "TABLE", "SELECT"),
+            grant("WRITER", "P.T", "TABLE", "INSERT"),
+        ],
+    )
+    found = jobs.production_usage_audit(any_spark, source)
+    figures = found.select("role_name", "query_count", "write_count", "live_access", "needs_review")
+    expected = [("READER", 2, 1, "read", True), ("WRITER", 1, 1, "write", False)]
+    assert_same_rows(figures, [*expected, ("VIEWER", 1, 0, "read", False), (None, 1, 0, "none", True)])

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.distinct import union_sets
 from tallyhouse.operators.graph import reachable_from, transitive_closure
-from tallyhouse.operators.joins import join_nearby_dates, lookup_join
+from tallyhouse.operators.joins import balanced_join, join_nearby_dates, lookup_join
 from tallyhouse.operators.ordering import ascending, running_total
 from tallyhouse.operators.sizing import checkpoint
 from tallyhouse.operators.statistics import numeric_stats, sigma_outliers
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tests.faults import lose_shuffle_output
+from tests.sessions import LARGE_TABLE_SETTINGS, session_with
 
 
 @pytest.mark.parametrize("nulls_match", [False, True])
@@ -42,6 +43,36 @@ def test_a_lookup_join_equals_nested_loops(any_spark, how, nulls_match):
     assert_same_rows(joined, expected)
 
 
+def test_both_join_paths_agree_on_composite_keys_with_nulls(any_spark):
+    """(1, null) and (null, 1) hash alike, and only the second is hot in the lookup."""
+    rows = any_spark.createDataFrame([("x", 1, None), ("y", None, 1)], "name string, a int, b int")
+    lookup = any_spark.createDataFrame([(None, 1, 7)] * 30, "a bigint, b bigint, value int")
+    joined = lookup_join(rows, lookup, ["a", "b"], nulls_match=True, lookup_repeats=True)
+    assert joined.dtypes == [*rows.dtypes, ("value", "int")]
+    assert "from_json" not in physical_plan(joined)
+    assert_same_rows(joined, [("x", 1, None, None)] + [("y", None, 1, 7)] * 30)
+
+
+def test_a_hot_key_in_one_partition_is_spread_where_the_join_fans_out(large_spark):
+    rows = large_spark.range(0, 4_000, numPartitions=1).withColumn("key", F.least("id", F.lit(0)))
+    lookup = large_spark.range(5).select(F.least("id", F.lit(0)).alias("key"))
+    joined = lookup_join(rows, lookup, ["key"], "inner", lookup_repeats=True)
+    per_task = Counter(row[0] for row in joined.select(F.spark_partition_id(), "id").collect())
+    assert sum(per_task.values()) == 20_000 and max(per_task.values()) < 1.2 * 20_000 / 4
+
+
+def test_adaptive_execution_splits_a_balanced_join_with_an_aggregate(spark):
+    small_skew = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    session = session_with(spark, LARGE_TABLE_SETTINGS | small_skew)
+    key = F.when(F.col("id") % 50 > 0, 7).otherwise(F.col("id"))
+    rows = session.range(0, 30_000, numPartitions=8).withColumn("key", key)
+    joined = balanced_join(rows, rows.groupBy("key").count(), ["key"], "left")
+    assert len(joined.collect()) == 30_000 and "skew=true" in physical_plan(joined)
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_identical_rows_of_a_hot_key_are_spread_over_all_tasks(large_spark, hot_key):
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id")).alias("key")
@@ -168,9 +199,11 @@ def test_set_unions_equal_python_sets(any_spark):
     dice = Random(6)
     contents = {0: set(range(60)), 1: set(range(58)), 2: set()}
     contents |= {name: set(dice.sample(range(90), 6)) for name in range(3, 15)}
-    holdings = [
+    holdings = {
         (owner, name) for owner in range(40) for name in dice.sample(range(15), owner % 4 + 1)
-    ]
+    }
+    contents[15] = set(range(50, 100))
+    holdings = sorted(holdings | {(n, 1) for n in range(33)} | {(n, 15) for n in range(3, 37)})
     expected = defaultdict(set)
     for owner, name in holdings:
         expected[owner] |= contents[name]
