@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.alerts import days_open, is_escalated
-from tallyhouse.functions.numbers import ratio
+from tallyhouse.functions.numbers import ratio, total_if
+from tallyhouse.operators.frames import labelled
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.sizing import checkpoint
+from tallyhouse.operators.sizing import checkpoint, row_size
 
 
 def enrich_alerts(alerts: DataFrame, customers: DataFrame, run_date: date) -> DataFrame:
@@ -64,13 +65,20 @@ def compliance_dashboard(alerts: DataFrame, customers: DataFrame, run_date: date
     """Enrich staged alerts, and add their severity's escalation rate and segment's 30-day count.
 
     Windows over the alerts themselves would put each of four severities or segments into a single
-    task. The two figures are computed on daily counts instead and joined back.
+    task. The two figures are computed on daily counts instead, measured each by itself, and joined
+    back. The enriched alerts are saved, so that they meet their customers only once.
     """
-    enriched = enrich_alerts(alerts, customers, run_date)
-    counts = checkpoint(daily_alert_counts(enriched))
-    for keys, figures in (
-        (["alert_severity"], escalation_rate_by_severity(counts.rows)),
-        (["client_segment", "alert_date"], rolling_alerts_by_segment(counts.rows)),
-    ):
-        enriched = lookup_join(enriched, figures, keys, nulls_match=True, lookup_size=counts.size)
+    enriched = checkpoint(enrich_alerts(alerts, customers, run_date)).rows
+    counts = daily_alert_counts(enriched)
+    lookups = {
+        "severity": escalation_rate_by_severity(counts),
+        "segment": rolling_alerts_by_segment(counts),
+    }
+    own = {name: F.col("lookup") == name for name in lookups}
+    sizes = {name: total_if(own[name], row_size(rows)) for name, rows in lookups.items()}
+    saved = checkpoint(labelled("lookup", lookups), **sizes)
+    for name, rows in lookups.items():
+        figures, size = saved.rows.where(own[name]).select(*rows.columns), saved.measured[name]
+        keys = rows.columns[:-1]
+        enriched = lookup_join(enriched, figures, keys, nulls_match=True, lookup_size=size)
     return enriched
