@@ -9,7 +9,6 @@ from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.domain import MONTHLY_BUDGET
 from tallyhouse.functions.keys import surrogate_key
@@ -37,7 +36,7 @@ def stream_transaction_dedup(
     bookings = first_deliveries(arriving.drop("loaded_at"))
     keyed = bookings.withColumn("row_key", surrogate_key(*bookings.columns))
     table = StoredTable(spark, target, "distinct_transactions")
-    return merge_stream(keyed, table, table.append, pace)
+    return merge_stream(keyed, table, table.append_compacting, pace)
 
 
 def stream_daily_summary(
@@ -75,31 +74,21 @@ def stream_rolling_alerts(
 
 
 def stream_customer_risk(
-    spark: SparkSession,
-    source: str,
-    *,
-    target: str | None = None,
-    pace: Pace = Pace(),
-    slices: int = 8,
+    spark: SparkSession, source: str, *, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Update each customer's alert counts and risk category as alerts arrive.
 
-    Customers are hashed into ``slices``, and a batch rewrites those that it touches. More slices
-    make small batches cheaper. A table keeps the number that it was created with.
+    A batch writes one row for each customer that it changes. A customer's rows are added up when
+    the table is read, and for good when its folders are compacted.
     """
     customers = stage_customers(read_source(spark, source, "bank_customers"))
-    table = StoredTable(spark, target, "live_customer_risk")
-    slices = table.progress.get("slices", slices)
-    table.layout = Layout(slice_by=F.pmod(F.xxhash64("customer_id"), slices))
-
-    def merge(rows: DataFrame, progress: Mapping[str, int]) -> None:
-        totals.merge_customer_risk(table, customers, rows, {**progress, "slices": slices})
-
+    table = StoredTable(spark, target, "customer_risk_changes")
     arriving = stream_source(spark, source, "compliance_alerts", pace.files_per_batch)
     alerts = clean_alerts(arriving).select(
         "customer_id", "alert_date", "alert_status", "alert_severity"
     )
-    return merge_stream(alerts, table, merge, pace).drop("risk_rating", "last_batch")
+    merge = partial(totals.merge_customer_risk, table, customers)
+    return totals.current_customer_risk(merge_stream(alerts, table, merge, pace))
 
 
 def stream_budget_monitor(

@@ -56,28 +56,33 @@ def merge_rolling_alerts(
     merge_batch(table, windows, accumulating(keys), progress)
 
 
+def _added_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("customer_id").agg(
+        *(F.sum(name).alias(name) for name in alert_counts()),
+        F.max("last_alert_date").alias("last_alert_date"),
+        F.max("last_batch").alias("last_batch"),
+        F.max_by("risk_rating", "last_batch").alias("risk_rating"),
+    )
+
+
 def merge_customer_risk(
     table: StoredTable, customers: DataFrame, alerts: DataFrame, progress: Progress
 ) -> None:
-    """Add cleaned alerts to their customers' counts, and recategorise those customers."""
-
-    def categorised(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("derived_risk_category", derived_risk_category())
-
+    """Record what cleaned alerts add to their customers' counts, with those customers' ratings."""
     figures = {
         **alert_counts(),
         "last_alert_date": F.max("alert_date"),
         "last_batch": F.lit(progress["batch"]).cast("bigint"),
     }
     batch = checkpoint(alerts.groupBy("customer_id").agg(*named(figures)))
-    counts = batch.rows.join(strictest_ratings(_customers_in(batch, customers)), "customer_id")
-    add = accumulating(
-        ["customer_id"],
-        last_alert_date=F.max("last_alert_date"),
-        risk_rating=F.max_by("risk_rating", "last_batch"),
-        last_batch=F.max("last_batch"),
-    )
-    merge_batch(table, counts, add, progress, derive=categorised)
+    changes = batch.rows.join(strictest_ratings(_customers_in(batch, customers)), "customer_id")
+    table.append_compacting(changes, progress, _added_up)
+
+
+def current_customer_risk(changes: DataFrame) -> DataFrame:
+    """Give each customer's counts and category from the rows that ``merge_customer_risk`` stored."""
+    rows = _added_up(changes).withColumn("derived_risk_category", derived_risk_category())
+    return rows.drop("risk_rating", "last_batch")
 
 
 def merge_budget_status(

@@ -8,12 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.sources.readers import read_source
+from tallyhouse.sources.tables import StoredTable
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.faults import stop_at_publication
-from tests.tables import deliver, metered, statement, transaction
+from tests.tables import alert, customer, deliver, metered, statement, transaction
 
 MERGING = {
     jobs.stream_transaction_dedup: "bank_transactions",
@@ -97,3 +98,15 @@ def test_a_source_may_be_partitioned_by_one_of_its_columns(spark, awkward_source
     assert read_source(spark, str(tmp_path), "bank_transactions").columns == rows.columns
     result = jobs.stream_transaction_dedup(spark, str(tmp_path))
     assert_matches_sql(result, plain_sql("stream_transaction_dedup"), awkward_source)
+
+
+def test_a_small_batch_of_alerts_writes_only_its_own_customers(spark, source_of, target):
+    alerts = [alert(customer_id=number) for number in range(600)]
+    source = source_of(bank_customers=list(map(customer, range(600))), compliance_alerts=alerts)
+    jobs.stream_customer_risk(spark, source, target=target)
+    deliver(source, "compliance_alerts", alerts[:40])
+    current = jobs.stream_customer_risk(spark, source, target=target)
+    table = StoredTable(spark, target, "customer_risk_changes")
+    assert table.read(table.changed_slices).count() == 40
+    categories = current.groupBy("derived_risk_category").count()
+    assert_same_rows(categories, [("Medium", 40), ("Low", 560)])
