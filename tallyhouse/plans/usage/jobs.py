@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.domain import BUDGET_WARNING_PCT, MONTHLY_BUDGET, RUN_DATE
 from tallyhouse.functions.periods import Period
-from tallyhouse.plans.usage import credits, guardrails, workload
-from tallyhouse.sources.readers import read_period, read_source
+from tallyhouse.plans.usage import credits, guardrails, tuning, workload
+from tallyhouse.sources.readers import read_period, read_source, read_sources
 
 
 def usage_summary(
@@ -133,6 +133,21 @@ def result_cache_candidates(
     return workload.repeated_selects(read_source(spark, source, "query_history"), cache_seconds)
 
 
+def statement_hotspots(
+    spark: SparkSession, source: str, *, run_date: date = RUN_DATE, days: int = 30
+) -> DataFrame:
+    """Group the statements that differ only in literals, and total their time, to guide tuning."""
+    return tuning.hotspots(read_period(spark, source, "query_history", Period(run_date, days)))
+
+
+def warehouse_concurrency(
+    spark: SparkSession, source: str, *, run_date: date = RUN_DATE, days: int = 30
+) -> DataFrame:
+    """Show hour by hour how many statements each warehouse ran at once, beside its credits."""
+    logs = read_sources(spark, source, "query_history", "warehouse_metering")
+    return tuning.concurrency(*logs, Period(run_date, days))
+
+
 def pii_scan(spark: SparkSession, source: str) -> DataFrame:
     """Find statements that hold social security numbers, e-mail addresses or account numbers."""
     statements = read_source(spark, source, "query_history")

@@ -116,3 +116,22 @@ def test_very_long_texts_are_scanned_to_their_end_in_linear_time(spark, source_o
     assert jobs.pii_scan(spark, source).where("email_count = 1").count() == len(fillers)
     assert jobs.destructive_statements(spark, source).count() == len(fillers)
     assert monotonic() - start < 60
+
+
+def test_statements_that_differ_only_in_literals_share_a_pattern(spark, source_of):
+    texts = [
+        "select c1 from \"t--'\" where x in (1, 'a;', 22) -- first",
+        "SELECT/**/c1\n FROM \"T--'\" WHERE x IN ('');;",
+        "/* nothing */ ;",
+    ]
+    rows = [statement(query_text=text, execution_ms=500) for text in texts]
+    found = jobs.statement_hotspots(spark, source_of(query_history=rows))
+    pattern = "SELECT C1 FROM \"T--'\" WHERE X IN (?)"
+    assert_same_rows(found, [(pattern, 2, 1, 1.0, 0.5, rows[0]["query_id"])])
+
+
+def test_statements_that_only_touch_do_not_overlap(spark, source_of):
+    minutes = {"2026-03-26 23:30": 60, "2026-03-27 00:30": 60, "2026-03-27 01:15": 45}
+    rows = [statement(start, execution_ms=length * 60_000) for start, length in minutes.items()]
+    hours = jobs.warehouse_concurrency(spark, source_of(query_history=rows))
+    assert_same_rows(hours.select(hours.columns[3:]), [(2, 1, 1.0, 3600.0), (2, 2, 1.25, 3600.0)])
