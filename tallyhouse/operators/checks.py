@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,9 +50,10 @@ class AcceptedValues:
 
 @dataclass(frozen=True)
 class Unique:
-    """No value occurs twice. Null passes."""
+    """No value occurs twice. Null passes. A digest in lower-case hex is shuffled as its bytes."""
 
     column: str
+    is_digest: bool = False
     name = "unique"
 
     def suspect(self) -> Column:
@@ -121,23 +124,37 @@ def _value_text(check: Check) -> Column:
     return F.col(check.column).cast("string")
 
 
+def _is_digest(check: Check) -> bool:
+    return isinstance(check, Unique) and check.is_digest
+
+
+def _value_bytes(check: Check) -> Column:
+    return F.unhex(check.column) if _is_digest(check) else _value_text(check).cast("binary")
+
+
 def _suspect_values(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
-    """Emit ``(check, value, row_count)`` in one pass, plus one for each relationship."""
+    """Emit ``(check, value, row_count)`` in one pass, plus one for each relationship.
+
+    A row that passes all checks of its own values emits only the keys that must be unique.
+    """
     parts, local = [], {}
     for number, check in checks.items():
         if isinstance(check, Relationship):
             counts = rows.where(check.suspect()).groupBy(check.column).count()
             orphans = counts.join(check.parent_keys(), check.column, "left_anti")
-            parts.append(orphans.select(F.lit(number), _value_text(check), "count"))
+            parts.append(orphans.select(F.lit(number), _value_bytes(check), "count"))
         else:
             local[number] = check
     if local:
-        entries = [
-            F.when(check.suspect(), _value_text(check)).alias(str(number))
+        keys = [n for n, check in local.items() if isinstance(check, (Unique, UniqueCombination))]
+        flawed = reduce(or_, (local[n].suspect() for n in local if n not in keys), F.lit(False))
+        asked = F.when(flawed, F.lit(list(local))).otherwise(F.lit(keys).cast("array<int>"))
+        values = (
+            F.when((F.col("_check") == number) & check.suspect(), _value_bytes(check))
             for number, check in local.items()
-        ]
-        stacked = rows.unpivot([], entries, "check", "value").where(F.isnotnull("value"))
-        parts.append(stacked.select(F.col("check").cast("int"), "value", F.lit(1)))
+        )
+        emitted = rows.withColumn("_check", F.explode(asked))
+        parts.append(emitted.select("_check", F.coalesce(*values), F.lit(1)))
     return union_all(part.toDF("check", "value", "row_count") for part in parts)
 
 
@@ -150,7 +167,9 @@ class Suite:
 
     def failing_values(self) -> DataFrame:
         """List each check's failing values as text, with the number of rows that hold them."""
-        value = F.when(~self._is_of(NotNull), F.col("value"))
+        digests = [number for number, (_, check) in enumerate(self._checks) if _is_digest(check)]
+        value = F.when(F.col("check").isin(digests), F.lower(F.hex("value")))
+        value = value.when(~self._is_of(NotNull), F.col("value").cast("string"))
         return self._with_labels(self._failing(), value.alias("value"), "row_count")
 
     def results(self) -> DataFrame:
@@ -166,6 +185,15 @@ class Suite:
         status = F.when(F.col("n") == 0, "pass").otherwise("fail")
         return self._with_labels(totals, F.col("n").alias("failures"), status.alias("status"))
 
+    def evidence(self, results: DataFrame) -> dict[str, DataFrame]:
+        """Give the ``failures`` of each check that ``results`` shows to fail, under a table name."""
+        failed = set(results.where(F.col("status") == "fail").select(*CHECK_KEY).collect())
+        return {
+            f"{model}.{check.column}.{check.name}": check.failures(self._models[model])
+            for model, check in self._checks
+            if (model, check.column, check.name) in failed
+        }
+
     def _is_of(self, *kinds: type) -> Column:
         matching = [i for i, (_, check) in enumerate(self._checks) if isinstance(check, kinds)]
         return F.col("check").isin(*matching)
@@ -176,7 +204,9 @@ class Suite:
             per_model.setdefault(model, {})[number] = check
         suspects = union_all(_suspect_values(self._models[m], c) for m, c in per_model.items())
         counts = suspects.groupBy("check", "value").agg(total("row_count").alias("row_count"))
-        return counts.where((F.col("row_count") > 1) | ~self._is_of(Unique, UniqueCombination))
+        # As one condition this stays above the aggregate, and no value is computed twice.
+        allowed = F.when(F.isnotnull("value"), self._is_of(Unique, UniqueCombination).cast("int"))
+        return counts.where(F.col("row_count") > allowed)
 
     def _with_labels(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
         labels = zip(*((model, check.column, check.name) for model, check in self._checks))

@@ -13,7 +13,9 @@ from tallyhouse.functions.numbers import or_zero, overall, percent, ratio, total
 from tallyhouse.operators.frames import named, numbers, one_row, union_all
 from tallyhouse.sources.readers import file_property
 
-_DATE_TYPES = (DateType, TimestampType, TimestampNTZType)
+EXACT_NUMBER = "decimal(38,18)"
+
+DATE_TYPES = (DateType, TimestampType, TimestampNTZType)
 
 # Sketches with 2^14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -91,7 +93,9 @@ def _typed_value_counts(rows: DataFrame) -> tuple[DataFrame, dict[DataType, str]
     return stacked.groupBy(F.col("_position").alias("position"), *values).count(), slots
 
 
-def column_profile(rows: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+def column_profile(
+    rows: DataFrame, measures: Sequence[str] = (), number_type: str = EXACT_NUMBER
+) -> DataFrame:
     """Give each column's type, nulls, exact distinct count and range, and the measures' means."""
     counts, slots = _typed_value_counts(rows)
 
@@ -101,7 +105,7 @@ def column_profile(rows: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
         return F.coalesce(*(value.try_cast(target_type) for value in values))
 
     present = reduce(or_, map(F.isnotnull, slots.values()))
-    number, day = value_as("decimal(22,2)", NumericType), value_as("date", *_DATE_TYPES)
+    number, day = value_as(number_type, NumericType), value_as("date", *DATE_TYPES)
     name, data_type = (F.get(F.lit(list(texts)), "position") for texts in zip(*rows.dtypes))
     weighted = value_as("double", NumericType) * F.col("count")
     mean = ratio(F.sum(weighted), total_if(present, "count"))
@@ -202,26 +206,31 @@ def negative_amount_profile(rows: DataFrame, amount: str, by: str) -> DataFrame:
     )
 
 
-def uniformity(
-    rows: DataFrame, accepted: Mapping[str, Sequence[str]], tolerance: float = 0.05
-) -> DataFrame:
-    """Flag the columns whose accepted values all occur within a tolerance of their mean count."""
-    counted = {
-        name: {"counts": F.array(*(F.count_if(F.trim(name) == value) for value in values))}
-        for name, values in accepted.items()
-    }
-    occurring = F.array_remove("counts", 0)
+def accepted_counts(name: str, values: Sequence[str]) -> Column:
+    """An aggregate array with the number of rows of each accepted value of a trimmed column."""
+    place = F.array_position(F.lit(list(values)), F.trim(name))
+    return F.array(*(F.count_if(place == number + 1) for number in range(len(values))))
+
+
+def evenness(counts: Column, tolerance: float = 0.05) -> dict[str, Column]:
+    """Say whether all ``accepted_counts`` above zero lie within a tolerance of their mean."""
+    occurring = F.array_remove(counts, 0)
     values = F.size(occurring).cast("bigint")
     counted_rows = F.aggregate(occurring, F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
     # Scaled by the number of values, so that the only inexact step is the last division.
     widest = F.array_max(F.transform(occurring, lambda n: F.abs(n * values - counted_rows)))
     deviation = ratio(widest, counted_rows)
-    return _row_per_column(rows, counted).select(
-        "column_name",
-        values.alias("value_count"),
-        deviation.alias("max_deviation"),
-        ((values >= 2) & (deviation <= tolerance)).alias("is_uniform"),
-    )
+    is_uniform = (values >= 2) & (deviation <= tolerance)
+    return {"value_count": values, "max_deviation": deviation, "is_uniform": is_uniform}
+
+
+def uniformity(
+    rows: DataFrame, accepted: Mapping[str, Sequence[str]], tolerance: float = 0.05
+) -> DataFrame:
+    """Flag the columns whose accepted values all occur within a tolerance of their mean count."""
+    counted = {name: {"counts": accepted_counts(name, values)} for name, values in accepted.items()}
+    figures = evenness(F.col("counts"), tolerance)
+    return _row_per_column(rows, counted).select("column_name", *named(figures))
 
 
 def referential_integrity(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

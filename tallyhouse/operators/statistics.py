@@ -18,7 +18,7 @@ def _bin(value: Column) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_E_FOLD)
 
 
-def _holds_middle(before: Column, rows: Column, count: Column) -> Column:
+def holds_middle(before: Column, rows: Column, count: Column) -> Column:
     """Whether a run of ``rows`` values with ``before`` smaller ones includes a middle value."""
     return (2 * before <= count) & (2 * (before + rows) >= count)
 
@@ -48,7 +48,7 @@ def numeric_stats(rows: DataFrame, column: str) -> DataFrame:
         ratio(F.sum("sum").over(whole), F.sum(count).over(whole)).alias("mean"),
     )
     squares = count * (F.col("variance") + (ratio("sum", count) - F.col("mean")) ** 2)
-    central = _holds_middle(F.col("before"), count, F.col("all"))
+    central = holds_middle(F.col("before"), count, F.col("all"))
     summary = checkpoint(
         bins.agg(
             total(count).alias("value_count"),
@@ -66,7 +66,7 @@ def numeric_stats(rows: DataFrame, column: str) -> DataFrame:
     candidates = values.where(value.between(middle.low, middle.high)).groupBy(value).count()
     ranked = running_total(candidates, [value.asc()], count, "through")
     before = F.lit(middle.before) + F.col("through") - count
-    middles = ranked.where(_holds_middle(before, count, F.lit(middle.value_count)))
+    middles = ranked.where(holds_middle(before, count, F.lit(middle.value_count)))
     median = overall(middles, (F.min(value) + F.max(value)) / 2).alias("median_value")
     return summary.select(
         "value_count", "min_value", "max_value", "mean_value", median, "stddev_value"

@@ -1,7 +1,7 @@
 """Entry points that test and profile the data."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,25 +10,40 @@ from pyspark.sql import functions as F
 from tallyhouse.domain import RUN_DATE
 from tallyhouse.functions.numbers import MONEY
 from tallyhouse.functions.periods import clock_time
-from tallyhouse.operators import checks, profiling, statistics
+from tallyhouse.operators import checks, discovery, profiling, statistics
 from tallyhouse.operators.frames import labelled
-from tallyhouse.plans.quality import profiles, quarantine, suites
+from tallyhouse.plans.quality import profiles, quarantine, reconciliation, suites
+from tallyhouse.plans.quality.feeds import BANK_FEEDS, Feed, grade_feed
 from tallyhouse.plans.quality.profiles import per_source
 from tallyhouse.plans.warehouse import daily_summary, marts, staging
 from tallyhouse.session import run_together
 from tallyhouse.sources.folders import resolve_target
-from tallyhouse.sources.readers import read_bank_sources, read_source, read_sources
-from tallyhouse.sources.schemas import BANK_SOURCES, BankSource
-from tallyhouse.sources.tables import StoredTable
+from tallyhouse.sources.readers import read_bank_sources, read_source, read_sources, read_table
+from tallyhouse.sources.schemas import (
+    ACCESS_SOURCES,
+    BANK_SOURCES,
+    STAMPED_SOURCES,
+    USAGE_SOURCES,
+    BankSource,
+)
+from tallyhouse.sources.tables import StoredTable, publish_view
 
 _TABLES_WITH_MONEY = ("bank_transactions", "bank_customers")
-_TABLES_WITH_LOAD_TIME = ("bank_transactions", "compliance_alerts")
+_PLATFORM_TABLES = (*USAGE_SOURCES, *ACCESS_SOURCES, "column_catalog")
 
 
-def staging_test_suite(spark: SparkSession, source: str) -> DataFrame:
-    """Run the 42 tests of the staging views, and count the failures of each."""
-    staged = staging.stage_all(*read_bank_sources(spark, source).values())
-    return suites.staging_suite(staged).results()
+def staging_test_suite(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+    """Run the 42 tests of the staging views, and count the failures of each.
+
+    With a target, the results are stored there, and so are the rows or values behind each failure.
+    """
+    suite = suites.staging_suite(staging.stage_all(*read_bank_sources(spark, source).values()))
+    if not target:
+        return suite.results()
+    results = StoredTable(spark, target, "staging_test_results").replace(suite.results())
+    for name, rows in suite.evidence(results).items():
+        StoredTable(spark, target, name).replace(rows)
+    return results
 
 
 def staging_test_failures(spark: SparkSession, source: str) -> DataFrame:
@@ -69,6 +84,25 @@ def source_freshness(
     )
 
 
+def load_freshness(
+    spark: SparkSession,
+    source: str,
+    *,
+    run_date: date = RUN_DATE,
+    check_times: Sequence[datetime] = (),
+    feeds: Sequence[Feed] = BANK_FEEDS,
+) -> DataFrame:
+    """Grade each feed by the age of its latest load, which no post-dated row can hide.
+
+    Unless check times are given, it is graded at noon from the day before the run date to two days
+    after it, which also shows when a feed would turn stale if nothing more came.
+    """
+    noon = datetime.combine(run_date, time(12))
+    moments = check_times or [noon + timedelta(days=days) for days in range(-1, 3)]
+    graded = {f.table: grade_feed(read_table(spark, source, f.table), f, moments) for f in feeds}
+    return labelled("table_name", graded)
+
+
 def threshold_checks(
     spark: SparkSession, source: str, *, tolerances: suites.Tolerances = suites.Tolerances()
 ) -> DataFrame:
@@ -104,9 +138,31 @@ def reconcile_daily_mart(spark: SparkSession, source: str, *, target: str) -> Da
     return daily_summary.stale_groups(transactions, stored)
 
 
+def layer_reconciliation(
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    run_date: date = RUN_DATE,
+    stored_marts: str | None = None,
+) -> DataFrame:
+    """Trace counts and money from the sources into the stored marts, and explain each difference.
+
+    The marts are built under the target first, unless ``stored_marts`` names a target that has
+    them. The reconciliation is stored too.
+    """
+    target, tables = resolve_target(spark, target), read_bank_sources(spark, source)
+    if not stored_marts:
+        marts.build_marts(*tables.values(), run_date, target)
+    home = stored_marts or target
+    stored = {name: marts.stored_mart(spark, home, name).read() for name in marts.LAYOUTS}
+    compared = reconciliation.reconcile_layers(tables, stored)
+    return StoredTable(spark, target, "layer_reconciliation").replace(compared)
+
+
 def load_lateness_profile(spark: SparkSession, source: str) -> DataFrame:
     """Show how many days late transactions and alerts arrive, to judge loading by date."""
-    tables = read_bank_sources(spark, source, _TABLES_WITH_LOAD_TIME)
+    tables = {name: read_source(spark, source, name, load_time=True) for name in STAMPED_SOURCES}
     return per_source(tables, lambda rows, table: profiles.load_lateness(rows, table.date_column))
 
 
@@ -122,7 +178,8 @@ def column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Give the type, nulls, exact distinct count, range and mean of every source column."""
 
     def profile(rows: DataFrame, table: BankSource) -> DataFrame:
-        return profiling.column_profile(rows, [table.money_column] if table.money_column else [])
+        measures = [table.money_column] if table.money_column else []
+        return profiling.column_profile(rows, measures, number_type="decimal(22,2)")
 
     return per_source(read_bank_sources(spark, source), profile)
 
@@ -221,3 +278,31 @@ def inactive_customer_activity(spark: SparkSession, source: str) -> DataFrame:
 def schema_audit(spark: SparkSession, source: str) -> DataFrame:
     """Audit the column catalog for nullable columns, unbounded strings and missing keys."""
     return profiles.audit_catalog(read_source(spark, source, "column_catalog"))
+
+
+def any_table_profile(
+    spark: SparkSession,
+    source: str,
+    *,
+    tables: Sequence[str] = _PLATFORM_TABLES,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Profile every column of any flat tables from their own schemas, with exact figures."""
+    read = {name: read_table(spark, source, name) for name in tables}
+    return discovery.profile_tables(read, run_date)
+
+
+def source_onboarding(
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    tables: Sequence[str] = _PLATFORM_TABLES,
+    max_values: int = 10,
+    max_orphan_share: float = 0.01,
+) -> DataFrame:
+    """Publish any flat tables as trimmed staging views, and propose tests from their data."""
+    trimmed = {name: discovery.trim_texts(read_table(spark, source, name)) for name in tables}
+    staged = {name: publish_view(rows, f"`stg_{name}`") for name, rows in trimmed.items()}
+    proposed = discovery.propose_tests(staged, max_values, max_orphan_share)
+    return StoredTable(spark, target, "proposed_tests").replace(proposed)

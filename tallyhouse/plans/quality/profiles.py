@@ -1,14 +1,21 @@
 """Profiles that depend on what the bank's tables mean."""
 
 from collections.abc import Callable, Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.domain import INACTIVE_ACCOUNT_STATUSES
 from tallyhouse.functions.numbers import overall, percent, total, total_if
 from tallyhouse.functions.periods import day_of
-from tallyhouse.operators.frames import labelled, union_all
-from tallyhouse.operators.profiling import referential_integrity
+from tallyhouse.operators.frames import labelled, named, union_all
+from tallyhouse.operators.profiling import (
+    accepted_counts,
+    evenness,
+    future_dates,
+    referential_integrity,
+)
 from tallyhouse.sources.schemas import BANK_SOURCES, BankSource
 
 # The links that should hold between the sources, as child table, key and parent table.
@@ -38,6 +45,65 @@ def relationship_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _value_figures(rows: DataFrame, table: BankSource, run_date: date) -> DataFrame:
+    """What one pass without any grouping tells of a source."""
+    money = F.col(table.money_column) if table.money_column else F.lit(0)
+    spreads = (accepted_counts(name, values) for name, values in table.accepted.items())
+    totals = rows.agg(
+        F.count("*").alias("row_count"),
+        F.min(table.date_column).alias("min_date"),
+        F.max(table.date_column).alias("max_date"),
+        future_dates(table.date_column, run_date).alias("future_rows"),
+        F.count_if(money < 0).alias("negative_rows"),
+        F.array(*spreads).alias("spreads"),
+    )
+    uniform = F.filter("spreads", lambda counts: evenness(counts)["is_uniform"])
+    return totals.withColumn("uniform_columns", F.size(uniform)).drop("spreads")
+
+
+def _key_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """What the ids of all sources tell of each, after one shuffle that counts every id's rows."""
+
+    def ids(rows: DataFrame, table: BankSource) -> DataFrame:
+        closed = F.lit(False)
+        if "account_status" in table.accepted:
+            closed = F.trim("account_status").isin(*INACTIVE_ACCOUNT_STATUSES)
+        keys = sorted({table.key, "customer_id"})
+        return rows.withColumn("inactive", closed).unpivot("inactive", keys, "key", "id")
+
+    per_table = {name: F.count_if(F.col("table_name") == name) for name in tables}
+    by_id = per_source(tables, ids).groupBy("key", "id")
+    counts = by_id.agg(*named(per_table), F.count_if("inactive").alias("inactive"))
+    of_customers = F.col("key") == "customer_id"
+    known = of_customers & F.isnotnull("id") & (F.col("bank_customers") > 0)
+
+    def figures(name: str) -> Column:
+        rows = F.col(name)
+        own = (F.col("key") == BANK_SOURCES[name].key) & (rows > 0)
+        size, covered = F.when(own & F.isnotnull("id"), rows), known & (rows > 0)
+        links = {key for child, key, _ in RELATIONSHIPS if child == name}
+        return F.struct(
+            F.lit(name).alias("table_name"),
+            total_if(own & F.isnull("id"), rows).alias("null_key_rows"),
+            F.count(size).alias("distinct_keys"),
+            total(size - 1).alias("excess_rows"),
+            F.max(size).alias("largest_group"),
+            total_if(of_customers & ~known, rows).alias("orphan_rows"),
+            percent(F.count_if(covered), F.count_if(known)).alias("customers_covered_pct"),
+            total_if(covered, "inactive").alias("inactive_customers"),
+            F.lit(len(links - set(tables[name].columns))).alias("missing_links"),
+        )
+
+    return counts.agg(F.array(*map(figures, tables)).alias("all")).select(F.inline("all"))
+
+
+def source_profile(tables: Mapping[str, DataFrame], run_date: date) -> DataFrame:
+    """Give a row per bank source with all that its audit needs, from two scans of each."""
+    values = per_source(tables, lambda rows, table: _value_figures(rows, table, run_date))
+    both = union_all([values, _key_figures(tables)])
+    return both.groupBy("table_name").agg(*(F.max(name).alias(name) for name in both.columns[1:]))
+
+
 def activity_by_status(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Count the customer rows of each account status, and those of them with a transaction."""
     status = F.trim("account_status").alias("account_status")

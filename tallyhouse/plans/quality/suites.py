@@ -37,17 +37,17 @@ def staging_suite(staged: Mapping[str, DataFrame]) -> Suite:
     """Staged rows must be complete, uniquely keyed, and use accepted values and known customers."""
     specific = {
         "stg_customers": [
-            Unique("surrogate_customer_key"),
+            Unique("surrogate_customer_key", is_digest=True),
             Unique("customer_id"),
             *accepted_value_checks("bank_customers"),
         ],
         "stg_transactions": [
-            Unique("surrogate_transaction_key"),
+            Unique("surrogate_transaction_key", is_digest=True),
             Relationship("customer_id", staged["stg_customers"], "customer_id"),
             *accepted_value_checks("bank_transactions"),
         ],
         "stg_compliance_alerts": [
-            Unique("surrogate_alert_key"),
+            Unique("surrogate_alert_key", is_digest=True),
             AcceptedValues("alert_type", domain.ALERT_TYPES),
             AcceptedValues("alert_status", domain.ALERT_STATUSES),
             AcceptedValues("alert_severity", domain.SEVERITIES),
@@ -65,11 +65,11 @@ def mart_suite(marts: Mapping[str, DataFrame]) -> Suite:
             *_not_null(*DAILY_GRAIN, "transaction_count"),
         ],
         "mart_compliance_dashboard": [
-            Unique("surrogate_alert_key"),
+            Unique("surrogate_alert_key", is_digest=True),
             *_not_null("surrogate_alert_key", "alert_date", "customer_id"),
         ],
         "mart_customer_risk_profile": [
-            Unique("surrogate_customer_risk_key"),
+            Unique("surrogate_customer_risk_key", is_digest=True),
             Unique("customer_id"),
             *_not_null(
                 "surrogate_customer_risk_key",

@@ -1,16 +1,25 @@
 """Properties of physical plans that decide whether a job scales."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.domain import RUN_DATE
+from tallyhouse.functions.periods import day_of
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.sizing import estimated_size
 from tallyhouse.plans.quality import jobs as quality
+from tallyhouse.plans.quality.profiles import source_profile
 from tallyhouse.plans.usage import jobs as usage
+from tallyhouse.plans.warehouse import compliance, marts
 from tallyhouse.plans.warehouse import jobs as warehouse
-from tallyhouse.plans.warehouse import marts
-from tallyhouse.sources.readers import read_bank_sources
+from tallyhouse.sources.readers import read_bank_sources, read_source
 from tests.comparing import physical_plan
+from tests.sessions import session_with
+from tests.tables import statement
 
 
 def columns_read(rows: DataFrame) -> list[set[str]]:
@@ -18,6 +27,10 @@ def columns_read(rows: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", scan)) for scan in scans]
 
 
+def scans_of(table: str, rows: DataFrame) -> int:
+    return len(re.findall(f"Location: .*{table}", physical_plan(rows)))
+
+
 def shuffles(rows: DataFrame) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", physical_plan(rows), re.MULTILINE))
 
@@ -42,10 +55,49 @@ def test_the_risk_mart_gathers_no_values_and_forces_no_broadcast(large_spark, sa
     assert not re.search("collect_|Broadcast|Window|transaction_id", plan)
 
 
-def test_the_period_reaches_the_scan(spark, sample_source):
-    plan = physical_plan(usage.query_type_profile(spark, sample_source))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(start_time.*LessThan\(start_time", plan)
-    assert "query_text" not in plan
+def test_the_risk_mart_reads_the_transactions_once(large_spark, sample_source):
+    mart = marts.risk_mart(*read_bank_sources(large_spark, sample_source).values())
+    assert scans_of("bank_transactions", mart) == 1
+
+
+def test_the_alert_mart_joins_its_sources_once_and_saves_the_result(large_spark, sample_source):
+    tables = read_bank_sources(large_spark, sample_source)
+    with mock.patch.object(compliance, "checkpoint", wraps=compliance.checkpoint) as saving:
+        mart = marts.alert_mart(tables["bank_customers"], tables["compliance_alerts"], RUN_DATE)
+    plans = [mart, *(call.args[0] for call in saving.call_args_list)]
+    assert sum(scans_of("compliance_alerts", rows) for rows in plans) == 1
+
+
+def test_a_filter_on_staged_alerts_reaches_the_scan_without_a_broadcast(large_spark, sample_source):
+    view = warehouse.stg_compliance_alerts(large_spark, sample_source)
+    plan = physical_plan(view.where("alert_date = DATE '2026-01-05'"))
+    assert re.search(r"PushedFilters: .*EqualTo\(alert_date", plan) and "Broadcast" not in plan
+
+
+def test_a_lookup_that_only_looks_small_is_not_broadcast(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    copies = session.range(20_000).select(F.lit(1).alias("id"), F.lit("x" * 100).alias("text"))
+    copies.write.parquet(f"{tmp_path}/copies")
+    lookup = session.read.parquet(f"{tmp_path}/copies")
+    joined = lookup_join(session.range(50_000), lookup, ["id"], lookup_repeats=True)
+    assert estimated_size(lookup) < 100_000 and "Broadcast" not in physical_plan(joined)
+
+
+def test_the_audit_reads_each_source_twice(large_spark, sample_source):
+    tables = read_bank_sources(large_spark, sample_source)
+    profile = source_profile(tables, RUN_DATE)
+    assert [scans_of(name, profile) for name in tables] == [2, 2, 2]
+
+
+def test_a_period_opens_no_file_of_other_dates(spark, source_of, tmp_path):
+    source = source_of(query_history=[statement("2026-04-25 23:59"), statement("2026-04-26")])
+    log = read_source(spark, source, "query_history").withColumn("start_date", day_of("start_time"))
+    log.write.partitionBy("start_date").parquet(f"{tmp_path}/query_history.parquet")
+    # The file of the later date is corrupted on purpose: reading it would fail.
+    (outside,) = tmp_path.glob("*/start_date=2026-04-26/*.parquet")
+    outside.write_bytes(b"not parquet")
+    profile = usage.query_type_profile(spark, str(tmp_path))
+    assert profile.first().query_count == 1 and "query_text" not in physical_plan(profile)
 
 
 def test_the_staging_suite_reads_whole_transactions_once(large_spark, sample_source):

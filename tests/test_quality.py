@@ -2,19 +2,21 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from datetime import time
+from datetime import datetime, time
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.domain import RUN_DATE
-from tallyhouse.operators import checks, profiling
+from tallyhouse.operators import checks, discovery, profiling
 from tallyhouse.plans.quality import jobs
+from tallyhouse.plans.quality.feeds import Feed
 from tallyhouse.plans.warehouse.jobs import warehouse_build
 from tallyhouse.sources.readers import read_bank_sources, read_source
 from tallyhouse.sources.tables import StoredTable
 from tests.comparing import assert_same_rows
-from tests.tables import alert, customer, deliver, transaction
+from tests.tables import alert, customer, deliver, statement, transaction
 
 
 @pytest.fixture
@@ -138,3 +140,56 @@ def test_estimated_quantiles_are_values_of_nearly_the_right_rank(spark, any_sour
         assert bisect_right(amounts, amount) >= (share - 0.001) * count - 1
         assert amount >= previous.get((currency, kind), amount)
         previous[currency, kind] = amount
+
+
+def test_the_rows_behind_a_failing_test_are_stored(spark, clean_source, target):
+    deliver(clean_source, "bank_transactions", [transaction(customer_id=9)])
+    results = jobs.staging_test_suite(spark, clean_source, target=target)
+    assert results.where("status = 'fail'").count() == 1
+    orphans = StoredTable(spark, target, "stg_transactions.customer_id.relationships").read()
+    assert_same_rows(orphans.select("customer_id"), [(9,)])
+
+
+def test_a_post_dated_row_does_not_hide_a_stale_feed(spark, source_of):
+    stale = transaction(transaction_date="2027-01-01", loaded_at="2026-04-20")
+    source = source_of(bank_transactions=[stale])
+    moments = [datetime(2026, 4, 19), datetime(2026, 4, 21), datetime(2026, 4, 25, 0, 30)]
+    feeds = [Feed("bank_transactions", error_hours=None)]
+    graded = jobs.load_freshness(spark, source, check_times=moments, feeds=feeds)
+    expected = [(None, "error"), (24.0, "pass"), (120.5, "warn")]
+    assert_same_rows(graded.select("age_hours", "status"), expected)
+
+
+def test_a_damaged_mart_leaves_something_unexplained(spark, clean_source, target):
+    deliver(clean_source, "bank_customers", [customer()])
+    deliver(clean_source, "bank_transactions", [transaction(amount="7", customer_id=9)])
+    warehouse_build(spark, clean_source, target=target)
+    mart = StoredTable(spark, target, "mart_customer_risk_profile")
+    mart.replace(mart.read().limit(1))
+    traced = jobs.layer_reconciliation(spark, clean_source, stored_marts=target)
+    money = traced.where("measure = 'total_transaction_amount'").first()
+    assert money[2:] == (107, 7, 100, 100, -100)
+    assert {row.mart for row in traced.collect() if row.unexplained} == {mart.name}
+
+
+def test_profiles_keep_every_digit_of_the_extremes(spark, source_of):
+    source = source_of(query_history=[statement(cloud_credits="0.048790")])
+    by_operator = profiling.column_profile(read_source(spark, source, "query_history"))
+    for profile in (by_operator, jobs.any_table_profile(spark, source, tables=["query_history"])):
+        credits = profile.where("column_name = 'cloud_credits'").first()
+        assert credits.max_number == Decimal("0.04879")
+
+
+def test_tests_are_proposed_up_to_the_limits_whatever_the_names(spark):
+    children = [(number % 50, "ab"[number % 2], str(number % 3)) for number in range(99)]
+    tables = {
+        "parent": spark.range(50).toDF("value"),
+        "child": spark.createDataFrame([*children, (77, None, "0")], ["a.b", "rows", "position"]),
+    }
+    expected = [
+        *(("parent", "value", test, None, 0) for test in ("not_null", "unique")),
+        *(("child", name, "not_null", None, 0) for name in ("a.b", "position")),
+        *(("child", "rows", "accepted_values", value, 0) for value in "ab"),
+        ("child", "a.b", "relationships", "parent.value", 1),
+    ]
+    assert_same_rows(discovery.propose_tests(tables, max_values=2), expected)
