@@ -1,17 +1,14 @@
 """The three audits. Each reduces profiles of its tables to graded findings."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.domain import INACTIVE_ACCOUNT_STATUSES
 from tallyhouse.functions.numbers import CREDIT_TOTAL, overall, ratio, total
 from tallyhouse.functions.periods import Period
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.profiling import duplicate_key_summary, uniformity
 from tallyhouse.plans.access import grants, inheritance
 from tallyhouse.plans.health.findings import findings
 from tallyhouse.plans.quality import profiles
@@ -19,28 +16,21 @@ from tallyhouse.plans.usage import credits, workload
 from tallyhouse.session import run_together
 
 
-def quality_findings(tables: Mapping[str, DataFrame], catalog: DataFrame) -> DataFrame:
-    """Grade the defects of the raw bank sources, and the catalogued tables without a key."""
-    customers, transactions = tables["bank_customers"], tables["bank_transactions"]
-    keys = profiles.per_source(tables, lambda rows, table: duplicate_key_summary(rows, table.key))
-    spreads = profiles.per_source(tables, lambda rows, table: uniformity(rows, table.accepted))
-    uniform = spreads.where("is_uniform").groupBy("table_name").count()
-    links = profiles.relationship_integrity(tables)
-    unlinked = links.where(F.col("status") == "N/A")
-    negative = transactions.where(F.col("amount") < 0).groupBy().count()
+def quality_findings(profile: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Grade the defects in a saved ``source_profile``, and the catalogued tables without a key."""
+    children = profile.where(F.col("table_name") != "bank_customers")
+    transactions = profile.where(F.col("table_name") == "bank_transactions")
     keyless = profiles.audit_catalog(catalog).where(~F.col("has_key"))
-    inactive = customers.where(F.trim("account_status").isin(*INACTIVE_ACCOUNT_STATUSES))
-    activity = profiles.activity_by_status(inactive, transactions)
-    still_active = activity.agg(total("transacting_count").alias("count"))
+    customers = F.lit("bank_customers")
     return union_all(
         [
-            findings("duplicate_key", keys, "table_name", "excess_rows"),
-            findings("orphan_rows", links, "child_table", "orphan_rows"),
-            findings("negative_amounts", negative, F.lit("bank_transactions"), "count"),
-            findings("missing_column", unlinked, "child_table", F.lit(1)),
+            findings("duplicate_key", profile, "table_name", "excess_rows"),
+            findings("orphan_rows", children, "table_name", "orphan_rows"),
+            findings("negative_amounts", transactions, "table_name", "negative_rows"),
+            findings("missing_column", profile, "table_name", "missing_links"),
             findings("no_key", keyless, "table_name", "column_count"),
-            findings("inactive_activity", still_active, F.lit("bank_customers"), "count"),
-            findings("uniform_columns", uniform, "table_name", "count"),
+            findings("inactive_activity", transactions, customers, "inactive_customers"),
+            findings("uniform_columns", profile, "table_name", "uniform_columns"),
         ]
     )
 

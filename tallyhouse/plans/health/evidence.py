@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ordering import largest_first
 from tallyhouse.plans.access import jobs as access
 from tallyhouse.plans.health.reports import Section
-from tallyhouse.plans.quality import jobs as quality
 from tallyhouse.plans.usage import jobs as usage
 
 
-def quality_sections(spark: SparkSession, source: str, run_date: date) -> list[Section]:
-    """The sources' sizes, freshness, keys and links."""
+def quality_sections(profile: DataFrame, run_date: date) -> list[Section]:
+    """The sources' sizes, ages, keys and links, from the profile that their audit stored."""
+    aged = profile.withColumn("days_since_newest", F.datediff(F.lit(run_date), "max_date"))
+    shown = {
+        "Sources": ("row_count", "min_date", "max_date", "days_since_newest", "future_rows"),
+        "Keys": ("distinct_keys", "null_key_rows", "excess_rows", "largest_group"),
+        "Links": ("orphan_rows", "customers_covered_pct", "inactive_customers", "missing_links"),
+    }
     by_table = ["table_name"]
-    links = quality.referential_integrity(spark, source)
-    return [
-        Section("Sources", quality.table_overview(spark, source, run_date=run_date), by_table),
-        Section("Freshness", quality.source_freshness(spark, source, run_date=run_date), by_table),
-        Section("Keys", quality.duplicate_key_summary(spark, source), by_table),
-        Section("Relationships", links, ["child_table", "column_name"]),
-    ]
+    return [Section(title, aged.select(*by_table, *shown[title]), by_table) for title in shown]
 
 
 def cost_sections(spark: SparkSession, source: str, run_date: date) -> list[Section]:
@@ -59,6 +58,3 @@ def access_sections(spark: SparkSession, source: str, run_date: date) -> list[Se
             limit=10,
         ),
     ]
-
-
-SECTIONS = {"data_quality": quality_sections, "cost": cost_sections, "access": access_sections}

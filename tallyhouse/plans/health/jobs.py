@@ -1,16 +1,19 @@
 """Entry points for the audits, their routing and their reports."""
 
+import uuid
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.domain import RUN_DATE
 from tallyhouse.functions.periods import Period
-from tallyhouse.operators.frames import labelled
-from tallyhouse.plans.health import audits, evidence, findings, reports
+from tallyhouse.operators.frames import labelled, union_all
+from tallyhouse.operators.sizing import checkpoint
+from tallyhouse.plans.health import audits, evidence, findings, history, reports
 from tallyhouse.plans.health.audits import CostLimits
+from tallyhouse.plans.quality.profiles import source_profile
 from tallyhouse.session import run_together
 from tallyhouse.sources.folders import Folder, resolve_target
 from tallyhouse.sources.readers import read_bank_sources, read_source, read_sources
@@ -18,16 +21,23 @@ from tallyhouse.sources.schemas import ACCESS_SOURCES, USAGE_SOURCES
 from tallyhouse.sources.tables import StoredTable
 
 AUDITS = ("data_quality", "cost", "access")
+_PROFILE = "source_profile"
 
 
 def _findings_table(spark: SparkSession, target: str | None, audit: str) -> StoredTable:
     return StoredTable(spark, target, f"{audit}_findings")
 
 
-def data_quality_audit(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
-    """Audit the raw sources and the column catalog, and store each defect as a graded finding."""
-    catalog = read_source(spark, source, "column_catalog")
-    found = audits.quality_findings(read_bank_sources(spark, source), catalog)
+def data_quality_audit(
+    spark: SparkSession, source: str, *, target: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Audit the raw sources and the column catalog, and store each defect as a graded finding.
+
+    The profile of the sources is stored too, as evidence for the report.
+    """
+    target, catalog = resolve_target(spark, target), read_source(spark, source, "column_catalog")
+    profile = source_profile(read_bank_sources(spark, source), run_date)
+    found = audits.quality_findings(StoredTable(spark, target, _PROFILE).replace(profile), catalog)
     return _findings_table(spark, target, "data_quality").replace(found)
 
 
@@ -55,7 +65,8 @@ def access_audit(spark: SparkSession, source: str, *, target: str | None = None)
 def _audit_steps(
     spark: SparkSession, source: str, target: str, run_date: date
 ) -> dict[str, Callable[[], DataFrame]]:
-    jobs = (data_quality_audit, partial(cost_audit, run_date=run_date), access_audit)
+    dated = (partial(job, run_date=run_date) for job in (data_quality_audit, cost_audit))
+    jobs = (*dated, access_audit)
     return {audit: partial(job, spark, source, target=target) for audit, job in zip(AUDITS, jobs)}
 
 
@@ -100,20 +111,64 @@ def health_check_reports(
 ) -> DataFrame:
     """Run the three audits and write a Markdown report on each, with a score and recommendations.
 
-    The reports are stored as a table, and as files under ``<target>/reports/<date>-<edition>``.
+    The reports are stored as a table, and as files under ``<target>/reports/<date>-<edition>``,
+    each beside an appendix of all its findings.
     """
     target = resolve_target(spark, target)
+    table = StoredTable(spark, target, "health_reports")
+    edition = f"reports/{run_date}-{table.version + 1}"
+    sections = {
+        "data_quality": lambda: evidence.quality_sections(
+            StoredTable(spark, target, _PROFILE).read(), run_date
+        ),
+        "cost": partial(evidence.cost_sections, spark, source, run_date),
+        "access": partial(evidence.access_sections, spark, source, run_date),
+    }
 
     def write_up(audit: str, run_audit: Callable[[], DataFrame]) -> DataFrame:
         title = f"{audit.replace('_', ' ').capitalize()} report, {run_date}"
-        sections = evidence.SECTIONS[audit](spark, source, run_date)
-        return reports.report(title, run_audit(), sections)
+        # A stopped run may have left an appendix in this edition, so the name is a new one.
+        found, appendix = run_audit(), f"{edition}/{audit}-findings-{uuid.uuid4().hex[:8]}"
+        reports.write_appendix(found, f"{target}/{appendix}")
+        return checkpoint(reports.report(title, found, sections[audit](), appendix)).rows
 
     steps = _audit_steps(spark, source, target, run_date)
     written = run_together(spark, {name: partial(write_up, name, steps[name]) for name in AUDITS})
-    table = StoredTable(spark, target, "health_reports")
     stored = table.replace(labelled("audit", written))
-    folder = Folder(spark, f"{target}/reports/{run_date}-{table.version}")
+    folder = Folder(spark, f"{target}/{edition}")
     for audit, markdown in stored.select("audit", "markdown").take(len(AUDITS)):
         folder.add_text(f"{audit}.md", f"{markdown}\n")
     return stored
+
+
+def finding_changes(
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    run_date: date = RUN_DATE,
+    previous_date: date | None = None,
+    reuse_previous: bool = False,
+) -> DataFrame:
+    """Compare two health checks, and store which findings are new, resolved or still open.
+
+    The current check sees the sources as they are. The previous one, by default 30 days earlier,
+    sees them as they were then; with ``reuse_previous``, the check stored for that date is taken
+    instead. Each is kept under its run date, beside those of all other dates.
+    """
+    target = resolve_target(spark, target)
+    stored = history.history_table(spark, target)
+    before, checked = previous_date or run_date - timedelta(days=30), stored.progress.get("dates", [])
+    if reuse_previous and str(before) not in checked:
+        raise FileNotFoundError(f"No check of {before} is stored under {target}")
+    tables = {
+        name: read_source(spark, source, name, load_time=not reuse_previous)
+        for name in history.AUDITED_SOURCES
+    }
+    steps = {str(run_date): partial(history.check, tables, run_date)}
+    if not reuse_previous:
+        steps.setdefault(str(before), partial(history.check, history.as_of(tables, before), before))
+    found = union_all(run_together(spark, steps).values())
+    stored.replace_slices(checkpoint(found).rows, steps, {"dates": sorted({*checked, *steps})})
+    compared = history.changes(stored.read([str(before)]), stored.read([str(run_date)]))
+    return StoredTable(spark, target, "finding_changes").replace(compared)

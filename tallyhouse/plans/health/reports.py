@@ -1,13 +1,14 @@
 """Readable Markdown reports.
 
 A report is a score and a series of short tables. Spark reduces each table to its first rows and
-renders it, so a report's size does not depend on the data. The full findings stay in their tables.
+renders it, so a report's size does not depend on the data. It shows the worst findings of every
+kind, says how many there are, and names an appendix that holds them all.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
@@ -20,17 +21,17 @@ from tallyhouse.operators.ordering import largest_first, top_rows
 # keeps the scores of small and large accounts comparable.
 PENALTIES = {"Critical": 25, "High": 10, "Medium": 5, "Low": 2}
 
-ROWS_PER_TABLE = 25
+FINDINGS_SHOWN_PER_KIND = 10
 
 
 @dataclass(frozen=True)
 class Section:
-    """A heading, and the table whose first rows appear under it."""
+    """A heading and a table. Unless it has a limit, the table must have few rows by nature."""
 
     heading: str
     rows: DataFrame
     order: Sequence[Column | str]
-    limit: int = ROWS_PER_TABLE
+    limit: int | None = None
 
 
 def _cell(name: str, data_type: DataType) -> Column:
@@ -52,9 +53,12 @@ def _render(section: Section) -> DataFrame:
     titles = " | ".join(field.name.replace("_", " ").capitalize() for field in fields)
     header = f"| {titles} |\n|{' --- |' * len(fields)}\n"
     cells = F.concat_ws(" | ", *(_cell(field.name, field.dataType) for field in fields))
-    lines = top_rows(section.rows, section.order, section.limit).select(
-        "position", F.format_string("| %s |", cells).alias("line")
-    )
+    if section.limit:
+        shown = top_rows(section.rows, section.order, section.limit)
+    else:
+        place = F.row_number().over(Window.orderBy(*section.order))
+        shown = section.rows.withColumn("position", place)
+    lines = shown.select("position", F.format_string("| %s |", cells).alias("line"))
     table = F.when(F.count("*") > 0, F.concat(F.lit(header), _in_order("line", "\n")))
     text = F.concat(F.lit(f"## {section.heading}\n\n"), table.otherwise("None."))
     return lines.agg(text.alias("text"))
@@ -65,13 +69,30 @@ def _finding_sections(found: DataFrame) -> list[Section]:
     kinds = found.groupBy("severity", "finding").agg(
         F.count("*").alias("subjects"), F.min("action").alias("action")
     )
-    worst_first = [gravest, "finding", *largest_first("metric", "subject")]
+    worst_first = Window.partitionBy("finding").orderBy(*largest_first("metric", "subject"))
+    # Spark applies this limit before the shuffle as well, so no kind gathers in one task.
+    ranked = found.withColumn("place", F.row_number().over(worst_first))
+    worst = ranked.where(F.col("place") <= FINDINGS_SHOWN_PER_KIND)
+    # There are no more kinds than ``FINDING_KINDS`` lists.
+    counted = worst.join(F.broadcast(kinds.select("finding", "subjects")), "finding")
+    rank = F.format_string("%d of %d", "place", "subjects").alias("rank")
     return [
         Section("Recommendations", kinds, [gravest, "finding"]),
-        Section(f"Findings (top {ROWS_PER_TABLE})", found.drop("action"), worst_first),
+        Section(
+            "Worst findings of each kind",
+            counted.select("severity", "finding", rank, "subject", "metric"),
+            [gravest, "finding", *largest_first("metric", "subject")],
+        ),
     ]
 
 
+def write_appendix(found: DataFrame, folder: str) -> None:
+    """Write every finding to a new folder of CSV files, by kind and worst first."""
+    ordered = found.orderBy("finding", *largest_first("metric", "subject"))
+    as_given = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    ordered.write.csv(folder, header=True, escape='"', **as_given)
+
+
 def score(found: DataFrame) -> DataFrame:
     """Score an audit from 0 to 100, and count its findings by severity."""
     kinds = found.groupBy("severity", "finding").count()
@@ -83,7 +104,7 @@ def score(found: DataFrame) -> DataFrame:
     return kinds.agg(points.alias("score"), *counts)
 
 
-def report(title: str, found: DataFrame, evidence: Sequence[Section]) -> DataFrame:
+def report(title: str, found: DataFrame, evidence: Sequence[Section], appendix: str) -> DataFrame:
     """Give an audit's ``score`` in one row, with the whole report as ``markdown``."""
     sections = [*_finding_sections(found), *evidence]
     rendered = (_render(s).withColumn("position", F.lit(i)) for i, s in enumerate(sections))
@@ -92,6 +113,6 @@ def report(title: str, found: DataFrame, evidence: Sequence[Section]) -> DataFra
     body = _in_order("text", "\n\n").alias("body")
     assembled = union_all([scored, *rendered]).agg(*figures, body)
     tally = ", ".join(f"%d {severity.lower()}" for severity in SEVERITIES)
-    layout = f"# %s\n\n**Score: %d of 100.** Findings: {tally}.\n\n%s"
-    markdown = F.format_string(layout, F.lit(title), *scored.columns, "body")
+    layout = f"# %s\n\n**Score: %d of 100.** Findings: {tally}. All are listed in `%s`.\n\n%s"
+    markdown = F.format_string(layout, F.lit(title), *scored.columns, F.lit(appendix), "body")
     return assembled.select(*scored.columns, markdown.alias("markdown"))

@@ -1,5 +1,8 @@
 """Audits at their thresholds, resumed routing, and the written reports."""
 
+import re
+from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -12,7 +15,7 @@ from tallyhouse.plans.health.findings import findings, route, summarise_routes
 from tallyhouse.sources.tables import StoredTable
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.faults import Stopped, stop_at_publication
-from tests.tables import metered, statement
+from tests.tables import customer, grant, metered, statement, transaction
 
 
 def test_cost_limits_are_strict_and_can_be_changed(spark, source_of):
@@ -49,7 +52,8 @@ def test_nothing_is_routed_unless_every_audit_finished(spark, empty_source, targ
 
 
 def test_routing_resumes_from_the_stored_findings(spark, awkward_source, target):
-    with stop_at_publication(4, published=False), pytest.raises(Stopped):
+    # The log comes after the profile of the sources and the findings of three audits.
+    with stop_at_publication(5, published=False), pytest.raises(Stopped):
         jobs.health_check_routing(spark, awkward_source, target=target)
     for _ in range(2):
         log = jobs.health_check_routing(spark, "/not/read", target=target, route_only=True)
@@ -70,7 +74,7 @@ def test_a_report_is_scored_by_kind_and_escapes_its_cells(spark):
         reports.Section("Largest", subjects, [F.desc("size")], limit=1),
         reports.Section("Nothing", subjects.limit(0), ["name"]),
     ]
-    row = reports.report("100% made up", found, evidence).first()
+    row = reports.report("100% made up", found, evidence, "appendix").first()
     assert row[:5] == (75, 2, 0, 0, 0)
     assert row.markdown.startswith("# 100% made up\n\n**Score: 75 of 100.** Findings: 2 critical")
     table = "| Name | Size |\n| --- | --- |\n| a\\|b c | 1,234.50 |"
@@ -84,5 +88,46 @@ def test_each_audit_gets_a_report_with_all_its_recommendations(spark, sample_sou
         found = StoredTable(spark, target, f"{row.audit}_findings").read().collect()
         assert 0 <= row.score < 100 and sum(row[2:6]) == len(found)
         assert all(finding.action in row.markdown for finding in found)
+        for kind, subjects in Counter(finding.finding for finding in found).items():
+            assert f"| {kind} | 1 of {subjects} |" in row.markdown
+        appendix = re.search("All are listed in `(.*?)`", row.markdown)[1]
+        listed = spark.read.csv(f"{target}/{appendix}", header=True, escape='"', multiLine=True)
+        assert_same_rows(listed.select("finding", "subject"), [finding[:2] for finding in found])
         file = Path(target, "reports", "2026-04-25-1", f"{row.audit}.md")
         assert file.read_text(encoding="utf-8") == f"{row.markdown}\n"
+
+
+def test_new_resolved_and_open_findings_are_told_apart(spark, source_of, target):
+    source = source_of(
+        bank_customers=[customer()],
+        bank_transactions=[
+            transaction(amount="-1", loaded_at="2026-03-26 23:59"),
+            transaction(amount="-1", loaded_at="2026-03-27"),
+        ],
+        account_roles=[
+            {"role_name": name, "created_on": day, "is_system": False}
+            for name, day in {"A": "2026-03-26", "B": "2026-01-01", "C": "2026-03-27"}.items()
+        ],
+        grants_to_users=[
+            grant("U1", "A", created_on="2026-03-27"),
+            grant("U1", "B", deleted_on="2026-03-27"),
+        ],
+        warehouse_metering=[metered("2026-02-25", "1")],
+    )
+    expected = [
+        ("negative_amounts", "bank_transactions", "High", "open", 1.0, 2.0),
+        ("duplicate_key", "bank_transactions", "Critical", "new", None, 1.0),
+        ("unused_role", "A", "Low", "resolved", 1.0, None),
+        ("unused_role", "B", "Low", "new", None, 1.0),
+        ("unused_role", "C", "Low", "new", None, 1.0),
+        ("idle_days", "account", "Medium", "open", 29.0, 30.0),
+    ]
+    with stop_at_publication(2, published=False), pytest.raises(Stopped):
+        jobs.finding_changes(spark, source, target=target)
+    may = date(2026, 5, 1)
+    same = jobs.finding_changes(spark, source, target=target, run_date=may, previous_date=may)
+    assert_same_rows(same.select("status"), [("open",)] * 5)
+    found = jobs.finding_changes(spark, source, target=target, reuse_previous=True)
+    assert_same_rows(found.drop("audit"), expected)
+    kept = StoredTable(spark, target, "finding_history").read().groupBy(F.month("run_date")).count()
+    assert_same_rows(kept, [(3, 3), (4, 5), (5, 5)])
