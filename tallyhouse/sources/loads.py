@@ -105,7 +105,7 @@ def pending_runs(table: StoredTable, source: str, name: str, cutoffs: Sequence[d
         batches = {0: []}
     number, runs = table.progress.get("run", 0), []
     for place, days in batches.items():
-        again = any(day in seen for day in days)
+        again = not paths and any(day in seen for day in days)
         number = max(number, place) + 1 if days else max(number, 1)
         seen = seen | {day: grown[day] for day in days}
         complete = consumed if place == max(batches) else None
