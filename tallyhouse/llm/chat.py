@@ -168,7 +168,8 @@ def audit_conversations(formatted: DataFrame, ranks_file: str) -> DataFrame:
             turns, text = read_turns(ids, encoding), read_learned_text(ids, mask, encoding)
             everything.update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
             learned.update(text.encode())
-            counts += len(turns), len(text), len(encoding.decode(ids.tolist())), len(ids), mask.sum()
+            transcript = encoding.decode(ids.tolist())
+            counts += len(turns), len(text), len(transcript), len(ids), mask.sum()
         n_turns, loss_chars, *sizes = counts.tolist()
         return n_turns, everything.hexdigest(), loss_chars, learned.hexdigest(), *sizes
 

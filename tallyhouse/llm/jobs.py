@@ -63,8 +63,8 @@ def stored_tokens(
     target: str | None = None,
 ) -> DataFrame:
     """Write the documents' ids as a token store, then fetch and checksum each through its index."""
-    docs = read_table(spark, source, "documents")
-    store = write_token_store(docs, tokenizer_file(tokenizer), resolve_target(spark, target), end_id)
+    docs, target = read_table(spark, source, "documents"), resolve_target(spark, target)
+    store = write_token_store(docs, tokenizer_file(tokenizer), target, end_id)
     return store.lookup(store.keys(spark)).select(
         "doc_id",
         "start",

@@ -74,7 +74,8 @@ def spans_in(text: str, deobfuscate: Deobfuscator) -> list[Span]:
     plain, normalised = set(_detect(text)), deobfuscate(text)
     found = set(plain)
     if normalised.text != text:
-        found |= {(kind, *normalised.source_span(*span)) for kind, *span in _detect(normalised.text)}
+        for kind, start, end in _detect(normalised.text):
+            found.add((kind, *normalised.source_span(start, end)))
     in_order = sorted(found, key=lambda span: (KINDS.index(span[0]), span))
     return [Span(*span, disguised=span not in plain) for span in in_order]
 

@@ -17,7 +17,7 @@ _REGISTER_BITS = 24
 
 
 class Shingles(NamedTuple):
-    """The distinct shingles of some texts. Between two bounds, hashes ascend and shares sum to 1."""
+    """Each text's distinct shingles, between two bounds. Hashes ascend and shares sum to 1."""
 
     bounds: np.ndarray
     hashes: np.ndarray

@@ -67,7 +67,8 @@ class TokenEncoder:
         return encode_distinct(split_words(pc.coalesce(apart, words)), self._encode_parts)
 
     def _encode_parts(self, parts: pa.Array) -> pa.ListArray:
-        spell, merge = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.model.tokenize
+        spell = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        merge = self._tokenizer.model.tokenize
         alphabet = re.findall(_LETTER, "".join(map(chr, range(256))))
         as_bytes = {ord(letter): spell(letter)[0][0] for letter in alphabet}
 

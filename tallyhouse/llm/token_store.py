@@ -122,7 +122,8 @@ class TokenStore:
         little-endian uint32. Only keys and offsets are shuffled.
         """
         distinct = keys.select(F.col("doc_id").cast("long")).distinct()
-        by_part = _with_hashes(distinct, self.parts).repartition("part").sortWithinPartitions("part")
+        hashed = _with_hashes(distinct, self.parts)
+        by_part = hashed.repartition("part").sortWithinPartitions("part")
         runs = by_part.mapInArrow(self._locate, "doc_id long, shard int, first int, count int")
         by_shard = runs.repartitionById(max(len(self.shards), 1), "shard")
         in_order = by_shard.sortWithinPartitions("shard", "first")
@@ -190,7 +191,8 @@ def _write_shards(
                 keys = batch["doc_id"]
                 for ids in map(encode, bounded(batch["text"], 24 * MEGABYTE)):
                     count, ends = len(ids), ids.offsets.to_numpy()
-                    payload.write(np.insert(ids.values.to_numpy().astype(id_type), ends[1:], end_id))
+                    narrow = ids.values.to_numpy().astype(id_type)
+                    payload.write(np.insert(narrow, ends[1:], end_id))
                     lengths = np.diff(ends).astype(_OFFSET) + 1
                     bounds.write(written + lengths.cumsum())
                     place = [pa.repeat(shard, count), pa.repeat(name, count)]
@@ -198,7 +200,8 @@ def _write_shards(
                         [keys[:count], *place, documents + np.arange(count), lengths],
                         ["doc_id", "shard", "name", "number", "n_tokens"],
                     )
-                    keys, documents, written = keys[count:], documents + count, written + lengths.sum()
+                    keys, documents = keys[count:], documents + count
+                    written += lengths.sum()
 
     # The second key orders the rows of a repeated id, and the third spreads identical ones.
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))

@@ -28,7 +28,8 @@ def matches_by_hand(text, items, window):
     for key, item in ((str(key), split(item)) for key, item in set(items)):
         for offset, word in enumerate(item):
             for start in (n for n, other in enumerate(found) if other == word):
-                length = len(os.path.commonprefix([found[start : start + len(item)], item[offset:]]))
+                onward = found[start : start + len(item)]
+                length = len(os.path.commonprefix([onward, item[offset:]]))
                 continues = start and offset and found[start - 1] == item[offset - 1]
                 if length >= min(window, len(item)) and not continues:
                     yield start, length, key, offset
@@ -54,11 +55,12 @@ def test_longest_matches_equal_brute_force_in_any_blocks(spark, block_bytes):
     def babble(length):
         return "".join(dice.choices(["a ", "A-", "b_", "é,"], k=length))
 
-    items = [*enumerate(map(babble, (1, 3, 9, 20, 30, 30)), 7), (1, None), (2, "?"), (3, "SAME text")]
-    items += [items[2], (4, " ".join(words(2_000, 0)[5:15]))]
+    items = [*enumerate(map(babble, (1, 3, 9, 20, 30, 30)), 7), (1, None), (2, "?")]
+    items += [items[2], (3, "SAME text"), (4, " ".join(words(2_000, 0)[5:15]))]
     rows = odd_rows() + [(100 + n, babble(n)) for n in range(50)]
     docs = documents(spark, rows).withColumns({"matches": F.lit("x"), "row": F.lit("x")})
-    found = find_benchmark_text(docs, benchmark_of(spark, items), 6, block_bytes=block_bytes).collect()
+    benchmark = benchmark_of(spark, items)
+    found = find_benchmark_text(docs, benchmark, 6, block_bytes=block_bytes).collect()
     assert_same_rows([row[:2] for row in found], rows)
     for row in found:
         expected = sorted(matches_by_hand(row.text, items, 6))

@@ -85,7 +85,8 @@ def test_components_of_a_shuffled_chain_and_a_hub(spark):
     order = Random(3).sample(range(60), 60)
     links = [*zip(order, order[1:]), *((99, n) for n in range(70, 90)), (5, 5), (71, 99)]
     found = connected_components(table(spark, links, node="int64", other="int64"))
-    assert_same_rows(found.rows, least_reachable({n for link in links for n in link}, links).items())
+    nodes = {node for link in links for node in link}
+    assert_same_rows(found.rows, least_reachable(nodes, links).items())
 
 
 def test_classes_equal_the_components_of_all_pairs(spark):
@@ -98,7 +99,8 @@ def test_no_link_within_a_bucket_is_lost_in_small_tiles_without_broadcasts(large
     texts, likeness = tangled_texts(), Likeness(bands=1, rows=1, block_bytes=5_000)
     keys = band_keys(weighted_shingles(pa.array(texts), 5), 1, 1)
     expected = classes_by_hand(texts, lambda a, b: keys[a, 0] == keys[b, 0])
-    assert_same_rows(duplicate_classes(documents(large_spark, enumerate(texts)), likeness), expected)
+    docs = documents(large_spark, enumerate(texts))
+    assert_same_rows(duplicate_classes(docs, likeness), expected)
 
 
 def test_odd_rows_all_get_a_class_and_one_of_each_class_stays(spark):

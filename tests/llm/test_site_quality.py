@@ -36,7 +36,8 @@ def test_large_sites_speak_for_themselves_and_sparse_ones_are_shrunk(large_spark
 
 def test_the_site_decides_a_text_that_could_be_either(spark):
     good, junk, unclear = " ".join(words(99, 1)), "$$$ !!! " * 99, "WORD 12345 " * 50
-    rows = [(good, "one", 1)] * 40 + [(junk, "two", 0)] * 40 + [(unclear, "x", n) for n in (0, 1)] * 5
+    rows = [(good, "one", 1)] * 40 + [(junk, "two", 0)] * 40
+    rows += [(unclear, "x", n) for n in (0, 1)] * 5
     rows += [(unclear, "one", None), (unclear, "two", None)]
     pages = [(n, text, f"http://{host}.test/a/{n}") for n, (text, host, _) in enumerate(rows)]
     docs = table(spark, pages, doc_id="int64", text="string", url="string")
