@@ -186,7 +186,7 @@ class Suite:
         return self._with_labels(totals, F.col("n").alias("failures"), status.alias("status"))
 
     def evidence(self, results: DataFrame) -> dict[str, DataFrame]:
-        """Give the ``failures`` of each check that ``results`` shows to fail, under a table name."""
+        """Give the ``failures`` of each check that ``results`` shows to fail, by name."""
         failed = set(results.where(F.col("status") == "fail").select(*CHECK_KEY).collect())
         return {
             f"{model}.{check.column}.{check.name}": check.failures(self._models[model])

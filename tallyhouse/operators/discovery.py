@@ -58,7 +58,7 @@ class ValueCounts:
 
     def labels(self, position: str = "position") -> list[Column]:
         """A position's ``table_name``, ``column_name`` and ``data_type``."""
-        known = ((table, field.name, field.dataType.simpleString()) for table, field in self._fields)
+        known = ((table, f.name, f.dataType.simpleString()) for table, f in self._fields)
         names = zip(("table_name", "column_name", "data_type"), zip(*known))
         return [F.get(F.lit(list(texts)), position).alias(name) for name, texts in names]
 
@@ -118,8 +118,8 @@ def profile_tables(tables: Mapping[str, DataFrame], run_date: date, sigmas: floa
     judged = attach(attach(values, summary, ["position"]), spread, ["position"])
     far = judged.where(F.abs(distance) > sigmas * F.col("stddev_value"))
     outliers = far.groupBy("position").agg(F.sum(rows).alias("outliers"))
-    described = attach(summary.rows, spread, ["position"], "left").join(outliers, "position", "left")
-    return described.select(
+    described = attach(summary.rows, spread, ["position"], "left")
+    return described.join(outliers, "position", "left").select(
         *counts.labels(),
         *("row_count", "null_count", "distinct_count", "top_count", "min_number", "max_number"),
         *("mean_value", "median_value", "stddev_value"),

@@ -120,7 +120,8 @@ def union_sets(holdings: DataFrame, contents: Checkpoint, item: Sequence[str]) -
     )
     names = {n: f"part{n}" for n in sorted(json.loads(tiers.measured["used"]) or [0], reverse=True)}
     ranked = attach(holdings, tiers, ["set"])
-    owners = checkpoint(ranked.groupBy("owner").agg(*(_part_name(n).alias(names[n]) for n in names)))
+    part_names = {name: _part_name(number) for number, name in names.items()}
+    owners = checkpoint(ranked.groupBy("owner").agg(*named(part_names)))
 
     placed, parts = attach(ranked, owners, ["owner"]), {}
     for number, name in names.items():

@@ -44,25 +44,26 @@ def _only_in(this: _Access, other: _Access) -> DataFrame:
     Such a role must come by an assignment, or by a chain, that only this date has. All others,
     which are nearly all, are never expanded per user.
     """
-    assignment = ["owner", "set"]
+
+    def expand(assignments: str, chains: DataFrame) -> DataFrame:
+        held = attach(this.held.rows, other.held, ["owner", "set"], assignments)
+        size = this.reach.size
+        return lookup_join(held, chains, ["set"], "inner", lookup_size=size, lookup_repeats=True)
+
     new_chains = attach(this.reach.rows, other.reach, ["set", "node"], "left_anti")
-    join = partial(lookup_join, keys=["set"], how="inner", lookup_repeats=True)
-    ways = [
-        join(attach(this.held.rows, other.held, assignment, how), chains, lookup_size=this.reach.size)
-        for how, chains in (("left_anti", this.reach.rows), ("left_semi", new_chains))
-    ]
+    ways = [expand("left_anti", this.reach.rows), expand("left_semi", new_chains)]
     shortest = F.min(F.struct("depth", F.col("set").alias("via_role"))).alias("way")
     return other.roles.outside(union_all(ways)).groupBy("owner", "node").agg(shortest)
 
 
 def drift(role_grants: DataFrame, user_grants: DataFrame, earlier: date, later: date) -> DataFrame:
     """List every role, assigned or inherited, that a user ``gained`` or ``lost`` between dates."""
-    dates = {"before": earlier, "after": later}
-    steps = {name: partial(_access_on, role_grants, user_grants, day) for name, day in dates.items()}
+    on = partial(_access_on, role_grants, user_grants)
+    steps = {"before": partial(on, earlier), "after": partial(on, later)}
     before, after = run_together(role_grants.sparkSession, steps).values()
-    changes = labelled("status", {"gained": _only_in(after, before), "lost": _only_in(before, after)})
+    changes = {"gained": _only_in(after, before), "lost": _only_in(before, after)}
     names = F.col("owner").alias("user_name"), F.col("node").alias("role_name")
-    return changes.select(*names, "status", "way.*")
+    return labelled("status", changes).select(*names, "status", "way.*")
 
 
 def _object_uses(statements: DataFrame, production: Checkpoint) -> DataFrame:
@@ -79,7 +80,7 @@ def _object_uses(statements: DataFrame, production: Checkpoint) -> DataFrame:
         )
         .select("*", F.posexplode_outer("names").alias("place", "object_name"))
     )
-    uses = lookup_join(named, production.rows, ["object_name"], "inner", lookup_size=production.size)
+    uses = attach(named.drop("names"), production, ["object_name"])
     per_user = uses.groupBy("role_name", *OBJECT, "user_name").agg(
         F.count("*").alias("queries"),
         F.count_if(F.col("place") < F.col("writes")).alias("writes"),
@@ -93,7 +94,9 @@ def _object_uses(statements: DataFrame, production: Checkpoint) -> DataFrame:
     )
 
 
-def production_usage(statements: DataFrame, objects: DataFrame, role_grants: DataFrame) -> DataFrame:
+def production_usage(
+    statements: DataFrame, objects: DataFrame, role_grants: DataFrame
+) -> DataFrame:
     """Set each role's use of production tables and views against its ``live_access`` to them.
 
     A use needs review if the role has no privilege on the object, or wrote with a read-only one.
@@ -113,7 +116,7 @@ def production_usage(statements: DataFrame, objects: DataFrame, role_grants: Dat
     levels = F.explode(F.lit(["none", "read", "write"])).alias("level")
     lacking = access.outside(uses.select("*", F.col("role_name").alias("owner"), levels))
     held = (F.when(~F.bool_or(F.col("level") == name), name) for name in ("write", "read"))
-    judged = lacking.groupBy(*uses.columns).agg(F.coalesce(*held, F.lit("none")).alias("live_access"))
-    live = F.col("live_access")
+    live = F.coalesce(*held, F.lit("none"))
     unexpected = (live == "none") | ((live == "read") & (F.col("write_count") > 0))
-    return judged.withColumn("needs_review", unexpected)
+    verdicts = live.alias("live_access"), unexpected.alias("needs_review")
+    return lacking.groupBy(*uses.columns).agg(*verdicts)

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import CREDIT_TOTAL, overall, ratio, total
+from tallyhouse.functions.numbers import CREDIT_TOTAL, overall, ratio
 from tallyhouse.functions.periods import Period
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans.access import grants, inheritance

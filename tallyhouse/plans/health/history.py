@@ -21,10 +21,11 @@ AUDITED_SOURCES = (*BANK_SOURCES, "column_catalog", *USAGE_SOURCES, *ACCESS_SOUR
 def as_of(tables: Mapping[str, DataFrame], day: date) -> dict[str, DataFrame]:
     """Wind the sources back to the end of a day. Those that keep no history stay whole."""
     loaded = F.col("loaded_at") < clock_time(day + timedelta(days=1))
+    histories = "grants_to_roles", "grants_to_users"
     return {
         **tables,
         **{name: tables[name].where(loaded) for name in STAMPED_SOURCES},
-        **{name: grants.as_of(tables[name], day) for name in ("grants_to_roles", "grants_to_users")},
+        **{name: grants.as_of(tables[name], day) for name in histories},
         "account_roles": tables["account_roles"].where(F.col("created_on") <= day),
     }
 

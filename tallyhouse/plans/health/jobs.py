@@ -158,7 +158,8 @@ def finding_changes(
     """
     target = resolve_target(spark, target)
     stored = history.history_table(spark, target)
-    before, checked = previous_date or run_date - timedelta(days=30), stored.progress.get("dates", [])
+    before = previous_date or run_date - timedelta(days=30)
+    checked = stored.progress.get("dates", [])
     if reuse_previous and str(before) not in checked:
         raise FileNotFoundError(f"No check of {before} is stored under {target}")
     tables = {

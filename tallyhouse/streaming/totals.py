@@ -80,7 +80,7 @@ def merge_customer_risk(
 
 
 def current_customer_risk(changes: DataFrame) -> DataFrame:
-    """Give each customer's counts and category from the rows that ``merge_customer_risk`` stored."""
+    """Give each customer's counts and category from what ``merge_customer_risk`` stored."""
     rows = _added_up(changes).withColumn("derived_risk_category", derived_risk_category())
     return rows.drop("risk_rating", "last_batch")
 

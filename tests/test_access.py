@@ -84,10 +84,11 @@ def test_a_role_is_wide_by_its_privileges_even_if_it_inherits_nothing(spark, sou
 def test_drift_ignores_a_role_that_is_only_reached_another_way(spark, source_of):
     ends, begins = {"deleted_on": "2026-03-01"}, {"created_on": "2026-03-01"}
     source = source_of(
-        grants_to_roles=[grant("A", "C"), grant("B", "C"), grant("C", "D", **begins), grant("D", "B")],
+        grants_to_roles=[*(grant(*link) for link in ("AC", "BC", "DB")), grant("C", "D", **begins)],
         grants_to_users=[grant("U1", "A", **ends), grant("U1", "B", **begins), grant("U2", "C")],
     )
-    found = jobs.access_drift(spark, source, run_date=date(2026, 3, 1), last_review=date(2026, 2, 28))
+    reviews = {"last_review": date(2026, 2, 28), "run_date": date(2026, 3, 1)}
+    found = jobs.access_drift(spark, source, **reviews)
     expected = [("U1", "A", "lost", 0, "A"), ("U1", "B", "gained", 0, "B")]
     expected += [("U1", "D", "gained", 2, "B"), ("U2", "D", "gained", 1, "C")]
     assert_same_rows(found, [*expected, ("U2", "B", "gained", 2, "C")])
@@ -102,7 +103,9 @@ def test_use_of_production_is_held_against_inherited_privileges(any_spark, sourc
     }
     source = source_of(
         query_history=[statement(role_name=r, query_text=text) for r in texts for text in texts[r]],
-        account_objects=[{"object_type": "TABLE", "object_name": "P.T", "environment": "production"}],
+        account_objects=[
+            {"object_type": "TABLE", "object_name": "P.T", "environment": "production"}
+        ],
         grants_to_roles=[
             *(grant(role, "VIEWER") for role in ("READER", "WRITER")),
             grant("VIEWER", "P.T", "TABLE", "SELECT"),
@@ -112,4 +115,5 @@ def test_use_of_production_is_held_against_inherited_privileges(any_spark, sourc
     found = jobs.production_usage_audit(any_spark, source)
     figures = found.select("role_name", "query_count", "write_count", "live_access", "needs_review")
     expected = [("READER", 2, 1, "read", True), ("WRITER", 1, 1, "write", False)]
-    assert_same_rows(figures, [*expected, ("VIEWER", 1, 0, "read", False), (None, 1, 0, "none", True)])
+    expected += [("VIEWER", 1, 0, "read", False), (None, 1, 0, "none", True)]
+    assert_same_rows(figures, expected)

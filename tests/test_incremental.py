@@ -113,7 +113,8 @@ def test_a_load_may_arrive_after_a_later_one(spark, growing_source, target):
 
 def test_an_append_with_a_look_back_takes_each_late_row_once(spark, growing_source, target):
     for dates in (["2026-01-05", "2026-01-04"], ["2026-01-04", "2026-01-03"]):
-        source = growing_source("bank_transactions", [transaction(transaction_date=d) for d in dates])
+        rows = [transaction(transaction_date=day) for day in dates]
+        source = growing_source("bank_transactions", rows)
         added = jobs.incremental_transaction_append(spark, source, target=target, lookback_days=2)
     counts = added.select("run_number", F.day("transaction_date"), "row_count")
     assert_same_rows(counts, [(1, 5, 1), (1, 4, 1), (2, 4, 1)])
