@@ -23,6 +23,11 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
+def text_digest() -> Column:
+    """Sixteen bytes that stand for the ``whole_text``."""
+    return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32)).alias("digest")
+
+
 def bounded(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
     """Cut a batch into runs of about ``limit`` bytes. A text is never cut, however long."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW)

@@ -2,8 +2,9 @@
 
 Each task builds suffix arrays over its documents, a shard of a few megabytes at a time, and
 binary-searches them for every suffix of every benchmark item that is long enough to count. Each
-occurrence is extended to the longest verbatim match at its location. The documents never move: the
-benchmark is sent to them, in blocks of measured size.
+occurrence is extended to the longest verbatim match at its location. The benchmark is sent to the
+documents, in blocks of measured size. With one block no document is shuffled; with more, they are
+shuffled once, to meet the matches of the other blocks.
 
 Words are runs of digits, ASCII letters in either case, and non-ASCII characters.
 """
@@ -23,11 +24,14 @@ from tallyhouse.llm.batches import (
     map_texts,
     ranges,
     split_words,
+    text_digest,
     utf8_of,
     whole_text,
 )
 from tallyhouse.llm.frames import save
 from tallyhouse.llm.suffix_array import SuffixArray
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import balanced_join
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -35,7 +39,9 @@ BLOCK_BYTES = 16 * MEGABYTE
 
 _SHARD_BYTES = 4 * MEGABYTE
 _MATCH_FIELDS = ["start", "length", "item_id", "item_start"]
-_MATCHES = "array<struct<start long, length long, item_id string, item_start long>>"
+_FOUND = (
+    "n_words long, matches array<struct<start long, length long, item_id string, item_start long>>"
+)
 _RESULTS = ("n_words", "n_hit", "item_ids", "contaminated", "matches")
 _FOLDED = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
 
@@ -95,11 +101,12 @@ class _ItemSearch:
         in_text = places - np.repeat(text_starts[:-1], np.diff(bounds))
         fields = [in_text, lengths, self._ids.take(item), starts - self._item_starts[item]]
         matches = as_lists(bounds, pa.StructArray.from_arrays(fields, _MATCH_FIELDS))
-        return pa.StructArray.from_arrays([np.diff(text_starts) - 1, matches], ["words", "matches"])
+        n_words = np.diff(text_starts) - 1
+        return pa.StructArray.from_arrays([n_words, matches], ["n_words", "matches"])
 
 
-def _searches(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Column]:
-    """Yield a search of ``text`` for each block of the benchmark, fetching one block at a time."""
+def _searches(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[tuple[Column, bool]]:
+    """Fetch the benchmark block by block, yielding a search for each and whether it is the last."""
     context = benchmark.sparkSession.sparkContext
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text"))
     saved = save(items.distinct())
@@ -107,11 +114,8 @@ def _searches(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[C
     for number in range(blocks):
         block = saved.rows.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == number)
         sent = context.broadcast(block.toArrow())
-        yield map_texts(
-            lambda sent=sent: _ItemSearch(sent.value, window),
-            f"words long, matches {_MATCHES}",
-            _SHARD_BYTES,
-        )
+        search = map_texts(lambda sent=sent: _ItemSearch(sent.value, window), _FOUND, _SHARD_BYTES)
+        yield search, number == blocks - 1
 
 
 def _covered_words(matches: Column) -> Column:
@@ -130,15 +134,19 @@ def _searched(
     docs: DataFrame, benchmark: DataFrame, window: int, percent: int, block_bytes: int
 ) -> DataFrame:
     """Return each input row as a struct ``row``, beside the results."""
-    none = F.array().cast(_MATCHES).alias("matches")
-    rows = docs.select(F.struct("*").alias("row"), none)
-    for number, search in enumerate(_searches(benchmark, window, block_bytes)):
-        # Saving between blocks keeps a single block in an executor's memory.
-        rows = save(rows).rows if number else rows
-        texts = rows.select("row", "row.text", F.col("matches").alias("earlier"))
-        found = texts.select("row", "earlier", F.inline(F.array(search)))
-        matches = F.sort_array(F.concat("earlier", "matches")).alias("matches")
-        rows = found.select("row", F.col("words").alias("n_words"), matches)
+    rows, earlier = docs.select(F.struct("*").alias("row"), "text"), []
+    for search, is_last in _searches(benchmark, window, block_bytes):
+        found = rows.select("row", text_digest(), F.inline(F.array(search)))
+        if not is_last:
+            # Each block gets a scan of its own, so that an executor holds only one at a time.
+            hits = found.where(F.size("matches") > 0).select("digest", "matches")
+            earlier.append(save(hits.dropDuplicates(["digest"])).rows)
+    matches = F.col("matches")
+    if earlier:
+        together = union_all(earlier).groupBy("digest").agg(F.collect_list(matches).alias("more"))
+        found = balanced_join(found, together, ["digest"], "left")
+        matches = F.coalesce(F.concat(matches, F.flatten("more")), matches)
+    rows = found.select("row", "n_words", F.sort_array(matches).alias("matches"))
     hit = F.col("n_hit")
     return rows.withColumn("n_hit", _covered_words(F.col("matches"))).withColumns(
         {
