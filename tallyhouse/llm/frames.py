@@ -3,6 +3,8 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tallyhouse.operators.frames import column
 from tallyhouse.operators.sizing import Checkpoint, checkpoint
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MOST_FILTER_WORDS = 8 << 20
 
 
 @contextmanager
@@ -29,6 +32,30 @@ def save(rows: DataFrame, **aggregates: Column) -> Checkpoint:
         return checkpoint(rows, **aggregates)
 
 
+def possibly_among(known: DataFrame, key: str) -> Column:
+    """A Bloom filter: true for every ``key`` of saved rows, and for few others.
+
+    It spares a join the shuffle of rows without a partner. At its greatest size of 64 MB it still
+    stops most of them for 300 million keys; beyond that it lets more through, which is only slower.
+    """
+    words = min(known.count() // 4 + 1, _MOST_FILTER_WORDS)
+    hashed = F.xxhash64(key)
+    word = F.shiftrightunsigned(hashed, 12) % words
+    mask = F.expr("shiftleft(1L, int(hashed & 63)) | shiftleft(1L, int(hashed >> 6 & 63))")
+    placed = known.select(word.alias("word"), hashed.alias("hashed"))
+    filled = placed.groupBy("word").agg(F.bit_or(mask).alias("mask")).toArrow()
+    bits = np.zeros(words, np.int64)
+    bits[filled["word"].to_numpy()] = filled["mask"].to_numpy()
+    sent = known.sparkSession.sparkContext.broadcast(bits)
+
+    def test(hashes: pa.Array) -> pa.Array:
+        values = hashes.to_numpy()
+        found = sent.value[(values.view(np.uint64) >> 12) % words]
+        return pa.array((found >> (values & 63)) & (found >> (values >> 6 & 63)) & 1 == 1)
+
+    return F.arrow_udf(test, "boolean")(hashed)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Append the fields of a struct, which is computed once. They replace columns so named."""
     fields = F.inline(F.array(struct))

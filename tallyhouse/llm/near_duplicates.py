@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import MEGABYTE, as_lists, map_texts, prefix_sums, ranges, whole_text
 from tallyhouse.llm.components import connected_components, with_labels
-from tallyhouse.llm.frames import save
+from tallyhouse.llm.frames import possibly_among, save
 from tallyhouse.llm.probminhash import band_keys, similarity, weighted_shingles
 from tallyhouse.operators.joins import attach, balanced_join
 from tallyhouse.operators.sizing import Checkpoint
@@ -86,10 +86,11 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
 
 
 def _candidate_texts(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> Checkpoint:
-    """Fetch ``(node, text)`` for the nodes that have any candidate partner."""
+    """Fetch ``(node, text)`` for the nodes with a candidate partner. Few other texts move."""
     nodes = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
     wanted = save(texts.select("node", _row_key(F.col("digest"))).join(nodes, "node"))
-    found = attach(docs.select(_row_key(_digest()), whole_text().alias("text")), wanted, ["key"])
+    likely = docs.where(possibly_among(wanted.rows.select("key.doc_id"), "doc_id"))
+    found = attach(likely.select(_row_key(_digest()), whole_text().alias("text")), wanted, ["key"])
     return save(found.select("node", "text").dropDuplicates(["node"]))
 
 
