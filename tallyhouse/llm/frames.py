@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from tallyhouse.operators.frames import column
 from tallyhouse.operators.sizing import Checkpoint, checkpoint
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BYTES_PER_TASK = 16 << 20
 _MOST_FILTER_WORDS = 8 << 20
 
 
@@ -27,9 +29,14 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def save(rows: DataFrame, **aggregates: Column) -> Checkpoint:
-    """Checkpoint and measure rows in the shared folder, and free the shuffles that made them."""
+    """Checkpoint and measure rows in the shared folder, and free the shuffles that made them.
+
+    The rows are read back by as many tasks as their size calls for, however many wrote them.
+    """
     with releasing_shuffles(rows.sparkSession):
-        return checkpoint(rows, **aggregates)
+        saved = checkpoint(rows, **aggregates)
+    tasks = max(saved.size // _BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return replace(saved, rows=saved.rows.coalesce(tasks))
 
 
 def possibly_among(known: DataFrame, key: str) -> Column:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.llm.batches import prefix_sums
-from tallyhouse.llm.frames import save, shuffle_partitions
+from tallyhouse.llm.frames import shuffle_partitions
+from tallyhouse.operators.sizing import checkpoint
 
 _ROUTE = ("segment", "first_slot", "order")
 
@@ -77,7 +78,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    pinned = save(rows.drop("shard", "slot").select(F.struct("*").alias("row"))).rows
+    pinned = checkpoint(rows.drop("shard", "slot").select(F.struct("*").alias("row"))).rows
     sources = _partition_sizes(pinned)
     per_shard = -(-shuffle_partitions(rows.sparkSession) // shards)
     sizes = np.array([_even_parts(n, per_shard) for n in _even_parts(sources.sum(), shards)])
