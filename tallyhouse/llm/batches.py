@@ -1,7 +1,7 @@
 """Working on texts inside a task, one bounded Arrow batch at a time."""
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +28,16 @@ def text_digest() -> Column:
     return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32)).alias("digest")
 
 
+def byte_runs(limit: int, *columns: pa.Array) -> Iterator[slice]:
+    """Divide rows into runs whose texts take about ``limit`` bytes. A text is never cut."""
+    sizes = sum(pc.binary_length(texts).to_numpy().astype(np.int64) for texts in columns)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes + _BYTES_PER_ROW) // limit)) + 1
+    return starmap(slice, pairwise([0, *cuts, len(sizes)]))
+
+
 def bounded(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
-    """Cut a batch into runs of about ``limit`` bytes. A text is never cut, however long."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW)
-    cuts = np.flatnonzero(np.diff(ends // limit)) + 1
-    for first, end in pairwise([0, *cuts, len(texts)]):
-        yield pa.concat_arrays([texts[first:end]]).cast(pa.string())
+    """Copy out the ``byte_runs`` of a batch, one at a time."""
+    return (pa.concat_arrays([texts[run]]).cast(pa.string()) for run in byte_runs(limit, texts))
 
 
 def map_texts(

@@ -11,7 +11,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from pathlib import Path
 
 import numpy as np
@@ -57,9 +57,9 @@ def chat_encoding(rank_lines: bytes) -> tiktoken.Encoding:
     )
 
 
-def _encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+def _encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     stretches = (text[start : start + _STRETCH] for start in range(0, len(text), _STRETCH))
-    return [number for stretch in stretches for number in encoding.encode_ordinary(stretch)]
+    return np.fromiter(chain.from_iterable(map(encoding.encode_ordinary, stretches)), np.int32)
 
 
 def _assemble(

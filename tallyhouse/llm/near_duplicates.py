@@ -19,7 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import MEGABYTE, as_lists, map_texts, prefix_sums, ranges, whole_text
+from tallyhouse.llm.batches import (
+    MEGABYTE,
+    as_lists,
+    byte_runs,
+    map_texts,
+    prefix_sums,
+    ranges,
+    text_digest,
+    whole_text,
+)
 from tallyhouse.llm.components import connected_components, with_labels
 from tallyhouse.llm.frames import possibly_among, save
 from tallyhouse.llm.probminhash import band_keys, similarity, weighted_shingles
@@ -27,7 +36,6 @@ from tallyhouse.operators.joins import attach, balanced_join
 from tallyhouse.operators.sizing import Checkpoint
 
 _ROUNDING = 1e-9
-_PAIRS_AT_ONCE = 256
 _TILE_BYTES_PER_TEXT = 512
 
 
@@ -52,10 +60,6 @@ class Likeness:
         return self.threshold - _ROUNDING
 
 
-def _digest() -> Column:
-    return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))
-
-
 def _row_key(digest: Column) -> Column:
     """Identify a row by text and id. Inside a struct, a null id equals itself."""
     return F.struct(digest.alias("digest"), "doc_id").alias("key")
@@ -70,7 +74,7 @@ def _distinct_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
         return as_lists(likeness.bands * np.arange(len(texts) + 1), keys.ravel())
 
     bands = map_texts(lambda: sketch, "array<long>", MEGABYTE)
-    sketches = docs.select("doc_id", _digest().alias("digest"), bands.alias("bands"))
+    sketches = docs.select("doc_id", text_digest(), bands.alias("bands"))
     texts = sketches.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands")
     )
@@ -90,8 +94,8 @@ def _candidate_texts(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> Che
     nodes = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
     wanted = save(texts.select("node", _row_key(F.col("digest"))).join(nodes, "node"))
     likely = docs.where(possibly_among(wanted.rows.select("key.doc_id"), "doc_id"))
-    found = attach(likely.select(_row_key(_digest()), whole_text().alias("text")), wanted, ["key"])
-    return save(found.select("node", "text").dropDuplicates(["node"]))
+    keyed = likely.select(_row_key(text_digest()), whole_text().alias("text"))
+    return save(attach(keyed, wanted, ["key"]).select("node", "text").dropDuplicates(["node"]))
 
 
 def _verified(pairs: DataFrame, bodies: Checkpoint, likeness: Likeness) -> DataFrame:
@@ -99,9 +103,8 @@ def _verified(pairs: DataFrame, bodies: Checkpoint, likeness: Likeness) -> DataF
 
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
-        for start in range(0, len(left), _PAIRS_AT_ONCE):
-            sides = [side[start : start + _PAIRS_AT_ONCE] for side in (left, right)]
-            coded = pa.concat_arrays(sides).dictionary_encode()
+        for run in byte_runs(2 * MEGABYTE, left, right):
+            coded = pa.concat_arrays([left[run], right[run]]).dictionary_encode()
             shingles = weighted_shingles(coded.dictionary, likeness.shingle_words)
             numbers = coded.indices.to_numpy().reshape(2, -1).T
             found += [similarity(shingles.of(a), shingles.of(b)) for a, b in numbers]
@@ -257,7 +260,7 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     texts = _labelled_texts(docs, likeness)
     names = texts.groupBy("label").agg(F.min("doc_id").alias("class_id"))
     named = balanced_join(texts.drop("doc_id"), names, ["label"], "inner")
-    rows = docs.select("doc_id", _digest().alias("digest"))
+    rows = docs.select("doc_id", text_digest())
     return balanced_join(rows, named, ["digest"], "inner").select("doc_id", "class_id")
 
 
@@ -269,5 +272,5 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     rank = F.struct(F.isnull("doc_id"), "doc_id", "digest")
     firsts = _labelled_texts(docs, likeness).groupBy("label").agg(F.min(rank).alias("first"))
     keepers = firsts.select("first.*").select(_row_key(F.col("digest")))
-    rows = docs.select(_row_key(_digest()), F.struct("*").alias("row")).dropDuplicates(["key"])
+    rows = docs.select(_row_key(text_digest()), F.struct("*").alias("row")).dropDuplicates(["key"])
     return rows.join(keepers, "key", "left_semi").select("row.*")

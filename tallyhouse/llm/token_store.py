@@ -13,6 +13,7 @@ Every task attempt writes under a name of its own, and only those that succeeded
 executor can leave unused files behind, but no wrong ones.
 """
 
+import io
 import json
 import re
 import struct
@@ -43,17 +44,25 @@ _ENTRY = np.dtype([("fingerprint", "<i8"), ("shard", "<i4"), ("first", "<i4"), (
 _SPARK_HASH_SEED = 42
 
 
-def _open(uri: str, create: bool = False) -> pa.NativeFile:
-    files, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-    if not create:
-        return files.open_input_file(path)
+def _resolve(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
+def _create(uri: str) -> pa.NativeFile:
+    files, path = _resolve(uri)
     files.create_dir(path.rpartition("/")[0])
     return files.open_output_stream(path, compression=None)
 
 
-def _read(file: pa.NativeFile, dtype: np.dtype, first: int, count: int, base: int = 0):
+def _open(uri: str, read_ahead: int = io.DEFAULT_BUFFER_SIZE) -> io.BufferedReader:
+    files, path = _resolve(uri)
+    return io.BufferedReader(files.open_input_file(path), read_ahead)
+
+
+def _read(file: io.BufferedReader, dtype, first: int, count: int, base: int = 0) -> np.ndarray:
     size = np.dtype(dtype).itemsize
-    return np.frombuffer(file.read_at(int(count) * size, base + int(first) * size), dtype)
+    file.seek(base + int(first) * size)
+    return np.frombuffer(file.read(int(count) * size), dtype)
 
 
 def _sections(size: int) -> tuple[int, int]:
@@ -119,7 +128,7 @@ class TokenStore:
         """Fetch the documents of many ``doc_id``, each once. Unknown keys give no row.
 
         ``start`` counts the ids before a document in the store, and ``ids`` holds its own as
-        little-endian uint32. Only keys and offsets are shuffled.
+        little-endian uint32. Only keys and offsets are shuffled, and each shard is read in order.
         """
         distinct = keys.select(F.col("doc_id").cast("long")).distinct()
         hashed = _with_hashes(distinct, self.parts)
@@ -151,10 +160,11 @@ class TokenStore:
                 matches = runs["fingerprint"] == asked["fingerprint"].to_numpy()
                 yield pa.record_batch({"doc_id": asked["doc_id"], **located}).filter(matches)
 
-    def _documents(self, shard: int, runs) -> Iterator[tuple]:
+    def _documents(self, shard: int, runs, ahead: int = io.DEFAULT_BUFFER_SIZE) -> Iterator[tuple]:
+        """Yield the run, start and ids of each document in some runs of one shard."""
         name, before = self.shards[str(shard)]
         path = f"{self.folder}/{name}"
-        with _open(f"{path}.bounds") as bounds, _open(f"{path}.ids") as payload:
+        with _open(f"{path}.bounds", ahead) as bounds, _open(f"{path}.ids", ahead) as payload:
             for run in runs:
                 for number in range(run["first"], run["first"] + run["count"]):
                     start, end = _read(bounds, _OFFSET, number, 2).tolist()
@@ -165,7 +175,7 @@ class TokenStore:
         wanted = (run for batch in batches for run in batch.to_pylist())
         rows, held = [], 0
         for shard, runs in groupby(wanted, lambda run: run["shard"]):
-            for run, start, ids in self._documents(shard, runs):
+            for run, start, ids in self._documents(shard, runs, MEGABYTE):
                 rows.append({**run, "start": start, "ids": ids.astype("<u4").tobytes()})
                 held += ids.nbytes + _ENTRY.itemsize
                 if held > MEGABYTE:
@@ -185,7 +195,7 @@ def _write_shards(
         shard, name = task.partitionId(), f"{task.partitionId():06}-{task.taskAttemptId()}"
         encode, documents, written = TokenEncoder(definition, by_word), 0, 0
         path = f"{folder}/{name}"
-        with _open(f"{path}.bounds", True) as bounds, _open(f"{path}.ids", True) as payload:
+        with _create(f"{path}.bounds") as bounds, _create(f"{path}.ids") as payload:
             bounds.write(np.zeros(1, _OFFSET))
             for batch in batches:
                 keys = batch["doc_id"]
@@ -222,7 +232,7 @@ def _write_indexes(catalog: DataFrame, parts: int, folder: str) -> DataFrame:
         entries = np.rec.fromarrays([runs[name].to_numpy() for name in _ENTRY.names], _ENTRY)
         part = runs["part"][0].as_py()
         name = f"{part:06}-{TaskContext.get().taskAttemptId()}"
-        with _open(f"{folder}/{name}.index", create=True) as file:
+        with _create(f"{folder}/{name}.index") as file:
             file.write(pilots.astype(_WORD))
             file.write(prefix_sums(np.bincount(slots[key_of_run])).astype(_WORD))
             file.write(entries[np.argsort(slots[key_of_run], stable=True)].tobytes())

@@ -1,7 +1,5 @@
 """Signatures, components and classes against their definitions."""
 
-from collections import Counter
-from itertools import combinations
 from random import Random
 
 import pyarrow as pa
@@ -12,41 +10,10 @@ from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes
 from tallyhouse.llm.probminhash import band_keys, signatures, similarity, weighted_shingles
 from tests.comparing import assert_same_rows
+from tests.llm.by_hand import classes_by_hand, least_reachable, shingles_by_hand, similarity_by_hand
 from tests.llm.texts import documents, odd_rows, table, words
 
 
-def shingles_by_hand(text):
-    found = (text or "").lower().encode().split()
-    return Counter(tuple(found[n : n + 5]) for n in range(max(len(found) - 4, 1)))
-
-
-def similarity_by_hand(x, y):
-    weights = Counter((x[shingle], y[shingle]) for shingle in x | y)
-    return sum(
-        count / sum(n * max(c / a, d / b) for (c, d), n in weights.items())
-        for (a, b), count in weights.items()
-        if a and b
-    )
-
-
-def least_reachable(nodes, links):
-    labels = {node: node for node in nodes}
-    for pair in links:
-        low, high = sorted(labels[node] for node in pair)
-        labels = {node: low if label == high else label for node, label in labels.items()}
-    return labels
-
-
-def classes_by_hand(texts, considered=lambda a, b: True):
-    profiles = [shingles_by_hand(text) for text in texts]
-    links = [
-        (a, b)
-        for a, b in combinations(range(len(texts)), 2)
-        if considered(a, b) and similarity_by_hand(profiles[a], profiles[b]) >= 0.8 - 1e-9
-    ]
-    return least_reachable(range(len(texts)), links).items()
-
-
 def tangled_texts():
     """Copies, edits on both sides of the threshold, a drifting chain and shared boilerplate."""
     dice, base, drift = Random(1), words(140, 1), words(400, 2)

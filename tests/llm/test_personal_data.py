@@ -1,7 +1,5 @@
 """Detection against the plain patterns, and disguises. Every identifier here is made up."""
 
-import re
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -9,15 +7,10 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.deobfuscation import Deobfuscator
 from tallyhouse.llm.personal_data import find_personal_data, redact_personal_data, spans_in
 from tests.comparing import assert_same_rows
+from tests.llm.by_hand import plain_spans
 from tests.llm.texts import documents, odd_rows
 
 DEOBFUSCATE = Deobfuscator()
-PLAIN_PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([ -]?[0-9])+",
-    "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-}
 FRAGMENTS = [*"a_@.+- (0１🙂\u200b", "a@b.c", "1.2", "256", "4111", "4111111111111111", " dot ", "…"]
 DISGUISES = [
     ("email", "jo [at] example [dot] org"),
@@ -32,26 +25,11 @@ DISGUISES = [
 ]
 
 
-def valid(kind, found):
-    digits = [int(digit) for digit in found if digit.isdigit()]
-    luhn = sum(digits[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    if kind == "ip":
-        return max(map(int, found.split("."))) <= 255
-    rules = {"card": 16 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 8 <= len(digits) <= 15}
-    return rules.get(kind, True)
-
-
 @settings(deadline=None, database=None, max_examples=1_000)
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=8).map("".join))
 def test_plain_spans_are_those_of_the_plain_patterns(text):
-    expected = [
-        (kind, *found.span())
-        for kind, pattern in PLAIN_PATTERNS.items()
-        for found in re.finditer(pattern, text)
-        if valid(kind, found[0])
-    ]
     spans = spans_in(text, DEOBFUSCATE)
-    assert [span[:3] for span in spans if not span.disguised] == expected
+    assert [span[:3] for span in spans if not span.disguised] == plain_spans(text)
     assert all(0 <= span.start < span.end <= len(text) for span in spans)
 
 
