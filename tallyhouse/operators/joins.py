@@ -178,8 +178,8 @@ def lookup_join(
         rows = without_nulls(rows, keys) if how in ("inner", "left_semi") else rows
     key = common_key(rows, lookup, keys)
     hot, hot_in_lookup = hot_keys(rows, key), hot_keys(lookup, key) if lookup_repeats else ()
-    # Without the hint, Spark would still broadcast the lookup on its own estimate.
-    shuffled = lookup.hint("merge")
+    # Without the hint, Spark would still broadcast repeats on its own estimate.
+    shuffled = lookup.hint("merge") if lookup_repeats else lookup
     return salted_join(rows, shuffled, key, how, hot, hot_in_lookup, null_safe, lookup_repeats)
 
 

@@ -117,6 +117,7 @@ def test_new_resolved_and_open_findings_are_told_apart(spark, source_of, target)
     expected = [
         ("negative_amounts", "bank_transactions", "High", "open", 1.0, 2.0),
         ("duplicate_key", "bank_transactions", "Critical", "new", None, 1.0),
+        ("missing_column", "compliance_alerts", "Medium", "open", 1.0, 1.0),
         ("unused_role", "A", "Low", "resolved", 1.0, None),
         ("unused_role", "B", "Low", "new", None, 1.0),
         ("unused_role", "C", "Low", "new", None, 1.0),
@@ -126,8 +127,8 @@ def test_new_resolved_and_open_findings_are_told_apart(spark, source_of, target)
         jobs.finding_changes(spark, source, target=target)
     may = date(2026, 5, 1)
     same = jobs.finding_changes(spark, source, target=target, run_date=may, previous_date=may)
-    assert_same_rows(same.select("status"), [("open",)] * 5)
+    assert_same_rows(same.select("status"), [("open",)] * 6)
     found = jobs.finding_changes(spark, source, target=target, reuse_previous=True)
     assert_same_rows(found.drop("audit"), expected)
     kept = StoredTable(spark, target, "finding_history").read().groupBy(F.month("run_date")).count()
-    assert_same_rows(kept, [(3, 3), (4, 5), (5, 5)])
+    assert_same_rows(kept, [(3, 4), (4, 6), (5, 6)])
