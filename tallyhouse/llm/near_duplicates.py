@@ -5,7 +5,7 @@ similarity reaches the threshold. A class is a connected component of those link
 capped, and none is expanded into its pairs:
 
 1. Equal texts become one node.
-2. Each member of a bucket is verified against the bucket's least member, its pivot. That settles
+2. Each member of a bucket is verified against its most central member, the pivot. That settles
    nearly all buckets, in time linear in their size, however large a group of copies is.
 3. Buckets whose other members still belong to several classes are searched exactly, in tiles of
    bounded size, which return only the links that join two classes.
@@ -82,11 +82,18 @@ def _distinct_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _bucket_members(texts: DataFrame) -> DataFrame:
-    """List ``(bucket, pivot, node)`` for every node that shares a bucket with a lesser one."""
+    """List ``(node, bucket, pivot)`` for the members of shared buckets, other than their pivots.
+
+    The pivot is the member that has the most company over all its bands. Among edits of one text
+    that is the original, which is similar to them all even where they are not so to one another.
+    """
     entries = texts.select("node", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-    shared = save(buckets.where(F.col("n") > 1).drop("n"))
-    return save(attach(entries, shared, ["bucket"]).where(F.col("node") != F.col("pivot"))).rows
+    shared = entries.groupBy("bucket").count().where(F.col("count") > 1).hint("merge")
+    members = save(balanced_join(entries, shared, ["bucket"], "inner")).rows
+    rated = members.withColumn("company", F.sum("count").over(Window.partitionBy("node")))
+    pivot = F.min_by("node", F.struct(-F.col("company"), "node")).alias("pivot")
+    paired = balanced_join(members, rated.groupBy("bucket").agg(pivot), ["bucket"], "inner")
+    return save(paired.where(F.col("node") != F.col("pivot")).drop("count")).rows
 
 
 def _candidate_texts(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> Checkpoint:

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import near_duplicates
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes
 from tallyhouse.llm.probminhash import band_keys, signatures, similarity, weighted_shingles
@@ -70,6 +71,19 @@ def test_no_link_within_a_bucket_is_lost_in_small_tiles_without_broadcasts(large
     assert_same_rows(duplicate_classes(docs, likeness), expected)
 
 
+def test_edits_that_resemble_only_their_original_are_not_compared_in_pairs(spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates, "_tiles")
+    dice, base = Random(2), words(200, 1)
+    edits = [set(dice.sample(range(200), 3)) for _ in range(400)]
+    edits.insert(200, set())
+    texts = [
+        " ".join(f"edit{number}" if n in places else word for n, word in enumerate(base))
+        for number, places in enumerate(edits)
+    ]
+    classes = duplicate_classes(documents(spark, enumerate(texts)))
+    assert_same_rows(classes, [(number, 0) for number in range(401)])
+
+
 def test_odd_rows_all_get_a_class_and_one_of_each_class_stays(spark):
     rows = odd_rows()
     docs = documents(spark, rows).withColumns(dict.fromkeys(["key", "row", "node"], F.lit(1)))
