@@ -1,6 +1,5 @@
 """Entry points for the audits, their routing and their reports."""
 
-import uuid
 from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
@@ -117,6 +116,7 @@ def health_check_reports(
     target = resolve_target(spark, target)
     table = StoredTable(spark, target, "health_reports")
     edition = f"reports/{run_date}-{table.version + 1}"
+    folder = Folder(spark, f"{target}/{edition}")
     sections = {
         "data_quality": lambda: evidence.quality_sections(
             StoredTable(spark, target, _PROFILE).read(), run_date
@@ -127,15 +127,15 @@ def health_check_reports(
 
     def write_up(audit: str, run_audit: Callable[[], DataFrame]) -> DataFrame:
         title = f"{audit.replace('_', ' ').capitalize()} report, {run_date}"
-        # A stopped run may have left an appendix in this edition, so the name is a new one.
-        found, appendix = run_audit(), f"{edition}/{audit}-findings-{uuid.uuid4().hex[:8]}"
+        # A stopped run may have left an appendix in this edition, so they are numbered.
+        attempt = sum(name.startswith(f"{audit}-findings") for name in folder.entries()) + 1
+        found, appendix = run_audit(), f"{edition}/{audit}-findings-{attempt}"
         reports.write_appendix(found, f"{target}/{appendix}")
         return checkpoint(reports.report(title, found, sections[audit](), appendix)).rows
 
     steps = _audit_steps(spark, source, target, run_date)
     written = run_together(spark, {name: partial(write_up, name, steps[name]) for name in AUDITS})
     stored = table.replace(labelled("audit", written))
-    folder = Folder(spark, f"{target}/{edition}")
     for audit, markdown in stored.select("audit", "markdown").take(len(AUDITS)):
         folder.add_text(f"{audit}.md", f"{markdown}\n")
     return stored

@@ -71,7 +71,10 @@ def _loaded_on(rows: DataFrame, days: Iterable[str]) -> DataFrame:
 
 def _tallies(rows: DataFrame) -> dict[str, Tally]:
     by_date = rows.groupBy(day_of(LOAD_TIME)).agg(F.count("*"), F.max(LOAD_TIME).cast("string"))
-    return {day.isoformat(): (count, last) for day, count, last in by_date.collect()}
+    tallies = {day: (count, last) for day, count, last in by_date.collect()}
+    if None in tallies:
+        raise ValueError(f"{tallies[None][0]} rows have no {LOAD_TIME}, and belong to no run.")
+    return {day.isoformat(): tally for day, tally in tallies.items()}
 
 
 def pending_runs(table: StoredTable, source: str, name: str, cutoffs: Sequence[date]) -> list[Run]:
