@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from collections import Counter
 from hashlib import sha256
 from pathlib import Path
 
@@ -33,8 +34,14 @@ def test_stored_tokens(spark, sample_source, rows):
 
 
 def test_near_duplicate_classes(spark, sample_source, rows):
-    shingles = [set(map(hash, shingles_by_hand(row.text))) for row in rows]
-    classes = classes_by_hand([row.text for row in rows], lambda a, b: shingles[a] & shingles[b])
+    counts = [Counter(map(hash, shingles_by_hand(row.text).elements())) for row in rows]
+    shingles = list(map(set, counts))
+
+    def could_link(a, b):
+        """Similarity never exceeds the weight of the shared shingles."""
+        return sum(map(counts[a].get, shingles[a] & shingles[b])) > counts[a].total() / 2
+
+    classes = classes_by_hand([row.text for row in rows], could_link)
     expected = [(rows[n].doc_id, rows[least].doc_id, n == least) for n, least in classes]
     assert sum(kept for *_, kept in expected) < len({row.text for row in rows})
     assert_same_rows(jobs.near_duplicate_classes(spark, sample_source), expected)
