@@ -53,6 +53,8 @@ def map_texts(
         for batch in batches:
             work = work or prepare()
             yield from map(work, bounded(batch, limit))
+        # The process outlives the task, and Arrow would keep its peak memory for it.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(on_texts, result_type)(whole_text())
 

@@ -30,7 +30,7 @@ from tallyhouse.llm.batches import (
     utf8_of,
     whole_text,
 )
-from tallyhouse.llm.frames import save
+from tallyhouse.llm.frames import save, with_fields
 
 TABLE_ROWS = 500_000
 
@@ -98,12 +98,22 @@ def chunk_table(docs: DataFrame, model: bytes, table_rows: int) -> DataFrame:
     return graded.where(F.col("grade").isin(fitting)).select("text", ids).toDF("chunk", "ids")
 
 
-def encode_pieces(docs: DataFrame, model_file: str, table_rows: int = TABLE_ROWS) -> DataFrame:
+def _decoded(ids: pa.Array, processor: SentencePieceProcessor) -> pa.Array:
+    rows = (row.values.to_numpy().tolist() if row.is_valid else None for row in ids)
+    return pa.array([None if row is None else processor.decode(row) for row in rows], pa.string())
+
+
+def encode_pieces(
+    docs: DataFrame, model_file: str, table_rows: int = TABLE_ROWS, also_decode: bool = False
+) -> DataFrame:
     """Add ``ids``: what the SentencePiece library gives for ``text``, without begin or end ids.
 
-    ``table_rows`` bounds the broadcast and changes no result. A null or empty text has no ids.
-    Repeated rows are all kept, an empty table stays empty, and an input column named ``ids`` is
-    replaced. A model whose pieces can cross a marker is refused.
+    ``also_decode`` adds what they decode to as ``decoded``. Unlike a later ``decode_pieces``, that
+    takes no second Python process per task. ``table_rows`` bounds the broadcast and changes no
+    result. A model whose pieces can cross a marker is refused.
+
+    A null or empty text has no ids. Repeated rows are all kept, an empty table stays empty, and
+    input columns with the results' names are replaced.
     """
     model = _checked_model(model_file)
     table = docs.sparkSession.sparkContext.broadcast(chunk_table(docs, model, table_rows).toArrow())
@@ -119,9 +129,16 @@ def encode_pieces(docs: DataFrame, model_file: str, table_rows: int = TABLE_ROWS
             rows[rare] = len(listed) + np.arange(len(rare))
             return pa.concat_arrays([listed_ids, segment(chunks.take(rare))]).take(rows)
 
-        return lambda texts: encode_distinct(marked_chunks(texts), look_up)
+        def encode(texts: pa.Array) -> pa.Array:
+            fields = {"ids": encode_distinct(marked_chunks(texts), look_up)}
+            if also_decode:
+                fields["decoded"] = _decoded(fields["ids"], segment.processor)
+            return pa.record_batch(fields).to_struct_array()
+
+        return encode
 
-    return docs.withColumn("ids", map_texts(prepare, "array<int>", _BATCH_BYTES))
+    result_type = "ids array<int>, decoded string" if also_decode else "ids array<int>"
+    return with_fields(docs, map_texts(prepare, result_type, _BATCH_BYTES))
 
 
 def decode_pieces(ids: Column, model_file: str) -> Column:
@@ -130,11 +147,6 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model, num_threads=1)
-        for batch in batches:
-            texts = [
-                processor.decode(row.values.to_numpy().tolist()) if row.is_valid else None
-                for row in batch
-            ]
-            yield pa.array(texts, pa.string())
+        return (_decoded(batch, processor) for batch in batches)
 
     return F.arrow_udf(decode, "string")(ids)

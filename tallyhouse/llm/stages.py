@@ -16,7 +16,7 @@ from tallyhouse.llm.inputs import PIECE_MODEL, tokenizer_file, trusted_ids
 from tallyhouse.llm.likelihood_ratio import drop_low_quality, fit_weights
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.personal_data import redact_personal_data
-from tallyhouse.llm.pieces import decode_pieces, encode_pieces
+from tallyhouse.llm.pieces import encode_pieces
 from tallyhouse.sources.folders import Folder, resolve_target
 from tallyhouse.sources.readers import read_table
 
@@ -52,12 +52,12 @@ def encode(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
     A null text is encoded as the empty one.
     """
-    model = tokenizer_file(PIECE_MODEL)
-    return encode_pieces(docs.select("doc_id", "text"), model).select(
+    texts, model = docs.select("doc_id", "text"), tokenizer_file(PIECE_MODEL)
+    return encode_pieces(texts, model, also_decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
