@@ -17,10 +17,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, prefix_sums, ranges, whole_text
+from tallyhouse.llm.frames import save
+from tallyhouse.operators.joins import attach
 
 CONTROLS = START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 TURNS_PER_PART = 1_024
@@ -90,6 +92,38 @@ def _assemble(
     return pa.StructArray.from_arrays(columns, ["ids", "loss_mask"])
 
 
+def _gathered(rows: DataFrame, place: Column, part: Column) -> DataFrame:
+    """List the escaped ``turns`` of each part of a conversation, in the order of their places."""
+
+    def escaped(turn: Column) -> Column:
+        return F.struct(*(escape(turn[name]).alias(name) for name in ("role", "text")))
+
+    in_order = F.sort_array(F.collect_list(F.struct(place.alias("place"), "role", "text")))
+    by_part = rows.groupBy("conv_id", part.cast("long").alias("part"))
+    return by_part.agg(F.transform(in_order, escaped).alias("turns"))
+
+
+def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Group turns into ``(conv_id, part, turns, whole)``, of at most so many turns each.
+
+    A count that reads only the ids finds the conversations that do not fit. Those are sorted across
+    all tasks and then cut, so none gathers in one task, even if all its rows are identical.
+    """
+    texts = (whole_text(name).alias(name) for name in ("role", "text"))
+    rows = turns.select("conv_id", F.struct("conv_id").alias("key"), "turn", *texts)
+    long = save(rows.groupBy("key").count().where(F.col("count") > turns_per_part).select("key"))
+    number = F.struct(F.isnull("turn"), "turn")
+    fitting = attach(rows, long, ["key"], "left_anti") if long.size else rows
+    whole = _gathered(fitting, number, F.lit(0)).withColumn("whole", F.lit(True))
+    if not long.size:
+        return whole
+    spread = attach(rows, long, ["key"], "left_semi").withColumn("origin", F.spark_partition_id())
+    ordered = spread.orderBy("conv_id", number, "role", "text", "origin")
+    placed = save(ordered.withColumn("place", F.monotonically_increasing_id())).rows
+    cut = _gathered(placed, F.col("place"), F.expr(f"place div {turns_per_part:d}"))
+    return whole.union(cut.withColumn("whole", F.lit(False)))
+
+
 def format_conversations(
     turns: DataFrame,
     ranks_file: str,
@@ -97,11 +131,11 @@ def format_conversations(
     learn_turn_ends: bool = False,
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """Turn rows of ``(conv_id, turn, role, text)`` into ``(conv_id, part, ids, loss_mask)``.
+    """Turn ``(conv_id, turn, role, text)`` into ``(conv_id, part, whole, ids, loss_mask)``.
 
-    The mask covers the texts of ``learned_role``, and their end ids if asked. A row holds at most
-    ``turns_per_part`` turns. A longer conversation is spread over rows, and tasks, whose ids give
-    the whole transcript when joined in the order of ``part``.
+    The mask covers the texts of ``learned_role``, and their end ids if asked. A conversation of up
+    to ``turns_per_part`` turns is one row, marked ``whole``. A longer one is spread over rows, and
+    tasks, whose ids give its transcript when joined in the order of ``part``, which has gaps.
 
     Turns ascend, null last; ties go by role, then text, and repeated rows are repeated turns. A
     null role or text is empty, and rows without a ``conv_id`` form one conversation. Other columns
@@ -117,22 +151,9 @@ def format_conversations(
                 some = parts[first : first + _PARTS_AT_ONCE]
                 yield _assemble(some, encoding, learned_role, learn_turn_ends)
 
-    rows = turns.select(
-        "conv_id",
-        "turn",
-        F.expr(f"turn div {turns_per_part:d}").alias("span"),
-        *(whole_text(name).alias(name) for name in ("role", "text")),
-    )
-    in_span = Window.partitionBy("conv_id", "span").orderBy("turn", "role", "text")
-    placed = rows.withColumn("place", F.row_number().over(in_span) - 1)
-    turn = F.struct("place", *(escape(F.col(name)).alias(name) for name in ("role", "text")))
-    overflow = F.expr(f"place div {turns_per_part:d}").alias("overflow")
-    parts = placed.groupBy("conv_id", "span", overflow).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
-    )
     tokens = F.arrow_udf(assemble, "ids array<int>, loss_mask array<boolean>")("turns")
-    part = F.struct(F.isnull("span").alias("unnumbered"), "span", "overflow").alias("part")
-    return parts.select("conv_id", part, F.inline(F.array(tokens)))
+    parts = _parts(turns, turns_per_part)
+    return parts.select("conv_id", "part", "whole", F.inline(F.array(tokens)))
 
 
 def read_turns(ids: np.ndarray, encoding: tiktoken.Encoding) -> list[tuple[str, str]]:
@@ -156,7 +177,8 @@ def audit_conversations(formatted: DataFrame, ranks_file: str) -> DataFrame:
     """Decode formatted conversations again, and sum each up in counts and SHA-256 digests.
 
     ``turns_sha256`` covers role and text of every turn, each ended by a line feed, and
-    ``loss_sha256`` the text under the mask. A conversation's parts stream through in order.
+    ``loss_sha256`` the text under the mask. A ``whole`` conversation is read where it lies. Only
+    the parts of the others are shuffled, to stream through the sequential digest in order.
     """
     rank_lines = Path(ranks_file).read_bytes()
     names = ["conv_id", *(field.split()[0] for field in _SUMMARY.split(", "))]
@@ -185,6 +207,10 @@ def audit_conversations(formatted: DataFrame, ranks_file: str) -> DataFrame:
         if rows:
             yield pa.record_batch([pa.array(values) for values in zip(*rows)], names)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    cut = formatted.where(~F.col("whole")).repartition("conv_id")
     schema = f"conv_id {dict(formatted.dtypes)['conv_id']}, {_SUMMARY}"
-    return ordered.select("conv_id", "ids", "loss_mask").mapInArrow(audit, schema)
+    in_place, reunited = (
+        parts.select("conv_id", "ids", "loss_mask").mapInArrow(audit, schema)
+        for parts in (formatted.where("whole"), cut.sortWithinPartitions("conv_id", "part"))
+    )
+    return in_place.union(reunited)
