@@ -58,7 +58,7 @@ def test_personal_data_spans(spark, sample_source, rows):
 
 def test_a_job_runs_from_the_command_line(spark, sample_source, target):
     assert main(["chat_examples", sample_source, "--output", target], jobs_in(jobs)) == 0
-    assert spark.read.parquet(target).columns == ["conv_id", "part", "ids", "loss_mask"]
+    assert spark.read.parquet(target).columns == ["conv_id", "part", "whole", "ids", "loss_mask"]
 
 
 def test_the_rest_of_the_library_does_not_import_the_text_operators():
