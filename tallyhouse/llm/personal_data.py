@@ -30,7 +30,10 @@ _PATTERNS = {
 }
 
 # No identifier, plain or disguised, is without one of these. Texts with none skip the detectors.
-_SIGNS = rf"[0-9@]|[^\x00-\x7F\xC0-\xFF]|(?i:[\[({{<] ?at|\b(?:dot|{'|'.join(DIGIT_WORDS)})\b)"
+_SIGNS = (
+    r"[0-9@]|[^\x00-\x7F\xC0-\xFF]"
+    rf"|(?i:[\[({{<] ?(?:at|\.)|\b(?:dot|{'|'.join(DIGIT_WORDS)})\b)"
+)
 _SPANS = "array<struct<kind string, start long, end long, disguised boolean>>"
 _SPAN = pa.struct({"kind": pa.string(), "start": "int64", "end": "int64", "disguised": "bool"})
 

@@ -1,5 +1,7 @@
 """Detection against the plain patterns, and disguises. Every identifier here is made up."""
 
+from itertools import product
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ FRAGMENTS = [*"a_@.+- (0１🙂\u200b", "a@b.c", "1.2", "256", "4111", "41111111
 DISGUISES = [
     ("email", "jo [at] example [dot] org"),
     ("email", "jo(AT)example.org"),
+    ("email", "jo at example[.]org"),
     ("email", "jo dot smith at example dot org"),
     ("email", "jо＠exa\u200bmple．org"),
     ("ip", "one nine two dot zero dot two dot one"),
@@ -33,6 +36,15 @@ def test_plain_spans_are_those_of_the_plain_patterns(text):
     assert all(0 <= span.start < span.end <= len(text) for span in spans)
 
 
+def test_no_text_with_an_identifier_is_screened_out(spark):
+    at_signs = ["@", " @ ", " at ", " AT ", "[at]", " ( at ) ", "{@}", "＠"]
+    dots = [".", " dot ", " DOT ", "[.]", " ( . ) ", "<dot>", "。"]
+    texts = [f"jo{at}example{dot}org" for at, dot in product(at_signs, dots)]
+    texts += [dot.join([digit] * 4) for dot, digit in product(dots, ["Fünf", "zéro", "²"])]
+    found = find_personal_data(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.spans for row in found] == [spans_in(text, DEOBFUSCATE) for text in texts]
+
+
 def test_disguised_identifiers_are_located_in_the_original_text(spark):
     cases = [(before, *case) for before in ("", "🙂 ﬁrst… \u200btwo: ") for case in DISGUISES]
     docs = documents(spark, enumerate(f"{before}{text}, end" for before, _, text in cases))
