@@ -3,12 +3,16 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Steps that start side by side must agree on one folder.
+_CHOOSING_FOLDER = threading.Lock()
+
 
 class Folder:
     """Listing a folder, and reading and adding small text files in it, through Hadoop."""
@@ -70,14 +74,15 @@ def shared_folder(spark: SparkSession) -> str:
     pointed at the same place.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    with _CHOOSING_FOLDER:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+            folder = tempfile.mkdtemp(prefix="tallyhouse-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
     return folder
 
 
