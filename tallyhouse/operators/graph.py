@@ -77,14 +77,15 @@ def reachable_from(seeds: DataFrame, links: DataFrame) -> Checkpoint:
     follow = _link_follower(links)
     labels = [name for name in seeds.columns if name != "node"]
     node = F.col("node").cast(links.schema["source"].dataType)
-    frontier, depth = seeds.withColumns({"node": node, "depth": F.lit(0)}), 0
+    frontier, depth = seeds.withColumns({"node": node, "depth": F.lit(0)}).distinct(), 0
     passes: list[Checkpoint] = []
     while not passes or passes[-1].measured["frontier"]:
         found, saved_to = ([stacked(passes).rows], depth) if passes else ([frontier], -1)
-        for _ in range(_HOPS_PER_PASS):
+        for hop in range(_HOPS_PER_PASS):
             depth += 1
-            starts = frontier.select(*labels, F.col("node").alias("source")).distinct()
-            frontier = follow(starts).select(
+            starts = frontier.select(*labels, F.col("node").alias("source"))
+            # A pass begins with distinct rows, so its first hop needs no shuffle.
+            frontier = follow(starts.distinct() if hop else starts).select(
                 *labels, F.col("target").alias("node"), F.lit(depth).alias("depth")
             )
             found.append(frontier)
