@@ -14,6 +14,7 @@ from tallyhouse.operators.joins import attach, lookup_join
 from tallyhouse.operators.sizing import Checkpoint, checkpoint, stacked
 from tallyhouse.plans.access import grants
 from tallyhouse.plans.access.grants import OBJECT, PRIVILEGE
+from tallyhouse.session import run_together
 
 
 def _links(role_grants: DataFrame) -> DataFrame:
@@ -106,12 +107,19 @@ def effective_access(role_grants: DataFrame, user_grants: DataFrame) -> DataFram
         listed(role_grants).where(on_objects).toDF("set", *PRIVILEGE).distinct()
         for listed in (grants.role_privileges, grants.user_privileges)
     )
-    held = checkpoint(grants.held_roles(user_grants).distinct().toDF("owner", "set")).rows
-    roles = union_sets(held, roles_brought(held, role_grants), ["node"])
-    bundles = union_sets(roles.contents().rows.toDF("owner", "set"), checkpoint(by_role), PRIVILEGE)
-
     own_set = F.concat(F.lit("user:"), "set").alias("set")
-    personal = checkpoint(by_user.select(own_set, *PRIVILEGE))
+    assigned = grants.held_roles(user_grants).toDF("owner", "set")
+    steps = {
+        "held": lambda: checkpoint(assigned.distinct()),
+        "brought": lambda: roles_brought(assigned, role_grants),
+        "by_role": lambda: checkpoint(by_role),
+        "personal": lambda: checkpoint(by_user.select(own_set, *PRIVILEGE)),
+    }
+    saved = run_together(role_grants.sparkSession, steps)
+    held, personal = saved["held"].rows, saved["personal"]
+    roles = union_sets(held, saved["brought"], ["node"])
+    bundles = union_sets(roles.contents().rows.toDF("owner", "set"), saved["by_role"], PRIVILEGE)
+
     themselves = held.select("owner", F.col("owner").alias("set")).distinct()
     groups = attach(roles.holdings().toDF("user", "owner"), bundles.owners, ["owner"])
     inherited = groups.select("user", F.explode(F.array(*bundles.parts)))

@@ -117,24 +117,30 @@ def health_check_reports(
     table = StoredTable(spark, target, "health_reports")
     edition = f"reports/{run_date}-{table.version + 1}"
     folder = Folder(spark, f"{target}/{edition}")
-    sections = {
-        "data_quality": lambda: evidence.quality_sections(
-            StoredTable(spark, target, _PROFILE).read(), run_date
-        ),
-        "cost": partial(evidence.cost_sections, spark, source, run_date),
-        "access": partial(evidence.access_sections, spark, source, run_date),
-    }
+    steps = _audit_steps(spark, source, target, run_date)
+
+    def audit_with_evidence(audit: str) -> tuple[DataFrame, list[reports.Section]]:
+        if audit == "data_quality":
+            found, profile = steps[audit](), StoredTable(spark, target, _PROFILE).read()
+            return found, evidence.quality_sections(profile, run_date)
+        sections = evidence.cost_sections if audit == "cost" else evidence.access_sections
+        gather = partial(sections, spark, source, run_date)
+        done = run_together(spark, {"found": steps[audit], "sections": gather})
+        return done["found"], done["sections"]
 
-    def write_up(audit: str, run_audit: Callable[[], DataFrame]) -> DataFrame:
+    def write_up(audit: str) -> DataFrame:
         title = f"{audit.replace('_', ' ').capitalize()} report, {run_date}"
         # A stopped run may have left an appendix in this edition, so they are numbered.
         attempt = sum(name.startswith(f"{audit}-findings") for name in folder.entries()) + 1
-        found, appendix = run_audit(), f"{edition}/{audit}-findings-{attempt}"
-        reports.write_appendix(found, f"{target}/{appendix}")
-        return checkpoint(reports.report(title, found, sections[audit](), appendix)).rows
-
-    steps = _audit_steps(spark, source, target, run_date)
-    written = run_together(spark, {name: partial(write_up, name, steps[name]) for name in AUDITS})
+        appendix = f"{edition}/{audit}-findings-{attempt}"
+        found, sections = audit_with_evidence(audit)
+        writes = {
+            "appendix": lambda: reports.write_appendix(found, f"{target}/{appendix}"),
+            "report": lambda: checkpoint(reports.report(title, found, sections, appendix)).rows,
+        }
+        return run_together(spark, writes)["report"]
+
+    written = run_together(spark, {audit: partial(write_up, audit) for audit in AUDITS})
     stored = table.replace(labelled("audit", written))
     for audit, markdown in stored.select("audit", "markdown").take(len(AUDITS)):
         folder.add_text(f"{audit}.md", f"{markdown}\n")
