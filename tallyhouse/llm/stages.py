@@ -4,6 +4,7 @@ All but the last return the columns that they were given. Nulls, repeated rows,
 extra columns are treated as the operators describe.
 """
 
+import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -68,16 +69,21 @@ def run_stages(
     """Apply stages to the source's documents, writing each result as Parquet for the next.
 
     A stage's folder under the target is named in ``<stage>.done`` once it is complete. A run that
-    is given the target of a stopped one goes on after the last such stage.
+    is given the target of a stopped one goes on after the last such stage. The folder's name has a
+    digest of its input's, so a stage made from another source, or after other stages, is refused.
     """
-    target = resolve_target(spark, target)
+    target, origin = resolve_target(spark, target), source.rstrip("/")
     folder, docs = Folder(spark, target), read_table(spark, source, "documents")
     for name, stage in stages:
+        prefix = f"{name}-{hashlib.sha256(origin.encode()).hexdigest()[:12]}-"
         if f"{name}.done" not in folder.entries():
-            attempt = f"{name}-{uuid.uuid4().hex}"
+            attempt = prefix + uuid.uuid4().hex
             result = stage(spark, docs, source)
             with releasing_shuffles(spark):
                 result.write.parquet(f"{target}/{attempt}")
             folder.add_text(f"{name}.done", attempt)
-        docs = spark.read.parquet(f"{target}/{folder.read_text(f'{name}.done')}")
+        written = folder.read_text(f"{name}.done")
+        if not written.startswith(prefix):
+            raise ValueError(f"Stage {name} in {target} was made from other input than {origin}.")
+        docs, origin = spark.read.parquet(f"{target}/{written}"), written
     return docs

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from tallyhouse.llm import stages
 from tallyhouse.llm.inputs import PIECE_MODEL, tokenizer_file
 from tests.faults import Stopped, stop_at_publication
 from tests.llm.texts import documents, table, words
@@ -50,3 +51,15 @@ def test_each_stage_removes_its_cases_and_a_stopped_run_goes_on(spark, tmp_path,
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_source(spark, tmp_path, [], [])).collect() == []
+
+
+def test_a_target_made_from_other_input_is_refused(spark, tmp_path, target):
+    first, second = (str(tmp_path / name) for name in ("first", "second"))
+    for source in (first, second):
+        documents(spark, [(1, source)]).write.parquet(f"{source}/documents.parquet")
+    copies = [(name, lambda spark, docs, source: docs) for name in ("a", "b")]
+    stages.run_stages(spark, first, copies, target)
+    assert stages.run_stages(spark, f"{first}/", copies, target).first().text == first
+    for source, steps in ((second, copies), (first, copies[1:])):
+        with pytest.raises(ValueError, match="was made from"):
+            stages.run_stages(spark, source, steps, target)
