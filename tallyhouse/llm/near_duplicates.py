@@ -223,12 +223,15 @@ def _remaining_links(
     mixed = _in_mixed_buckets(members)
     if not mixed.size:
         return None
-    nodes = attach(mixed.rows.select("node", "label").distinct(), bodies, ["node"])
-    able = _able_to_link(nodes, likeness)
-    mixed = _in_mixed_buckets(attach(mixed.rows.drop("other"), able, ["node"]))
+    # A text has one bucket per band at most, so it can go through both joins as a single row.
+    listed = save(mixed.rows.groupBy("node", "label").agg(F.collect_set("bucket").alias("buckets")))
+    able = _able_to_link(attach(listed.rows.drop("buckets"), bodies, ["node"]), likeness)
+    hopeful = attach(listed.rows, able, ["node"])
+    mixed = _in_mixed_buckets(hopeful.select("node", "label", F.explode("buckets").alias("bucket")))
     if not mixed.size:
         return None
-    areas = connected_components(mixed.rows).rows.toDF("node", "area")
+    neighbours = save(mixed.rows.select("node", "other").distinct()).rows
+    areas = connected_components(neighbours).rows.toDF("node", "area")
     nodes = mixed.rows.groupBy("node").agg(F.min("label").alias("label"))
     nodes = nodes.join(areas, "node").join(texts.select("node", "bands"), "node")
 
