@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> Checkpoint:
     ends = F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
     edges = links.select(*ends).where(F.col("high") != F.col("low"))
     while (nodes := _lowest_neighbours(edges)).measured["unsettled"]:
-        lifted = attach(edges.withColumnRenamed("low", "node"), nodes, ["node"])
+        lifted = save(attach(edges.withColumnRenamed("low", "node"), nodes, ["node"])).rows
         least = lifted.groupBy("high").agg(F.min("label").alias("low"))
         moved = F.when(F.col("label") == F.col("low"), F.col("high")).otherwise(F.col("label"))
         rewired = balanced_join(lifted, least, ["high"], "inner").select(moved.alias("high"), "low")
