@@ -3,7 +3,7 @@
 After Xie et al., "Data Selection for Language Models via Importance Resampling", with a fixed
 threshold in place of resampling. Unigrams and bigrams are hashed into buckets, over which the
 trusted documents and the whole corpus each give a multinomial. A text's score is its mean log
-ratio of the two. Everything runs as Spark SQL, in two scans, and no text is shuffled.
+ratio of the two. Everything runs as Spark SQL, in three scans, and no text is shuffled.
 """
 
 import re
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import total_if
 from tallyhouse.llm.frames import bounded_sample, with_fields
 from tallyhouse.llm.text_rules import fails_base_rules, let, text_counts
 
@@ -23,10 +24,13 @@ THRESHOLD = -0.35
 # A word, or a run of ASCII punctuation. Java matches listed characters far faster than ranges.
 _MARKS = re.escape(string.punctuation)
 _TOKEN = f"[^{string.whitespace}{_MARKS}]+|[{_MARKS}]+"
+_CLAUSE_END = r"[\n.,;:!?]"
+_SHORTEST_CLAUSE = 16
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Weights are whole thousandths of a nat, so that their sums are exact in any order.
+# Weights and votes are whole numbers, so that their sums are exact in any order.
 _UNITS_PER_NAT = 1_000
+_FULL_VOTE = 10_000
 _BIGRAM_FACTOR = 1_000_003
 
 
@@ -47,6 +51,40 @@ def _buckets(buckets: int) -> Column:
     return let(F.transform(tokens, lambda token: F.pmod(F.xxhash64(token), buckets)), with_bigrams)
 
 
+def _table(values: Sequence[int]) -> Column:
+    """A constant array, sent to Spark as one string instead of a literal for each value."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+
+
+def _per_bucket(pairs: DataFrame, buckets: int) -> list[int]:
+    """Fetch rows of (bucket, value) as a list, with zero for the buckets that have none."""
+    values = dict(pairs.collect())
+    return [values.get(number, 0) for number in range(buckets)]
+
+
+def _clauses(buckets: int) -> Column:
+    """The distinct buckets of ``text`` as a whole, and of all but its shortest clauses."""
+    clauses = F.filter(F.split(_text(), _CLAUSE_END), lambda x: F.length(x) >= _SHORTEST_CLAUSE)
+    hashed = F.transform(F.array_append(clauses, _text()), lambda x: F.pmod(F.xxhash64(x), buckets))
+    return F.array_distinct(hashed)
+
+
+def _vote(docs: DataFrame, buckets: int) -> Column:
+    """How much a row counts in the multinomials: in full, unless it is one of very many copies.
+
+    Such copies would make their own n-grams look typical of raw text, and be rejected however good
+    they are. So the clauses of all rows are counted in buckets. Where most of a row's clauses fall
+    into buckets of over twice the mean load, the rows there share that many votes. This recognises
+    exact copies, and edited ones that leave most clauses as they were.
+    """
+    uses = docs.select(F.explode_outer(_clauses(buckets)).alias("bucket")).groupBy("bucket").count()
+    loads = _per_bucket(uses, buckets)
+    usual, table = 2 * (sum(loads) / buckets + 1), _table(loads)
+    met = F.sort_array(F.transform(_clauses(buckets), lambda at: F.get(table, at)))
+    median = let(met, lambda ordered: F.get(ordered, F.shiftright(F.size(ordered), 1)))
+    return F.ceil(_FULL_VOTE * (usual / F.greatest(median, F.lit(usual))))
+
+
 def fit_weights(
     docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, max_trusted: int = MAX_TRUSTED
 ) -> list[int]:
@@ -55,26 +93,27 @@ def fit_weights(
     The raw counts cover every row of ``docs``. The target is the documents whose ``doc_id`` is in
     ``trusted``, or a sample of ``max_trusted`` of these ids, which bounds the broadcast. It is
     smoothed towards the raw corpus by one pseudo-count per bucket on average, so without trusted
-    text every weight is zero.
+    text every weight is zero. In both, the members of a huge group of copies count fractionally.
     """
     ids = bounded_sample(trusted.select("doc_id").distinct(), "doc_id", max_trusted)
     marks = F.broadcast(ids.withColumn("trusted", F.lit(True)))
-    marked = docs.select("doc_id", _buckets(buckets).alias("grams")).join(marks, "doc_id", "left")
-    grams = marked.select("trusted", F.explode_outer("grams").alias("bucket"))
+    rows = docs.select("doc_id", _vote(docs, buckets), _buckets(buckets))
+    marked = rows.toDF("doc_id", "vote", "grams").join(marks, "doc_id", "left")
+    grams = marked.select("trusted", "vote", F.explode_outer("grams").alias("bucket"))
     counts = grams.where(F.isnotnull("bucket")).groupBy("bucket").agg(
-        F.count("*").alias("raw"), F.count("trusted").alias("target")
+        (F.sum("vote") / _FULL_VOTE).alias("raw"),
+        (total_if(F.col("trusted"), "vote") / _FULL_VOTE).alias("target"),
     )
     all_buckets = Window.partitionBy()
     raw = F.col("raw") / F.sum("raw").over(all_buckets)
     target = (F.col("target") + buckets * raw) / (F.sum("target").over(all_buckets) + buckets)
     weight = F.round(_UNITS_PER_NAT * F.log(target / raw)).cast("int")
-    weights = dict(counts.select("bucket", weight).collect())
-    return [weights.get(number, 0) for number in range(buckets)]
+    return _per_bucket(counts.select("bucket", weight), buckets)
 
 
 def log_ratio(weights: Sequence[int]) -> Column:
     """The mean weight of the n-grams of ``text``, in nats. A text without any scores zero."""
-    table = F.split(F.lit(",".join(map(str, weights))), ",").cast("array<long>")
+    table = _table(weights)
 
     def mean(grams: Column) -> Column:
         total = F.aggregate(grams, F.lit(0).cast("long"), lambda sum_, at: sum_ + F.get(table, at))

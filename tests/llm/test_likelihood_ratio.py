@@ -62,6 +62,29 @@ def test_held_out_documents_are_judged_as_labelled(spark, sample_source):
     assert sum(right) >= 0.98 * len(right)
 
 
+@pytest.mark.parametrize("quality, edits", [(1, 0), (1, 3), (0, 0)])
+def test_a_text_copied_over_a_third_of_the_rows_is_judged_on_its_merits(
+    spark, sample_source, quality, edits
+):
+    docs, labels = (read_table(spark, sample_source, name) for name in ("documents", "labels"))
+    docs, trusted = docs.select("doc_id", "text"), trusted_ids(spark, sample_source)
+    before = judge_quality(docs.join(labels, "doc_id"), fit_weights(docs, trusted)).collect()
+    usable = (row for row in before if row.n_words >= 150 and not row.base_failed)
+    original = min(row for row in usable if row.quality == quality)
+
+    def edited(seed):
+        pieces = original.text.split(" ")
+        for place, word in zip(Random(seed).sample(range(len(pieces)), edits), words(edits, seed)):
+            pieces[place] = word
+        return " ".join(pieces)
+
+    flooded = docs.union(documents(spark, [(-n, edited(n)) for n in range(1, docs.count() // 2)]))
+    after = judge_quality(flooded, fit_weights(flooded, trusted))
+    kept = dict(after.select("doc_id", "kept").collect())
+    assert {kept[key] for key in kept if key < 0} == {bool(quality)}
+    assert [row.doc_id for row in before if row.kept != kept[row.doc_id]] == []
+
+
 def test_the_job_agrees_with_sql_and_runs_no_python(spark, sample_source):
     verdicts = jobs.quality_verdicts(spark, sample_source)
     assert not re.search("Python|Arrow|Exchange", physical_plan(verdicts))
