@@ -1,10 +1,12 @@
 """Transducers that undo disguises in text, and remember where every character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 # The digits from zero to nine in English, German, French and Spanish.
 _DIGIT_NAMES = (
@@ -23,6 +25,16 @@ _LOOKALIKES = (
 )
 _LAST_CODE_POINT = 0x1FFFF
 
+# Names of the at sign and of the dot in German, French and Spanish.
+_FOREIGN_AT = "klammeraffe|arobase|arroba"
+_FOREIGN_DOT = "punkt|point|punto"
+
+# Common top-level domains, and the words that show "at ... dot" to be ordinary English.
+_ENDINGS = "app|biz|com|de|dev|edu|es|eu|fr|gov|info|int|mil|name|net|online|org|xyz"
+_DETERMINERS = "a|an|any|each|every|some|that|the|this"
+
+# Character references of HTML, and the percent codes of the at sign, the plus and the dot.
+_ESCAPE = "&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus);|%(?:40|2b|2e)"
 _DIGIT = f"(?:{'|'.join(DIGIT_WORDS)})"
 _SPELLED = rf"\b(?:({_DIGIT})\b(?:[ -](?={_DIGIT}\b))?|plus ?(?=[0-9]|{_DIGIT}\b))"
 
@@ -31,17 +43,39 @@ def _bracketed(word: str) -> str:
     return rf" {{0,3}}[\[({{<] ?(?:{word}) ?[\])}}>] {{0,3}}"
 
 
-_DOT = "(?:{}| dot )".format(_bracketed(r"dot|\."))
+def _bare(word: str) -> str:
+    return f"(?: {{1,3}}|_)(?:{word})(?: {{1,3}}|_)"
+
+
+_LABEL = "[a-z0-9-]{1,63}+"
+_BRACKETED_DOT = _bracketed(rf"dot|\.|{_FOREIGN_DOT}")
+_BARE_DOT = _bare("dot")
+_DOUBTFUL_DOT = _bare(rf"\.|{_FOREIGN_DOT}") + rf"(?=(?:{_ENDINGS})\b)"
+_DOT = f"(?:{_BRACKETED_DOT}|{_BARE_DOT}|{_DOUBTFUL_DOT})"
 
-# A bare "at" is an everyday word, so it counts only before a name with a disguised dot.
+# A bare "at" is an everyday word, so it counts only before a name with a disguised dot. If that dot
+# is a bare word too, the name must end as domains do.
+_DISGUISED_DOMAIN = (
+    rf"(?!(?:{_DETERMINERS}){_BARE_DOT}){_LABEL}(?:(?:\.|{_BARE_DOT}){_LABEL}){{0,4}}"
+    rf"(?:{_BRACKETED_DOT}|{_BARE_DOT}(?:{_LABEL}\.){{0,3}}(?:{_ENDINGS}|[a-z]{{2}})\b)"
+)
 _AT = "|".join(
     [
-        _bracketed("at|@"),
-        rf" at (?=[a-z0-9-]{{1,63}}{_DOT})",
-        rf" @ (?=[a-z][a-z0-9-]{{0,62}}(?:\.[a-z]|{_DOT}))",
+        _bracketed(f"at|@|{_FOREIGN_AT}"),
+        _bare("at") + f"(?={_DISGUISED_DOMAIN})",
+        _bare(f"@|{_FOREIGN_AT}") + rf"(?=(?=[a-z]){_LABEL}(?:\.[a-z]|{_DOT}))",
     ]
 )
 
+# The lookahead lets the search pass over most characters without trying each form.
+_AT_OR_DOT = rf"(?=[ _\[({{<])(?:({_AT})|{_DOT})"
+
+# An identifier that shows neither a digit nor an at sign has one of these, in RE2's syntax.
+SIGNS_OF_DISGUISE = (
+    rf"[^\x00-\x7F\xC0-\xFF]|(?i:[\[({{<] ?(?:at|\.|{_FOREIGN_DOT})|&(?:commat|period);"
+    rf"|(?:\b|_)(?:dot|{_FOREIGN_AT}|{_DIGIT})(?:\b|_))"
+)
+
 
 class Edit(NamedTuple):
     """A stretch of output, and the stretch of input that it replaced."""
@@ -106,7 +140,7 @@ def _ascii_forms() -> dict[str, str]:
 
 
 class Deobfuscator:
-    """Normalises homoglyphs, then spelled digits, then disguised at signs and dots."""
+    """Normalises homoglyphs and escapes, then spelled digits, then disguised at signs and dots."""
 
     def __init__(self):
         forms = _ascii_forms()
@@ -114,8 +148,9 @@ class Deobfuscator:
         resized = {old: new for old, new in forms.items() if len(new) != 1}
         self._transducers = (
             (re.compile(f"[{''.join(resized)}]"), lambda found: resized[found[0]]),
+            (re.compile(_ESCAPE, re.IGNORECASE), lambda found: html.unescape(unquote(found[0]))),
             (re.compile(_SPELLED, re.IGNORECASE), self._digit),
-            (re.compile(f"({_AT})|{_DOT}", re.IGNORECASE), lambda found: "@" if found[1] else "."),
+            (re.compile(_AT_OR_DOT, re.IGNORECASE), lambda found: "@" if found[1] else "."),
         )
 
     @staticmethod

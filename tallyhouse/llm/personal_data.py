@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_texts
-from tallyhouse.llm.deobfuscation import DIGIT_WORDS, Deobfuscator
+from tallyhouse.llm.deobfuscation import SIGNS_OF_DISGUISE, Deobfuscator
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -30,10 +30,7 @@ _PATTERNS = {
 }
 
 # No identifier, plain or disguised, is without one of these. Texts with none skip the detectors.
-_SIGNS = (
-    r"[0-9@]|[^\x00-\x7F\xC0-\xFF]"
-    rf"|(?i:[\[({{<] ?(?:at|\.)|\b(?:dot|{'|'.join(DIGIT_WORDS)})\b)"
-)
+_SIGNS = f"[0-9@]|{SIGNS_OF_DISGUISE}"
 _SPANS = "array<struct<kind string, start long, end long, disguised boolean>>"
 _SPAN = pa.struct({"kind": pa.string(), "start": "int64", "end": "int64", "disguised": "bool"})
 

@@ -20,6 +20,16 @@ DISGUISES = [
     ("email", "jo at example[.]org"),
     ("email", "jo dot smith at example dot org"),
     ("email", "jо＠exa\u200bmple．org"),
+    ("email", "jo at mail.example dot org"),
+    ("email", "jo at mail dot example.org"),
+    ("email", "jo  at  example  dot  co  dot  uk"),
+    ("email", "jo_at_example_dot_org"),
+    ("email", "jo @ example . org"),
+    ("email", "&#106;o&#x40;example&period;org"),
+    ("email", "jo%40example.org"),
+    ("email", "jo (at) example (punkt) de"),
+    ("email", "jo arobase example point fr"),
+    ("email", "jo [arroba] example [punto] es"),
     ("ip", "one nine two dot zero dot two dot one"),
     ("ip", "192[.]0[.]2[.]1"),
     ("card", "４１１１ 𝟙𝟙𝟙𝟙 ١١١١ 1111"),
@@ -38,7 +48,9 @@ def test_plain_spans_are_those_of_the_plain_patterns(text):
 
 def test_no_text_with_an_identifier_is_screened_out(spark):
     at_signs = ["@", " @ ", " at ", " AT ", "[at]", " ( at ) ", "{@}", "＠"]
+    at_signs += ["_at_", " arroba ", "(arobase)", "&commat;", "%40"]
     dots = [".", " dot ", " DOT ", "[.]", " ( . ) ", "<dot>", "。"]
+    dots += ["_dot_", " . ", " point ", "(Punkt)", "&period;", "[&period;]"]
     texts = [f"jo{at}example{dot}org" for at, dot in product(at_signs, dots)]
     texts += [dot.join([digit] * 4) for dot, digit in product(dots, ["Fünf", "zéro", "²"])]
     found = find_personal_data(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
@@ -65,6 +77,16 @@ def test_odd_long_and_innocent_texts_are_left_alone(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 
 
+def test_prose_that_only_sounds_like_an_address_is_left_alone():
+    sentences = [
+        "We met at the dot com boom.",
+        "They are good at computing dot products.",
+        "It stopped at some point in 1999, at one point de facto for good.",
+        "Open look_at_me.txt at home . It is 100%40 lines long.",
+    ]
+    assert [text for text in sentences if spans_in(text, DEOBFUSCATE)] == []
+
+
 def test_overlapping_identifiers_are_redacted_as_one(spark):
     docs = documents(spark, [(1, "a +192.0.2.100 b 10.0.0.1@example.org c")])
     assert redact_personal_data(docs).first().text == "a [PHONE] b [EMAIL] c"
