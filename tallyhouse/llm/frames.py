@@ -13,6 +13,9 @@ from tallyhouse.operators.frames import column
 from tallyhouse.operators.sizing import Checkpoint, checkpoint
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Arrow's buffers grow by doubling. This leaves room for a batch's last row within 4 MB.
+_ARROW_BATCH_BYTES = 3 << 20
 _BYTES_PER_TASK = 16 << 20
 _MOST_FILTER_WORDS = 8 << 20
 
@@ -28,6 +31,16 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python a few megabytes at a time, unless a limit was chosen.
+
+    By default a batch takes up to 64 MB, of which a task holds several copies outside the JVM's
+    heap. The setting stays with the session, because Spark reads it only when a frame is run.
+    """
+    if spark.conf.get(_ARROW_BATCH_LIMIT, None) is None:
+        spark.conf.set(_ARROW_BATCH_LIMIT, _ARROW_BATCH_BYTES)
+
+
 def save(rows: DataFrame, **aggregates: Column) -> Checkpoint:
     """Checkpoint and measure rows in the shared folder, and free the shuffles that made them.
 

@@ -36,7 +36,9 @@ TABLE_ROWS = 500_000
 
 _MARKER = "▁"
 _LONGEST_LISTED_CHUNK = 48
-_BATCH_BYTES = 12 * MEGABYTE
+# Cutting and encoding a batch takes about twenty times its text, outside the JVM's heap.
+_BATCH_BYTES = 2 * MEGABYTE
+_PENDING_COUNTS = 400_000
 _PROBES = ["", " ", "a b", "  a   b  ", "a\t b\n c ", f"a{_MARKER} b", "a  b"]
 
 
@@ -76,12 +78,27 @@ def _checked_model(model_file: str) -> bytes:
     return model
 
 
+def _summed(counts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    chunks, uses = pa.concat_batches(counts).columns
+    coded = chunks.dictionary_encode()
+    totals = np.bincount(coded.indices.to_numpy(), uses.to_numpy()).astype(np.int64)
+    return pa.record_batch([coded.dictionary, totals], ["text", "uses"])
+
+
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count short chunks. The counts of several batches are summed, to shuffle fewer rows."""
+    pending = []
     for batch in batches:
         for texts in bounded(batch["text"], _BATCH_BYTES):
             chunks, counts = pc.value_counts(marked_chunks(texts).values).flatten()
             short = pc.less_equal(pc.binary_length(chunks), _LONGEST_LISTED_CHUNK)
-            yield pa.record_batch([chunks, counts], ["text", "uses"]).filter(short)
+            pending.append(pa.record_batch([chunks, counts], ["text", "uses"]).filter(short))
+            if sum(map(len, pending)) >= _PENDING_COUNTS:
+                yield _summed(pending)
+                pending.clear()
+    if pending:
+        yield _summed(pending)
+    pa.default_memory_pool().release_unused()
 
 
 def chunk_table(docs: DataFrame, model: bytes, table_rows: int) -> DataFrame:
@@ -120,14 +137,16 @@ def encode_pieces(
 
     def prepare():
         segment = _Segmenter(model)
-        listed = table.value["chunk"].combine_chunks().cast(pa.string())
-        listed_ids = table.value["ids"].combine_chunks().cast(ID_LISTS)
+        listed, listed_ids = table.value["chunk"].cast(pa.string()), table.value["ids"]
 
         def look_up(chunks: pa.Array) -> pa.ListArray:
-            rows = pc.index_in(chunks, listed).fill_null(-1).to_numpy().copy()
-            rare = np.flatnonzero(rows < 0)
-            rows[rare] = len(listed) + np.arange(len(rare))
-            return pa.concat_arrays([listed_ids, segment(chunks.take(rare))]).take(rows)
+            # The batch's distinct chunks are hashed, so the larger table is only read.
+            places = pc.index_in(listed, chunks)
+            known = places.drop_null().to_numpy()
+            rare = np.delete(np.arange(len(chunks)), known)
+            known_ids = listed_ids.filter(places.is_valid()).cast(ID_LISTS).chunks
+            ids = pa.concat_arrays([*known_ids, segment(chunks.take(rare))])
+            return ids.take(np.argsort(np.concatenate([known, rare])))
 
         def encode(texts: pa.Array) -> pa.Array:
             fields = {"ids": encode_distinct(marked_chunks(texts), look_up)}

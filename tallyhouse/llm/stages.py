@@ -1,7 +1,8 @@
 """The steps from raw documents to training tokens. Each takes ``(spark, docs, source)``.
 
 All but the last return the columns that they were given. Nulls, repeated rows, empty tables and
-extra columns are treated as the operators describe.
+extra columns are treated as the operators describe. The steps that send texts to Python apply
+``limit_arrow_batches`` to the session.
 """
 
 import hashlib
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import drop_contaminated
-from tallyhouse.llm.frames import releasing_shuffles
+from tallyhouse.llm.frames import limit_arrow_batches, releasing_shuffles
 from tallyhouse.llm.inputs import PIECE_MODEL, tokenizer_file, trusted_ids
 from tallyhouse.llm.likelihood_ratio import drop_low_quality, fit_weights
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
@@ -31,16 +32,19 @@ def filter_quality(spark: SparkSession, docs: DataFrame, source: str) -> DataFra
 
 def deduplicate(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep one row of each class of near duplicates, the one with the least id."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is benchmark text. Null texts stay."""
+    limit_arrow_batches(spark)
     return drop_contaminated(docs, read_table(spark, source, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Replace personal data by marks, and bring ``n_chars`` up to date. Null texts stay null."""
+    limit_arrow_batches(spark)
     clean = redact_personal_data(docs)
     if "n_chars" not in docs.columns:
         return clean
@@ -53,6 +57,7 @@ def encode(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
     A null text is encoded as the empty one.
     """
+    limit_arrow_batches(spark)
     texts, model = docs.select("doc_id", "text"), tokenizer_file(PIECE_MODEL)
     return encode_pieces(texts, model, also_decode=True).select(
         "doc_id",

@@ -1,19 +1,26 @@
 """Encoding by chunks against the SentencePiece library on whole texts."""
 
+from collections import Counter
 from hashlib import sha256
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm import jobs
+from tallyhouse.llm import jobs, pieces
+from tallyhouse.llm.batches import MEGABYTE
 from tallyhouse.llm.inputs import PIECE_MODEL, tokenizer_file
 from tallyhouse.llm.pieces import TABLE_ROWS, chunk_table, decode_pieces, encode_pieces
 from tallyhouse.sources.readers import read_table
 from tests.comparing import assert_same_rows
-from tests.llm.texts import documents, odd_rows
+from tests.llm.texts import documents, odd_rows, words
+
+# A pool has to outlive every buffer that was taken from it.
+POOLS = []
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +33,24 @@ def library(model):
     return SentencePieceProcessor(model_file=model)
 
 
+@pytest.fixture(scope="module")
+def many_texts():
+    """Twelve megabytes of made-up words."""
+    dice, vocabulary = Random(2), words(100_000, 2)
+    return [" ".join(dice.choices(vocabulary, k=3_000)) for _ in range(600)]
+
+
+def with_peak_memory(results):
+    """Drain an iterator of Arrow data, yielding each part with the most bytes held so far."""
+    usual = pa.default_memory_pool()
+    POOLS.append(pool := pa.proxy_memory_pool(usual))
+    pa.set_memory_pool(pool)
+    try:
+        yield from ((part, pool.max_memory()) for part in results)
+    finally:
+        pa.set_memory_pool(usual)
+
+
 @pytest.mark.parametrize("table_rows", [0, 20, TABLE_ROWS])
 def test_ids_equal_the_library_whatever_the_table_holds(spark, model, library, table_rows):
     dice, fragments = Random(1), ["the", "ing", " ", " ", " " * 9, "▁", "\n", "\t", "é", "🙂", "1"]
@@ -43,6 +68,30 @@ def test_the_table_holds_the_most_frequent_chunks_once(spark, model, library):
     assert_same_rows(chunk_table(docs, Path(model).read_bytes(), 2), expected)
 
 
+def test_a_large_batch_is_counted_exactly_in_little_memory(many_texts):
+    counted, batch = Counter(), pa.record_batch({"text": many_texts})
+    for part, peak in with_peak_memory(pieces._count_chunks([batch])):
+        counted.update(dict(zip(*part.to_pydict().values())))
+    assert counted == Counter(f" {word}" for text in many_texts for word in text.split())
+    assert peak < 40 * MEGABYTE
+
+
+def test_a_large_batch_is_encoded_in_little_memory(spark, model, many_texts):
+    with patch.object(F, "arrow_udf", wraps=F.arrow_udf) as declared:
+        encode_pieces(documents(spark, enumerate(many_texts[:60])), model, also_decode=True)
+    task, decoded = declared.call_args.args[0], []
+    for part, peak in with_peak_memory(task([pa.array(many_texts)])):
+        decoded += part.field("decoded").to_pylist()
+    assert decoded == many_texts
+    assert peak < 40 * MEGABYTE
+
+
+def test_texts_without_a_short_chunk_are_encoded(spark, model, library):
+    rows = [(1, ""), (2, "x" * 99)]
+    expected = [(*row, library.encode(row[1])) for row in rows]
+    assert_same_rows(encode_pieces(documents(spark, rows), model), expected)
+
+
 def test_empty_tables_and_null_ids(spark, model):
     assert encode_pieces(documents(spark, []), model).collect() == []
     decoded = spark.range(1).select(decode_pieces(F.lit(None).cast("array<int>"), model))

@@ -2,17 +2,20 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tallyhouse.llm import stages
+from tallyhouse.llm.batches import MEGABYTE
 from tallyhouse.llm.inputs import PIECE_MODEL, tokenizer_file
 from tests.faults import Stopped, stop_at_publication
 from tests.llm.texts import documents, table, words
 
 CLASHING = ("row", "key", "kept", "matches", "spans", "ids", "a.b")
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def write_source(spark, folder, rows, items):
@@ -53,6 +56,25 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_source(spark, tmp_path, [], [])).collect() == []
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:]])
+def test_texts_reach_python_in_small_batches(spark, tmp_path, stage):
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    session = spark.newSession()
+    stage(session, documents(session, []), write_source(session, tmp_path, [], []))
+    text = F.rpad(F.col("id").cast("string"), 20_000, "x")
+    sent = session.range(1_000, numPartitions=1).select(F.arrow_udf(batch_bytes, "long")(text))
+    assert max(size for (size,) in sent.collect()) < 4 * MEGABYTE
+
+
+def test_a_chosen_batch_limit_stands(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_LIMIT, "1m")
+    stages.redact(session, documents(session, []), "")
+    assert session.conf.get(BATCH_LIMIT) == "1m"
+
+
 def test_a_target_made_from_other_input_is_refused(spark, tmp_path, target):
     first, second = (str(tmp_path / name) for name in ("first", "second"))
     for source in (first, second):
