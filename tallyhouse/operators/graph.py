access_drift: stop reshuffling grants that have not changed

Symptom: access_drift wrote 17 MB of shuffle and read 23 MB for 0.3 MB of grants; on 5 MB it had written 127 MB and read 169 MB when it was stopped, unfinished, at 1,530 MB of Spark driver memory.
Evidence: on the 5 MB input, every pass of the role search shuffled all links twice and all known pairs again, about 5 MB a date even for a handful of new pairs, and role unions were then built for every user on both dates.
Fix: the search keeps its links partitioned on disk while it runs and merges its thin last passes once; the two dates are compared once, and unions are built only for the users and roles that a change touches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 979 -> 1196 s, shuffle 2.68 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.35 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 143 -> 109 MB; at 6 GB of input CPU 3341 -> 1890 s, shuffle 16.95 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 2.13 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 336 -> 218 MB; with hot keys, at 1 GB of input CPU 1068 -> 652 s, shuffle 2.04 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.31 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 107 -> 109 MB.

@@ -4,17 +4,24 @@ Links are rows of ``(source, target)``. Both searches save their state after eve
 plans stay short and a lost executor repeats one pass at most.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total_if
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import common_key, hot_keys, lookup_join, salted_join
+from tallyhouse.operators.joins import common_key, hot_keys, lookup_join, salted_join, shuffled_once
 from tallyhouse.operators.sizing import Checkpoint, checkpoint, row_size, stacked
 
 _HOPS_PER_PASS = 4
+# Passes wait to be compared with the known nodes while they are under this share of them.
+_PENDING_SHARE = 0.25
+
+# Joins the links to rows with a ``source``.
+_Join = Callable[[DataFrame], DataFrame]
 
 
 def reversed_links(links: DataFrame) -> DataFrame:
@@ -58,14 +65,56 @@ def transitive_closure(links: DataFrame) -> Checkpoint:
     return stacked(passes)
 
 
-def _link_follower(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Size up the links once, and return a function that joins them to rows with a ``source``."""
+def _starts(frontier: DataFrame) -> DataFrame:
+    return frontier.withColumnRenamed("node", "source")
+
+
+def _ends(followed: DataFrame) -> DataFrame:
+    return followed.drop("source").withColumnRenamed("target", "node")
+
+
+def _planned_hops(join: _Join, frontier: DataFrame) -> Iterator[DataFrame]:
+    """Leave a pass's hops to one query, in which they share a broadcast or shuffle of the links."""
+    for hop in range(_HOPS_PER_PASS):
+        # A pass begins with distinct rows, so its first hop needs no shuffle.
+        frontier = _ends(join(_starts(frontier.distinct() if hop else frontier)))
+        yield frontier
+
+
+def _saved_hops(join: _Join, frontier: DataFrame) -> Iterator[DataFrame]:
+    """Save each hop of a pass. Over persisted links, Spark would repeat it for every later hop."""
+    for _ in range(_HOPS_PER_PASS):
+        saved = checkpoint(_ends(join(_starts(frontier))).distinct())
+        frontier = saved.rows
+        yield frontier
+        if not saved.size:
+            return
+
+
+@contextmanager
+def _link_follower(links: DataFrame) -> Iterator[Callable[[DataFrame], Iterator[DataFrame]]]:
+    """Lay out the links once, and yield a function that gives a pass's hops from a frontier."""
     saved = checkpoint(links.select("source", "target"))
     if saved.is_small:
-        return lambda frontier: frontier.join(F.broadcast(saved.rows), "source")
+        yield partial(_planned_hops, lambda starts: starts.join(F.broadcast(saved.rows), "source"))
+        return
     key = common_key(saved.rows, saved.rows, ["source"])
     hubs = hot_keys(saved.rows, key)
-    return lambda frontier: salted_join(saved.rows, frontier, key, "inner", hubs)
+    join = partial(salted_join, key=key, how="inner", hot=hubs)
+    if not hubs and hot_keys(reversed_links(saved.rows), key):
+        # Searches crowd into a node that very many links lead to. Adaptive execution splits such a
+        # join only if it is not salted and both sides come straight from a shuffle.
+        yield partial(_planned_hops, partial(join, saved.rows))
+        return
+    with shuffled_once(saved.rows, key, hubs) as in_place:
+        yield partial(_saved_hops, partial(join, in_place))
+
+
+def _save_new(found: Sequence[DataFrame], saved_to: int, covered: int) -> Checkpoint:
+    """Save the nodes whose shortest way among those found is longer than ``saved_to``."""
+    nodes = union_all(found)
+    shortest = _shortest(nodes, nodes.drop("depth").columns)
+    return _save(shortest.where(F.col("depth") > saved_to), covered)
 
 
 def reachable_from(seeds: DataFrame, links: DataFrame) -> Checkpoint:
@@ -73,23 +122,32 @@ def reachable_from(seeds: DataFrame, links: DataFrame) -> Checkpoint:
 
     Seeds have a ``node`` column. Any other columns label separate searches and are carried
     along. The work per search is linear in the links, where the closure can be quadratic.
+
+    Telling new nodes from known ones shuffles all that are known. So passes that add little, as
+    along a few long chains, are compared only with each other until they add up or the search ends.
     """
-    follow = _link_follower(links)
     labels = [name for name in seeds.columns if name != "node"]
     node = F.col("node").cast(links.schema["source"].dataType)
-    frontier, depth = seeds.withColumns({"node": node, "depth": F.lit(0)}).distinct(), 0
-    passes: list[Checkpoint] = []
-    while not passes or passes[-1].measured["frontier"]:
-        found, saved_to = ([stacked(passes).rows], depth) if passes else ([frontier], -1)
-        for hop in range(_HOPS_PER_PASS):
-            depth += 1
-            starts = frontier.select(*labels, F.col("node").alias("source"))
-            # A pass begins with distinct rows, so its first hop needs no shuffle.
-            frontier = follow(starts.distinct() if hop else starts).select(
-                *labels, F.col("target").alias("node"), F.lit(depth).alias("depth")
-            )
-            found.append(frontier)
-        new = _shortest(union_all(found), [*labels, "node"]).where(F.col("depth") > saved_to)
-        passes.append(_save(new, depth))
-        frontier = passes[-1].rows.where(F.col("depth") == depth)
-    return stacked(passes)
+    starts = seeds.select(*labels, node.alias("node"), F.lit(0).alias("depth")).distinct()
+    with _link_follower(links) as follow:
+
+        def beyond(nodes: DataFrame, depth: int) -> list[DataFrame]:
+            hops = follow(nodes.where(F.col("depth") == depth).drop("depth"))
+            return [rows.withColumn("depth", F.lit(n)) for n, rows in enumerate(hops, depth + 1)]
+
+        depth = settled_to = _HOPS_PER_PASS
+        last = _save_new([starts, *beyond(starts, 0)], -1, depth)
+        settled, pending = [last], []
+        while frontier_size := last.measured["frontier"]:
+            found = [*(part.rows for part in pending), *beyond(last.rows, depth)]
+            expected = sum(part.size for part in pending) + _HOPS_PER_PASS * frontier_size
+            known, saved_to, depth = stacked(settled), depth, depth + _HOPS_PER_PASS
+            if expected < _PENDING_SHARE * known.size:
+                last = _save_new(found, saved_to, depth)
+                pending.append(last)
+            else:
+                last = _save_new([known.rows, *found], settled_to, depth)
+                settled, pending, settled_to = [*settled, last], [], depth
+    if pending:
+        settled.append(_save_new([stacked(settled + pending).rows], settled_to, depth))
+    return stacked(settled)

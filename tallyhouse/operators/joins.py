@@ -6,8 +6,10 @@ arranges for that shuffle. ``lookup_join`` finds the hot keys and spreads them i
 serves keys that are hot on both sides. Rows and types never depend on the path that is taken.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -117,6 +119,26 @@ def _deal(
     return rows.withColumn(_TASK, F.explode(chosen)).repartitionById(tasks, _TASK)
 
 
+@contextmanager
+def shuffled_once(rows: DataFrame, key: StructType, hot: Sequence[str]) -> Iterator[DataFrame]:
+    """Prepare the ``rows`` of several ``salted_join`` calls with this key and these hot keys.
+
+    They stay partitioned and sorted on the executors' disks until the block ends, so each join
+    shuffles only its lookup. That lookup must have no hot keys of its own.
+    """
+    if hot:
+        dealt = _deal(rows, key, _is_one_of(key, hot), F.lit(False), fans_out=True)
+        kept = dealt.sortWithinPartitions(*key.names, _TASK)
+    else:
+        kept = rows.repartition(*key.names).sortWithinPartitions(*key.names)
+    try:
+        # Spark relies on the partitioning of a persisted table only once it has been computed.
+        kept.persist(StorageLevel.DISK_ONLY).count()
+        yield kept.hint("merge")
+    finally:
+        kept.unpersist()
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -140,7 +162,7 @@ def salted_join(
     found, busy = F.isnotnull(_FOUND), _is_one_of(key, hot)
     crowded = _is_one_of(key, hot_in_lookup) & ~busy
     joined = join_on(
-        _deal(rows, key, busy, crowded, fans_out),
+        rows if _TASK in rows.columns else _deal(rows, key, busy, crowded, fans_out),
         _deal(lookup, key, crowded, busy, fans_out).withColumn(_FOUND, F.lit(True)),
         [*key.names, _TASK],
         "inner" if how == "inner" else "left",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import READ_ONLY_PRIVILEGES
 from tallyhouse.functions.text import without_comments_and_quotes
-from tallyhouse.operators.distinct import SetUnions, union_sets
+from tallyhouse.operators.distinct import union_sets
 from tallyhouse.operators.frames import labelled, union_all
 from tallyhouse.operators.joins import attach, lookup_join
 from tallyhouse.operators.sizing import Checkpoint, checkpoint
@@ -24,36 +24,58 @@ _WRITTEN = r"(?i)(?<=(?:\A| )(?:INTO|UPDATE|DELETE FROM|TRUNCATE|TRUNCATE TABLE)
 
 @dataclass(frozen=True)
 class _Access:
-    """On one date: the users' assigned roles, what those bring, and each user's union of that."""
+    """On one date: the users' assigned roles, and what those bring."""
 
     held: Checkpoint
     reach: Checkpoint
-    roles: SetUnions
 
 
 def _access_on(role_grants: DataFrame, user_grants: DataFrame, day: date) -> _Access:
     assigned = grants.held_roles(grants.as_of(user_grants, day))
     held = checkpoint(assigned.distinct().toDF("owner", "set"))
-    reach = roles_brought(held.rows, grants.as_of(role_grants, day))
-    return _Access(held, reach, union_sets(held.rows, reach, ["node"]))
+    return _Access(held, roles_brought(held.rows, grants.as_of(role_grants, day)))
 
 
-def _only_in(this: _Access, other: _Access) -> DataFrame:
-    """Find the roles that users have on one date and not on the other, with the shortest way.
+def _compared(before: Checkpoint, after: Checkpoint, keys: list[str]) -> DataFrame:
+    """Match two dates' rows, with the ``status`` gained, lost or kept. Nulls match nothing."""
+    old, new = (saved.rows.withColumn("found", F.lit(True)) for saved in (before, after))
+    both = old.alias("old").join(new.alias("new"), keys, "full")
+    status = F.when(F.isnull("old.found"), "gained").when(F.isnull("new.found"), "lost")
+    others = before.rows.drop(*keys).columns
+    values = (F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in others)
+    return both.select(*keys, *values, status.otherwise("kept").alias("status"))
 
-    Such a role must come by an assignment, or by a chain, that only this date has. All others,
-    which are nearly all, are never expanded per user.
-    """
 
-    def expand(assignments: str, chains: DataFrame) -> DataFrame:
-        held = attach(this.held.rows, other.held, ["owner", "set"], assignments)
-        size = this.reach.size
-        return lookup_join(held, chains, ["set"], "inner", lookup_size=size, lookup_repeats=True)
+def _changed_ways(before: _Access, after: _Access) -> DataFrame:
+    """List the ways from a user to a role that were gained or lost.
 
-    new_chains = attach(this.reach.rows, other.reach, ["set", "node"], "left_anti")
-    ways = [expand("left_anti", this.reach.rows), expand("left_semi", new_chains)]
+    Such a way has an assignment, or a chain, that only one date has. All others, which are nearly
+    all, are never expanded per user.
+    """
+    kept = F.col("status") == "kept"
+    held = checkpoint(_compared(before.held, after.held, ["owner", "set"])).rows
+    changed = checkpoint(_compared(before.reach, after.reach, ["set", "node"]).where(~kept))
+    chains = labelled("status", {"gained": after.reach.rows, "lost": before.reach.rows})
+    size = before.reach.size + after.reach.size
+    expand = partial(lookup_join, how="inner", lookup_repeats=True)
+    ways = [
+        expand(held.where(~kept), chains, ["set", "status"], lookup_size=size),
+        expand(held.where(kept).drop("status"), changed.rows, ["set"], lookup_size=changed.size),
+    ]
+    return union_all(ways)
+
+
+def _only_in(ways: DataFrame, other: _Access) -> DataFrame:
+    """Find the roles that these ways bring and the other date lacks, with the shortest way.
+
+    Only the users and the roles that the ways name are looked up on the other date.
+    """
+    users, roles = (checkpoint(ways.select(name).distinct()) for name in ("owner", "node"))
+    held = checkpoint(attach(other.held.rows, users, ["owner"], "left_semi"))
+    reach = checkpoint(attach(other.reach.rows.drop("depth"), roles, ["node"], "left_semi"))
+    lacking = union_sets(held.rows, reach, ["node"]).outside(ways)
     shortest = F.min(F.struct("depth", F.col("set").alias("via_role"))).alias("way")
-    return other.roles.outside(union_all(ways)).groupBy("owner", "node").agg(shortest)
+    return lacking.groupBy("owner", "node").agg(shortest)
 
 
 def drift(role_grants: DataFrame, user_grants: DataFrame, earlier: date, later: date) -> DataFrame:
@@ -61,7 +83,12 @@ def drift(role_grants: DataFrame, user_grants: DataFrame, earlier: date, later:
     on = partial(_access_on, role_grants, user_grants)
     steps = {"before": partial(on, earlier), "after": partial(on, later)}
     before, after = run_together(role_grants.sparkSession, steps).values()
-    changes = {"gained": _only_in(after, before), "lost": _only_in(before, after)}
+    ways = checkpoint(_changed_ways(before, after)).rows
+    steps = {
+        status: partial(_only_in, ways.where(F.col("status") == status), other)
+        for status, other in (("gained", before), ("lost", after))
+    }
+    changes = run_together(role_grants.sparkSession, steps)
     names = F.col("owner").alias("user_name"), F.col("node").alias("role_name")
     return labelled("status", changes).select(*names, "status", "way.*")
 

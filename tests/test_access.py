@@ -1,10 +1,11 @@
 """Role inheritance on graphs small enough to follow by eye, and on one too wide to expand."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
 
-from tallyhouse.plans.access import jobs
+from tallyhouse.plans.access import jobs, review
 from tests.comparing import assert_same_rows
 from tests.tables import deliver, grant, statement
 
@@ -94,6 +95,32 @@ def test_drift_ignores_a_role_that_is_only_reached_another_way(spark, source_of)
     assert_same_rows(found, [*expected, ("U2", "B", "gained", 2, "C")])
 
 
+def test_drift_unites_only_the_users_and_roles_that_a_change_touches(spark, source_of):
+    begins = {"created_on": "2026-03-01"}
+    steady = [grant(f"U{n}", f"TEAM{n}") for n in range(100)]
+    source = source_of(
+        grants_to_roles=[grant(f"TEAM{n}", f"DESK{n}") for n in range(100)],
+        grants_to_users=[*steady, grant("U1", "DESK1", **begins), grant("U1", "DESK2", **begins)],
+    )
+    with mock.patch.object(review, "union_sets", wraps=review.union_sets) as uniting:
+        found = jobs.access_drift(spark, source)
+    assert_same_rows(found, [("U1", "DESK2", "gained", 0, "DESK2")])
+    holdings, contents, _ = zip(*(call.args for call in uniting.call_args_list))
+    assert {row.owner for rows in holdings for row in rows.collect()} == {"U1"}
+    assert {row.node for saved in contents for row in saved.rows.collect()} == {"DESK1", "DESK2"}
+
+
+def test_drift_ignores_repeats_and_never_matches_a_missing_name(any_spark, source_of):
+    links = [grant("A", None), grant(None, "C"), grant("B", "", created_on="2026-03-01")]
+    held = [grant("U1", "A"), grant(None, "B"), grant("U2", None), grant("", "B")]
+    undated = grant("U3", "A", created_on=None)
+    source = source_of(grants_to_roles=links * 2, grants_to_users=[*held, *held, undated])
+    expected = [(user, "", "gained", 1, "B") for user in (None, "")]
+    for status in ("gained", "lost"):
+        expected += [("U1", None, status, 1, "A"), (None, "B", status, 0, "B")]
+    assert_same_rows(jobs.access_drift(any_spark, source), expected)
+
+
 def test_use_of_production_is_held_against_inherited_privileges(any_spark, source_of):
     texts = {
         "READER": ["SELECT * FROM P.T JOIN P.T", "truncate /* now */ TABLE P.T", "'P.T' p.t P.T2"],

@@ -20,6 +20,7 @@ from tallyhouse.operators.statistics import numeric_stats, sigma_outliers
 from tests.comparing import assert_same_rows, physical_plan
 from tests.faults import lose_shuffle_output
 from tests.sessions import LARGE_TABLE_SETTINGS, session_with
+from tests.shuffles import shuffled_by
 
 
 @pytest.mark.parametrize("nulls_match", [False, True])
@@ -195,6 +196,39 @@ def test_graph_searches_equal_breadth_first_search(any_spark, links):
     assert_same_rows(reached.rows, expected)
 
 
+@pytest.mark.parametrize("sources", [1, 1_000], ids=["hub", "no hub"])
+def test_a_long_chain_does_not_shuffle_the_rest_of_the_graph_in_every_pass(large_spark, sources):
+    links = [(n % sources, 10_000 + n) for n in range(5_000)] + [(-n, -n - 1) for n in range(22)]
+    frame = large_spark.createDataFrame(links, "source int, target int")
+    seeds = large_spark.range(sources).toDF("node")
+    persisted = large_spark.sparkContext._jsc.getPersistentRDDs
+    before = set(persisted())
+    search = shuffled_by(lambda: reachable_from(seeds, frame).rows)
+    expected = [(n, 0) for n in range(sources)] + [(node, max(1, -node)) for _, node in links]
+    assert_same_rows(search.result, expected)
+    assert len(links) < search.rows < 8 * len(links)
+    assert set(persisted()) <= before
+
+
+@pytest.mark.parametrize("way_back", [(-6, 0), (-9, 7), (-14, -2), (-14, -9)])
+def test_a_long_chain_that_leads_back_to_known_nodes_keeps_their_depths(any_spark, way_back):
+    links = [(0, n) for n in range(1, 300)] + [(-n, -n - 1) for n in range(14)] + [way_back]
+    frame = any_spark.createDataFrame(links, "source int, target int")
+    reached = reachable_from(any_spark.range(1).toDF("node"), frame)
+    assert_same_rows(reached.rows, distances(links, [0]).items())
+
+
+def test_searches_that_meet_in_one_node_reach_a_null_but_never_leave_it(any_spark):
+    links = [(n, 0) for n in range(1, 30)] + [(0, 50), (50, None), (None, 60)] * 2
+    seeds = [(n, str(n)) for n in range(2, 30)] + [(1, None)]
+    reached = reachable_from(
+        any_spark.createDataFrame([*seeds, (None, "x")], "node int, label string"),
+        any_spark.createDataFrame(links, "source int, target int"),
+    )
+    expected = [(label, n, d) for seed, label in seeds for d, n in enumerate([seed, 0, 50, None])]
+    assert_same_rows(reached.rows, [*expected, ("x", None, 0)])
+
+
 def test_set_unions_equal_python_sets(any_spark):
     dice = Random(6)
     contents = {0: set(range(60)), 1: set(range(58)), 2: set()}
