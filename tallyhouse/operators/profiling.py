key_collisions: abbreviate category texts before the shuffle

Symptom: key_collisions wrote and read 248 MB of shuffle for 61 MB of input.
Evidence: 207 MB came from grouping transactions by all columns; 3.96 of 4.00 million rows differ, so almost every one crossed the shuffle with its five category texts in full.
Fix: a row's categories travel as one short text, with an accepted value as its place on the declared list and any other value spelled out after its length, so rows are still compared exactly and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 325 -> 343 s, shuffle 2.54 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 705 -> 638 MB; at 6 GB of input CPU 1636 -> 1374 s, shuffle 15.32 -> 8.80 GB, spill 11.31 -> 0.14 GB, read 3.68 -> 3.68 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 330 -> 309 s, shuffle 2.53 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 705 -> 638 MB.

@@ -166,8 +166,27 @@ def duplicate_key_summary(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def key_collisions(rows: DataFrame, key: str) -> DataFrame:
-    """Say of each repeated key whether its rows are ``copies``, all different or ``mixed``."""
+def _abbreviated(name: str, usual: Sequence[str]) -> Column:
+    """Spell a usual text as its place on the list, another as ``length:text``, and null as empty.
+
+    The length says where a text ends, so different rows stay different when these are joined.
+    """
+    place = F.array_position(F.lit(list(usual)), F.col(name))
+    in_full = F.concat_ws(":", F.octet_length(name), name)
+    return F.when(place > 0, place.cast("string")).otherwise(in_full)
+
+
+def key_collisions(
+    rows: DataFrame, key: str, categories: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
+    """Say of each repeated key whether its rows are ``copies``, all different or ``mixed``.
+
+    Comparing rows shuffles every different one. ``categories`` names text columns besides the key,
+    with their usual values, which then travel as one short text. No result depends on it.
+    """
+    if categories:
+        texts = (_abbreviated(name, usual) for name, usual in categories.items())
+        rows = rows.withColumn("_categories", F.concat_ws(",", *texts)).drop(*categories)
     variants = rows.where(F.isnotnull(key)).groupBy(*rows.columns).agg(F.count("*").alias("_rows"))
     keys = variants.groupBy(F.col(key).alias("key_value")).agg(
         F.sum("_rows").alias("row_count"), F.count("*").alias("variant_count")

@@ -238,7 +238,9 @@ def key_collisions(spark: SparkSession, source: str) -> DataFrame:
     """Tell repeated deliveries from reused ids, for every id that occurs more than once."""
     return per_source(
         read_bank_sources(spark, source),
-        lambda rows, table: profiling.key_collisions(rows.drop("loaded_at"), table.key),
+        lambda rows, table: profiling.key_collisions(
+            rows.drop("loaded_at"), table.key, table.accepted
+        ),
     )
 
 

@@ -4,7 +4,9 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import datetime, time
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -14,8 +16,10 @@ from tallyhouse.plans.quality import jobs
 from tallyhouse.plans.quality.feeds import Feed
 from tallyhouse.plans.warehouse.jobs import warehouse_build
 from tallyhouse.sources.readers import read_bank_sources, read_source
+from tallyhouse.sources.schemas import BANK_SOURCES
 from tallyhouse.sources.tables import StoredTable
 from tests.comparing import assert_same_rows
+from tests.shuffles import shuffled_by
 from tests.tables import alert, customer, deliver, statement, transaction
 
 
@@ -180,6 +184,29 @@ def test_profiles_keep_every_digit_of_the_extremes(spark, source_of):
         assert credits.max_number == Decimal("0.04879")
 
 
+def test_collisions_are_found_without_shuffling_whole_rows(spark, source_of):
+    dice, accepted = Random(7), BANK_SOURCES["bank_transactions"].accepted
+    drawn = ({name: dice.choice(usual) for name, usual in accepted.items()} for _ in range(5_000))
+    source = source_of()
+    deliver(source, "bank_transactions", [transaction(**categories) for categories in drawn])
+    whole = shuffled_by(read_source(spark, source, "bank_transactions").drop("loaded_at").distinct)
+    found = shuffled_by(lambda: jobs.key_collisions(spark, source))
+    assert_same_rows(found.result, [("bank_transactions", 1, 5_000, len(whole.result), "mixed")])
+    assert 0 < found.size < 0.6 * whole.size
+
+
+def test_collisions_tell_all_raw_texts_apart_and_skip_null_keys(spark, source_of):
+    # These are made up for the test, to resemble accepted values and their abbreviations.
+    texts = [None, "", " ", "Open", "Open ", "open", "Low", "1", "0:", "1:1", ",", "1,1", "x,1:x"]
+    pairs = [alert(*pair) for pair in product([*texts, "x"], repeat=2)]
+    copies = [alert(None, "", alert_id=2, loaded_at=f"2026-01-0{day}") for day in (5, 6)]
+    mixed = [alert(status, alert_id=3) for status in ("Open", "Open", None)]
+    unlisted = [alert(alert_id=key) for key in (None, None, 4)]
+    source = source_of(compliance_alerts=[*pairs, *copies, *mixed, *unlisted])
+    expected = [(1, len(pairs), len(pairs), "reused"), (2, 2, 1, "copies"), (3, 3, 2, "mixed")]
+    assert_same_rows(jobs.key_collisions(spark, source).drop("table_name"), expected)
+
+
 def test_tests_are_proposed_up_to_the_limits_whatever_the_names(spark):
     children = [(number % 50, "ab"[number % 2], str(number % 3)) for number in range(99)]
     tables = {
