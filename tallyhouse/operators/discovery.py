source_onboarding: join only columns that can be related

Symptom: source_onboarding wrote and read 115 MB of shuffle for 36 MB of input.
Evidence: after the 66 MB that count the values, the search for relationships shuffled all 2.46 million different text and integer values again, 49 MB, including statement texts and ids that no other column could match.
Fix: the join takes only columns whose type, table, value lengths and number of values leave a relationship possible within the tolerated share of orphans; these bounds are exact, so the proposals stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 426 -> 354 s, shuffle 1.18 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1650 -> 1129 s, shuffle 7.06 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 467 -> 327 s, shuffle 1.16 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -7,6 +7,7 @@ from those counts, so a value that fills a third of a table costs each task a si
 from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,6 +129,25 @@ def profile_tables(tables: Mapping[str, DataFrame], run_date: date, sigmas: floa
     )
 
 
+def _possible_links(columns: DataFrame, share: Decimal) -> list[tuple[int, int]]:
+    """Pair the positions of a column and a parent, unless their figures rule a relationship out.
+
+    A parent lacks every value that is shorter or longer than all of its own. And each value that a
+    column has beyond the parent's number of values orphans at least one row.
+    """
+    figures = columns.collect()
+    unique = [parent for parent in figures if parent.top_count == 1]
+    return [
+        (child.position, parent.position)
+        for child in figures
+        for parent in unique
+        if child.table_name != parent.table_name
+        and child.is_text == parent.is_text
+        and max(child.shortest, parent.shortest) <= min(child.longest, parent.longest)
+        and child.distinct_count - parent.distinct_count <= ceil(child.filled * share)
+    ]
+
+
 def propose_tests(
     tables: Mapping[str, DataFrame], max_values: int = 10, max_orphan_share: float = 0.01
 ) -> DataFrame:
@@ -140,24 +160,35 @@ def propose_tests(
     """
     if not 0 <= max_orphan_share < 1:
         raise ValueError("The share of orphans must be at least 0 and below 1.")
-    counts = ValueCounts(tables)
-    summary = checkpoint(counts.per_column().where(F.col("distinct_count") > 0))
+    counts, share = ValueCounts(tables), Decimal(str(max_orphan_share))
+    length = F.octet_length("value")
+    figures = counts.per_column(F.min(length).alias("shortest"), F.max(length).alias("longest"))
+    summary = checkpoint(figures.where(F.col("distinct_count") > 0))
     is_text, is_unique = counts.is_of(T.StringType), F.col("top_count") == 1
-    comparable = counts.rows.where(F.isnotnull("value") & (is_text | counts.is_of(T.IntegralType)))
-    values = attach(comparable.withColumn("is_text", is_text), summary, ["position"])
-    listed = values.where(is_text & ~is_unique & (F.col("distinct_count") <= max_values))
+    is_comparable = is_text | counts.is_of(T.IntegralType)
+    values = counts.rows.where(F.isnotnull("value") & is_comparable).withColumn("is_text", is_text)
+    is_listed = is_text & ~is_unique & (F.col("distinct_count") <= max_values)
+    listed = attach(values, summary, ["position"]).where(is_listed)
+
+    table, name, _ = counts.labels()
+    filled = F.col("row_count") - F.col("null_count")
+    columns = summary.rows.select("*", table, is_text.alias("is_text"), filled.alias("filled"))
+    possible = _possible_links(columns.where(is_comparable), share)
+    children = values.where(F.col("position").isin({child for child, _ in possible}))
+    parents = values.where(F.col("position").isin({parent for _, parent in possible}))
 
     # A value occurs once per column, so it meets no more partners than there are unique columns.
-    parents = values.where(is_unique).select("is_text", "value", F.col("position").alias("parent"))
-    filled = (F.col("row_count") - F.col("null_count")).alias("filled")
+    keys = parents.select("is_text", "value", F.col("position").alias("parent"))
+    matches = (
+        children.join(keys.hint("merge"), ["is_text", "value"])
+        .groupBy("position", "parent")
+        .agg(F.sum("rows").alias("matched"))
+    )
     links = (
-        values.select("position", "is_text", "value", "rows", filled)
-        .join(parents.hint("merge"), ["is_text", "value"])
-        .groupBy("position", "parent", "filled")
-        .agg((F.col("filled") - F.sum("rows")).alias("failing_rows"))
-        .where(F.col("failing_rows") <= F.col("filled") * F.lit(Decimal(str(max_orphan_share))))
+        attach(matches, summary, ["position"])
+        .withColumn("failing_rows", filled - F.col("matched"))
+        .where(F.col("failing_rows") <= filled * F.lit(share))
     )
-    table, name, _ = counts.labels()
     parent_table, parent_name, _ = counts.labels("parent")
     parent = F.concat_ws(".", parent_table, parent_name).alias("argument")
     foreign = links.where(table != parent_table)

@@ -220,3 +220,34 @@ def test_tests_are_proposed_up_to_the_limits_whatever_the_names(spark):
         ("child", "a.b", "relationships", "parent.value", 1),
     ]
     assert_same_rows(discovery.propose_tests(tables, max_values=2), expected)
+
+
+def test_columns_that_cannot_be_related_are_not_shuffled_a_second_time(any_spark):
+    count = 5_000
+    tables = {
+        "log": any_spark.range(count).selectExpr("id + 10000 AS id", "string(id) AS text"),
+        "codes": any_spark.range(20).selectExpr("id", "string(id) AS code"),
+    }
+    found = shuffled_by(lambda: discovery.propose_tests(tables))
+    links = [row for row in found.result if row.test_name == "relationships"]
+    assert_same_rows(links, [("codes", "code", "relationships", "log.text", 0)])
+    # Both columns of the log are counted, and its texts are joined as a parent only.
+    assert 2 * count < found.rows < 3.1 * count
+
+
+def test_a_column_may_exceed_its_parent_by_the_tolerated_orphans(any_spark):
+    def table(values):
+        return any_spark.createDataFrame([(value,) for value in values], "name string")
+
+    names = ["", *map(str, range(98))]
+    tables = {
+        "parent": table([*names, None, None]),
+        "at_limit": table([*names, "longer than any parent", None] * 2),
+        "beyond": table([*names, "x", "y", *[None] * 100] * 2),
+        "blank": table(["", ""]),
+        "unfilled": table([None]),
+        "empty": table([]),
+    }
+    links = discovery.propose_tests(tables).where("test_name = 'relationships'")
+    expected = [("at_limit", "parent.name", 2), ("blank", "parent.name", 0)]
+    assert_same_rows(links.select("table_name", "argument", "failing_rows"), expected)
