access_drift: look up changed roles in a single join

Symptom: when a fifth of the grants name one role, one access_drift task held more memory than any other.
Evidence: Spark pushed the semi join on changed roles into each saved pass of the search, so that task ran a sort-merge join per pass.
Fix: use an inner join, which gives the same rows because each changed role is listed once, and which Spark leaves in one piece.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 979 -> 1196 s, shuffle 2.68 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.35 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 143 -> 109 MB; at 6 GB of input CPU 3341 -> 1890 s, shuffle 16.95 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 2.13 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 336 -> 218 MB; with hot keys, at 1 GB of input CPU 1068 -> 652 s, shuffle 2.04 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.31 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 107 -> 109 MB.

@@ -72,7 +72,8 @@ def _only_in(ways: DataFrame, other: _Access) -> DataFrame:
     """
     users, roles = (checkpoint(ways.select(name).distinct()) for name in ("owner", "node"))
     held = checkpoint(attach(other.held.rows, users, ["owner"], "left_semi"))
-    reach = checkpoint(attach(other.reach.rows.drop("depth"), roles, ["node"], "left_semi"))
+    # Spark would repeat a semi join for every pass that the search saved.
+    reach = checkpoint(attach(other.reach.rows.drop("depth"), roles, ["node"]))
     lacking = union_sets(held.rows, reach, ["node"]).outside(ways)
     shortest = F.min(F.struct("depth", F.col("set").alias("via_role"))).alias("way")
     return lacking.groupBy("owner", "node").agg(shortest)

@@ -1,12 +1,13 @@
 """Role inheritance on graphs small enough to follow by eye, and on one too wide to expand."""
 
+import re
 from datetime import date
 from unittest import mock
 
 import pytest
 
 from tallyhouse.plans.access import jobs, review
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tests.tables import deliver, grant, statement
 
 
@@ -110,6 +111,18 @@ def test_drift_unites_only_the_users_and_roles_that_a_change_touches(spark, sour
     assert {row.node for saved in contents for row in saved.rows.collect()} == {"DESK1", "DESK2"}
 
 
+def test_drift_looks_up_changed_roles_in_one_join_however_deep_the_chains(large_spark, source_of):
+    source = source_of(
+        grants_to_roles=[grant(f"R{n}", f"R{n + 1}") for n in range(5)],
+        grants_to_users=[grant("U1", "R0"), grant("U2", "R5", created_on="2026-03-01")],
+    )
+    with mock.patch.object(review, "checkpoint", wraps=review.checkpoint) as saving:
+        found = jobs.access_drift(large_spark, source)
+    assert_same_rows(found, [("U2", "R5", "gained", 0, "R5")])
+    plans = (physical_plan(call.args[0]) for call in saving.call_args_list)
+    assert max(len(re.findall(r"Left keys .*: \[node#", plan)) for plan in plans) == 1
+
+
 def test_drift_ignores_repeats_and_never_matches_a_missing_name(any_spark, source_of):
     links = [grant("A", None), grant(None, "C"), grant("B", "", created_on="2026-03-01")]
     held = [grant("U1", "A"), grant(None, "B"), grant("U2", None), grant("", "B")]
